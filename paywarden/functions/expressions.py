@@ -65,15 +65,25 @@ def first_label(conditions: Mapping[str, str], otherwise: str | None = None) ->
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
-def all_labels(conditions: Mapping[str, str], separator: str, otherwise: str) -> str:
-    """Every label whose condition holds, joined in the order given; `otherwise` if none does."""
+def any_of(conditions: Iterable[str]) -> str:
+    """True where at least one of the conditions holds, else false."""
+    return f"(({' OR '.join(conditions)}) IS TRUE)"
+
+
+def all_labels(conditions: Mapping[str, str], separator: str, otherwise: str | None = None) -> str:
+    """Every label whose condition holds, joined in the order given; `otherwise`, or empty text, if none does."""
+    if otherwise is not None:
+        conditions = {**conditions, otherwise: f"NOT {any_of(conditions.values())}"}
     labels = ", ".join(f"IF({condition}, {literal(label)}, NULL)" for label, condition in conditions.items())
-    any_holds = " OR ".join(f"({condition})" for condition in conditions.values())
-    return f"concat_ws({literal(separator)}, {labels}, IF({any_holds}, NULL, {literal(otherwise)}))"
+    return f"concat_ws({literal(separator)}, {labels})"
 
 
 def count_up_to(expression: str, ascending: Sequence[float], inclusive: bool = True) -> str:
-    """How many of the ascending constants are at most (or below) the expression, by binary search."""
+    """How many of the ascending constants are at most (or below) the expression, by binary search.
+
+    Add the result with `computed_once`. In a plain projection of an in-memory frame, Spark would evaluate it
+    before folding constants and so parse the array again for every row.
+    """
     strides = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
     reached = f"get({number_array(ascending)}, found + stride - 1) {'<=' if inclusive else '<'} {expression}"
     return f"aggregate({number_array(strides, 'INT')}, 0, (found, stride) -> IF({reached}, found + stride, found))"

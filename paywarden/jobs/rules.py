@@ -22,7 +22,7 @@ def store_scores(run: Run) -> DataFrame:
 
 def store_customers(run: Run) -> DataFrame:
     """Replace the customers' risk profiles."""
-    return run.warehouse.replace(CUSTOMERS, rules.score_customers(run.warehouse[SCORES]))
+    return run.warehouse.replace(CUSTOMERS, rules.score_customers(run.warehouse[SCORES], run.warehouse["customers"]))
 
 
 def store_alerts(run: Run) -> DataFrame:

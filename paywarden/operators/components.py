@@ -7,7 +7,6 @@ neighbourhood can survive a pass, so the passes grow with the logarithm of the g
 length of its chains (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-import math
 import sys
 from collections.abc import Iterator
 
@@ -20,9 +19,9 @@ from pyspark.sql import functions as F
 from paywarden.functions.expressions import named
 from paywarden.operators.joins import lookup
 from paywarden.operators.lineage import staged
+from paywarden.operators.sizing import task_count
 
 LINKS_PER_TASK = 2_000_000
-MIN_LINKS_PER_TASK = 5_000
 
 # Tasks receive this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,8 +53,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, links_per_task:
 
 def _merge(links: DataFrame, link_count: int, links_per_task: int, seed: int) -> DataFrame:
     """One pass: each vertex with the `survivors` it was merged into, at most one per task."""
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(link_count / links_per_task), min(cores, link_count // MIN_LINKS_PER_TASK), 1)
+    tasks = task_count(links.sparkSession, link_count, links_per_task)
     ranked = links.select(
         "*",
         *named(

@@ -22,6 +22,15 @@ def conform(rows: DataFrame, defaults: Mapping[str, str | int | float]) -> DataF
     return rows.selectExpr(*columns.values())
 
 
+def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column that later steps test several times.
+
+    The optimizer pushes a filter below a projection by copying the projected expression into every use. It
+    cannot do that with the output of a generator, while filters on other columns still pass.
+    """
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -33,8 +42,13 @@ def one_record(figures: Iterable[DataFrame]) -> DataFrame:
     return stacked.selectExpr(*(f"first(`{name}`, true) AS `{name}`" for name in stacked.columns))
 
 
-def small_frame(spark: SparkSession, records: Iterable[Sequence[Value]], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, records: Iterable[Sequence[Value]], schema: str | StructType) -> DataFrame:
     """A frame of a few records, handed to the JVM as Arrow so that reading it starts no Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist([dict(zip(struct.names, record)) for record in records], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows under the settings of another session. The optimizer drops the empty half of the union."""
+    return small_frame(spark, [], rows.schema).union(rows)

@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from paywarden.functions.expressions import count_up_to, literal, named, number_array
+from paywarden.operators.frames import computed_once
 
 CELLS_PER_LOG_UNIT = 64
 CELLS_PER_RANGE = 4096
@@ -126,7 +127,7 @@ class PercentileRanks:
         values = rows.selectExpr(f"CAST({column} AS DOUBLE) AS value").where("value IS NOT NULL")
         bucket_count = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
         bounds = sorted(set(_sketch(values, "value", bucket_count)))
-        bucketed = values.selectExpr(f"{count_up_to('value', bounds)} AS bucket", "value")
+        bucketed = computed_once(values, "bucket", count_up_to("value", bounds))
 
         sizes = dict(bucketed.groupBy("bucket").count().collect())
         if not sizes:
@@ -147,20 +148,20 @@ class PercentileRanks:
             steps.extend([value] * (hundredths - len(steps)))
         return cls(steps)
 
-    def of(self, expression: str) -> str:
-        """The percentile of a value; one that was not ranked gets that of the next smaller value."""
-        return f"({count_up_to(expression, self.steps)} / 100D)"
+    def assign(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the column's percentile. A value that was not ranked gets that of the next smaller one."""
+        return computed_once(rows, name, f"{count_up_to(column, self.steps)} / 100D")
 
 
-def approximate_percentile(rows: DataFrame, column: str) -> str:
-    """An expression for the column's percentile rank, within 0.1 points plus one row, from a single scan.
+def with_approximate_percentile(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the column's percentile rank, within 0.1 points plus one row, from a single scan.
 
     A value is placed midway between the sketch points below it and those up to it, so that a heavily tied
     value gets the middle of its run of ranks.
     """
     points = _sketch(rows, column, SKETCH_POINTS)
     twice_rank = f"{count_up_to(column, points, inclusive=False)} + {count_up_to(column, points)}"
-    return f"(({twice_rank}) * 50D / {SKETCH_POINTS})"
+    return computed_once(rows, name, f"({twice_rank}) * 50D / {SKETCH_POINTS}")
 
 
 def _sketch(rows: DataFrame, column: str, parts: int) -> list[float]:

@@ -1,9 +1,14 @@
-"""Decisions that depend on how large a stored table is."""
+"""Decisions that depend on how large the data is."""
 
-from pyspark.sql import DataFrame
+import math
 
-MIN_TASK_BYTES = 256 * 1024
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MIN_TASK_ROWS = 25_000
+MIN_TASK_BYTES = 512 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+SPREAD_RUN_ROWS = 64
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -17,14 +22,22 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def task_count(spark: SparkSession, row_count: int, max_rows_per_task: int) -> int:
+    """Enough tasks to respect the limit, and to occupy the cores as far as that is worth starting a task."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_TASK_ROWS))
+    return max(math.ceil(row_count / max_rows_per_task), worthwhile, 1)
+
+
 def spread(table: DataFrame) -> DataFrame:
-    """Share a table of a few row groups among the cores, ahead of heavy work per row.
+    """Share a Parquet table of a few row groups among the cores, as read and ahead of heavy work per row.
 
     A table with enough files or bytes to occupy the cluster is returned as it is, without a shuffle.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(table)
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
     tasks = min(cores, size // MIN_TASK_BYTES)
-    if size >= cores * ROW_GROUP_BYTES or len(table.inputFiles()) * 2 > tasks or tasks < 2:
+    if tasks < 2 or size >= cores * ROW_GROUP_BYTES:
+        return table
+    files = [path for path in table.inputFiles() if path.endswith(".parquet")]
+    if not files or 2 * len(files) > tasks:
         return table
-    return table.repartition(tasks)
+    return table.repartition(tasks, F.expr(f"_metadata.row_index DIV {SPREAD_RUN_ROWS}"))

@@ -10,23 +10,18 @@ from paywarden.functions.expressions import named
 
 @dataclass(frozen=True)
 class Tally:
-    """Sums, maxima and minima of row expressions per key, each under its output name."""
+    """Sums and maxima of row expressions per key, each under its output name."""
 
     key: str
     sums: Mapping[str, str]
     maxima: Mapping[str, str] = field(default_factory=dict)
-    minima: Mapping[str, str] = field(default_factory=dict)
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The figures of the rows, one row per key."""
-        figures = {name: f"{function}({value})" for function, name, value in self._figures()}
-        return rows.groupBy(self.key).agg(*named(**figures))
+        sums = {name: f"sum({value})" for name, value in self.sums.items()}
+        maxima = {name: f"max({value})" for name, value in self.maxima.items()}
+        return rows.groupBy(self.key).agg(*named(**sums, **maxima))
 
     def merge(self, tallies: DataFrame) -> DataFrame:
         """Combine the figures of several sets of rows into those of all the rows together."""
-        figures = {name: f"{function}({name})" for function, name, _ in self._figures()}
-        return tallies.groupBy(self.key).agg(*named(**figures))
-
-    def _figures(self) -> list[tuple[str, str, str]]:
-        groups = {"min": self.minima, "max": self.maxima, "sum": self.sums}
-        return [(function, name, value) for function, group in groups.items() for name, value in group.items()]
+        return Tally(self.key, {name: name for name in self.sums}, {name: name for name in self.maxima}).of(tallies)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.functions.exact import mean, total, total_or_zero
-from paywarden.functions.expressions import all_labels, first_label, flag, named, translate
+from paywarden.functions.expressions import all_labels, first_label, flag, literal, named, translate
 from paywarden.functions.grading import ALERT_OWNERS, NO_ALERT, NO_REVIEW, PERCENTILE_SCALE, RULE_SCALE
 from paywarden.functions.wording import CODE_SEPARATOR, Phrasebook
 from paywarden.operators.isolation_forest import ForestSettings, IsolationForest
@@ -78,16 +78,16 @@ class AnomalyModel:
         percentile ranks a row among those rows.
         """
         isolated = features.withColumn("_isolation", self.forest.score(_model_inputs(self.medians)))
-        return isolated.select(
-            "*",
-            (isolated["_isolation"] - self.threshold).alias("ml_anomaly_score"),
+        return self.ranks.assign(isolated, "_isolation", "anomaly_score_percentile").select(
+            *features.columns,
             *named(
+                ml_anomaly_score=f"_isolation - {literal(self.threshold)}",
                 ml_anomaly_flag=flag("ml_anomaly_score > 0"),
-                anomaly_score_percentile=self.ranks.of("_isolation"),
+                anomaly_score_percentile="anomaly_score_percentile",
                 ml_anomaly_band=PERCENTILE_SCALE.band("anomaly_score_percentile"),
                 ml_alert_priority=PERCENTILE_SCALE.priority("anomaly_score_percentile", NO_ALERT),
             ),
-        ).drop("_isolation")
+        )
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The whole model as one row, so that it is stored all at once or not at all."""
@@ -153,13 +153,7 @@ def route_alerts(alerts: DataFrame, phrases: Phrasebook) -> DataFrame:
 
 def customer_summary(signals: DataFrame) -> DataFrame:
     """Model and rule figures per customer, with a review priority set by the most unusual transaction."""
-    identity = {
-        "full_name": "full_name",
-        "customer_segment": "customer_segment",
-        "customer_country": "customer_master_country",
-    }
     figures = named(
-        **{name: f"min({column})" for name, column in identity.items() if column in signals.columns},
         transaction_count="count(transaction_id)",
         average_rule_based_risk_score=mean("rule_based_risk_score"),
         max_rule_based_risk_score="max(rule_based_risk_score)",

@@ -191,7 +191,7 @@ def busiest_transactions(cases: DataFrame, limit: int = 25) -> DataFrame:
     raised_by = {name: f"bool_or(case_source_type = {literal(name)})" for name in source_types}
     figures = named(
         case_count=FIGURES["case_count"],
-        case_sources=all_labels(raised_by, CODE_SEPARATOR, ""),
+        case_sources=all_labels(raised_by, CODE_SEPARATOR),
         max_priority="concat('P', max(priority_rank))",
         max_risk_score=FIGURES["max_risk_score"],
         total_amount=FIGURES["total_amount"],

@@ -21,6 +21,16 @@ CUSTOMER_DETAILS = {
     "customer_master_pep_flag": "pep_flag",
 }
 
+# One value of each trait per customer, even where the master data holds several versions.
+CUSTOMER_IDENTITY = {
+    "full_name": "min(full_name)",
+    "customer_segment": "min(customer_segment)",
+    "customer_country": "min(country)",
+    "country_risk_level": "min(country_risk_level)",
+    "kyc_status": "min(kyc_status)",
+    "pep_flag": "max(pep_flag)",
+}
+
 DAILY_SUMMARY_COLUMNS = (
     "transaction_date",
     "transaction_count",
@@ -95,6 +105,18 @@ def _with_party(transactions: DataFrame, master: DataFrame, watchlist: DataFrame
     return lookup(transactions, master.where(has_key).join(listings.where(has_key), key, "full"), key)
 
 
+def with_identity(per_customer: DataFrame, customers: DataFrame, *traits: str) -> DataFrame:
+    """Put some of the `CUSTOMER_IDENTITY` beside figures that have one row per customer id.
+
+    Joining these texts after aggregating keeps them out of the transactions, which can then be added up in a
+    hash table instead of being sorted.
+    """
+    identities = customers.groupBy("customer_id").agg(*named(**{name: CUSTOMER_IDENTITY[name] for name in traits}))
+    return per_customer.join(identities, "customer_id", "left").selectExpr(
+        "customer_id", *traits, *(name for name in per_customer.columns if name != "customer_id")
+    )
+
+
 def daily_tallies(enriched: DataFrame) -> DataFrame:
     """Mergeable figures per calendar day; transactions without a time form a day of their own."""
     return DAILY_TALLY.of(enriched.selectExpr("*", "CAST(transaction_timestamp AS DATE) AS transaction_date"))

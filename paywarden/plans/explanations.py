@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from paywarden.functions.exact import capped_score, decimal, mean, total
-from paywarden.functions.expressions import all_labels, first_label, flag, literal, named, translate
+from paywarden.functions.expressions import all_labels, any_of, first_label, flag, literal, named, translate
 from paywarden.functions.grading import COMBINED_SCALE, NO_ALERT, NO_REVIEW, PERCENTILE_SCALE, RULE_SCALE
 from paywarden.functions.wording import Phrasebook, sentence, split_codes, spoken_list
-from paywarden.operators.frames import conform
+from paywarden.operators.frames import computed_once, conform
 from paywarden.operators.joins import lookup
 from paywarden.operators.ordering import Numbering
 from paywarden.plans.anomalies import MOST_UNUSUAL_FIRST, NO_MODEL_REASON
@@ -110,19 +110,16 @@ def weigh_evidence(scored: DataFrame, break_cases: DataFrame | None) -> DataFram
     }
     single_trigger = f"{' + '.join(map(flag, triggers.values()))} = 1"
     worth_a_look = (*triggers.values(), "suspicious_label = 1", COMBINED_SCALE.alerts("combined_explanation_score"))
-    return (
-        conform(scored, EVIDENCE_DEFAULTS)
-        .selectExpr(*EVIDENCE_DEFAULTS, "transaction_timestamp")
-        .select(
-            "*",
-            *named(
-                combined_explanation_score=capped_score(points),
-                explanation_priority=COMBINED_SCALE.priority("combined_explanation_score", NO_ALERT),
-                review_queue=translate("explanation_priority", REVIEW_QUEUES),
-                main_trigger=f"concat({all_labels(triggers, ' + ', NO_ALERT)}, IF({single_trigger}, ' Only', ''))",
-            ),
-        )
-        .where(" OR ".join(worth_a_look))
+    shown = [name for name in scored.columns if name in EVIDENCE_DEFAULTS or name == "transaction_timestamp"]
+    evidence = conform(scored.selectExpr(*shown), EVIDENCE_DEFAULTS)
+    weighed = computed_once(evidence, "combined_explanation_score", capped_score(points))
+    return weighed.where(any_of(worth_a_look)).select(
+        "*",
+        *named(
+            explanation_priority=COMBINED_SCALE.priority("combined_explanation_score", NO_ALERT),
+            review_queue=translate("explanation_priority", REVIEW_QUEUES),
+            main_trigger=f"concat({all_labels(triggers, ' + ', NO_ALERT)}, IF({single_trigger}, ' Only', ''))",
+        ),
     )
 
 
@@ -190,7 +187,6 @@ def customer_summary(explanations: DataFrame) -> DataFrame:
     most_urgent = first_label({name: f"{count} > 0" for name, count in counts.items()}, NO_REVIEW)
     return explanations.groupBy("customer_id").agg(
         *named(
-            full_name="min(nullif(full_name, ''))",
             alert_explanation_count="count(*)",
             **{f"{name.lower()}_alerts": count for name, count in counts.items()},
             max_combined_explanation_score="max(combined_explanation_score)",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from paywarden.functions.expressions import first_label, literal, named, one_of
+from paywarden.operators.frames import computed_once
 from paywarden.sources.schemas import CURRENCIES, STATUSES
 
 # The fields of a line, in order, with their types.
@@ -33,7 +34,7 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     unquoted = """IF(startswith(cell, '"'), replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
     cells = f"IF(size(raw) = {len(FEED_FIELDS)} AND array_join(raw, ',') = line, raw, NULL)"
     lines = feed.where("line IS NULL OR NOT startswith(line, 'transaction_id,')")
-    split = _computed_once(_computed_once(lines, "raw", fields), "cells", f"transform({cells}, cell -> {unquoted})")
+    split = computed_once(computed_once(lines, "raw", fields), "cells", f"transform({cells}, cell -> {unquoted})")
 
     text = {name: f"nullif(get(cells, {index}), '')" for index, name in enumerate(FEED_FIELDS)}
     typed = {name: f"try_cast({text[name]} AS {data_type})" for name, data_type in FEED_FIELDS.items()}
@@ -48,15 +49,10 @@ def parse_lines(feed: DataFrame) -> DataFrame:
         "BAD_STATUS": f"NOT {one_of(text['status'], STATUSES)}",
     }
     accepted_fields = {name: f"IF(reject_reason IS NULL, {value}, NULL)" for name, value in typed.items()}
-    judged = _computed_once(split, "reject_reason", first_label(faults))
+    judged = computed_once(split, "reject_reason", first_label(faults))
     return judged.select(*feed.columns, "reject_reason", *named(**accepted_fields))
 
 
-def _computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a column through a generator, so that a later filter cannot copy the expression into each use."""
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
-
-
 def accepted(parsed: DataFrame) -> DataFrame:
     """The valid lines as typed payments."""
     return parsed.where("reject_reason IS NULL").select("line_id", "received_at", *FEED_FIELDS)

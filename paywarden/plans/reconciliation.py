@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paywarden.functions.exact import cents, from_cents, mean, total, total_or_zero
 from paywarden.functions.expressions import all_labels, first_label, flag, literal, mentions, named, rank_in, translate
 from paywarden.functions.wording import CODE_SEPARATOR, Phrasebook
-from paywarden.operators.frames import union_all
+from paywarden.operators.frames import computed_once, union_all
 from paywarden.operators.ordering import Numbering, Worklist, worklists
 
 LEDGER_FILES = ("reconciliation_file_a", "reconciliation_file_b")
@@ -131,12 +131,12 @@ def classify(paired: DataFrame) -> DataFrame:
         "High": f"a_record_count <> 1 OR b_record_count <> 1 OR absolute_amount_difference >= {SEVERE_DIFFERENCE}",
         "Medium": f"{DISCREPANCIES['AMOUNT_MISMATCH']} OR {DISCREPANCIES['DATE_MISMATCH']}",
     }
-    return paired.select(
+    difference = from_cents(f"{cents('b_amount')} - {cents('a_amount')}")
+    compared = paired.select("*", *named(amount_difference=difference, absolute_amount_difference="abs(amount_difference)"))
+    typed = computed_once(compared, "break_type", f"coalesce({missing}, {all_labels(DISCREPANCIES, ' | ', 'MATCHED')})")
+    return typed.select(
         "*",
         *named(
-            amount_difference=from_cents(f"{cents('b_amount')} - {cents('a_amount')}"),
-            absolute_amount_difference="abs(amount_difference)",
-            break_type=f"coalesce({missing}, {all_labels(DISCREPANCIES, ' | ', 'MATCHED')})",
             primary_break_category="substring_index(break_type, ' | ', 1)",
             is_break=flag("break_type <> 'MATCHED'"),
             severity=first_label(severities, "Low"),

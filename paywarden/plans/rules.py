@@ -3,13 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paywarden.functions.exact import capped_score, cents, decimal, from_cents, mean, share_of, total
 from paywarden.functions.expressions import all_labels, flag, named, one_of, translate
 from paywarden.functions.grading import ALERT_OWNERS, NO_ALERT, NO_REVIEW, RULE_SCALE
 from paywarden.functions.wording import CODE_SEPARATOR, Phrasebook
+from paywarden.operators.frames import computed_once
 from paywarden.operators.ordering import Numbering, top, top_per_group
 from paywarden.operators.tally import Tally
+from paywarden.plans.enrichment import CUSTOMER_IDENTITY, with_identity
 from paywarden.sources.schemas import RISK_FLAGS
 
 
@@ -46,6 +49,7 @@ RULES = (
     Rule("PEP_HIGH_AMOUNT_COMBINATION", 10, "pep_flag = 1 AND high_amount_flag = 1"),
 )
 NO_RULE_FIRED = "NO_MAJOR_RULE_TRIGGERED"
+MAX_RULES = 63
 
 # What every kind of transaction alert shows of its transaction.
 ALERT_CONTEXT = (
@@ -80,35 +84,21 @@ ALERT_IDS = Numbering(
     order=(*RISKIEST_FIRST, "transaction_id", "customer_id", "account_id", "merchant_id", "reason_codes"),
 )
 
-_CUSTOMER_COUNTS = {
-    "alert_count": "should_create_alert",
-    "critical_transaction_count": flag("risk_band = 'Critical'"),
-    "high_transaction_count": flag("risk_band = 'High'"),
-    "medium_transaction_count": flag("risk_band = 'Medium'"),
-    "watchlist_match_count": "watchlist_match_flag",
-    "suspicious_label_count": "coalesce(suspicious_label, 0)",
-}
 CUSTOMER_TALLY = Tally(
     key="customer_id",
-    minima={
-        "full_name": "full_name",
-        "customer_segment": "customer_segment",
-        "customer_country": "customer_master_country",
-        "country_risk_level": "country_risk_level",
-        "kyc_status": "kyc_status",
-    },
-    maxima={
-        "pep_flag": "customer_master_pep_flag",
-        "max_transaction_amount": "amount",
-        "max_transaction_risk_score": "rule_based_risk_score",
-    },
+    maxima={"max_transaction_amount": "amount", "max_transaction_risk_score": "rule_based_risk_score"},
     sums={
         "row_count": "1",
         "transaction_count": flag("transaction_id IS NOT NULL"),
         "amount_count": flag("amount IS NOT NULL"),
         "amount_cents": cents("coalesce(amount, 0D)"),
         "score_sum": "rule_based_risk_score",
-        **_CUSTOMER_COUNTS,
+        "alert_count": "should_create_alert",
+        "critical_transaction_count": flag("risk_band = 'Critical'"),
+        "high_transaction_count": flag("risk_band = 'High'"),
+        "medium_transaction_count": flag("risk_band = 'Medium'"),
+        "watchlist_match_count": "watchlist_match_flag",
+        "suspicious_label_count": "coalesce(suspicious_label, 0)",
     },
 )
 
@@ -121,25 +111,30 @@ def score_transactions(transactions: DataFrame, rules: tuple[Rule, ...] = RULES)
     """
     if "customer_master_pep_flag" not in transactions.columns:
         transactions = transactions.selectExpr("*", "0 AS customer_master_pep_flag")
-    points = " + ".join(f"IF({rule.condition}, {rule.points}, 0)" for rule in rules)
-    fired = " + ".join(flag(rule.condition) for rule in rules)
-    return transactions.selectExpr("*", f"least({points}, 100) AS rule_based_risk_score").select(
-        "*",
+    if len(rules) > MAX_RULES:
+        raise ValueError(f"A rule book may hold at most {MAX_RULES} rules")
+
+    # Each condition is tested once, into one bit of `_fired`. That keeps the generated code small enough to compile.
+    bits = {rule: f"{1 << place}L" for place, rule in enumerate(rules)}
+    tested = computed_once(transactions, "_fired", " | ".join(f"IF({rule.condition}, {bits[rule]}, 0L)" for rule in rules))
+    points = " + ".join(f"{rule.points} * bit_count(_fired & {bits[rule]})" for rule in rules)
+    codes = {rule.code: f"_fired & {bits[rule]} > 0" for rule in rules} | {NO_RULE_FIRED: "_fired = 0"}
+    return computed_once(tested, "rule_based_risk_score", f"least({points}, 100)").select(
+        F.expr("* EXCEPT (_fired)"),
         *named(
             risk_band=RULE_SCALE.band("rule_based_risk_score"),
             alert_priority=RULE_SCALE.priority("rule_based_risk_score", NO_ALERT),
             should_create_alert=flag(RULE_SCALE.alerts("rule_based_risk_score")),
-            reason_codes=all_labels({rule.code: rule.condition for rule in rules}, CODE_SEPARATOR, NO_RULE_FIRED),
-            reason_count=f"greatest({fired}, 1)",
+            reason_codes=all_labels(codes, CODE_SEPARATOR),
+            reason_count="greatest(bit_count(_fired), 1)",
         ),
     )
 
 
 def raise_alerts(scored: DataFrame) -> DataFrame:
-    """The scored rows that call for an alert, with the evidence an analyst needs. `ALERT_IDS` numbers them."""
-    stamp = ["scored_at"] if "scored_at" in scored.columns else []
-    evidence = ("alert_priority", "reason_codes", "watchlist_match_flag", *RISK_FLAGS)
-    return scored.where("should_create_alert = 1").selectExpr(*ALERT_CONTEXT, *evidence, *stamp)
+    """The scored rows that call for an alert, with whatever evidence they carry. `ALERT_IDS` numbers them."""
+    shown = (*ALERT_CONTEXT, "alert_priority", "reason_codes", "watchlist_match_flag", *RISK_FLAGS, "scored_at")
+    return scored.where("should_create_alert = 1").selectExpr(*(name for name in shown if name in scored.columns))
 
 
 def route_alerts(alerts: DataFrame, phrases: Phrasebook) -> DataFrame:
@@ -183,9 +178,11 @@ def with_customer_scores(tallies: DataFrame) -> DataFrame:
     )
 
 
-def score_customers(scored: DataFrame) -> DataFrame:
-    """One risk profile per customer."""
-    return with_customer_scores(customer_tallies(scored)).drop("row_count", "amount_count", "amount_cents", "score_sum")
+def score_customers(scored: DataFrame, customers: DataFrame) -> DataFrame:
+    """One risk profile per customer with transactions."""
+    profiles = with_customer_scores(customer_tallies(scored))
+    working_sums = ("row_count", "amount_count", "amount_cents", "score_sum")
+    return with_identity(profiles.drop(*working_sums), customers, *CUSTOMER_IDENTITY)
 
 
 def transaction_band_summary(scored: DataFrame) -> DataFrame:

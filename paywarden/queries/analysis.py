@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from paywarden.functions.wording import Phrasebook
 from paywarden.jobs.load import ledger_lines
 from paywarden.jobs.stage import Run
-from paywarden.operators.lineage import scratch_folder
+from paywarden.operators.lineage import checkpointed, scratch_folder
 from paywarden.plans import enrichment, explanations, reconciliation, rules, transfers
+from paywarden.session import concurrently
 from paywarden.sources.inputs import InputFolder
 from paywarden.sources.warehouse import Warehouse
 
 CLOCK = datetime(2025, 7, 1)
 
+SCORE_COLUMNS = (
+    *("transaction_id", "customer_id", "account_id", "merchant_id", "amount", "watchlist_match_flag", "suspicious_label"),
+    *("rule_based_risk_score", "risk_band", "alert_priority", "should_create_alert", "reason_codes"),
+)
 BREAK_COLUMNS = (
     "transaction_id",
     "break_type",
@@ -48,6 +53,14 @@ class Analysis:
         """What jobs need in order to run on the inputs without loading them first."""
         return Run(self.new_warehouse(), CLOCK, self.phrases, self.inputs)
 
+    def kept(self) -> "Analysis":
+        """Compute the scores' essentials and the numbered breaks now, for a query that reads them several times."""
+        essentials = self.scored.selectExpr(*SCORE_COLUMNS)
+        self.scored, self.breaks = concurrently(
+            self.spark, [lambda: checkpointed(essentials), lambda: self.numbered_breaks]
+        )
+        return self
+
     @cached_property
     def phrases(self) -> Phrasebook:
         return self.inputs.phrasebook()
@@ -60,6 +73,10 @@ class Analysis:
     def scored(self) -> DataFrame:
         return rules.score_transactions(self.enriched)
 
+    @cached_property
+    def customer_scores(self) -> DataFrame:
+        return rules.score_customers(self.scored, self.inputs["customers"])
+
     @cached_property
     def reconciled(self) -> DataFrame:
         return reconciliation.reconcile(ledger_lines(self.inputs), CLOCK)
@@ -70,7 +87,7 @@ class Analysis:
 
     @cached_property
     def numbered_breaks(self) -> DataFrame:
-        return reconciliation.BREAK_IDS.assign(self.breaks)
+        return reconciliation.BREAK_IDS.assign(checkpointed(self.breaks))
 
     @cached_property
     def patterns(self) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paywarden.functions.expressions import named
 from paywarden.functions.grading import PERCENTILE_SCALE
 from paywarden.jobs import anomalies as anomalies_job
 from paywarden.jobs import rules as rules_job
-from paywarden.operators.quantiles import PercentileRanks, approximate_percentile
+from paywarden.operators.quantiles import PercentileRanks, with_approximate_percentile
 from paywarden.plans import anomalies, features
 from paywarden.queries.analysis import Analysis, pick
 
@@ -63,7 +62,7 @@ def anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def customer_anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Model scores rolled up to customers, with their review priority."""
     signals = _signals(Analysis(spark, folder), "transaction_id", "customer_id", "suspicious_label")
-    return anomalies.customer_summary(signals).drop("customer_segment")
+    return anomalies.customer_summary(signals)
 
 
 def rule_model_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,13 +74,13 @@ def rule_model_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def amount_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction's exact percentile and band by amount: a baseline that needs no model."""
     amounts = _amounts(Analysis(spark, folder))
-    return _banded(amounts, PercentileRanks.fit(amounts, "amount").of("amount"))
+    return _banded(PercentileRanks.fit(amounts, "amount").assign(amounts, "amount", "amount_percentile"))
 
 
 def approx_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction's percentile and band by amount, estimated from a single scan."""
     amounts = _amounts(Analysis(spark, folder))
-    return _banded(amounts, approximate_percentile(amounts, "amount"))
+    return _banded(with_approximate_percentile(amounts, "amount", "amount_percentile"))
 
 
 def _signals(analysis: Analysis, *carried: str) -> DataFrame:
@@ -93,5 +92,5 @@ def _amounts(analysis: Analysis) -> DataFrame:
     return analysis.inputs["bank_transactions"].where("amount IS NOT NULL").select("transaction_id", "amount")
 
 
-def _banded(amounts: DataFrame, percentile: str) -> DataFrame:
-    return amounts.select("*", *named(amount_percentile=percentile, band=PERCENTILE_SCALE.band("amount_percentile")))
+def _banded(ranked: DataFrame) -> DataFrame:
+    return ranked.selectExpr("*", f"{PERCENTILE_SCALE.band('amount_percentile')} AS band")

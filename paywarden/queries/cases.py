@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from paywarden.jobs import cases as cases_job
 from paywarden.jobs import explanations as explanations_job
 from paywarden.jobs import rules as rules_job
-from paywarden.operators.lineage import checkpointed
+from paywarden.operators.lineage import checkpointed, checkpointed_all
 from paywarden.plans import cases, explanations, investigation, reconciliation, rules, transfers
 from paywarden.plans.case_sources import BREAKS, EXPLANATIONS, FACTS, RULE_ALERTS, TRANSFER_PATTERNS
-from paywarden.queries.analysis import CLOCK, Analysis, pick
+from paywarden.queries.analysis import CLOCK, SCORE_COLUMNS, Analysis, pick
 from paywarden.queries.prerequisites import store_alert_sources
 from paywarden.reports.listings import LISTINGS
 from paywarden.session import concurrently
@@ -105,11 +105,12 @@ def multi_case_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def customer_risk_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One record per customer with the rule score, the explanation summary and the 25 most urgent cases."""
     analysis = Analysis(spark, folder)
+    numbered = cases.number_cases(_candidates(analysis))
     return investigation.customer_overview(
         {
-            rules_job.CUSTOMERS: rules.score_customers(analysis.scored),
+            rules_job.CUSTOMERS: analysis.customer_scores,
             explanations_job.CUSTOMERS: explanations.customer_summary(analysis.evidence),
-            cases_job.CASES: _numbered(_candidates(analysis)),
+            cases_job.CASES: numbered,
         }
     )
 
@@ -120,23 +121,24 @@ def _numbered(candidates: DataFrame) -> DataFrame:
 
 def _unnumbered(analysis: Analysis) -> DataFrame:
     """Cases without their own or their source's id. Figures about cases need neither, nor the five sorts."""
-    sources = (analysis.breaks, rules.raise_alerts(analysis.scored), analysis.evidence, analysis.patterns)
+    (scored, breaks), patterns = concurrently(
+        analysis.spark,
+        [lambda: checkpointed_all(analysis.scored.selectExpr(*SCORE_COLUMNS), analysis.breaks), lambda: analysis.patterns],
+    )
+    sources = (breaks, rules.raise_alerts(scored), explanations.weigh_evidence(scored, breaks), patterns)
     columns = [name for name in FACTS if name != "source_record_id"]
     return cases.open_cases(cases.gather_candidates(dict(zip(_SOURCE_TABLES, sources)), CLOCK, columns), CLOCK)
 
 
 def _candidates(analysis: Analysis) -> DataFrame:
-    alerts, explained, patterns = _number_sources(
-        analysis, lambda: analysis.numbered_explanations("explanation_priority", "main_trigger")
-    )
-    sources = (analysis.numbered_breaks, alerts, explained, patterns)
+    sources = _numbered_sources(analysis, lambda: analysis.numbered_explanations("explanation_priority", "main_trigger"))
     return cases.gather_candidates(dict(zip(_SOURCE_TABLES, sources)), CLOCK, FACTS)
 
 
 def _worded_candidates(analysis: Analysis) -> DataFrame:
-    alerts, explained, patterns = _number_sources(analysis, analysis.worded_explanations)
+    breaks, alerts, explained, patterns = _numbered_sources(analysis, analysis.worded_explanations)
     sources = (
-        reconciliation.route_breaks(analysis.numbered_breaks, analysis.phrases),
+        reconciliation.route_breaks(breaks, analysis.phrases),
         rules.route_alerts(alerts, analysis.phrases),
         explained,
         transfers.describe_patterns(patterns, analysis.phrases),
@@ -144,9 +146,13 @@ def _worded_candidates(analysis: Analysis) -> DataFrame:
     return cases.gather_candidates(dict(zip(_SOURCE_TABLES, sources)), CLOCK, (*FACTS, *_WORDING))
 
 
-def _number_sources(analysis: Analysis, number_explanations: Callable[[], DataFrame]) -> list[DataFrame]:
-    """Rule alerts, explanations and patterns, numbered side by side."""
-    return concurrently(
-        analysis.spark,
-        [analysis.numbered_alerts, number_explanations, lambda: transfers.PATTERN_IDS.assign(analysis.patterns)],
+def _numbered_sources(analysis: Analysis, number_explanations: Callable[[], DataFrame]) -> tuple[DataFrame, ...]:
+    """Breaks, rule alerts, explanations and patterns, numbered side by side as far as they are independent."""
+
+    def from_transactions() -> list[DataFrame]:
+        return concurrently(analysis.spark, [analysis.kept().numbered_alerts, number_explanations])
+
+    (alerts, explained), patterns = concurrently(
+        analysis.spark, [from_transactions, lambda: transfers.PATTERN_IDS.assign(analysis.patterns)]
     )
+    return analysis.numbered_breaks, alerts, explained, patterns

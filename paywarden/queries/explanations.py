@@ -28,13 +28,13 @@ def explanations_without_model(spark: SparkSession, folder: str) -> DataFrame:
     columns = """explanation_id transaction_id customer_id merchant_id amount rule_based_risk_score reason_codes
         watchlist_match_flag suspicious_label reconciliation_case_id reconciliation_break_type reconciliation_severity
         combined_explanation_score explanation_priority main_trigger"""
-    return pick(Analysis(spark, folder).numbered_explanations(*columns.split()), columns)
+    return pick(Analysis(spark, folder).kept().numbered_explanations(*columns.split()), columns)
 
 
 def explanation_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """Each explanation as a plain-English paragraph with a recommended action."""
     return pick(
-        Analysis(spark, folder).worded_explanations(),
+        Analysis(spark, folder).kept().worded_explanations(),
         "explanation_id transaction_id plain_english_explanation recommended_investigation_action",
     )
 
@@ -53,8 +53,7 @@ def explanation_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_explanation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Explained alerts rolled up to customers, with their review priority."""
-    customers = explanations.customer_summary(Analysis(spark, folder).evidence)
-    return customers.drop("full_name", "max_anomaly_score_percentile")
+    return explanations.customer_summary(Analysis(spark, folder).evidence).drop("max_anomaly_score_percentile")
 
 
 def explanation_priority_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +63,9 @@ def explanation_priority_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_risk_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The best risk record of every transaction id: its explanation if it has one, else its rule score."""
-    analysis = Analysis(spark, folder)
-    explained = analysis.numbered_explanations("explanation_priority")
-    return investigation.best_risk_records({rules_job.SCORES: analysis.scored, explanations_job.EXPLANATIONS: explained})
+    analysis = Analysis(spark, folder).kept()
+    tables = {
+        rules_job.SCORES: analysis.scored,
+        explanations_job.EXPLANATIONS: analysis.numbered_explanations("explanation_priority"),
+    }
+    return investigation.best_risk_records(tables)

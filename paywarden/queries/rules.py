@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs import rules as rules_job
+from paywarden.operators.lineage import checkpointed
 from paywarden.operators.ordering import top
 from paywarden.plans import requests, rules
 from paywarden.queries.analysis import Analysis, pick
@@ -18,13 +19,18 @@ def rule_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
 def rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """A numbered, routed alert for every transaction that scores 30 or more."""
     analysis = Analysis(spark, folder)
-    return rules.route_alerts(analysis.numbered_alerts(), analysis.phrases).drop("alert_type")
+    alerts = pick(
+        rules.raise_alerts(analysis.scored),
+        """transaction_id customer_id account_id merchant_id amount
+        rule_based_risk_score risk_band alert_priority reason_codes""",
+    )
+    return rules.route_alerts(rules.ALERT_IDS.assign(checkpointed(alerts)), analysis.phrases).drop("alert_type")
 
 
 def customer_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """One risk profile, score and review priority per customer."""
     return pick(
-        rules.score_customers(Analysis(spark, folder).scored),
+        Analysis(spark, folder).customer_scores,
         """customer_id full_name transaction_count
         total_transaction_amount average_transaction_amount max_transaction_amount
         average_transaction_risk_score max_transaction_risk_score alert_count
@@ -41,7 +47,7 @@ def transaction_risk_band_summary(spark: SparkSession, folder: str) -> DataFrame
 
 def customer_risk_band_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers and alerts fall in each customer risk band."""
-    return rules.customer_band_summary(rules.score_customers(Analysis(spark, folder).scored))
+    return rules.customer_band_summary(Analysis(spark, folder).customer_scores)
 
 
 def top_risk_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +61,7 @@ def top_risk_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def top_risk_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The 25 customers with the highest rule-based risk."""
     customers = pick(
-        rules.score_customers(Analysis(spark, folder).scored),
+        Analysis(spark, folder).customer_scores,
         """customer_id full_name transaction_count alert_count total_transaction_amount
         customer_rule_based_risk_score customer_risk_band customer_review_priority""",
     )
