@@ -89,7 +89,8 @@ def find(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def investigate(warehouse: Warehouse, options: Options) -> DataFrame:
     """Show everything stored about some transactions and customers."""
-    subjects = [("Transaction", each) for each in options.transaction] + [("Customer", each) for each in options.customer]
+    subjects = [("Transaction", each) for each in options.transaction]
+    subjects += [("Customer", each) for each in options.customer]
     wanted = small_frame(warehouse.spark, subjects, "subject_type STRING, subject_id STRING")
     return investigation.dossiers(warehouse, wanted).orderBy("subject_id", "source_table", "record_id")
 

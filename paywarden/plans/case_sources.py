@@ -1,6 +1,6 @@
 """How the records of each of the seven alert sources read as a case."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -44,7 +44,7 @@ class CaseSource:
     stamp_column: str | None = None
     age_in_days: str = "0"
 
-    def candidates(self, records: DataFrame, as_of: datetime, columns: Sequence[str]) -> DataFrame:
+    def candidates(self, records: DataFrame, as_of: datetime, columns: Collection[str]) -> DataFrame:
         """The records as case candidates. One without a stamp of its own is dated back from the clock."""
         defaults = FACTS | NARRATIVE
         values = (f"coalesce({self.fields.get(name, 'NULL')}, {literal(defaults[name])}) AS {name}" for name in columns)

@@ -1,6 +1,6 @@
 """One case table for all alert sources: numbers, owners, deadlines, the work queue and the managers' figures."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -52,7 +52,7 @@ class NoCasesError(RuntimeError):
     """No source raised a case, which more likely means that the earlier jobs have not run than that all is well."""
 
 
-def gather_candidates(sources: Tables, as_of: datetime, columns: Sequence[str] = (*FACTS, *NARRATIVE)) -> DataFrame:
+def gather_candidates(sources: Tables, as_of: datetime, columns: Collection[str] = (*FACTS, *NARRATIVE)) -> DataFrame:
     """The alerts of every source table at hand in one shape. Only what `columns` need is read from them."""
     present = [source for source in CASE_SOURCES if source.table in sources]
     if not present:

@@ -71,8 +71,14 @@ MAX_SPOKEN_REASONS = 5
 
 # The columns that `with_wording` reads.
 WORDING_INPUTS = (
-    *("transaction_id", "explanation_priority", "main_trigger", "reason_codes", "ml_reason_codes"),
-    *("reconciliation_break_type", "reconciliation_severity", "reconciliation_action"),
+    "transaction_id",
+    "explanation_priority",
+    "main_trigger",
+    "reason_codes",
+    "ml_reason_codes",
+    "reconciliation_break_type",
+    "reconciliation_severity",
+    "reconciliation_action",
 )
 
 EXPLANATION_IDS = Numbering(
@@ -82,7 +88,12 @@ EXPLANATION_IDS = Numbering(
     order=(
         "combined_explanation_score DESC",
         *MOST_UNUSUAL_FIRST,
-        *("transaction_id", "customer_id", "merchant_id", "reason_codes", "suspicious_label", "reconciliation_case_id"),
+        "transaction_id",
+        "customer_id",
+        "merchant_id",
+        "reason_codes",
+        "suspicious_label",
+        "reconciliation_case_id",
     ),
 )
 

@@ -94,17 +94,20 @@ def build_nodes(transactions: DataFrame, masters: Tables) -> DataFrame:
     points = f"""
         0.45 * max_rule_based_risk_score + 0.35 * {decimal("max_anomaly_score_percentile")} + 10 * watchlist_flag
         + 1.5 * least(alert_count, 10) + 1.5 * least(ml_alert_count, 10) + least(suspicious_label_count, 10)"""
+    risk = named(node_risk_score=capped_score(points), node_risk_band=COMBINED_SCALE.band("node_risk_score"))
     return (
         entities.join(activity, ["node_id", "node_type"], "left")
         .selectExpr(*entities.columns, *(f"coalesce({name}, 0) AS {name}" for name in figures))
-        .select("*", *named(node_risk_score=capped_score(points), node_risk_band=COMBINED_SCALE.band("node_risk_score")))
+        .select("*", *risk)
     )
 
 
 def relations(transactions: DataFrame, tables: Tables) -> DataFrame:
     """Every holding, payment and transfer that has both ends, as a link from `source` to `target`."""
     ownership, payment, transfer = map(literal, EDGE_TYPES)
-    holdings = tables["accounts"].selectExpr(f"{ownership} AS edge_type", "customer_id AS source", "account_id AS target")
+    holdings = tables["accounts"].selectExpr(
+        f"{ownership} AS edge_type", "customer_id AS source", "account_id AS target"
+    )
     payments = conform(transactions, _UNSCORED).selectExpr(
         f"{payment} AS edge_type",
         "account_id AS source",

@@ -132,7 +132,7 @@ def classify(paired: DataFrame) -> DataFrame:
         "Medium": f"{DISCREPANCIES['AMOUNT_MISMATCH']} OR {DISCREPANCIES['DATE_MISMATCH']}",
     }
     difference = from_cents(f"{cents('b_amount')} - {cents('a_amount')}")
-    compared = paired.select("*", *named(amount_difference=difference, absolute_amount_difference="abs(amount_difference)"))
+    compared = paired.select("*", *named(amount_difference=difference, absolute_amount_difference=f"abs({difference})"))
     typed = computed_once(compared, "break_type", f"coalesce({missing}, {all_labels(DISCREPANCIES, ' | ', 'MATCHED')})")
     return typed.select(
         "*",

@@ -116,9 +116,10 @@ def score_transactions(transactions: DataFrame, rules: tuple[Rule, ...] = RULES)
 
     # Each condition is tested once, into one bit of `_fired`. That keeps the generated code small enough to compile.
     bits = {rule: f"{1 << place}L" for place, rule in enumerate(rules)}
-    tested = computed_once(transactions, "_fired", " | ".join(f"IF({rule.condition}, {bits[rule]}, 0L)" for rule in rules))
+    fired = " | ".join(f"IF({rule.condition}, {bits[rule]}, 0L)" for rule in rules)
     points = " + ".join(f"{rule.points} * bit_count(_fired & {bits[rule]})" for rule in rules)
     codes = {rule.code: f"_fired & {bits[rule]} > 0" for rule in rules} | {NO_RULE_FIRED: "_fired = 0"}
+    tested = computed_once(transactions, "_fired", fired)
     return computed_once(tested, "rule_based_risk_score", f"least({points}, 100)").select(
         F.expr("* EXCEPT (_fired)"),
         *named(

@@ -25,8 +25,12 @@ PATTERN_IDS = Numbering(
     prefix="GRAPH-PATTERN-",
     digits=6,
     order=(
-        *("pattern_risk_score DESC", "total_amount DESC", "transfer_count DESC"),
-        *("pattern_type", "source_account_id", "destination_account_id"),
+        "pattern_risk_score DESC",
+        "total_amount DESC",
+        "transfer_count DESC",
+        "pattern_type",
+        "source_account_id",
+        "destination_account_id",
     ),
 )
 

@@ -1,37 +1,22 @@
 """The plans wired together over one input folder, for queries that need no stored tables."""
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.functions.wording import Phrasebook
-from paywarden.jobs.load import ledger_lines
+from paywarden.jobs.load import enriched_transactions, ledger_lines
 from paywarden.jobs.stage import Run
 from paywarden.operators.lineage import checkpointed, scratch_folder
-from paywarden.plans import enrichment, explanations, reconciliation, rules, transfers
+from paywarden.plans import explanations, reconciliation, rules, transfers
 from paywarden.session import concurrently
 from paywarden.sources.inputs import InputFolder
 from paywarden.sources.warehouse import Warehouse
 
 CLOCK = datetime(2025, 7, 1)
 
-SCORE_COLUMNS = (
-    *("transaction_id", "customer_id", "account_id", "merchant_id", "amount", "watchlist_match_flag", "suspicious_label"),
-    *("rule_based_risk_score", "risk_band", "alert_priority", "should_create_alert", "reason_codes"),
-)
-BREAK_COLUMNS = (
-    "transaction_id",
-    "break_type",
-    "primary_break_category",
-    "severity",
-    "a_record_count",
-    "b_record_count",
-    "a_account_id",
-    "absolute_amount_difference",
-    "case_age_days",
-)
-
 
 def pick(rows: DataFrame, columns: str) -> DataFrame:
     """The columns named in a text, separated by white space."""
@@ -53,26 +38,25 @@ class Analysis:
         """What jobs need in order to run on the inputs without loading them first."""
         return Run(self.new_warehouse(), CLOCK, self.phrases, self.inputs)
 
-    def kept(self) -> "Analysis":
-        """Compute the scores' essentials and the numbered breaks now, for a query that reads them several times."""
-        essentials = self.scored.selectExpr(*SCORE_COLUMNS)
-        self.scored, self.breaks = concurrently(
-            self.spark, [lambda: checkpointed(essentials), lambda: self.numbered_breaks]
-        )
-        return self
-
     @cached_property
     def phrases(self) -> Phrasebook:
         return self.inputs.phrasebook()
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrichment.enrich(self.inputs["bank_transactions"], self.inputs)
+        return enriched_transactions(self.inputs)
 
     @cached_property
     def scored(self) -> DataFrame:
         return rules.score_transactions(self.enriched)
 
+    @cached_property
+    def kept_scores(self) -> DataFrame:
+        """The part of the scores that alerts, explanations and cases share, computed once."""
+        essentials = """transaction_id customer_id account_id merchant_id amount watchlist_match_flag suspicious_label
+            rule_based_risk_score risk_band alert_priority should_create_alert reason_codes"""
+        return checkpointed(pick(self.scored, essentials))
+
     @cached_property
     def customer_scores(self) -> DataFrame:
         return rules.score_customers(self.scored, self.inputs["customers"])
@@ -83,11 +67,14 @@ class Analysis:
 
     @cached_property
     def breaks(self) -> DataFrame:
-        return reconciliation.breaks(self.reconciled).selectExpr(*BREAK_COLUMNS)
+        """The essentials of the breaks, computed once."""
+        essentials = """transaction_id break_type primary_break_category severity a_record_count b_record_count
+            a_account_id absolute_amount_difference case_age_days"""
+        return checkpointed(pick(reconciliation.breaks(self.reconciled), essentials))
 
     @cached_property
     def numbered_breaks(self) -> DataFrame:
-        return reconciliation.BREAK_IDS.assign(checkpointed(self.breaks))
+        return reconciliation.BREAK_IDS.assign(self.breaks)
 
     @cached_property
     def patterns(self) -> DataFrame:
@@ -96,19 +83,31 @@ class Analysis:
     @cached_property
     def evidence(self) -> DataFrame:
         """Explanations without the model and without ids, which spares two sorts where no id is shown."""
-        return explanations.weigh_evidence(self.scored, self.breaks)
+        return explanations.weigh_evidence(self.scored, reconciliation.breaks(self.reconciled))
+
+    @cached_property
+    def findings(self) -> "Findings":
+        return Findings(*concurrently(self.spark, [lambda: self.kept_scores, lambda: self.numbered_breaks]))
+
+
+@dataclass(frozen=True)
+class Findings:
+    """Rule scores and numbered breaks, from which alerts and explanations without the model get their ids."""
+
+    scored: DataFrame
+    breaks: DataFrame
 
     def numbered_alerts(self) -> DataFrame:
-        """Rule alerts with their ids, band and priority, and the columns that rank them."""
+        """Rule alerts with their band and priority, and the columns that rank them."""
         return rules.ALERT_IDS.assign(rules.raise_alerts(self.scored), keep=("risk_band", "alert_priority"))
 
     def numbered_explanations(self, *keep: str) -> DataFrame:
-        """Explanations without the model, with their ids, the columns that rank them and those in `keep`."""
-        return explanations.EXPLANATION_IDS.assign(explanations.weigh_evidence(self.scored, self.numbered_breaks), keep)
+        """Explanations with their priority and trigger, the columns that rank them and those in `keep`."""
+        weighed = explanations.weigh_evidence(self.scored, self.breaks)
+        return explanations.EXPLANATION_IDS.assign(weighed, keep=("explanation_priority", "main_trigger", *keep))
 
-    def worded_explanations(self) -> DataFrame:
-        """Numbered explanations without the model, with their paragraph and action."""
-        break_cases = reconciliation.route_breaks(self.numbered_breaks, self.phrases)
-        weighed = explanations.weigh_evidence(self.scored, break_cases)
+    def worded_explanations(self, phrases: Phrasebook) -> DataFrame:
+        """Numbered explanations with their paragraph and action."""
+        weighed = explanations.weigh_evidence(self.scored, reconciliation.route_breaks(self.breaks, phrases))
         numbered = explanations.EXPLANATION_IDS.assign(weighed, keep=explanations.WORDING_INPUTS)
-        return explanations.with_wording(numbered, self.phrases)
+        return explanations.with_wording(numbered, phrases)

@@ -1,22 +1,23 @@
 """Cases. Apart from the job, these draw on breaks, rule alerts, explanations without the model and patterns."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs import cases as cases_job
 from paywarden.jobs import explanations as explanations_job
 from paywarden.jobs import rules as rules_job
-from paywarden.operators.lineage import checkpointed, checkpointed_all
+from paywarden.operators.lineage import checkpointed
 from paywarden.plans import cases, explanations, investigation, reconciliation, rules, transfers
 from paywarden.plans.case_sources import BREAKS, EXPLANATIONS, FACTS, RULE_ALERTS, TRANSFER_PATTERNS
-from paywarden.queries.analysis import CLOCK, SCORE_COLUMNS, Analysis, pick
+from paywarden.queries.analysis import CLOCK, Analysis, Findings, pick
 from paywarden.queries.prerequisites import store_alert_sources
 from paywarden.reports.listings import LISTINGS
 from paywarden.session import concurrently
 
 _CANDIDATE = ("case_source_type", *FACTS, "case_age_days")
-_CASE = ("case_id", *_CANDIDATE, "case_status", "case_owner", "created_at", "sla_due_at", "sla_status", "case_age_bucket")
+_HANDLING = ("case_status", "case_owner", "created_at", "sla_due_at", "sla_status", "case_age_bucket")
+_CASE = ("case_id", *_CANDIDATE, *_HANDLING)
 _WORDING = ("case_title", "case_description", "recommended_action")
 _SOURCE_TABLES = (BREAKS.table, RULE_ALERTS.table, EXPLANATIONS.table, TRANSFER_PATTERNS.table)
 
@@ -106,10 +107,11 @@ def customer_risk_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One record per customer with the rule score, the explanation summary and the 25 most urgent cases."""
     analysis = Analysis(spark, folder)
     numbered = cases.number_cases(_candidates(analysis))
+    explained = explanations.weigh_evidence(analysis.kept_scores, analysis.breaks)
     return investigation.customer_overview(
         {
-            rules_job.CUSTOMERS: analysis.customer_scores,
-            explanations_job.CUSTOMERS: explanations.customer_summary(analysis.evidence),
+            rules_job.CUSTOMERS: rules.score_customers(analysis.kept_scores, analysis.inputs["customers"]),
+            explanations_job.CUSTOMERS: explanations.customer_summary(explained),
             cases_job.CASES: numbered,
         }
     )
@@ -121,38 +123,41 @@ def _numbered(candidates: DataFrame) -> DataFrame:
 
 def _unnumbered(analysis: Analysis) -> DataFrame:
     """Cases without their own or their source's id. Figures about cases need neither, nor the five sorts."""
-    (scored, breaks), patterns = concurrently(
-        analysis.spark,
-        [lambda: checkpointed_all(analysis.scored.selectExpr(*SCORE_COLUMNS), analysis.breaks), lambda: analysis.patterns],
+    scored, breaks, patterns = concurrently(
+        analysis.spark, [lambda: analysis.kept_scores, lambda: analysis.breaks, lambda: analysis.patterns]
     )
     sources = (breaks, rules.raise_alerts(scored), explanations.weigh_evidence(scored, breaks), patterns)
-    columns = [name for name in FACTS if name != "source_record_id"]
-    return cases.open_cases(cases.gather_candidates(dict(zip(_SOURCE_TABLES, sources)), CLOCK, columns), CLOCK)
+    return cases.open_cases(_gather(sources, [name for name in FACTS if name != "source_record_id"]), CLOCK)
 
 
 def _candidates(analysis: Analysis) -> DataFrame:
-    sources = _numbered_sources(analysis, lambda: analysis.numbered_explanations("explanation_priority", "main_trigger"))
-    return cases.gather_candidates(dict(zip(_SOURCE_TABLES, sources)), CLOCK, FACTS)
+    return _gather(_numbered_sources(analysis, Findings.numbered_explanations), FACTS)
 
 
 def _worded_candidates(analysis: Analysis) -> DataFrame:
-    breaks, alerts, explained, patterns = _numbered_sources(analysis, analysis.worded_explanations)
+    phrases = analysis.phrases
+    breaks, alerts, explained, patterns = _numbered_sources(analysis, lambda found: found.worded_explanations(phrases))
     sources = (
-        reconciliation.route_breaks(breaks, analysis.phrases),
-        rules.route_alerts(alerts, analysis.phrases),
+        reconciliation.route_breaks(breaks, phrases),
+        rules.route_alerts(alerts, phrases),
         explained,
-        transfers.describe_patterns(patterns, analysis.phrases),
+        transfers.describe_patterns(patterns, phrases),
     )
-    return cases.gather_candidates(dict(zip(_SOURCE_TABLES, sources)), CLOCK, (*FACTS, *_WORDING))
+    return _gather(sources, (*FACTS, *_WORDING))
 
 
-def _numbered_sources(analysis: Analysis, number_explanations: Callable[[], DataFrame]) -> tuple[DataFrame, ...]:
-    """Breaks, rule alerts, explanations and patterns, numbered side by side as far as they are independent."""
+def _numbered_sources(analysis: Analysis, explain: Callable[[Findings], DataFrame]) -> tuple[DataFrame, ...]:
+    """The four sources, numbered side by side as far as they are independent."""
 
     def from_transactions() -> list[DataFrame]:
-        return concurrently(analysis.spark, [analysis.kept().numbered_alerts, number_explanations])
+        findings = analysis.findings
+        return concurrently(analysis.spark, [findings.numbered_alerts, lambda: explain(findings)])
 
     (alerts, explained), patterns = concurrently(
         analysis.spark, [from_transactions, lambda: transfers.PATTERN_IDS.assign(analysis.patterns)]
     )
     return analysis.numbered_breaks, alerts, explained, patterns
+
+
+def _gather(sources: Sequence[DataFrame], columns: Collection[str]) -> DataFrame:
+    return cases.gather_candidates(dict(zip(_SOURCE_TABLES, sources)), CLOCK, columns)

@@ -28,13 +28,14 @@ def explanations_without_model(spark: SparkSession, folder: str) -> DataFrame:
     columns = """explanation_id transaction_id customer_id merchant_id amount rule_based_risk_score reason_codes
         watchlist_match_flag suspicious_label reconciliation_case_id reconciliation_break_type reconciliation_severity
         combined_explanation_score explanation_priority main_trigger"""
-    return pick(Analysis(spark, folder).kept().numbered_explanations(*columns.split()), columns)
+    return pick(Analysis(spark, folder).findings.numbered_explanations(*columns.split()), columns)
 
 
 def explanation_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """Each explanation as a plain-English paragraph with a recommended action."""
+    analysis = Analysis(spark, folder)
     return pick(
-        Analysis(spark, folder).kept().worded_explanations(),
+        analysis.findings.worded_explanations(analysis.phrases),
         "explanation_id transaction_id plain_english_explanation recommended_investigation_action",
     )
 
@@ -63,9 +64,6 @@ def explanation_priority_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_risk_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The best risk record of every transaction id: its explanation if it has one, else its rule score."""
-    analysis = Analysis(spark, folder).kept()
-    tables = {
-        rules_job.SCORES: analysis.scored,
-        explanations_job.EXPLANATIONS: analysis.numbered_explanations("explanation_priority"),
-    }
+    findings = Analysis(spark, folder).findings
+    tables = {rules_job.SCORES: findings.scored, explanations_job.EXPLANATIONS: findings.numbered_explanations()}
     return investigation.best_risk_records(tables)

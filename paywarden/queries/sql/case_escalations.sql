@@ -8,6 +8,7 @@ FROM (
     SELECT 'p1', row_number() OVER (ORDER BY risk_score DESC, amount DESC, case_id[6:]::BIGINT), *
     FROM unified_cases WHERE case_priority = 'P1'
     UNION ALL
-    SELECT 'oldest', row_number() OVER (ORDER BY case_age_days DESC, risk_score DESC, case_id[6:]::BIGINT) AS position, *
+    SELECT 'oldest',
+           row_number() OVER (ORDER BY case_age_days DESC, risk_score DESC, case_id[6:]::BIGINT) AS position, *
     FROM unified_cases QUALIFY position <= 50
 )

@@ -6,5 +6,8 @@ SELECT file_name, transaction_id, count(*) AS record_count,
        round(any_value(amount ORDER BY recon_reference, amount) * 100) / 100 AS amount,
        any_value(currency ORDER BY recon_reference, currency) AS currency,
        any_value(status ORDER BY recon_reference, status) AS status
-FROM (SELECT 'file_a' AS file_name, * FROM reconciliation_file_a UNION ALL SELECT 'file_b', * FROM reconciliation_file_b)
+FROM (
+    SELECT 'file_a' AS file_name, * FROM reconciliation_file_a
+    UNION ALL SELECT 'file_b', * FROM reconciliation_file_b
+)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT 'customers' AS table_name, customer_id AS key_value, count(*) AS row_count, count(DISTINCT t) AS version_count
+    SELECT 'customers' AS table_name, customer_id AS key_value,
+           count(*) AS row_count, count(DISTINCT t) AS version_count
     FROM customers t GROUP BY 2
     UNION ALL SELECT 'merchants', merchant_id, count(*), count(DISTINCT t) FROM merchants t GROUP BY 2
     UNION ALL SELECT 'accounts', account_id, count(*), count(DISTINCT t) FROM accounts t GROUP BY 2

@@ -34,7 +34,9 @@ class StreamSink:
         writer = self._writer(name, aggregated).outputMode("update")
         return writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()
 
-    def accumulate(self, name: str, rows: DataFrame, tally: Tally, count: Transform, finish: Transform) -> StreamingQuery:
+    def accumulate(
+        self, name: str, rows: DataFrame, tally: Tally, count: Transform, finish: Transform
+    ) -> StreamingQuery:
         """Add each batch's tallies (`count`) to the stored ones, and store the changed keys' figures (`finish`).
 
         The table itself is the state. Spark turns adaptive execution off for a stream with state of its own,
@@ -57,7 +59,8 @@ class StreamSink:
 
     def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return rows.writeStream.trigger(**trigger).option("checkpointLocation", f"{self.warehouse.root}/progress/{name}")
+        progress = f"{self.warehouse.root}/progress/{name}"
+        return rows.writeStream.trigger(**trigger).option("checkpointLocation", progress)
 
     def _appended_path(self, name: str) -> str:
         return f"{self.warehouse.root}/appended/{name}"

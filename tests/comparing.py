@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -13,7 +14,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input in the folder."""
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        path = Path(folder, f"{name}.parquet")
+        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

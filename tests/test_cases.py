@@ -80,7 +80,8 @@ def test_rule_scores_alone_give_explanations_and_cases_that_age_from_their_alert
     assert "is that watchlist match, pep customer and kyc issue." in explanation.plain_english_explanation
 
     stored = cases_job.store_cases(Run(run.warehouse, AS_OF + timedelta(days=1)))
-    assert sorted(stored.select("case_id", "source_record_id", "transaction_id", "case_age_days", "sla_status").collect()) == [
+    shown = stored.select("case_id", "source_record_id", "transaction_id", "case_age_days", "sla_status")
+    assert sorted(shown.collect()) == [
         ("CASE-0000001", "RISK-ALERT-000001", "", 1, "Breached"),
         ("CASE-0000002", "EXP-000001", "", 1, "Within SLA"),
     ]

@@ -33,8 +33,10 @@ def test_statistics_are_exact(spark, data_folder, statistics):
 
 
 def test_every_row_is_imputed_scaled_and_one_hot_encoded(spark, data_folder, table, statistics):
-    numeric = statistics[: len(NUMERIC_FEATURES)]
-    scaled = [(table[name].astype(float).fillna(median) - mean) / stddev for _, name, _, _, median, mean, stddev in numeric]
+    scaled = [
+        (table[name].astype(float).fillna(median) - mean) / stddev
+        for _, name, _, _, median, mean, stddev in statistics[: len(NUMERIC_FEATURES)]
+    ]
     dimensions = {(name, value): dimension for dimension, name, value, *_ in statistics}
     hot = [[dimensions[name, row[name]] for name in CATEGORICAL_FEATURES] for row in table.to_dict("records")]
     assert_same_rows(rows_of(anomaly_feature_encoding(spark, data_folder)), zip(table.transaction_id, *scaled, hot))
@@ -44,7 +46,8 @@ def test_constant_missing_and_unseen_values_with_inline_and_joined_categories(sp
     def features_of(*payments):
         return features.staged_features(frames(spark, bank_transactions=list(payments)))
 
-    seen = features_of(*(payment(amount=0.1, transaction_timestamp=None, channel=name) for name in ("", None, "it's") * 3))
+    channels = ("", None, "it's") * 3
+    seen = features_of(*(payment(amount=0.1, transaction_timestamp=None, channel=name) for name in channels))
     statistics = features.feature_statistics(seen)
     arrivals = features_of(payment(amount=5.0, channel="it's", currency="unseen"))
     inline, joined = (features.encode(arrivals, statistics, max_inline).first() for max_inline in (100, 2))

@@ -77,4 +77,5 @@ def test_an_oversized_dictionary_is_refused(spark):
 
 def test_conform_fills_missing_null_and_unreadable_values(spark):
     rows = small_frame(spark, [("7", "kept"), ("n/a", None), (None, "kept")], "score STRING, note STRING")
-    assert conform(rows, {"score": 0, "band": "Low"}).collect() == [(7, "kept", "Low"), (0, None, "Low"), (0, "kept", "Low")]
+    conformed = conform(rows, {"score": 0, "band": "Low"})
+    assert conformed.collect() == [(7, "kept", "Low"), (0, None, "Low"), (0, "kept", "Low")]

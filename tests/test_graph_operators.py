@@ -47,8 +47,8 @@ def transition_matrix(vertices, edges):
 
 @pytest.fixture(scope="module")
 def money_network():
-    draw = random.Random(3)
-    edges = [(f"v{draw.randrange(40)}", f"v{draw.randrange(60)}", draw.choice([-5.0, 0.0, 1.0, 90.0])) for _ in range(120)]
+    draw, weights = random.Random(3), [-5.0, 0.0, 1.0, 90.0]
+    edges = [(f"v{draw.randrange(40)}", f"v{draw.randrange(60)}", draw.choice(weights)) for _ in range(120)]
     edges += [("hub", f"v{index}", 1.0 + index) for index in range(50)] + [("v1", "hub", 500.0)]
     edges += [("r0", "r1", 1.0), ("r1", "r2", 1.0), ("r2", "r0", 1.0), ("v2", "r0", 70.0), ("loop", "loop", 2.0)]
     return ["alone", "v1"], edges

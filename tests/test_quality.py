@@ -21,7 +21,8 @@ def test_a_broken_check_spoils_none_that_share_its_scan(spark):
         Check("D", "informs", VALIDITY, "Info", Rows("numbers", "id = 0")),
     ]
     results = run_checks(spark, {"numbers": spark.range(3)}, AS_OF, checks).collect()
-    assert [(row.status, row.failure_count) for row in results] == [("FAIL", 2), ("ERROR", -1), ("PASS", 2), ("WARN", 1)]
+    outcomes = [(row.status, row.failure_count) for row in results]
+    assert outcomes == [("FAIL", 2), ("ERROR", -1), ("PASS", 2), ("WARN", 1)]
     assert "no_such_column" in results[1].error_message
 
 
@@ -31,7 +32,8 @@ def test_an_unreadable_file_is_an_error_of_its_checks_only(spark, tmp_path):
     Path(folder, "account_transfers.parquet").write_bytes(b"cut off in transit")
     results = run_checks(spark, InputFolder(spark, folder), AS_OF).collect()
     assert len(results) == 22
-    assert {row.check_id: row.status for row in results if row.status != "PASS"} == dict.fromkeys(TRANSFER_CHECKS, "ERROR")
+    not_passed = {row.check_id: row.status for row in results if row.status != "PASS"}
+    assert not_passed == dict.fromkeys(TRANSFER_CHECKS, "ERROR")
 
 
 def test_a_repeated_listing_trips_the_guard_against_multiplied_transactions(spark):

@@ -28,7 +28,8 @@ def measures(cluster_like):
 
 def true_percentiles(values) -> dict[float, Decimal]:
     ordered = sorted(values)
-    return {value: Decimal(50 * (bisect_left(ordered, value) + bisect_right(ordered, value) + 1)) / SIZE for value in ordered}
+    rank_spans = {value: (bisect_left(ordered, value) + 1, bisect_right(ordered, value)) for value in ordered}
+    return {value: Decimal(50 * (first + last)) / SIZE for value, (first, last) in rank_spans.items()}
 
 
 @pytest.mark.parametrize("probability", [0.0, 0.5, 0.95, 0.33337, 1.0])

@@ -37,7 +37,7 @@ def files(spark, file_a, file_b):
 
 def test_breaks_are_typed_and_graded(spark):
     sides = (
-        [ledger_line(transaction_id=name, **changes) for name, scenario in SCENARIOS.items() for changes in scenario[side]]
+        [ledger_line(transaction_id=name, **changes) for name, case in SCENARIOS.items() for changes in case[side]]
         for side in (0, 1)
     )
     results = reconciliation.reconcile(ledger_lines(files(spark, *sides)), AS_OF).collect()

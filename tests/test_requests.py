@@ -22,7 +22,8 @@ ACCEPTED = [
 REJECTED = [
     *(None, "", " ", "null", "5", '"text"', "{}", '[{"amount": 5}]', '{"amount": 5', "{'amount': 5}", '{"amount": 5,}'),
     *('{"amount": 5} x', '{"amount": 5}{"amount": 6}', '{"amount": 5},{"amount": 6}', '{"amount": 5},{"seal":1}]'),
-    *(f'{{"amount": {value}}}' for value in ("null", "true", "NaN", '"NaN"', '"Infinity"', "1e999", '"5d"', "[5]", '""')),
+    *(f'{{"amount": {value}}}' for value in ("null", "true", '"5d"', "[5]", '""')),
+    *(f'{{"amount": {value}}}' for value in ("NaN", '"NaN"', '"Infinity"', "1e999")),
     *(f'{{"amount": 5, "pep_flag": {value}}}' for value in ("null", "2", "-1", "0.5", "true", '"yes"')),
     *(f'{{"amount": 5, "status": {value}}}' for value in ("null", "5", "true", '["Failed"]', "{}")),
     *('{"Amount": 5}', '{"amount": 5, "amount": null}', '{"amount": 5, "high_amount_flag": 2}'),

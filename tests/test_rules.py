@@ -43,7 +43,8 @@ def test_nulls_odd_flags_and_near_misses_fire_nothing(spark):
 
 
 def test_the_score_is_capped_but_every_reason_is_listed(spark):
-    worst = payment(**dict.fromkeys(RISK_FLAGS, 1), amount=1e4, merchant_category="Gambling", channel="API", status="Failed")
+    all_flags = dict.fromkeys(RISK_FLAGS, 1)
+    worst = payment(**all_flags, amount=1e4, merchant_category="Gambling", channel="API", status="Failed")
     verdict = score_transactions(enriched(spark, [worst], watchlist=[{"entity_id": "M1"}])).select(*VERDICT).first()
     reasons = [rule.code for rule in RULES if rule.code != "ELEVATED_MERCHANT_CATEGORY"]
     assert verdict == (100, "Critical", "P1", 16, "; ".join(reasons))

@@ -63,7 +63,8 @@ def test_plans_need_no_single_task_broadcast_product_or_python(cluster_like, dat
 
 
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, data_folder):
-    assert re.search(r"WindowGroupLimit .*100, Partial", plan_of(rule_queries.top_risk_transactions(spark, data_folder)))
+    plan = plan_of(rule_queries.top_risk_transactions(spark, data_folder))
+    assert re.search(r"WindowGroupLimit .*100, Partial", plan)
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_folder):

@@ -117,7 +117,8 @@ def test_every_line_is_scored_or_quarantined_once(arrivals, sink, data_folder):
             arrivals.add_third("payment_feed", third)
         await_all(*scoring.start_payment_scoring(arrivals.stream("payment_feed"), sink))
     assert_stated(sink.appended(scoring.SCORED_PAYMENTS), data_folder, "stream_payment_scoring")
-    rejected = f"SELECT line_id, reject_reason FROM ({statement('payment_feed_ingest')}) WHERE reject_reason IS NOT NULL"
+    all_lines = statement("payment_feed_ingest")
+    rejected = f"SELECT line_id, reject_reason FROM ({all_lines}) WHERE reject_reason IS NOT NULL"
     quarantine = sink.appended(scoring.REJECTED_LINES).select("line_id", "reject_reason")
     assert_matches_sql(quarantine, duckdb_over(data_folder), rejected)
 

@@ -62,9 +62,11 @@ def test_payer_estimates_ignore_repeats_order_and_partitioning(spark):
     payments = payments.union(spark.sql("VALUES ('nobody', NULL), ('blank', '')"))
 
     def estimate(rows):
-        return dict(transfers.estimate_payer_counts(rows, transfer_rows(spark)).select("node_id", "payer_count").collect())
+        payees = transfers.estimate_payer_counts(rows, transfer_rows(spark))
+        return dict(payees.select("node_id", "payer_count").collect())
 
     once = estimate(payments.coalesce(1))
-    assert once == estimate(payments.union(payments).repartition(7)) == estimate(payments.repartition(1).sort("account_id"))
+    assert once == estimate(payments.union(payments).repartition(7))
+    assert once == estimate(payments.repartition(1).sort("account_id"))
     assert (once["nobody"], once["blank"]) == (0, 1)
     assert all(abs(once[str(power)] - 2**power) <= 0.05 * 2**power for power in range(15))
