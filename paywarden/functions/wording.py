@@ -1,7 +1,9 @@
 """Wording for analysts: the phrases behind reason codes, bands and break categories."""
 
+import csv
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from importlib.resources import files
 from string import Formatter
 
 from pyspark.sql import DataFrame
@@ -26,6 +28,12 @@ class Phrasebook:
             raise ValueError(f"review_phrases is a dictionary and may hold at most {MAX_PHRASES} rows")
         return cls(dict(rows))
 
+    @classmethod
+    def built_in(cls) -> "Phrasebook":
+        """The wording that ships with the library, for teams that keep none of their own."""
+        lines = (files(__package__) / "default_phrases.csv").read_text(encoding="utf-8").splitlines()
+        return cls({row["phrase_key"]: row["phrase"] for row in csv.DictReader(lines)})
+
     def phrase(self, group: str, code: str, default_code: str | None = None) -> str:
         """The group's phrase for the code expression, else that of `default_code`, else null."""
         default = self.phrases.get(f"{group}.{default_code}") if default_code else None

@@ -80,6 +80,16 @@ def case_sla_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cases.sla_summary(_unnumbered(Analysis(spark, folder)))
 
 
+def case_priority_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, value and age of the cases by priority and deadline status."""
+    return cases.priority_summary(_unnumbered(Analysis(spark, folder)))
+
+
+def case_source_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, value and overdue cases by source and priority."""
+    return cases.source_summary(_unnumbered(Analysis(spark, folder)))
+
+
 def case_owner_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Open, overdue and at-risk cases per team and priority."""
     return cases.owner_workload(_unnumbered(Analysis(spark, folder)))

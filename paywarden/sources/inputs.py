@@ -70,5 +70,5 @@ class InputFolder(Mapping[str, DataFrame]):
         return self.spark.readStream.load(pattern, self.file_format, INPUT_SCHEMAS[name], **options)
 
     def phrasebook(self) -> Phrasebook:
-        """The delivered wording for analysts; without it, reasons are spelt out and actions stay empty."""
-        return Phrasebook.from_table(self["review_phrases"]) if "review_phrases" in self else Phrasebook()
+        """The delivered wording for analysts, or the built-in one if none is delivered."""
+        return Phrasebook.from_table(self["review_phrases"]) if "review_phrases" in self else Phrasebook.built_in()

@@ -10,6 +10,9 @@ from paywarden.functions.expressions import count_up_to, literal, mentions
 from paywarden.functions.grading import RULE_SCALE
 from paywarden.functions.wording import MAX_PHRASES, Phrasebook, sentence, spoken_list
 from paywarden.operators.frames import conform, small_frame
+from paywarden.plans.anomalies import MODEL_REASONS, NO_MODEL_REASON
+from paywarden.plans.reconciliation import DISCREPANCIES
+from paywarden.plans.rules import NO_RULE_FIRED, RULES
 
 
 def evaluate(spark, *expressions):
@@ -70,6 +73,12 @@ def test_a_missing_phrase_falls_back_to_the_default_or_null(spark):
     assert evaluate(spark, *lookups) == ["Look.", None, None]
 
 
+def test_the_built_in_wording_covers_every_code():
+    reasons = [*(rule.code for rule in RULES), NO_RULE_FIRED, *MODEL_REASONS, NO_MODEL_REASON]
+    keys = {*(f"reason.{code}" for code in reasons), *(f"break.{code}" for code in DISCREPANCIES)}
+    assert keys <= Phrasebook.built_in().phrases.keys()
+
+
 def test_an_oversized_dictionary_is_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         Phrasebook.from_table(spark.range(MAX_PHRASES + 1).selectExpr("string(id) AS phrase_key", "'' AS phrase"))
