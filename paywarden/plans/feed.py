@@ -24,6 +24,10 @@ REQUIRED_FIELDS = ("transaction_id", "transaction_timestamp", "customer_id", "ac
 # Spark's CSV parser repairs stray and open quotes, whereas such lines must be rejected. The possessive
 # quantifiers keep matching linear, and off the stack, on lines of any length.
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+_UNQUOTED_CELL = """CASE
+    WHEN cell IN ('', '""') THEN NULL
+    WHEN startswith(cell, '"') THEN replace(substring(cell, 2, length(cell) - 2), '""', '"')
+    ELSE cell END"""
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 _AMOUNT = r"\A-?\d{1,12}(\.\d\d?)?\z"
 
@@ -31,12 +35,11 @@ _AMOUNT = r"\A-?\d{1,12}(\.\d\d?)?\z"
 def parse_lines(feed: DataFrame) -> DataFrame:
     """Every line but the headers, with either its ten typed fields or the first `reject_reason` that applies."""
     fields = f"regexp_extract_all(concat(line, ','), {literal(_FIELD_AND_COMMA)})"
-    unquoted = """IF(startswith(cell, '"'), replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
     cells = f"IF(size(raw) = {len(FEED_FIELDS)} AND array_join(raw, ',') = line, raw, NULL)"
     lines = feed.where("line IS NULL OR NOT startswith(line, 'transaction_id,')")
-    split = computed_once(computed_once(lines, "raw", fields), "cells", f"transform({cells}, cell -> {unquoted})")
+    split = computed_once(computed_once(lines, "raw", fields), "cells", f"transform({cells}, cell -> {_UNQUOTED_CELL})")
 
-    text = {name: f"nullif(get(cells, {index}), '')" for index, name in enumerate(FEED_FIELDS)}
+    text = {name: f"get(cells, {index})" for index, name in enumerate(FEED_FIELDS)}
     typed = {name: f"try_cast({text[name]} AS {data_type})" for name, data_type in FEED_FIELDS.items()}
     moment = "transaction_timestamp"
     faults = {

@@ -1,5 +1,7 @@
 """Ad-hoc requests to score one payment, given as JSON and judged without master data."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from paywarden.functions.expressions import flag, literal, named
@@ -55,19 +57,27 @@ def _parse(requests: DataFrame) -> DataFrame:
 
 def _validate(parsed: DataFrame) -> DataFrame:
     """Typed values with defaults filled in. An invalid value becomes null, and any null rejects the request."""
-    values = {"amount": f"IF(abs({_number('amount')}) < double('Infinity'), {_number('amount')}, NULL)"}
-    for name, default in TEXT_DEFAULTS.items():
-        text = f"IF(schema_of_variant(request.{name}) = 'STRING', try_cast(request.{name} AS STRING), NULL)"
-        values[name] = f"IF(request.{name} IS NULL, {literal(default)}, {text})"
-    for name in REQUEST_FLAGS:
+    as_number = f"try_cast(regexp_extract(try_cast(value AS STRING), {literal(_NUMBER)}, 0) AS DOUBLE)"
+    as_text = "IF(schema_of_variant(value) = 'STRING', try_cast(value AS STRING), NULL)"
+    readings = named(
+        amounts=_read_each(["amount"], as_number),
+        texts=_read_each(TEXT_DEFAULTS, as_text),
+        flags=_read_each(REQUEST_FLAGS, f"try_element_at(map(0D, 0, 1D, 1), {as_number})"),
+    )
+
+    values = {"amount": "IF(abs(get(amounts, 0)) < double('Infinity'), get(amounts, 0), NULL)"}
+    for index, (name, default) in enumerate(TEXT_DEFAULTS.items()):
+        values[name] = f"IF(request.{name} IS NULL, {literal(default)}, get(texts, {index}))"
+    for index, name in enumerate(REQUEST_FLAGS):
         absent, default = f"request.{name} IS NULL", "0"
         if name == "high_amount_flag":
             absent, default = f"{absent} OR is_variant_null(request.{name})", flag(f"amount > {HIGH_AMOUNT_ABOVE}")
-        values[name] = f"IF({absent}, {default}, CASE {_number(name)} WHEN 0 THEN 0 WHEN 1 THEN 1 END)"
+        values[name] = f"IF({absent}, {default}, get(flags, {index}))"
     all_valid = " AND ".join(f"{name} IS NOT NULL" for name in values)
-    return parsed.select("request_id", *named(**values, accepted=all_valid))
+    return parsed.select("*", *readings).select("request_id", *named(**values, accepted=all_valid))
 
 
-def _number(name: str) -> str:
-    text = f"try_cast(request.{name} AS STRING)"
-    return f"try_cast(regexp_substr({text}, {literal(_NUMBER)}) AS DOUBLE)"
+def _read_each(names: Iterable[str], reading: str) -> str:
+    """An array with the `reading` of each named `value` of the request, null where it is absent."""
+    values = ", ".join(f"request.{name}" for name in names)
+    return f"transform(array({values}), value -> IF(value IS NULL, NULL, {reading}))"

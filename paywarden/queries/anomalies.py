@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paywarden.functions.grading import PERCENTILE_SCALE
 from paywarden.jobs import anomalies as anomalies_job
 from paywarden.jobs import rules as rules_job
+from paywarden.operators.lineage import checkpointed
 from paywarden.operators.quantiles import PercentileRanks, with_approximate_percentile
 from paywarden.plans import anomalies, features
 from paywarden.queries.analysis import Analysis, pick
@@ -55,7 +56,7 @@ def anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
         """transaction_id customer_id account_id merchant_id amount rule_based_risk_score
         anomaly_score_percentile ml_anomaly_band ml_alert_priority ml_reason_codes combined_risk_signal""",
     )
-    numbered = anomalies.MODEL_ALERT_IDS.assign(alerts)
+    numbered = anomalies.MODEL_ALERT_IDS.assign(checkpointed(alerts))
     return anomalies.route_alerts(numbered, analysis.phrases).drop("ml_alert_type")
 
 
