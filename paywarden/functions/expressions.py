@@ -78,17 +78,6 @@ def all_labels(conditions: Mapping[str, str], separator: str, otherwise: str | N
     return f"concat_ws({literal(separator)}, {labels})"
 
 
-def count_up_to(expression: str, ascending: Sequence[float], inclusive: bool = True) -> str:
-    """How many of the ascending constants are at most (or below) the expression, by binary search.
-
-    Add the result with `computed_once`. In a plain projection of an in-memory frame, Spark would evaluate it
-    before folding constants and so parse the array again for every row.
-    """
-    strides = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
-    reached = f"get({number_array(ascending)}, found + stride - 1) {'<=' if inclusive else '<'} {expression}"
-    return f"aggregate({number_array(strides, 'INT')}, 0, (found, stride) -> IF({reached}, found + stride, found))"
-
-
 def mentions(columns: Iterable[str], search_text: str) -> str:
     """True where one of the columns contains the plain text, in any letter case."""
     return "(" + " OR ".join(f"contains(lower({column}), lower({literal(search_text)}))" for column in columns) + ")"

@@ -14,7 +14,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from paywarden.functions.expressions import count_up_to, literal, named, number_array
+from paywarden.functions.expressions import flag, literal, named, number_array
 from paywarden.operators.frames import computed_once
 
 CELLS_PER_LOG_UNIT = 64
@@ -127,7 +127,7 @@ class PercentileRanks:
         values = rows.selectExpr(f"CAST({column} AS DOUBLE) AS value").where("value IS NOT NULL")
         bucket_count = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
         bounds = sorted(set(_sketch(values, "value", bucket_count)))
-        bucketed = computed_once(values, "bucket", count_up_to("value", bounds))
+        bucketed = with_count_up_to(values, "value", bounds, "bucket")
 
         sizes = dict(bucketed.groupBy("bucket").count().collect())
         if not sizes:
@@ -150,7 +150,8 @@ class PercentileRanks:
 
     def assign(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the column's percentile. A value that was not ranked gets that of the next smaller one."""
-        return computed_once(rows, name, f"{count_up_to(column, self.steps)} / 100D")
+        counted = with_count_up_to(rows, column, self.steps, "_steps")
+        return counted.selectExpr("* EXCEPT (_steps)", f"_steps / 100D AS {name}")
 
 
 def with_approximate_percentile(rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -160,8 +161,25 @@ def with_approximate_percentile(rows: DataFrame, column: str, name: str) -> Data
     value gets the middle of its run of ranks.
     """
     points = _sketch(rows, column, SKETCH_POINTS)
-    twice_rank = f"{count_up_to(column, points, inclusive=False)} + {count_up_to(column, points)}"
-    return computed_once(rows, name, f"({twice_rank}) * 50D / {SKETCH_POINTS}")
+    counted = with_count_up_to(rows, column, points, "_up_to")
+    counted = with_count_up_to(counted, column, [math.nextafter(point, math.inf) for point in points], "_below")
+    return counted.selectExpr(*rows.columns, f"(_below + _up_to) * 50D / {SKETCH_POINTS} AS {name}")
+
+
+def with_count_up_to(rows: DataFrame, column: str, ascending: Sequence[float], name: str) -> DataFrame:
+    """Add how many of the ascending constants are at most the column's value.
+
+    This is an unrolled binary search: each step finds one more bit of the count, and holds only the constants
+    that it can be asked about. The generators around it keep the optimizer from copying the steps into a filter,
+    and from running them on an in-memory frame before their constants are folded.
+    """
+    height = len(ascending).bit_length()
+    steps = {}
+    for bit in reversed(range(height)):
+        pivot = f"get({number_array(ascending[2**bit - 1 :: 2 ** (bit + 1)])}, _bits_{bit + 1})"
+        steps[f"_bits_{bit}"] = f"2 * _bits_{bit + 1} + {flag(f'{pivot} <= {column}')}"
+    searched = computed_once(rows, f"_bits_{height}", "0").select("*", *named(**steps))
+    return computed_once(searched, name, "_bits_0").selectExpr(*rows.columns, name)
 
 
 def _sketch(rows: DataFrame, column: str, parts: int) -> list[float]:

@@ -9,6 +9,7 @@ from paywarden.functions.exact import cents, from_cents, mean, total, total_or_z
 from paywarden.functions.expressions import all_labels, first_label, flag, literal, mentions, named, rank_in, translate
 from paywarden.functions.wording import CODE_SEPARATOR, Phrasebook
 from paywarden.operators.frames import computed_once, union_all
+from paywarden.operators.lineage import staged
 from paywarden.operators.ordering import Numbering, Worklist, worklists
 
 LEDGER_FILES = ("reconciliation_file_a", "reconciliation_file_b")
@@ -56,11 +57,11 @@ def ledger_lines(file_a: DataFrame, file_b: DataFrame) -> DataFrame:
 def unlist_crowded(lines: DataFrame, max_listed: int) -> DataFrame:
     """Clear `listed` for ids with too many lines for their references to fit in one cell.
 
-    A suspense id can collect a large share of a file. Its lines still count in full for the match. At most
-    one id in `max_listed` lines can be crowded, which bounds the broadcast.
+    A suspense id can collect a large share of a file. Its lines still count in full for the match. The
+    crowded ids are staged, so that Spark sees how few they are and need not shuffle the lines to mark them.
     """
     sizes = lines.groupBy(*named(crowded_id="transaction_id")).agg(*named(line_count="count(*)"))
-    crowded = F.broadcast(sizes.where(f"line_count > {max_listed:d}"))
+    crowded = staged(sizes.where(f"line_count > {max_listed:d}"))
     return lines.join(crowded, F.expr("transaction_id <=> crowded_id"), "left").selectExpr(
         "* EXCEPT (listed, crowded_id, line_count)", "line_count IS NULL AS listed"
     )

@@ -15,7 +15,7 @@ def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and score JSON requests as they arrive."""
     inputs, sink = _ends(spark, folder)
     await_all(*scoring.start_request_scoring(inputs.stream("score_requests"), sink))
-    return sink.appended(scoring.ANSWERS).select("request_id", "accepted", *VERDICT)
+    return sink.warehouse[scoring.ANSWERS].select("request_id", "accepted", *VERDICT)
 
 
 def stream_payment_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,7 @@ def stream_payment_scoring(spark: SparkSession, folder: str) -> DataFrame:
     inputs, sink = _ends(spark, folder)
     await_all(*scoring.start_payment_scoring(inputs.stream("payment_feed"), sink))
     return pick(
-        sink.appended(scoring.SCORED_PAYMENTS),
+        sink.warehouse[scoring.SCORED_PAYMENTS],
         """line_id transaction_id customer_id amount merchant_category watchlist_match_flag
         rule_based_risk_score risk_band alert_priority reason_codes""",
     )
@@ -34,7 +34,7 @@ def stream_anomaly_scoring(spark: SparkSession, folder: str) -> DataFrame:
     inputs, sink = _ends(spark, folder)
     await_all(*scoring.start_anomaly_scoring(inputs.stream("payment_feed"), sink))
     return pick(
-        sink.appended(scoring.ANOMALY_SCORES),
+        sink.warehouse[scoring.ANOMALY_SCORES],
         "line_id transaction_id amount rule_based_risk_score ml_anomaly_score ml_anomaly_flag",
     )
 
@@ -43,7 +43,7 @@ def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the daily figures current while transactions arrive, late ones included."""
     inputs, sink = _ends(spark, folder)
     await_all(*totals.start_daily_summary(inputs.stream("bank_transactions"), sink))
-    return sink.warehouse.keyed_table(totals.DAILY_SUMMARY, "transaction_date").read().select(*DAILY_SUMMARY_COLUMNS)
+    return sink.warehouse[totals.DAILY_SUMMARY].select(*DAILY_SUMMARY_COLUMNS)
 
 
 def stream_customer_risk(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_customer_risk(spark: SparkSession, folder: str) -> DataFrame:
     inputs, sink = _ends(spark, folder)
     await_all(*totals.start_customer_risk(inputs.stream("bank_transactions"), sink))
     return pick(
-        sink.warehouse.keyed_table(totals.CUSTOMER_RISK, "customer_id").read(),
+        sink.warehouse[totals.CUSTOMER_RISK],
         """customer_id transaction_count alert_count average_transaction_risk_score max_transaction_risk_score
         customer_rule_based_risk_score customer_risk_band customer_review_priority""",
     )
@@ -62,7 +62,7 @@ def stream_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     inputs, sink = _ends(spark, folder)
     await_all(*totals.start_reconciliation(*map(inputs.stream, LEDGER_FILES), sink))
     return pick(
-        sink.warehouse.keyed_table(totals.RECONCILIATION, "transaction_id").read(),
+        sink.warehouse[totals.RECONCILIATION],
         "transaction_id a_record_count b_record_count amount_difference break_type severity reconciliation_status",
     )
 

@@ -1,6 +1,11 @@
-"""The output folder of the jobs: Parquet tables under tables/, CSV and JSON under reports/."""
+"""The output folder of the jobs.
 
-from collections.abc import Iterator, Mapping
+Parquet tables lie under tables/ if they are replaced whole, under keyed/ if they are upserted and under
+appended/ if a stream adds to them. CSV and JSON exports lie under reports/.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +15,8 @@ from paywarden.sources.keyed_table import KeyedTable
 from paywarden.sources.tables import MissingTableError, Tables
 from paywarden.sources.versions import VersionedFolder
 
+_TABLE_AREAS = ("tables", "keyed", "appended")
+
 
 class Warehouse(Mapping[str, DataFrame]):
     """The current version of every stored table, by name.
@@ -26,18 +33,16 @@ class Warehouse(Mapping[str, DataFrame]):
         self._schemas = {}
 
     def __contains__(self, name: object) -> bool:
-        return self._folder("tables", name).current() is not None or name in self._external
+        return self._reader(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
-        if version := self._folder("tables", name).current():
-            return self._read(version.path)
-        if name in self._external:
-            return self._external[name]
+        if read := self._reader(name):
+            return read()
         raise MissingTableError(f"Table {name} is not stored in {self.root}")
 
     def __iter__(self) -> Iterator[str]:
-        names = {*self.files.names_in(f"{self.root}/tables"), *self._external}
-        return (name for name in sorted(names) if name in self)
+        stored = (name for area in _TABLE_AREAS for name in self.files.names_in(f"{self.root}/{area}"))
+        return (name for name in sorted({*stored, *self._external}) if name in self)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
@@ -50,7 +55,11 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def keyed_table(self, name: str, key: str) -> KeyedTable:
         """A table that is changed key by key instead of being replaced."""
-        return KeyedTable(self.spark, self._folder("keyed", name), key)
+        return KeyedTable(self.spark, self._folder("keyed", f"{name}/{key}"), key)
+
+    def append_path(self, name: str) -> str:
+        """Where a stream appends the rows of a table."""
+        return f"{self.root}/appended/{name}"
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Write a report as a folder of CSV parts, each with a header, and return the folder."""
@@ -65,6 +74,17 @@ class Warehouse(Mapping[str, DataFrame]):
         version = self._folder("reports", name).current()
         return version.path if version else None
 
+    def _reader(self, name: object) -> Callable[[], DataFrame] | None:
+        """How to read the table, whichever way it is kept; None if there is no such table."""
+        if version := self._folder("tables", name).current():
+            return partial(self._read, version.path)
+        for key in self.files.names_in(f"{self.root}/keyed/{name}"):
+            if (table := self.keyed_table(name, key)).exists():
+                return table.read
+        if self.files.names_in(f"{self.append_path(name)}/_spark_metadata"):
+            return partial(self.spark.read.parquet, self.append_path(name))
+        return (lambda: self._external[name]) if name in self._external else None
+
     def _folder(self, area: str, name: object) -> VersionedFolder:
         return VersionedFolder(self.files, f"{self.root}/{area}/{name}")
 

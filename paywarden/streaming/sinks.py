@@ -22,11 +22,7 @@ class StreamSink:
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append to a Parquet table whose commit log admits every batch exactly once."""
-        return self._writer(name, rows).format("parquet").start(self._appended_path(name))
-
-    def appended(self, name: str) -> DataFrame:
-        """The committed rows of a table written by `append`."""
-        return self.warehouse.spark.read.parquet(self._appended_path(name))
+        return self._writer(name, rows).format("parquet").start(self.warehouse.append_path(name))
 
     def upsert(self, name: str, key: str, aggregated: DataFrame) -> StreamingQuery:
         """Store the rows of a streaming aggregation as they change. A replayed batch stores the same rows."""
@@ -62,9 +58,6 @@ class StreamSink:
         progress = f"{self.warehouse.root}/progress/{name}"
         return rows.writeStream.trigger(**trigger).option("checkpointLocation", progress)
 
-    def _appended_path(self, name: str) -> str:
-        return f"{self.warehouse.root}/appended/{name}"
-
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all the queries have ended. If one fails, stop the others and raise its error."""

@@ -1,12 +1,11 @@
 """Expression helpers: literals, exact arithmetic and wording."""
 
-from bisect import bisect_left, bisect_right
 from datetime import datetime
 
 import pytest
 
 from paywarden.functions.exact import decimal, mean, total
-from paywarden.functions.expressions import count_up_to, literal, mentions
+from paywarden.functions.expressions import literal, mentions
 from paywarden.functions.grading import RULE_SCALE
 from paywarden.functions.wording import MAX_PHRASES, Phrasebook, sentence, spoken_list
 from paywarden.operators.frames import conform, small_frame
@@ -50,12 +49,6 @@ def test_a_cutoff_belongs_to_the_higher_band(spark):
     assert bands == ["Low", "Medium", "Medium", "High", "High", "Critical"]
 
 
-@pytest.mark.parametrize("steps", [[], [2.0], [1.0, 2.0, 2.0, 2.0, 4.0, 4.0, 5.0, 6.0]])
-def test_binary_search_agrees_with_bisect(spark, steps):
-    found = spark.range(8).selectExpr(count_up_to("id", steps), count_up_to("id", steps, inclusive=False)).collect()
-    assert found == [(bisect_right(steps, value), bisect_left(steps, value)) for value in range(8)]
-
-
 def test_search_text_is_plain_and_ignores_case(spark):
     searches = (mentions(["'x'", "'A Duplicate of 100%'"], text) for text in ("dUPLI", "100%", "d_plicate", ".*"))
     assert evaluate(spark, *searches) == [True, True, False, False]

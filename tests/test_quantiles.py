@@ -8,7 +8,12 @@ import pyarrow as pa
 import pytest
 
 from paywarden.operators.frames import small_frame
-from paywarden.operators.quantiles import PercentileRanks, exact_quantiles, with_approximate_percentile
+from paywarden.operators.quantiles import (
+    PercentileRanks,
+    exact_quantiles,
+    with_approximate_percentile,
+    with_count_up_to,
+)
 
 SIZE = 12_001
 _random = np.random.default_rng(7)
@@ -56,6 +61,12 @@ def test_percentile_ranks_are_exact(measures, name):
     }
 
 
+@pytest.mark.parametrize("steps", [[], [2.0], [1.0, 2.0, 2.0, 2.0, 4.0], [1.0, 2.0, 2.0, 2.0, 4.0, 4.0, 5.0, 6.0]])
+def test_binary_search_agrees_with_bisect(spark, steps):
+    found = with_count_up_to(spark.range(8), "id", steps, "count").collect()
+    assert found == [(value, bisect_right(steps, value)) for value in range(8)]
+
+
 def test_ties_share_their_average_rank(spark):
     rows = small_frame(spark, [(1,), (2,), (2,), (3,)], "value INT")
     percentiles = PercentileRanks.fit(rows, "value").assign(rows, "value", "percentile").collect()

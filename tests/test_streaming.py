@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paywarden.plans.anomalies import AnomalyModel
-from paywarden.plans.enrichment import DAILY_SUMMARY_COLUMNS
 from paywarden.plans.features import FEATURES, staged_features
 from paywarden.plans.reconciliation import LEDGER_FILES
 from paywarden.queries.statements import statement
@@ -70,13 +69,13 @@ def stop_after_storing(monkeypatch, start):
 
 
 @pytest.mark.parametrize(
-    ("start_job", "table", "key", "stated_as"),
+    ("start_job", "table", "stated_as"),
     [
-        (totals.start_daily_summary, totals.DAILY_SUMMARY, DAILY_SUMMARY_COLUMNS[0], "stream_daily_summary"),
-        (totals.start_customer_risk, totals.CUSTOMER_RISK, "customer_id", "stream_customer_risk"),
+        (totals.start_daily_summary, totals.DAILY_SUMMARY, "stream_daily_summary"),
+        (totals.start_customer_risk, totals.CUSTOMER_RISK, "stream_customer_risk"),
     ],
 )
-def test_totals_count_a_replayed_batch_once(arrivals, sink, data_folder, monkeypatch, start_job, table, key, stated_as):
+def test_totals_count_a_replayed_batch_once(arrivals, sink, data_folder, monkeypatch, start_job, table, stated_as):
     def start():
         return start_job(arrivals.stream("bank_transactions"), sink)
 
@@ -86,7 +85,7 @@ def test_totals_count_a_replayed_batch_once(arrivals, sink, data_folder, monkeyp
     stop_after_storing(monkeypatch, start)
     arrivals.add_third("bank_transactions", 2)
     await_all(*start())
-    assert_stated(sink.warehouse.keyed_table(table, key).read(), data_folder, stated_as)
+    assert_stated(sink.warehouse[table], data_folder, stated_as)
 
 
 def test_a_break_clears_and_reopens_across_restarts(arrivals, sink, monkeypatch):
@@ -97,7 +96,7 @@ def test_a_break_clears_and_reopens_across_restarts(arrivals, sink, monkeypatch)
 
     def outcomes():
         await_all(*start())
-        stored = sink.warehouse.keyed_table(totals.RECONCILIATION, "transaction_id").read()
+        stored = sink.warehouse[totals.RECONCILIATION]
         return set(stored.select("transaction_id", "b_record_count", "break_type").collect())
 
     lines = arrow_table(file_a, [ledger_line(), ledger_line(transaction_id=None)])
@@ -116,10 +115,10 @@ def test_every_line_is_scored_or_quarantined_once(arrivals, sink, data_folder):
         for third in thirds:
             arrivals.add_third("payment_feed", third)
         await_all(*scoring.start_payment_scoring(arrivals.stream("payment_feed"), sink))
-    assert_stated(sink.appended(scoring.SCORED_PAYMENTS), data_folder, "stream_payment_scoring")
+    assert_stated(sink.warehouse[scoring.SCORED_PAYMENTS], data_folder, "stream_payment_scoring")
     all_lines = statement("payment_feed_ingest")
     rejected = f"SELECT line_id, reject_reason FROM ({all_lines}) WHERE reject_reason IS NOT NULL"
-    quarantine = sink.appended(scoring.REJECTED_LINES).select("line_id", "reject_reason")
+    quarantine = sink.warehouse[scoring.REJECTED_LINES].select("line_id", "reject_reason")
     assert_matches_sql(quarantine, duckdb_over(data_folder), rejected)
 
 
@@ -129,7 +128,7 @@ def test_a_restarted_stream_scores_with_the_model_of_the_batch_job(arrivals, sin
         await_all(*scoring.start_anomaly_scoring(arrivals.stream("payment_feed"), sink))
     assert len(list(Path(sink.warehouse.root, "tables", scoring.MODEL).iterdir())) == 1
 
-    streamed = sink.appended(scoring.ANOMALY_SCORES)
+    streamed = sink.warehouse[scoring.ANOMALY_SCORES]
     refitted = AnomalyModel.fit(staged_features(sink.warehouse)).score(streamed.select("line_id", *FEATURES).distinct())
     verdict = ("line_id", "ml_anomaly_score", "ml_anomaly_flag", "anomaly_score_percentile")
     assert streamed.where("ml_anomaly_score IS NOT NULL").count() > 150
