@@ -14,7 +14,7 @@ from paywarden.plans.reconciliation import LEDGER_FILES
 from paywarden.reports.listings import LISTINGS
 from paywarden.reports.pack import export_pack, standing_reports
 from paywarden.session import build_session
-from paywarden.sources.inputs import READ_OPTIONS, InputFolder
+from paywarden.sources.inputs import INPUT_FORMATS, InputFolder
 from paywarden.sources.warehouse import Warehouse
 from paywarden.streaming import scoring, totals
 from paywarden.streaming.sinks import StreamSink, await_all
@@ -107,7 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--rows", type=int, default=100, help="how many rows to show")
         if reads_input:
             sub.add_argument("--input", required=True, help="the folder with the delivered files")
-            sub.add_argument("--format", choices=READ_OPTIONS, default="parquet")
+            sub.add_argument("--format", choices=INPUT_FORMATS, default="parquet")
         return sub.add_argument
 
     option = command(run, reads_input=True)

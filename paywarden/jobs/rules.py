@@ -5,30 +5,25 @@ from pyspark.sql import DataFrame
 from paywarden.functions.exact import mean
 from paywarden.functions.expressions import named
 from paywarden.jobs.stage import Reports, Run, Stage, counts
-from paywarden.operators.sizing import spread
 from paywarden.plans import rules
-from paywarden.plans.enrichment import enrich
-
-SCORES = "transaction_risk_scores"
-CUSTOMERS = "customer_risk_scores"
-ALERTS = "transaction_risk_alerts"
+from paywarden.sources import names
 
 
 def store_scores(run: Run) -> DataFrame:
     """Replace the scored, enriched transactions."""
-    scored = rules.score_transactions(enrich(spread(run.warehouse["bank_transactions"]), run.warehouse))
-    return run.warehouse.replace(SCORES, run.stamp(scored, "scored_at"))
+    return run.warehouse.replace(names.RULE_SCORES, run.stamp(rules.scores_to_keep(run.warehouse), "scored_at"))
 
 
 def store_customers(run: Run) -> DataFrame:
     """Replace the customers' risk profiles."""
-    return run.warehouse.replace(CUSTOMERS, rules.score_customers(run.warehouse[SCORES], run.warehouse["customers"]))
+    profiles = rules.score_customers(run.warehouse[names.RULE_SCORES], run.warehouse["customers"])
+    return run.warehouse.replace(names.CUSTOMER_SCORES, profiles)
 
 
 def store_alerts(run: Run) -> DataFrame:
     """Replace the numbered, routed alerts."""
-    numbered = rules.ALERT_IDS.assign(rules.raise_alerts(run.warehouse[SCORES]))
-    return run.warehouse.replace(ALERTS, rules.route_alerts(numbered, run.phrases))
+    numbered = rules.ALERT_IDS.assign(rules.raise_alerts(run.warehouse[names.RULE_SCORES]))
+    return run.warehouse.replace(names.RULE_ALERTS, rules.route_alerts(numbered, run.phrases))
 
 
 def _build(run: Run) -> None:
@@ -42,28 +37,26 @@ def _per_band(column: str, noun: str) -> dict[str, str]:
 
 
 def _reports(run: Run) -> Reports:
-    tables = {name: run.warehouse[name] for name in STAGE.tables}
+    scores, customers = run.warehouse[names.RULE_SCORES], run.warehouse[names.CUSTOMER_SCORES]
     score = "rule_based_risk_score"
+    levels = named(average_transaction_risk_score=mean(score), max_transaction_risk_score=f"max({score})")
     return Reports(
-        exports=tables,
-        figures=[
-            counts(tables[SCORES], transaction_rows_scored="true", **_per_band("risk_band", "transactions")),
-            counts(tables[CUSTOMERS], customer_rows_scored="true", **_per_band("customer_risk_band", "customers")),
-            counts(tables[ALERTS], transaction_alerts_created="true"),
-            tables[SCORES].select(
-                *named(average_transaction_risk_score=mean(score), max_transaction_risk_score=f"max({score})")
-            ),
-        ],
+        [
+            counts(scores, transaction_rows_scored="true", **_per_band("risk_band", "transactions")),
+            counts(customers, customer_rows_scored="true", **_per_band("customer_risk_band", "customers")),
+            counts(run.warehouse[names.RULE_ALERTS], transaction_alerts_created="true"),
+            scores.select(*levels),
+        ]
     )
 
 
 STAGE = Stage(
     "rules",
-    tables=(SCORES, CUSTOMERS, ALERTS),
+    tables=(names.RULE_SCORES, names.CUSTOMER_SCORES, names.RULE_ALERTS),
     build=_build,
     views={
-        "vw_transaction_risk_summary": lambda tables: rules.transaction_band_summary(tables[SCORES]),
-        "vw_customer_risk_summary": lambda tables: rules.customer_band_summary(tables[CUSTOMERS]),
+        "vw_transaction_risk_summary": lambda tables: rules.transaction_band_summary(tables[names.RULE_SCORES]),
+        "vw_customer_risk_summary": lambda tables: rules.customer_band_summary(tables[names.CUSTOMER_SCORES]),
     },
     reports=_reports,
 )

@@ -43,10 +43,10 @@ class Run:
 
 @dataclass(frozen=True)
 class Reports:
-    """A stage's CSV exports by name, and the one-row aggregates that make up its JSON run summary."""
+    """The one-row aggregates that make up a stage's JSON run summary, and its CSV exports besides its tables."""
 
-    exports: Mapping[str, DataFrame]
     figures: Sequence[DataFrame]
+    exports: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -61,17 +61,19 @@ class Stage:
     build: Callable[[Run], object]
     views: Mapping[str, Callable[[Tables], DataFrame]]
     reports: Callable[[Run], Reports]
+    exports_tables: bool = True
 
     def execute(self, run: Run) -> None:
         """Replace the stage's tables, register its views and write its reports."""
         logger.info("Stage %s: building %s", self.name, ", ".join(self.tables))
         self.build(run)
         reports, warehouse = self.reports(run), run.warehouse
+        exports = {**{name: warehouse[name] for name in self.tables if self.exports_tables}, **reports.exports}
         summary = run.stamp(one_record(reports.figures), "run_timestamp")
         concurrently(
             run.spark,
             [
-                *(partial(warehouse.export_csv, name, rows) for name, rows in reports.exports.items()),
+                *(partial(warehouse.export_csv, name, rows) for name, rows in exports.items()),
                 partial(warehouse.export_json, f"{self.name}_run_summary", summary),
                 partial(self.register, warehouse),
             ],

@@ -29,15 +29,20 @@ def task_count(spark: SparkSession, row_count: int, max_rows_per_task: int) -> i
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Share a Parquet table of a few row groups among the cores, as read and ahead of heavy work per row.
+    """Share a Parquet table of a few row groups among the cores, ahead of heavy work per row.
 
-    A table with enough files or bytes to occupy the cluster is returned as it is, without a shuffle.
+    A table with enough files or bytes to occupy the cluster is returned as it is, without a shuffle, and so is
+    any frame that is not a plain scan.
     """
     cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
     tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks < 2 or size >= cores * ROW_GROUP_BYTES:
+    if tasks < 2 or size >= cores * ROW_GROUP_BYTES or not _is_scan(table):
         return table
     files = [path for path in table.inputFiles() if path.endswith(".parquet")]
     if not files or 2 * len(files) > tasks:
         return table
     return table.repartition(tasks, F.expr(f"_metadata.row_index DIV {SPREAD_RUN_ROWS}"))
+
+
+def _is_scan(table: DataFrame) -> bool:
+    return table._jdf.queryExecution().analyzed().children().isEmpty()

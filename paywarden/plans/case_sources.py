@@ -10,6 +10,7 @@ from paywarden.functions.exact import decimal
 from paywarden.functions.expressions import literal, translate
 from paywarden.functions.grading import COMBINED_SCALE
 from paywarden.functions.wording import sentence
+from paywarden.sources import names
 
 # The columns of a case candidate, with the value where a source has none.
 FACTS = {
@@ -67,7 +68,7 @@ def _if_node_is(node_type: str, column: str = "node_id") -> str:
 
 BREAKS = CaseSource(
     "Reconciliation Break",
-    table="reconciliation_breaks",
+    table=names.BREAKS,
     team=RECONCILIATION_TEAM,
     age_in_days="case_age_days",
     fields={
@@ -87,7 +88,7 @@ BREAKS = CaseSource(
 )
 RULE_ALERTS = CaseSource(
     "Rule-Based Transaction Risk",
-    table="transaction_risk_alerts",
+    table=names.RULE_ALERTS,
     team=FINANCIAL_CRIME_TEAM,
     stamp_column="scored_at",
     fields={
@@ -106,7 +107,7 @@ RULE_ALERTS = CaseSource(
 )
 MODEL_ALERTS = CaseSource(
     "ML Anomaly",
-    table="ml_transaction_anomaly_alerts",
+    table=names.MODEL_ALERTS,
     team=FINANCIAL_CRIME_TEAM,
     stamp_column="ml_scored_at",
     fields={
@@ -127,7 +128,7 @@ MODEL_ALERTS = CaseSource(
 )
 EXPLANATIONS = CaseSource(
     "Explainability Alert",
-    table="alert_explanations",
+    table=names.EXPLANATIONS,
     team=FINANCIAL_CRIME_TEAM,
     condition=COMBINED_SCALE.alerts("combined_explanation_score"),
     stamp_column="generated_at",
@@ -145,7 +146,7 @@ EXPLANATIONS = CaseSource(
 )
 CENTRAL_ENTITIES = CaseSource(
     "Graph Entity Risk",
-    table="graph_high_centrality_entities",
+    table=names.CENTRAL_ENTITIES,
     team=NETWORK_TEAM,
     condition=COMBINED_SCALE.alerts("graph_priority_score"),
     fields={
@@ -169,7 +170,7 @@ CENTRAL_ENTITIES = CaseSource(
 )
 TRANSFER_PATTERNS = CaseSource(
     "Suspicious Transfer Pattern",
-    table="graph_suspicious_transfer_patterns",
+    table=names.TRANSFER_PATTERNS,
     team=NETWORK_TEAM,
     condition=COMBINED_SCALE.alerts("pattern_risk_score"),
     fields={
@@ -188,7 +189,7 @@ TRANSFER_PATTERNS = CaseSource(
 )
 CLUSTERS = CaseSource(
     "Graph Risk Cluster",
-    table="graph_risk_clusters",
+    table=names.CLUSTERS,
     team=NETWORK_TEAM,
     condition=COMBINED_SCALE.alerts("cluster_risk_score"),
     fields={

@@ -90,6 +90,11 @@ def enrich(transactions: DataFrame, masters: Tables) -> DataFrame:
     )
 
 
+def enriched_transactions(sources: Tables) -> DataFrame:
+    """The source transactions with the master data of the same sources."""
+    return enrich(sources["bank_transactions"], sources)
+
+
 def _with_party(transactions: DataFrame, master: DataFrame, watchlist: DataFrame, party: str) -> DataFrame:
     """Attach a party's master rows and listings, shuffling the transactions at most once for both."""
     key = f"{party}_id"

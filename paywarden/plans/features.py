@@ -9,9 +9,7 @@ from paywarden.operators.joins import lookup
 from paywarden.operators.lineage import checkpointed, staged
 from paywarden.operators.ordering import with_position
 from paywarden.operators.quantiles import exact_quantiles
-from paywarden.operators.sizing import spread
-from paywarden.plans.enrichment import enrich
-from paywarden.plans.rules import score_transactions
+from paywarden.plans.rules import scores_to_keep
 from paywarden.session import concurrently
 from paywarden.sources.schemas import RISK_FLAGS
 from paywarden.sources.tables import Tables
@@ -49,8 +47,7 @@ def with_features(scored: DataFrame) -> DataFrame:
 
 def staged_features(sources: Tables, *carried: str) -> DataFrame:
     """The features of the source transactions and any `carried` columns, kept for the scans of a fit."""
-    scored = score_transactions(enrich(spread(sources["bank_transactions"]), sources))
-    return staged(with_features(scored).selectExpr(*carried, *FEATURES))
+    return staged(with_features(scores_to_keep(sources)).selectExpr(*carried, *FEATURES))
 
 
 def medians(features: DataFrame) -> dict[str, float]:

@@ -11,6 +11,7 @@ from paywarden.functions.wording import CODE_SEPARATOR, Phrasebook
 from paywarden.operators.frames import computed_once, union_all
 from paywarden.operators.lineage import staged
 from paywarden.operators.ordering import Numbering, Worklist, worklists
+from paywarden.sources.tables import Tables, require
 
 LEDGER_FILES = ("reconciliation_file_a", "reconciliation_file_b")
 SIDES = {"a": "file_a", "b": "file_b"}
@@ -43,14 +44,15 @@ BREAK_IDS = Numbering(
 )
 
 
-def ledger_lines(file_a: DataFrame, file_b: DataFrame) -> DataFrame:
+def ledger_lines(sources: Tables) -> DataFrame:
     """The lines of both files, as batches or as streams, under their `file_name`.
 
     Lines with `listed` set have their reference and system listed in the record of their transaction.
     """
+    require(sources, *LEDGER_FILES)
     return union_all(
-        lines.selectExpr(f"{literal(name)} AS file_name", "*", "true AS listed")
-        for name, lines in zip(SIDES.values(), (file_a, file_b))
+        sources[table].selectExpr(f"{literal(name)} AS file_name", "*", "true AS listed")
+        for name, table in zip(SIDES.values(), LEDGER_FILES)
     )
 
 

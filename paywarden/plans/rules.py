@@ -11,9 +11,11 @@ from paywarden.functions.grading import ALERT_OWNERS, NO_ALERT, NO_REVIEW, RULE_
 from paywarden.functions.wording import CODE_SEPARATOR, Phrasebook
 from paywarden.operators.frames import computed_once
 from paywarden.operators.ordering import Numbering, top, top_per_group
+from paywarden.operators.sizing import spread
 from paywarden.operators.tally import Tally
-from paywarden.plans.enrichment import CUSTOMER_IDENTITY, with_identity
+from paywarden.plans.enrichment import CUSTOMER_IDENTITY, enrich, with_identity
 from paywarden.sources.schemas import RISK_FLAGS
+from paywarden.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -132,6 +134,11 @@ def score_transactions(transactions: DataFrame, rules: tuple[Rule, ...] = RULES)
     )
 
 
+def scores_to_keep(sources: Tables) -> DataFrame:
+    """The enriched, scored source transactions, shared among the cores so that they can be stored in parallel."""
+    return score_transactions(enrich(spread(sources["bank_transactions"]), sources))
+
+
 def raise_alerts(scored: DataFrame) -> DataFrame:
     """The scored rows that call for an alert, with whatever evidence they carry. `ALERT_IDS` numbers them."""
     shown = (*ALERT_CONTEXT, "alert_priority", "reason_codes", "watchlist_match_flag", *RISK_FLAGS, "scored_at")

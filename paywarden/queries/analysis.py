@@ -7,10 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.functions.wording import Phrasebook
-from paywarden.jobs.load import enriched_transactions, ledger_lines
 from paywarden.jobs.stage import Run
 from paywarden.operators.lineage import checkpointed, scratch_folder
 from paywarden.plans import explanations, reconciliation, rules, transfers
+from paywarden.plans.enrichment import enriched_transactions
 from paywarden.session import concurrently
 from paywarden.sources.inputs import InputFolder
 from paywarden.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ class Analysis:
         """The part of the scores that alerts, explanations and cases share, computed once."""
         essentials = """transaction_id customer_id account_id merchant_id amount watchlist_match_flag suspicious_label
             rule_based_risk_score risk_band alert_priority should_create_alert reason_codes"""
-        return checkpointed(pick(self.scored, essentials))
+        return checkpointed(pick(rules.scores_to_keep(self.inputs), essentials))
 
     @cached_property
     def customer_scores(self) -> DataFrame:
@@ -63,7 +63,7 @@ class Analysis:
 
     @cached_property
     def reconciled(self) -> DataFrame:
-        return reconciliation.reconcile(ledger_lines(self.inputs), CLOCK)
+        return reconciliation.reconcile(reconciliation.ledger_lines(self.inputs), CLOCK)
 
     @cached_property
     def breaks(self) -> DataFrame:

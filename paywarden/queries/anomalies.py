@@ -9,6 +9,7 @@ from paywarden.operators.lineage import checkpointed
 from paywarden.operators.quantiles import PercentileRanks, with_approximate_percentile
 from paywarden.plans import anomalies, features
 from paywarden.queries.analysis import Analysis, pick
+from paywarden.sources import names
 
 _FEATURE_ROW = ("transaction_id", "customer_id", "account_id", "merchant_id", "suspicious_label", *features.FEATURES)
 _VERDICT = ("ml_anomaly_score", "ml_anomaly_flag", "anomaly_score_percentile", "ml_anomaly_band", "ml_alert_priority")
@@ -35,7 +36,7 @@ def anomaly_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     run = Analysis(spark, folder).new_run()
     rules_job.store_scores(run)
     anomalies_job.STAGE.execute(run)
-    return run.warehouse[anomalies_job.SCORES].selectExpr(*_FEATURE_ROW, *_VERDICT)
+    return run.warehouse[names.MODEL_SCORES].selectExpr(*_FEATURE_ROW, *_VERDICT)
 
 
 def anomaly_signals(spark: SparkSession, folder: str) -> DataFrame:

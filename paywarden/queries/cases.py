@@ -5,21 +5,20 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs import cases as cases_job
-from paywarden.jobs import explanations as explanations_job
-from paywarden.jobs import rules as rules_job
 from paywarden.operators.lineage import checkpointed
 from paywarden.plans import cases, explanations, investigation, reconciliation, rules, transfers
-from paywarden.plans.case_sources import BREAKS, EXPLANATIONS, FACTS, RULE_ALERTS, TRANSFER_PATTERNS
+from paywarden.plans.case_sources import FACTS
 from paywarden.queries.analysis import CLOCK, Analysis, Findings, pick
 from paywarden.queries.prerequisites import store_alert_sources
 from paywarden.reports.listings import LISTINGS
 from paywarden.session import concurrently
+from paywarden.sources import names
 
 _CANDIDATE = ("case_source_type", *FACTS, "case_age_days")
 _HANDLING = ("case_status", "case_owner", "created_at", "sla_due_at", "sla_status", "case_age_bucket")
 _CASE = ("case_id", *_CANDIDATE, *_HANDLING)
 _WORDING = ("case_title", "case_description", "recommended_action")
-_SOURCE_TABLES = (BREAKS.table, RULE_ALERTS.table, EXPLANATIONS.table, TRANSFER_PATTERNS.table)
+_SOURCE_TABLES = (names.BREAKS, names.RULE_ALERTS, names.EXPLANATIONS, names.TRANSFER_PATTERNS)
 
 
 def case_management_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +26,7 @@ def case_management_job(spark: SparkSession, folder: str) -> DataFrame:
     run = Analysis(spark, folder).new_run()
     store_alert_sources(run)
     cases_job.STAGE.execute(run)
-    return run.warehouse[cases_job.CASES].selectExpr(*_CASE)
+    return run.warehouse[names.CASES].selectExpr(*_CASE)
 
 
 def case_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,9 +119,9 @@ def customer_risk_overview(spark: SparkSession, folder: str) -> DataFrame:
     explained = explanations.weigh_evidence(analysis.kept_scores, analysis.breaks)
     return investigation.customer_overview(
         {
-            rules_job.CUSTOMERS: rules.score_customers(analysis.kept_scores, analysis.inputs["customers"]),
-            explanations_job.CUSTOMERS: explanations.customer_summary(explained),
-            cases_job.CASES: numbered,
+            names.CUSTOMER_SCORES: rules.score_customers(analysis.kept_scores, analysis.inputs["customers"]),
+            names.CUSTOMER_EXPLANATIONS: explanations.customer_summary(explained),
+            names.CASES: numbered,
         }
     )
 

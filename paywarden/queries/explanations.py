@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs import explanations as explanations_job
-from paywarden.jobs import rules as rules_job
 from paywarden.plans import explanations, investigation
 from paywarden.queries.analysis import Analysis, pick
 from paywarden.queries.prerequisites import store_evidence
+from paywarden.sources import names
 
 
 def alert_explanation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,7 +15,7 @@ def alert_explanation_job(spark: SparkSession, folder: str) -> DataFrame:
     store_evidence(run)
     explanations_job.STAGE.execute(run)
     return pick(
-        run.warehouse[explanations_job.EXPLANATIONS],
+        run.warehouse[names.EXPLANATIONS],
         """explanation_id transaction_id customer_id merchant_id amount rule_based_risk_score reason_codes
         watchlist_match_flag suspicious_label anomaly_score_percentile
         reconciliation_case_id reconciliation_break_type reconciliation_severity
@@ -65,5 +65,5 @@ def explanation_priority_summary(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_risk_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The best risk record of every transaction id: its explanation if it has one, else its rule score."""
     findings = Analysis(spark, folder).findings
-    tables = {rules_job.SCORES: findings.scored, explanations_job.EXPLANATIONS: findings.numbered_explanations()}
+    tables = {names.RULE_SCORES: findings.scored, names.EXPLANATIONS: findings.numbered_explanations()}
     return investigation.best_risk_records(tables)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs import reconciliation as reconciliation_job
-from paywarden.jobs.load import ledger_lines
 from paywarden.plans import reconciliation
 from paywarden.queries.analysis import Analysis, pick
+from paywarden.sources import names
 
 
 def ledger_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,7 +13,7 @@ def ledger_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     run = Analysis(spark, folder).new_run()
     reconciliation_job.STAGE.execute(run)
     return pick(
-        run.warehouse[reconciliation_job.RESULTS],
+        run.warehouse[names.RECONCILED],
         """transaction_id
         a_record_count a_account_id a_booking_date a_amount a_currency a_status
         b_record_count b_account_id b_booking_date b_amount b_currency b_status
@@ -23,12 +23,12 @@ def ledger_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Row count and total amount of both files."""
-    return reconciliation.control_totals(ledger_lines(Analysis(spark, folder).inputs))
+    return reconciliation.control_totals(reconciliation.ledger_lines(Analysis(spark, folder).inputs))
 
 
 def ledger_key_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each file collapsed to one record per transaction, with every reference and system."""
-    return reconciliation.roll_up(ledger_lines(Analysis(spark, folder).inputs))
+    return reconciliation.roll_up(reconciliation.ledger_lines(Analysis(spark, folder).inputs))
 
 
 def reconciliation_break_cases(spark: SparkSession, folder: str) -> DataFrame:

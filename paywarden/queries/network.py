@@ -11,6 +11,7 @@ from paywarden.plans import case_sources, cases, network
 from paywarden.queries.analysis import CLOCK, Analysis, pick
 from paywarden.queries.prerequisites import store_model_scores
 from paywarden.session import concurrently
+from paywarden.sources import names
 
 
 def graph_analytics_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +20,7 @@ def graph_analytics_job(spark: SparkSession, folder: str) -> DataFrame:
     store_model_scores(run)
     graph_job.STAGE.execute(run)
     return pick(
-        run.warehouse[graph_job.NODES],
+        run.warehouse[names.NODES],
         """node_id node_type watchlist_flag transaction_count total_transaction_amount max_rule_based_risk_score
         alert_count suspicious_label_count max_anomaly_score_percentile ml_alert_count node_risk_score node_risk_band
         total_degree degree_centrality pagerank_score component_id graph_priority_score""",
@@ -106,8 +107,8 @@ def graph_case_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Central entities and risky clusters in the common shape of a case."""
     vertices, links = _measured(Analysis(spark, folder))
     sources = {
-        graph_job.CENTRAL_ENTITIES: lambda: network.CENTRAL_ENTITY_IDS.assign(network.central_entities(vertices)),
-        graph_job.CLUSTERS: lambda: network.CLUSTER_IDS.assign(network.score_clusters(vertices, links)),
+        names.CENTRAL_ENTITIES: lambda: network.CENTRAL_ENTITY_IDS.assign(network.central_entities(vertices)),
+        names.CLUSTERS: lambda: network.CLUSTER_IDS.assign(network.score_clusters(vertices, links)),
     }
     numbered = dict(zip(sources, concurrently(spark, sources.values())))
     opened = cases.open_cases(cases.gather_candidates(numbered, CLOCK, case_sources.FACTS), CLOCK)

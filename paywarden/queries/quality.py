@@ -7,6 +7,7 @@ from paywarden.jobs import quality as quality_job
 from paywarden.jobs import reconciliation as reconciliation_job
 from paywarden.plans import flags, quality, reconciliation
 from paywarden.queries.analysis import CLOCK, Analysis, pick
+from paywarden.sources import names
 from paywarden.sources.schemas import EXTRACTS
 
 
@@ -23,15 +24,15 @@ def data_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     run = Analysis(spark, folder).new_run()
     reconciliation_job.STAGE.build(run)
     quality_job.STAGE.execute(run)
-    return pick(run.warehouse[quality_job.RESULTS], "check_id severity failure_count status")
+    return pick(run.warehouse[names.QUALITY_RESULTS], "check_id severity failure_count status")
 
 
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard of all 24 checks by status, severity and kind."""
     analysis = Analysis(spark, folder)
     tables = {name: analysis.inputs[name] for name in EXTRACTS}
-    tables[quality.RESULTS] = analysis.reconciled
-    tables[quality.BREAKS] = reconciliation.route_breaks(analysis.numbered_breaks, Phrasebook())
+    tables[names.RECONCILED] = analysis.reconciled
+    tables[names.BREAKS] = reconciliation.route_breaks(analysis.numbered_breaks, Phrasebook())
     return quality.scorecard(quality.run_checks(spark, tables, CLOCK))
 
 

@@ -7,13 +7,14 @@ from paywarden.operators.lineage import checkpointed
 from paywarden.operators.ordering import top
 from paywarden.plans import requests, rules
 from paywarden.queries.analysis import Analysis, pick
+from paywarden.sources import names
 
 
 def rule_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the rule scoring job and return the stored score, band and reasons of every enriched transaction."""
     run = Analysis(spark, folder).new_run()
     rules_job.STAGE.execute(run)
-    return run.warehouse[rules_job.SCORES].drop("scored_at")
+    return run.warehouse[names.RULE_SCORES].drop("scored_at")
 
 
 def rule_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from paywarden.plans.network import CENTRAL_ENTITY_IDS
 from paywarden.plans.reconciliation import SEVERITIES
 from paywarden.plans.rules import RISKIEST_CUSTOMER_FIRST, RISKIEST_FIRST
 from paywarden.plans.transfers import PATTERN_IDS
+from paywarden.sources import names
 from paywarden.sources.tables import Tables
 from paywarden.sources.warehouse import Warehouse
 
@@ -72,35 +73,35 @@ _CASE_FIGURES = {name: FIGURES[name] for name in ("p1_cases", "breached_cases",
 
 LISTINGS = {
     "cases": Listing(
-        "case_management_cases",
+        names.CASES,
         order=[CASE_IDS.number],
         figures=_CASE_FIGURES,
         mix_columns=("case_priority", "sla_status"),
         text_columns=("customer_id", "transaction_id", "case_title", "case_description", "recommended_action"),
     ),
     "queue": Listing(
-        "case_management_work_queue",
+        names.WORK_QUEUE,
         order=["queue_rank"],
         figures=_CASE_FIGURES,
         mix_columns=("case_owner", "sla_status"),
         text_columns=("customer_id", "transaction_id", "case_title"),
     ),
     "transactions": Listing(
-        "transaction_risk_scores",
+        names.RULE_SCORES,
         order=(*RISKIEST_FIRST, "transaction_id"),
         figures={"max_risk_score": "max(rule_based_risk_score)", "total_amount": total_or_zero("amount")},
         mix_columns=("risk_band",),
         text_columns=("transaction_id", "customer_id", "reason_codes"),
     ),
     "customers": Listing(
-        "customer_risk_scores",
+        names.CUSTOMER_SCORES,
         order=RISKIEST_CUSTOMER_FIRST,
         figures={"alerts": "sum(alert_count)", "total_amount": total_or_zero("total_transaction_amount")},
         mix_columns=("customer_risk_band",),
         text_columns=("customer_id", "full_name"),
     ),
     "anomalies": Listing(
-        "ml_transaction_anomaly_scores",
+        names.MODEL_SCORES,
         order=(*MOST_UNUSUAL_FIRST, "transaction_id"),
         figures={
             "max_percentile": "max(anomaly_score_percentile)",
@@ -110,14 +111,14 @@ LISTINGS = {
         text_columns=("transaction_id", "customer_id", "ml_reason_codes"),
     ),
     "explanations": Listing(
-        "alert_explanations",
+        names.EXPLANATIONS,
         order=[EXPLANATION_IDS.number],
         figures={"max_combined_score": "max(combined_explanation_score)", "total_amount": total_or_zero("amount")},
         mix_columns=("explanation_priority", "main_trigger"),
         text_columns=("customer_id", "plain_english_explanation"),
     ),
     "breaks": Listing(
-        "reconciliation_breaks",
+        names.BREAKS,
         order=(rank_in("severity", SEVERITIES), "absolute_amount_difference DESC", "transaction_id"),
         figures={
             "high_severity_breaks": "count_if(severity = 'High')",
@@ -127,14 +128,14 @@ LISTINGS = {
         text_columns=("break_type",),
     ),
     "entities": Listing(
-        "graph_high_centrality_entities",
+        names.CENTRAL_ENTITIES,
         order=[CENTRAL_ENTITY_IDS.number],
         figures={"max_priority_score": "max(graph_priority_score)", "average_degree": mean("total_degree")},
         mix_columns=("node_type", "node_risk_band"),
         text_columns=("node_id", "node_label"),
     ),
     "patterns": Listing(
-        "graph_suspicious_transfer_patterns",
+        names.TRANSFER_PATTERNS,
         order=[PATTERN_IDS.number],
         figures={"max_risk_score": "max(pattern_risk_score)", "total_amount": total_or_zero("total_amount")},
         mix_columns=("pattern_type",),

@@ -18,28 +18,33 @@ CSV_DIALECT = {
 }
 CSV_WRITE_OPTIONS = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-# A value may hold line breaks, so a CSV file cannot be split: large extracts should come as folders of parts.
 # A wrong header or an unreadable value stops the read instead of turning into nulls.
-READ_OPTIONS = {
-    "parquet": {},
-    "csv": {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"},
+_STRICT_CSV = {**CSV_DIALECT, "enforceSchema": "false", "mode": "FAILFAST"}
+
+# Input format: the file type and its read options. In 'csv' a value may hold line breaks, so each file is read
+# by one task and a large extract should come as a folder of parts. 'csv-lines' promises one record per line, which
+# lets Spark split a file of any size.
+INPUT_FORMATS = {
+    "parquet": ("parquet", {}),
+    "csv": ("csv", {**_STRICT_CSV, "multiLine": "true"}),
+    "csv-lines": ("csv", _STRICT_CSV),
 }
 
 
 class InputFolder(Mapping[str, DataFrame]):
-    """The inputs in a folder by name. Each is a file, or a folder of files, called `<name>.<format>`."""
+    """The inputs in a folder by name. Each is a file, or a folder of files, called `<name>.<file type>`."""
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
-        if file_format not in READ_OPTIONS:
-            raise ValueError(f"Inputs must be one of {', '.join(READ_OPTIONS)}, not {file_format}")
+    def __init__(self, spark: SparkSession, folder: str, input_format: str = "parquet"):
+        if input_format not in INPUT_FORMATS:
+            raise ValueError(f"The input format must be one of {', '.join(INPUT_FORMATS)}, not {input_format}")
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.file_format = file_format
+        self._file_type, self._options = INPUT_FORMATS[input_format]
         self._files = Files(spark, folder)
 
     def file_name(self, name: str) -> str:
         """What the input is called inside the folder."""
-        return f"{name}.{self.file_format}"
+        return f"{name}.{self._file_type}"
 
     def __contains__(self, name: object) -> bool:
         return name in INPUT_SCHEMAS and self._files.exists(f"{self.folder}/{self.file_name(name)}")
@@ -48,7 +53,7 @@ class InputFolder(Mapping[str, DataFrame]):
         if name not in self:
             raise MissingTableError(f"{self.file_name(name)} is missing from {self.folder}")
         path = f"{self.folder}/{self.file_name(name)}"
-        return self.spark.read.load(path, self.file_format, INPUT_SCHEMAS[name], **READ_OPTIONS[self.file_format])
+        return self.spark.read.load(path, self._file_type, INPUT_SCHEMAS[name], **self._options)
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in INPUT_SCHEMAS if name in self)
@@ -66,8 +71,8 @@ class InputFolder(Mapping[str, DataFrame]):
         self.require(name)
         # A stream must be given a folder or a pattern. This pattern matches the one name, file or folder.
         pattern = f"{self.folder}/{{{self.file_name(name)}}}"
-        options = {**READ_OPTIONS[self.file_format], "maxFilesPerTrigger": files_per_batch}
-        return self.spark.readStream.load(pattern, self.file_format, INPUT_SCHEMAS[name], **options)
+        options = {**self._options, "maxFilesPerTrigger": files_per_batch}
+        return self.spark.readStream.load(pattern, self._file_type, INPUT_SCHEMAS[name], **options)
 
     def phrasebook(self) -> Phrasebook:
         """The delivered wording for analysts, or the built-in one if none is delivered."""

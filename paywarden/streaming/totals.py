@@ -34,5 +34,6 @@ def start_reconciliation(file_a: DataFrame, file_b: DataFrame, sink: StreamSink)
 
     The state per id has a fixed size, however many lines share the id.
     """
-    paired = reconciliation.pair_sides(reconciliation.ledger_lines(file_a, file_b), audit_trail=False)
+    lines = reconciliation.ledger_lines(dict(zip(reconciliation.LEDGER_FILES, (file_a, file_b))))
+    paired = reconciliation.pair_sides(lines, audit_trail=False)
     return [sink.upsert(RECONCILIATION, "transaction_id", reconciliation.classify(paired))]

@@ -10,13 +10,16 @@ from paywarden.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Test data is too small for the optimising compiler or a concurrent collector to pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # Test data is too small for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -11,6 +11,7 @@ from paywarden.jobs import rules as rules_job
 from paywarden.jobs.stage import Run
 from paywarden.operators.frames import small_frame
 from paywarden.plans import cases
+from paywarden.sources import names
 from paywarden.sources.tables import MissingTableError
 from paywarden.sources.warehouse import Warehouse
 from tests.samples import AS_OF, frames, payment
@@ -67,7 +68,7 @@ def test_it_is_an_error_if_no_case_results(spark, tmp_path):
     rules_job.STAGE.build(run)
     with pytest.raises(cases.NoCasesError):
         cases_job.store_cases(run)
-    assert cases_job.CASES not in run.warehouse
+    assert names.CASES not in run.warehouse
 
 
 def test_rule_scores_alone_give_explanations_and_cases_that_age_from_their_alert(spark, tmp_path):
@@ -97,7 +98,7 @@ def test_the_network_is_built_from_unscored_transactions_too(spark, tmp_path):
         watchlist=[{"entity_id": "C1"}, {"entity_id": "A1"}],
     )
     graph_job.store_network(run)
-    nodes = run.warehouse[graph_job.NODES].select("node_id", "node_type", "node_label", "node_risk_score")
+    nodes = run.warehouse[names.NODES].select("node_id", "node_type", "node_label", "node_risk_score")
     assert sorted(nodes.collect()) == [("A1", "Account", "A1", 1.0), ("C1", "Customer", None, 11.0)]
-    clusters = run.warehouse[graph_job.CLUSTERS].select("component_id", "node_count", "top_priority_nodes")
+    clusters = run.warehouse[names.CLUSTERS].select("component_id", "node_count", "top_priority_nodes")
     assert sorted(clusters.collect()) == [("A1", 3, "C1; A1"), ("X", 2, "")]

@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 
 from paywarden.jobs import reconciliation as job
-from paywarden.jobs.load import ledger_lines
 from paywarden.jobs.stage import Run
 from paywarden.plans import reconciliation
+from paywarden.plans.reconciliation import ledger_lines
 from paywarden.sources.tables import MissingTableError
 from paywarden.sources.warehouse import Warehouse
 from tests.samples import AS_OF, frames, ledger_line

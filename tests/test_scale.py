@@ -9,10 +9,14 @@ import pytest
 
 from paywarden.operators.joins import lookup
 from paywarden.operators.lineage import shared_folder
+from paywarden.operators.sizing import spread
 from paywarden.plans import network, rules
 from paywarden.plans.enrichment import enrich
+from paywarden.plans.explanations import EXPLANATION_IDS, weigh_evidence
+from paywarden.plans.investigation import best_risk_records
 from paywarden.queries import explanations, ledgers, quality, transactions, transfers
 from paywarden.queries import rules as rule_queries
+from paywarden.sources import names
 from paywarden.sources.inputs import InputFolder
 
 
@@ -73,6 +77,25 @@ def test_filters_and_columns_reach_the_scan(spark, data_folder):
     assert not re.search(r"ReadSchema: .*(channel|risk_reason|kyc_status)", plan)
 
 
+def test_a_lookup_by_id_reaches_the_scans(spark, data_folder, warehouse):
+    scored = warehouse.replace(names.RULE_SCORES, rules.scores_to_keep(InputFolder(spark, data_folder)))
+    warehouse.replace(names.EXPLANATIONS, EXPLANATION_IDS.assign(weigh_evidence(scored, None)))
+    plan = plan_of(best_risk_records(warehouse).where("transaction_id = 'T1'"), "formatted")
+    assert len(re.findall(r"PushedFilters: .*EqualTo\(transaction_id,T1\)", plan)) == 2
+
+
+def test_only_a_table_in_too_few_files_is_spread(spark, warehouse):
+    def stored(files: int):
+        return warehouse.replace("numbers", spark.range(200_000, numPartitions=files).selectExpr("xxhash64(id) AS n"))
+
+    one_file, many_files = stored(1), stored(8)
+    derived = one_file.distinct()
+    assert spread(one_file).rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
+    assert spread(one_file).count() == 200_000
+    assert spread(many_files) is many_files
+    assert spread(derived) is derived
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -37,9 +37,10 @@ def test_csv_keeps_every_character(spark, tmp_path):
         assert_same_rows(rows_of(InputFolder(spark, str(tmp_path), "csv")[name]), rows_of(rows))
 
 
-def test_csv_from_other_writers_is_read(spark, tmp_path):
+@pytest.mark.parametrize("input_format", ["csv", "csv-lines"])
+def test_csv_from_other_writers_is_read(spark, tmp_path, input_format):
     (tmp_path / "accounts.csv").write_bytes(f"{ACCOUNTS_HEADER}\r\nA1,,Current,Active,2020-01-02\r\n".encode())
-    accounts = InputFolder(spark, str(tmp_path), "csv")["accounts"]
+    accounts = InputFolder(spark, str(tmp_path), input_format)["accounts"]
     assert accounts.collect() == [("A1", None, "Current", "Active", date(2020, 1, 2))]
 
 
