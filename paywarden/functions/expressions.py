@@ -48,7 +48,7 @@ def flag(condition: str) -> str:
     return f"IF({condition}, 1, 0)"
 
 
-def translate(expression: str, mapping: Mapping[str, Value], otherwise: str = "CAST(NULL AS STRING)") -> str:
+def translate(expression: str, mapping: Mapping[str | int, Value], otherwise: str = "CAST(NULL AS STRING)") -> str:
     """The mapping's value for the expression, else the expression `otherwise`."""
     branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in mapping.items())
     return f"CASE {expression} {branches} ELSE {otherwise} END" if mapping else otherwise

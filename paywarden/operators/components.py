@@ -31,7 +31,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, links_per_task:
     """`component_id` (the smallest id in reach) and `component_size` of every vertex and edge end.
 
     `vertices` has `node_id`; `edges` has `source` and `target`, whose direction does not matter. Ids are
-    non-null text and may repeat.
+    non-null text and may repeat. Both inputs are scanned more than once.
     """
     links = edges.select("source", "target").union(vertices.select("node_id", "node_id"))
     passes = []
@@ -59,7 +59,7 @@ def _merge(links: DataFrame, link_count: int, links_per_task: int, seed: int) ->
         *named(
             source_rank=f"xxhash64({seed}, source)",
             target_rank=f"xxhash64({seed}, target)",
-            home="IF(source_rank > target_rank, source, target)",
+            home="greatest(source_rank, target_rank)",
         ),
     )
     if link_count > links_per_task:
@@ -74,13 +74,14 @@ def _merge(links: DataFrame, link_count: int, links_per_task: int, seed: int) ->
 
 
 def _disperse_hubs(ranked: DataFrame, hub_size: int) -> DataFrame:
-    """Send the links of a vertex that would fill more than one task to their other end instead.
+    """Scatter the links of a vertex that would fill more than one task, copies of one link included.
 
     There are fewer such hubs than tasks, which bounds the broadcast.
     """
     hubs = ranked.groupBy("home").agg(*named(hub_links="count(*)")).where(f"hub_links > {hub_size}")
+    scattered = "xxhash64(source, target, spark_partition_id())"
     return ranked.join(F.broadcast(hubs), "home", "left").selectExpr(
-        "* EXCEPT (home, hub_links)", "IF(hub_links IS NULL, home, IF(home = source, target, source)) AS home"
+        "* EXCEPT (home, hub_links)", f"IF(hub_links IS NULL, home, {scattered}) AS home"
     )
 
 

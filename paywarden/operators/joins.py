@@ -1,11 +1,24 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paywarden.functions.expressions import translate
+from paywarden.operators.sizing import fits_broadcast, parquet_files
+
+SAMPLED_FILES = 200
+SAMPLED_ROWS = 100_000
+MAX_HOT_KEYS = 200
+MIN_HOT_SAMPLE = 200
+LANES_PER_TASK = 8
+
 
 def lookup(rows: DataFrame, side: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join `side` to rows whose `key` may be hot. A null key matches nothing.
+    """Join `side` to distinct rows whose `key` may be hot. A null key matches nothing.
 
     Spark broadcasts a side that it finds small. Otherwise adaptive execution splits the hot partitions, but
     only if both inputs come straight from a shuffle and nothing downstream relies on the join's
@@ -13,5 +26,62 @@ def lookup(rows: DataFrame, side: DataFrame, key: str, how: str = "left") -> Dat
     Null-safe equality shuffles on a derived key that no neighbouring operator shares, so the join can always
     be split.
     """
-    keyed = side.where(f"{key} IS NOT NULL").withColumnRenamed(key, "_side_key")
-    return rows.join(keyed, F.expr(f"{key} <=> _side_key"), how).drop("_side_key")
+    return _join(rows, side.where(f"{key} IS NOT NULL"), key, how, lanes={})
+
+
+def salted_lookups(
+    rows: DataFrame,
+    sides: Sequence[tuple[DataFrame, str]],
+    how: str = "left",
+    null_is_key: bool = False,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` of each (side, key) in turn, for raw rows that may be exact copies of each other.
+
+    Adaptive execution goes by compressed bytes, and copies compress so well that it overlooks them. So where a
+    side is too large to broadcast, the hot keys are found in a sample. Their rows are dealt into lanes, and the
+    side's rows for them are repeated in every lane. The sample affects only the balance, never the result.
+
+    It is drawn from `rows`, or from `keys_from` if that holds the same keys and is cheaper to read.
+    """
+    shuffled = [] if rows.isStreaming else sorted({key for side, key in sides if not fits_broadcast(side)})
+    lanes = _hot_keys(rows if keys_from is None else keys_from, shuffled) if shuffled else {}
+    if lanes:
+        # Neither salt depends on the order in which rows arrive, so a retried task deals them out as before.
+        salt = "_metadata.row_index" if parquet_files(rows) else "spark_partition_id()"
+        rows = rows.selectExpr("*", f"{salt} AS _salt")
+    for side, key in sides:
+        rows = _join(rows, side if null_is_key else side.where(f"{key} IS NOT NULL"), key, how, lanes.get(key, {}))
+    return rows.drop("_salt") if lanes else rows
+
+
+def _join(rows: DataFrame, side: DataFrame, key: str, how: str, lanes: Mapping[int, int]) -> DataFrame:
+    condition = f"{key} <=> _side_key"
+    if lanes:
+        lane_count = translate(f"xxhash64({key})", lanes, "1")
+        side = side.selectExpr("*", f"explode(sequence(0, {lane_count} - 1)) AS _lane")
+        condition += f" AND pmod(_salt, {lane_count}) = _lane"
+    return rows.join(side.withColumnRenamed(key, "_side_key"), F.expr(condition), how).drop("_side_key", "_lane")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
+    """Per key column, the hashes of the values that would fill over half a task, with the lanes that each needs."""
+    spark = rows.sparkSession
+    if len(files := parquet_files(rows)) > SAMPLED_FILES:
+        rows = spark.read.schema(rows.schema).parquet(*sorted(files)[:: math.ceil(len(files) / SAMPLED_FILES)])
+    row_count = max(rows.count(), 1)
+    sample_size = min(row_count, SAMPLED_ROWS)
+    hashes = ", ".join(f"'{key}', xxhash64({key})" for key in keys)
+    frequent = (
+        rows.select(*keys)
+        .sample(sample_size / row_count, seed=0)
+        .selectExpr(f"stack({len(keys)}, {hashes}) AS (key, value)")
+        .groupBy("key", "value")
+        .count()
+        .where(f"count >= {MIN_HOT_SAMPLE}")
+    )
+    tasks, lanes = int(spark.conf.get("spark.sql.shuffle.partitions")), defaultdict(dict)
+    for key, value, count in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS):
+        if (tasks_filled := tasks * count / sample_size) > 0.5:
+            lanes[key][value] = math.ceil(tasks_filled * LANES_PER_TASK)
+    return lanes

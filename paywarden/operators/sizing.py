@@ -16,6 +16,13 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def parquet_files(table: DataFrame) -> list[str]:
+    """The files of a plain Parquet scan; none for any other frame."""
+    if not table._jdf.queryExecution().analyzed().children().isEmpty():
+        return []
+    return [path for path in table.inputFiles() if path.endswith(".parquet")]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's limit for broadcast joins."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -36,13 +43,6 @@ def spread(table: DataFrame) -> DataFrame:
     """
     cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
     tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks < 2 or size >= cores * ROW_GROUP_BYTES or not _is_scan(table):
-        return table
-    files = [path for path in table.inputFiles() if path.endswith(".parquet")]
-    if not files or 2 * len(files) > tasks:
+    if tasks < 2 or size >= cores * ROW_GROUP_BYTES or not 0 < len(parquet_files(table)) <= tasks // 2:
         return table
     return table.repartition(tasks, F.expr(f"_metadata.row_index DIV {SPREAD_RUN_ROWS}"))
-
-
-def _is_scan(table: DataFrame) -> bool:
-    return table._jdf.queryExecution().analyzed().children().isEmpty()

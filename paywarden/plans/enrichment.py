@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from paywarden.functions.exact import cents, from_cents, share_of
 from paywarden.functions.expressions import flag, named
-from paywarden.operators.joins import lookup
+from paywarden.operators.joins import salted_lookups
 from paywarden.operators.ordering import top
 from paywarden.operators.sizing import fits_broadcast
 from paywarden.operators.tally import Tally
@@ -60,13 +60,15 @@ def enrich(transactions: DataFrame, masters: Tables) -> DataFrame:
     customer_details = (f"{column} AS {name}" for name, column in CUSTOMER_DETAILS.items())
     customers = masters["customers"].selectExpr("customer_id", *customer_details)
     accounts = masters["accounts"].select("account_id", "account_type", "account_status")
-    merchants = masters["merchants"].drop("merchant_category", "high_risk_category_flag")
-    watchlist = masters["watchlist"]
-
-    joined = lookup(transactions.drop("merchant_country"), accounts, "account_id")
-    joined = _with_party(joined, merchants, watchlist, "merchant")
-    joined = _with_party(joined, customers, watchlist, "customer")
-    return joined.selectExpr(
+    merchants = masters["merchants"].selectExpr(
+        "merchant_id", "merchant_name", "merchant_country AS master_merchant_country", "merchant_country_risk_level"
+    )
+    sides = [
+        (accounts, "account_id"),
+        *_party_sides(merchants, masters["watchlist"], "merchant"),
+        *_party_sides(customers, masters["watchlist"], "customer"),
+    ]
+    return salted_lookups(transactions, sides).selectExpr(
         "transaction_id",
         "transaction_timestamp",
         "customer_id",
@@ -75,7 +77,7 @@ def enrich(transactions: DataFrame, masters: Tables) -> DataFrame:
         "merchant_id",
         "merchant_name",
         "merchant_category",
-        "merchant_country",
+        "master_merchant_country AS merchant_country",
         "merchant_country_risk_level",
         "amount",
         "currency",
@@ -95,8 +97,8 @@ def enriched_transactions(sources: Tables) -> DataFrame:
     return enrich(sources["bank_transactions"], sources)
 
 
-def _with_party(transactions: DataFrame, master: DataFrame, watchlist: DataFrame, party: str) -> DataFrame:
-    """Attach a party's master rows and listings, shuffling the transactions at most once for both."""
+def _party_sides(master: DataFrame, watchlist: DataFrame, party: str) -> list[tuple[DataFrame, str]]:
+    """A party's master rows and listings, arranged so that the transactions are shuffled at most once for both."""
     key = f"{party}_id"
     listings = watchlist.selectExpr(
         f"entity_id AS {key}",
@@ -105,9 +107,9 @@ def _with_party(transactions: DataFrame, master: DataFrame, watchlist: DataFrame
         f"risk_reason AS {party}_listing_reason",
     )
     if fits_broadcast(watchlist):
-        return lookup(lookup(transactions, master, key), listings, key)
+        return [(master, key), (listings, key)]
     has_key = f"{key} IS NOT NULL"
-    return lookup(transactions, master.where(has_key).join(listings.where(has_key), key, "full"), key)
+    return [(master.where(has_key).join(listings.where(has_key), key, "full"), key)]
 
 
 def with_identity(per_customer: DataFrame, customers: DataFrame, *traits: str) -> DataFrame:

@@ -7,7 +7,7 @@ from paywarden.functions.expressions import all_labels, any_of, first_label, fla
 from paywarden.functions.grading import COMBINED_SCALE, NO_ALERT, NO_REVIEW, PERCENTILE_SCALE, RULE_SCALE
 from paywarden.functions.wording import Phrasebook, sentence, split_codes, spoken_list
 from paywarden.operators.frames import computed_once, conform
-from paywarden.operators.joins import lookup
+from paywarden.operators.joins import salted_lookups
 from paywarden.operators.ordering import Numbering
 from paywarden.plans.anomalies import MOST_UNUSUAL_FIRST, NO_MODEL_REASON
 from paywarden.plans.rules import NO_RULE_FIRED
@@ -101,14 +101,16 @@ _HAS_BREAK = "reconciliation_break_type <> ''"
 _PRIORITIES = ("P1", "P2", "P3")
 
 
-def weigh_evidence(scored: DataFrame, break_cases: DataFrame | None) -> DataFrame:
+def weigh_evidence(scored: DataFrame, break_cases: DataFrame | None, ids_from: DataFrame | None = None) -> DataFrame:
     """The transactions worth a look, with a combined score, priority and trigger. `EXPLANATION_IDS` numbers them.
 
-    `scored` holds rule scores, with or without the model's columns.
+    `scored` holds rule scores, with or without the model's columns. If it is not stored, `ids_from` can name
+    the source transactions as a cheaper place to look for hot transaction ids.
     """
     if break_cases is not None:
         details = (f"{column} AS {name}" for name, column in BREAK_DETAILS.items() if column in break_cases.columns)
-        scored = lookup(scored, break_cases.selectExpr("transaction_id", *details), "transaction_id")
+        side = break_cases.selectExpr("transaction_id", *details)
+        scored = salted_lookups(scored, [(side, "transaction_id")], keys_from=ids_from)
 
     points = f"""
         0.45 * rule_based_risk_score + 0.40 * {decimal("anomaly_score_percentile")}

@@ -8,7 +8,7 @@ from paywarden.functions.exact import capped_score, decimal, total_or_zero
 from paywarden.functions.expressions import literal, named
 from paywarden.functions.wording import Phrasebook
 from paywarden.operators.frames import conform, union_all
-from paywarden.operators.joins import lookup
+from paywarden.operators.joins import lookup, salted_lookups
 from paywarden.operators.lineage import checkpointed
 from paywarden.operators.ordering import Numbering
 from paywarden.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
@@ -75,14 +75,13 @@ INBOUND = HubKind(
 
 def with_owners(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Attach the holder of both accounts. An account listed twice doubles its transfers."""
-    for end in _ENDS:
-        transfers = _with_holder(transfers, accounts, end)
-    return transfers
+    return salted_lookups(transfers, [_holders(accounts, end) for end in _ENDS])
 
 
-def _with_holder(rows: DataFrame, accounts: DataFrame, end: str, how: str = "left") -> DataFrame:
-    holders = accounts.selectExpr(f"account_id AS {end}_account_id", f"customer_id AS {end}_customer_id")
-    return lookup(rows, holders, f"{end}_account_id", how)
+def _holders(accounts: DataFrame, end: str) -> tuple[DataFrame, str]:
+    """The accounts under the column names of one end of a transfer, and the key to join them on."""
+    key = f"{end}_account_id"
+    return accounts.selectExpr(f"account_id AS {key}", f"customer_id AS {end}_customer_id"), key
 
 
 def _owners(accounts: DataFrame) -> DataFrame:
@@ -125,16 +124,17 @@ def reciprocal_pairs(flows: DataFrame, accounts: DataFrame) -> DataFrame:
         .where("directions = 2")
     )
     points = f"40 + 2 * least(transfer_count, 20) + least({decimal('total_amount')} / 1000, 40)"
-    return with_owners(pairs, _owners(accounts)).selectExpr(
-        *_PARTIES, *_MERGED_FLOWS, f"{capped_score(points)} AS pattern_risk_score"
-    )
+    owners = _owners(accounts)
+    for end in _ENDS:
+        pairs = lookup(pairs, *_holders(owners, end))
+    return pairs.selectExpr(*_PARTIES, *_MERGED_FLOWS, f"{capped_score(points)} AS pattern_risk_score")
 
 
 def _account_activity(flows: DataFrame, accounts: DataFrame, kind: HubKind) -> DataFrame:
     """The figures of every account that has an owner and transfers at the hub's end."""
     counterparties = {f"unique_{kind.other_end}s": f"count({kind.other_end}_account_id)"}
     activity = flows.groupBy(f"{kind.end}_account_id").agg(*named(**_MERGED_FLOWS, **counterparties))
-    return _with_holder(activity, _owners(accounts), kind.end, "inner")
+    return lookup(activity, *_holders(_owners(accounts), kind.end), "inner")
 
 
 def hubs(flows: DataFrame, accounts: DataFrame, kind: HubKind) -> DataFrame:

@@ -83,7 +83,8 @@ class Analysis:
     @cached_property
     def evidence(self) -> DataFrame:
         """Explanations without the model and without ids, which spares two sorts where no id is shown."""
-        return explanations.weigh_evidence(self.scored, reconciliation.breaks(self.reconciled))
+        breaks = reconciliation.breaks(self.reconciled)
+        return explanations.weigh_evidence(self.scored, breaks, ids_from=self.inputs["bank_transactions"])
 
     @cached_property
     def findings(self) -> "Findings":

@@ -65,12 +65,12 @@ def graph_pagerank_converged(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_components(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of customers, accounts and merchants that are connected in any way."""
-    return connected_components(*_structure(Analysis(spark, folder)))
+    return _components(*_structure(Analysis(spark, folder)))
 
 
 def transfer_network_components(spark: SparkSession, folder: str) -> DataFrame:
     """Rings and chains of customers and accounts that ownership and transfers alone join."""
-    return connected_components(*network.transfer_network(Analysis(spark, folder).inputs))
+    return _components(*network.transfer_network(Analysis(spark, folder).inputs))
 
 
 def graph_risk_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +81,9 @@ def graph_risk_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def graph_cluster_band_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters, entities and money per cluster risk band."""
     analysis = Analysis(spark, folder)
-    members = connected_components(*_structure(analysis)).join(_nodes(analysis), "node_id", "left")
-    return network.cluster_band_summary(network.score_clusters(members, network.as_links(_edges(analysis))))
+    nodes, links = checkpointed_all(_nodes(analysis), network.as_links(_edges(analysis)))
+    members = connected_components(nodes, links).join(nodes, "node_id", "left")
+    return network.cluster_band_summary(network.score_clusters(members, links))
 
 
 def cluster_top_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +130,10 @@ def _structure(analysis: Analysis) -> tuple[DataFrame, DataFrame]:
     return network.known_ids(inputs), network.relations(inputs["bank_transactions"], inputs)
 
 
+def _components(vertices: DataFrame, relations: DataFrame) -> DataFrame:
+    return connected_components(vertices, checkpointed(relations.select("source", "target").distinct()))
+
+
 def _weighted(analysis: Analysis) -> tuple[DataFrame, DataFrame]:
     return network.known_ids(analysis.inputs), checkpointed(network.as_links(_edges(analysis)))
 

@@ -10,7 +10,7 @@ from paywarden.sources.inputs import InputFolder
 def transfers_with_owners(spark: SparkSession, folder: str) -> DataFrame:
     """Every transfer with its sending and its receiving customer."""
     inputs = InputFolder(spark, folder)
-    return transfers.with_owners(inputs["account_transfers"].drop("transfer_purpose", "channel"), inputs["accounts"])
+    return transfers.with_owners(inputs["account_transfers"], inputs["accounts"]).drop("transfer_purpose", "channel")
 
 
 def account_transfer_flows(spark: SparkSession, folder: str) -> DataFrame:

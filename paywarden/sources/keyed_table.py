@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.operators.frames import union_all
+from paywarden.operators.joins import salted_lookups
 from paywarden.operators.ordering import top_per_group
 from paywarden.sources.tables import MissingTableError
 from paywarden.sources.versions import Version, VersionedFolder
@@ -65,7 +66,7 @@ class KeyedTable:
         return rows if keys is None else self._match(rows, keys, "left_semi")
 
     def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return rows.join(others.selectExpr(f"{self.key} AS _other_key"), F.expr(f"{self.key} <=> _other_key"), how)
+        return salted_lookups(rows, [(others.select(self.key), self.key)], how, null_is_key=True)
 
     def _parts(self) -> tuple[Version | None, list[Version]]:
         """The latest snapshot and the changes after it."""

@@ -6,18 +6,21 @@ from io import StringIO
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from paywarden.operators.joins import lookup
+from paywarden.operators.joins import lookup, salted_lookups
 from paywarden.operators.lineage import shared_folder
 from paywarden.operators.sizing import spread
-from paywarden.plans import network, rules
+from paywarden.plans import rules
 from paywarden.plans.enrichment import enrich
 from paywarden.plans.explanations import EXPLANATION_IDS, weigh_evidence
 from paywarden.plans.investigation import best_risk_records
 from paywarden.queries import explanations, ledgers, quality, transactions, transfers
 from paywarden.queries import rules as rule_queries
+from paywarden.queries.statements import statement
 from paywarden.sources import names
 from paywarden.sources.inputs import InputFolder
+from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 
 
 def plan_of(frame, mode="simple") -> str:
@@ -31,21 +34,41 @@ def final_plan_of(frame) -> str:
     return plan_of(frame).split("== Initial Plan ==")[0]
 
 
+def largest_task_share(frame) -> float:
+    sizes = frame.groupBy(F.spark_partition_id()).count()
+    return sizes.selectExpr("max(count) / sum(count)").first()[0]
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_the_same_key(cluster_like):
     rows = cluster_like.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS value")
     side = cluster_like.range(1_000).selectExpr("id AS key").groupBy("key").count()
     assert "skew=true" in final_plan_of(lookup(rows, side, "key").groupBy("key").sum("count", "value"))
 
 
-def test_enrichment_splits_hot_parties_and_shuffles_transactions_once_per_party(cluster_like, data_folder):
+def test_enrichment_spreads_copies_and_shuffles_transactions_once_per_party(cluster_like, data_folder, tmp_path):
     inputs = InputFolder(cluster_like, data_folder)
-    keys = ("customer_id", "account_id", "merchant_id")
-    copies = inputs["bank_transactions"].repartition(8).selectExpr("*", "explode(sequence(0, 2)) AS copy")
-    hot = (f"IF(copy = {index}, 'hot', {key}) AS {key}" for index, key in enumerate(keys))
-    scored = rules.score_transactions(enrich(copies.selectExpr(f"* EXCEPT ({', '.join(keys)})", *hot), inputs))
-    for result in (rules.customer_tallies(scored), network.build_edges(scored, inputs)):
-        joins = re.findall(r"SortMergeJoin(\(skew=true\))? .*LeftOuter", final_plan_of(result))
-        assert joins == ["(skew=true)"] * 3
+    booked = inputs["bank_transactions"]
+    original = booked.where("customer_id = 'CUST000000001'").limit(1)
+    copies = original.selectExpr("*", "explode(sequence(1, 2000)) AS copy").drop("copy")
+    booked.union(copies).coalesce(1).write.parquet(str(tmp_path / "copies"))
+
+    enriched = enrich(cluster_like.read.parquet(str(tmp_path / "copies")), inputs)
+    assert largest_task_share(enriched) < 0.3
+    assert len(re.findall("SortMergeJoin.*LeftOuter", final_plan_of(enriched))) == 3
+    duck = duckdb_over(data_folder)
+    duck.sql(f"CREATE OR REPLACE VIEW bank_transactions AS FROM '{tmp_path}/copies/*.parquet'")
+    assert_matches_sql(enriched, duck, statement("transaction_enrichment"))
+
+
+@pytest.mark.parametrize(("how", "null_is_key"), [("left", False), ("left_semi", True), ("left_anti", False)])
+def test_salting_changes_the_balance_but_not_the_result(cluster_like, how, null_is_key):
+    rows = cluster_like.range(9_000, numPartitions=24).selectExpr("elt(int(id % 3 + 1), 'hot', NULL, string(id)) key")
+    side_key = "CASE id DIV 2 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id) END"
+    side = cluster_like.range(4_000).selectExpr(f"{side_key} AS key")
+    salted = salted_lookups(rows, [(side, "key")], how, null_is_key)
+    same_key = rows.key.eqNullSafe(side.key) if null_is_key else rows.key == side.key
+    assert_same_rows(rows_of(salted), rows_of(rows.join(side, same_key, how).select(rows.key)))
+    assert largest_task_share(salted) < 0.25
 
 
 @pytest.mark.parametrize(
