@@ -42,6 +42,7 @@ class Scale:
         return first_label({label: f"{score} >= {cutoff}" for label, cutoff in cutoffs}, labels[-1])
 
 
+# The cut-offs for rule scores, for the model's percentiles, and for scores that combine several kinds of evidence.
 RULE_SCALE = Scale(critical=75, high=55, medium=30)
 PERCENTILE_SCALE = Scale(critical=99, high=95, medium=90)
 COMBINED_SCALE = Scale(critical=80, high=60, medium=35)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from paywarden.functions.expressions import translate
 from paywarden.operators.sizing import fits_broadcast, parquet_files
 
+# The search for hot keys reads at most this much, and reports only values that it has seen often enough.
 SAMPLED_FILES = 200
 SAMPLED_ROWS = 100_000
-MAX_HOT_KEYS = 200
 MIN_HOT_SAMPLE = 200
+MAX_HOT_KEYS = 200
+
+# Lanes land on tasks at random, so it takes several per task to even them out.
 LANES_PER_TASK = 8
 
 

@@ -8,6 +8,7 @@ from paywarden.operators.joins import lookup
 from paywarden.sources.schemas import RISK_FLAGS
 from paywarden.sources.tables import Tables
 
+# When an amount is high, an hour unusual, and so many flags suspicious.
 HIGH_AMOUNT_ABOVE = 1500
 UNUSUAL_HOUR_BEFORE = 5
 SUSPICIOUS_FLAG_COUNT = 3

@@ -35,6 +35,7 @@ TOP_NODES_PER_CLUSTER = 10
 RISKY_ENTITY_ACTION = "Go through this entity's payments and those of its closest links."
 CONNECTED_ENTITY_ACTION = "Keep watching this entity: many links or much money run through it."
 
+# The edge types sort alphabetically in the order in which they are listed above.
 EDGE_IDS = Numbering("edge_id", prefix="EDGE-", digits=8, order=("edge_type", "source_node_id", "target_node_id"))
 CLUSTER_IDS = Numbering("cluster_id", prefix="GRAPH-CLUSTER-", digits=5, order=("component_id",))
 CENTRAL_ENTITY_IDS = Numbering(

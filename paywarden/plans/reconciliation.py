@@ -17,6 +17,7 @@ LEDGER_FILES = ("reconciliation_file_a", "reconciliation_file_b")
 SIDES = {"a": "file_a", "b": "file_b"}
 SEVERITIES = ("High", "Medium", "Low")
 
+# The largest difference in amount that still matches, and the smallest that makes a break severe.
 TOLERATED_DIFFERENCE = 0.01
 SEVERE_DIFFERENCE = 50
 

@@ -27,6 +27,7 @@ class Rule:
     condition: str
 
 
+# Merchant categories that add points whatever the merchant's own flag says.
 SENSITIVE_CATEGORIES = ("Crypto Exchange", "Gambling", "Money Transfer")
 ELEVATED_CATEGORIES = ("Cash Withdrawal", "Luxury Goods")
 

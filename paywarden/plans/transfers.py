@@ -14,6 +14,7 @@ from paywarden.operators.ordering import Numbering
 from paywarden.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
 from paywarden.session import concurrently
 
+# A hub reaches this quantile of all accounts; one that does so by activity also needs this minimum.
 HUB_QUANTILE = 0.95
 MIN_HUB_ACTIVITY = 5
 

@@ -9,10 +9,11 @@ from paywarden.sources.files import Files
 from paywarden.sources.schemas import INPUT_SCHEMAS
 from paywarden.sources.tables import MissingTableError
 
-# RFC 4180 with a header line. Spark's defaults would trim values and treat backslashes as escapes.
+# RFC 4180 with a header line. Spark's defaults would trim values and take backslashes and NULs for escapes.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -1,5 +1,6 @@
 """The declared schema of every input, and the codes that the source systems may use."""
 
+# The flags that the booking system sets on a transaction.
 RISK_FLAGS = (
     "cross_border_flag",
     "high_amount_flag",
@@ -9,6 +10,8 @@ RISK_FLAGS = (
     "kyc_issue_flag",
     "pep_flag",
 )
+
+# The valid currency and status codes.
 CURRENCIES = ("GBP", "EUR", "USD")
 STATUSES = ("Completed", "Pending", "Failed", "Reversed")
 

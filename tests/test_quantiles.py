@@ -14,6 +14,9 @@ from paywarden.operators.quantiles import (
     with_approximate_percentile,
     with_count_up_to,
 )
+from paywarden.queries.anomalies import approx_percentile_ranks
+from paywarden.queries.statements import statement
+from tests.comparing import assert_same_rows, duckdb_over
 
 SIZE = 12_001
 _random = np.random.default_rng(7)
@@ -73,6 +76,14 @@ def test_ties_share_their_average_rank(spark):
     assert [row.percentile for row in percentiles] == [25, 62.5, 62.5, 100]
 
 
+def test_estimated_amount_percentiles_are_close_for_every_transaction(spark, data_folder):
+    exact = duckdb_over(data_folder).sql(statement("amount_percentile_ranks")).fetchall()
+    percentiles = {amount: percentile for _, amount, percentile, _ in exact}
+    estimates = approx_percentile_ranks(spark, data_folder).collect()
+    assert_same_rows([row[:2] for row in estimates], [row[:2] for row in exact])
+    assert max(abs(row.amount_percentile - percentiles[row.amount]) for row in estimates) <= 0.1 + 100 / len(exact)
+
+
 @pytest.mark.parametrize("name", ["skewed", "mostly_tied", "constant"])
 def test_estimated_percentiles_are_close_and_never_decrease(measures, name):
     estimates = sorted(set(with_approximate_percentile(measures.select(name), name, "estimate").collect()))

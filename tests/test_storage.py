@@ -22,7 +22,7 @@ ACCOUNTS_HEADER = "account_id,customer_id,account_type,account_status,opened_dat
 def test_csv_keeps_every_character(spark, tmp_path):
     # Made-up names, chosen to upset a CSV parser.
     names = ["a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', " padded ", " ", "two\nlines", "dos\r\nline", "cr\r"]
-    names += ["#hash", "null", "\\N", "tab\t", "Zoë 東京 \U0001f600", "x" * 20_000, None]
+    names += ["#hash", "null", "\\N", "tab\t", "nul,\0", "Zoë 東京 \U0001f600", "x" * 20_000, None]
     customers = [{"customer_id": name, "full_name": name, "date_of_birth": date(1901, 2, 3)} for name in names]
     moments = [datetime(2025, 10, 5, 2, 15, 0, 123_456), None]
     delivered = {
