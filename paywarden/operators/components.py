@@ -31,7 +31,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, links_per_task:
     """`component_id` (the smallest id in reach) and `component_size` of every vertex and edge end.
 
     `vertices` has `node_id`; `edges` has `source` and `target`, whose direction does not matter. Ids are
-    non-null text and may repeat. Both inputs are scanned more than once.
+    non-null texts or numbers and may repeat. Both inputs are scanned more than once.
     """
     links = edges.select("source", "target").union(vertices.select("node_id", "node_id"))
     passes = []
@@ -62,12 +62,13 @@ def _merge(links: DataFrame, link_count: int, links_per_task: int, seed: int) ->
             home="greatest(source_rank, target_rank)",
         ),
     )
+    id_type = dict(links.dtypes)["source"]
     if link_count > links_per_task:
         ranked = _disperse_hubs(ranked, hub_size=link_count // tasks)
     return (
         ranked.repartition(tasks, "home")
         .drop("home")
-        .mapInArrow(_merge_in_task, "node_id STRING, survivor STRING")
+        .mapInArrow(_merge_in_task, f"node_id {id_type}, survivor {id_type}")
         .groupBy("node_id")
         .agg(*named(survivors="sort_array(collect_set(survivor))"))
     )
@@ -98,10 +99,10 @@ def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     by_rank = np.argsort(ranks)
     ids = ends.dictionary.take(by_rank)
     sources, targets = np.argsort(by_rank)[codes].reshape(2, -1)
-    yield pa.record_batch({"node_id": ids, "survivor": ids.take(_lowest_in_reach(sources, targets, len(ids)))})
+    yield pa.record_batch({"node_id": ids, "survivor": ids.take(lowest_in_reach(sources, targets, len(ids)))})
 
 
-def _lowest_in_reach(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+def lowest_in_reach(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
     """Vectorised union-find over the vertices 0 to size - 1: hook roots onto lower ones, then flatten."""
     roots = np.arange(size)
     while len(sources):

@@ -1,6 +1,6 @@
 """Intermediate results kept in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
+import os
 import uuid
 from functools import partial
 from threading import Lock
@@ -10,25 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from paywarden.session import concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "PAYWARDEN_LOCAL_CHECKPOINTS"
 
 _folder_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
+    """This application's folder under `spark.checkpoint.dir`."""
     context = spark.sparkContext
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="paywarden-"))
+            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _single_machine_folder(spark))
         return context.getCheckpointDir()
 
 
+def _single_machine_folder(spark: SparkSession) -> str:
+    """Without the setting, a local session uses the folder that the environment names, or else its SQL warehouse."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
