@@ -79,17 +79,20 @@ def mixture(documents: DataFrame, target: MixtureTarget = MixtureTarget()) -> Da
     `document` holds the input row, `copy` counts from 0 up to its number of `copies`, and `target_share` and
     `rate` are those of its source.
     """
-    rows = documents.selectExpr("struct(*) AS document", "source")
+    # The input columns travel under numbers, since the optimizer cannot prune a struct through several generators.
+    carried = {f"column_{number}": name for number, name in enumerate(documents.columns)}
+    document = F.struct(*(F.col(column).alias(name) for column, name in carried.items())).alias("document")
+    rows = documents.select("*", "doc_id", "source").toDF(*carried, "doc_id", "source")
     rates = staged(source_rates(documents, target))
     rated = salted_lookups(rows, [(rates, "source")], "inner", null_is_key=True, keys_from=documents)
-    drawn = computed_once(rated, "chance", f"{_hash52(target.seed, 'document.doc_id')} / {1 << 52}D")
+    drawn = computed_once(rated, "chance", f"{_hash52(target.seed, 'doc_id')} / {1 << 52}D")
     return (
         computed_once(drawn, "copies", _POISSON_QUANTILE)
         .where("copies > 0")
         .selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN})) AS run")
         .selectExpr("*", f"explode(sequence(run, least(run + {COPIES_PER_RUN}, copies) - 1)) AS copy")
-        .select("*", *named(shuffle_key=_hash52(target.seed, "document.doc_id", "copy")))
-        .select("document", "target_share", "rate", "copies", "copy", "shuffle_key")
+        .select("*", *named(shuffle_key=_hash52(target.seed, "doc_id", "copy")))
+        .select(document, "target_share", "rate", "copies", "copy", "shuffle_key")
         .orderBy("shuffle_key")
     )
 
