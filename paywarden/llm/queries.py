@@ -39,7 +39,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to runs of 13 words that an earlier one has, with a digest of what is left."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
-    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256", "removed")
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
 def trigram_scores(spark: SparkSession, folder: str) -> DataFrame:
