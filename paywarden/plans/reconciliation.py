@@ -9,7 +9,7 @@ from paywarden.functions.exact import cents, from_cents, mean, total, total_or_z
 from paywarden.functions.expressions import all_labels, first_label, flag, literal, mentions, named, rank_in, translate
 from paywarden.functions.wording import CODE_SEPARATOR, Phrasebook
 from paywarden.operators.frames import computed_once, union_all
-from paywarden.operators.lineage import staged
+from paywarden.operators.long_lists import joined_slices, list_slices
 from paywarden.operators.ordering import Numbering, Worklist, worklists
 from paywarden.sources.tables import Tables, require
 
@@ -17,6 +17,9 @@ LEDGER_FILES = ("reconciliation_file_a", "reconciliation_file_b")
 SIDES = {"a": "file_a", "b": "file_b"}
 SEVERITIES = ("High", "Medium", "Low")
 
+# The audit trail of a record: each list and the column of the lines whose distinct values it holds.
+AUDIT_LISTS = {"recon_references": "recon_reference", "source_systems": "source_system"}
+
 # The largest difference in amount that still matches, and the smallest that makes a break severe.
 TOLERATED_DIFFERENCE = 0.01
 SEVERE_DIFFERENCE = 50
@@ -46,30 +49,14 @@ BREAK_IDS = Numbering(
 
 
 def ledger_lines(sources: Tables) -> DataFrame:
-    """The lines of both files, as batches or as streams, under their `file_name`.
-
-    Lines with `listed` set have their reference and system listed in the record of their transaction.
-    """
+    """The lines of both files, as batches or as streams, under their `file_name`."""
     require(sources, *LEDGER_FILES)
     return union_all(
-        sources[table].selectExpr(f"{literal(name)} AS file_name", "*", "true AS listed")
+        sources[table].selectExpr(f"{literal(name)} AS file_name", "*")
         for name, table in zip(SIDES.values(), LEDGER_FILES)
     )
 
 
-def unlist_crowded(lines: DataFrame, max_listed: int) -> DataFrame:
-    """Clear `listed` for ids with too many lines for their references to fit in one cell.
-
-    A suspense id can collect a large share of a file. Its lines still count in full for the match. The
-    crowded ids are staged, so that Spark sees how few they are and need not shuffle the lines to mark them.
-    """
-    sizes = lines.groupBy(*named(crowded_id="transaction_id")).agg(*named(line_count="count(*)"))
-    crowded = staged(sizes.where(f"line_count > {max_listed:d}"))
-    return lines.join(crowded, F.expr("transaction_id <=> crowded_id"), "left").selectExpr(
-        "* EXCEPT (listed, crowded_id, line_count)", "line_count IS NULL AS listed"
-    )
-
-
 def control_totals(lines: DataFrame) -> DataFrame:
     """Row count and total amount of each file, even an empty one."""
     return union_all(
@@ -82,25 +69,29 @@ def control_totals(lines: DataFrame) -> DataFrame:
 
 def roll_up(lines: DataFrame) -> DataFrame:
     """One record per file and transaction id, with every reference and system for the audit trail."""
-    return lines.groupBy("file_name", "transaction_id").agg(*named(**_record("true")))
+    return _with_audit_slices(lines).groupBy("file_name", "transaction_id").agg(*named(**_record("true", True)))
+
 
+def _with_audit_slices(lines: DataFrame) -> DataFrame:
+    """The lines and, as further rows, the slices of each id's `audit_list`. A suspense id may have very many."""
+    entries = ", ".join(f"{literal(name)}, {column}" for name, column in AUDIT_LISTS.items())
+    values = lines.selectExpr("file_name", "transaction_id", f"stack(2, {entries}) AS (audit_list, entry)")
+    return union_all([lines, list_slices(values, values.columns[:-1], "entry", CODE_SEPARATOR)])
 
-def _record(in_scope: str) -> dict[str, str]:
+
+def _record(in_scope: str, audit_trail: bool) -> dict[str, str]:
     """Aggregates that collapse lines to one record. Each field is its first non-null value by reference."""
 
     def first(value: str) -> str:
         candidate = f"named_struct('reference', recon_reference, 'value', {value})"
         return f"min(IF({in_scope} AND {value} IS NOT NULL, {candidate}, NULL)).value"
 
-    def every(value: str) -> str:
-        distinct_values = f"collect_set(IF({in_scope} AND listed, {value}, NULL))"
-        joined = f"array_join(sort_array({distinct_values}), {literal(CODE_SEPARATOR)})"
-        return f"IF(size({distinct_values}) > 0, {joined}, NULL)"
+    def whole_list(name: str) -> str:
+        return joined_slices(f"{in_scope} AND audit_list = {literal(name)}", CODE_SEPARATOR)
 
     return {
-        "record_count": f"count_if({in_scope})",
-        "recon_references": every("recon_reference"),
-        "source_systems": every("source_system"),
+        "record_count": f"count_if({in_scope} AND audit_list IS NULL)" if audit_trail else f"count_if({in_scope})",
+        **{name: whole_list(name) for name in AUDIT_LISTS if audit_trail},
         "account_id": first("account_id"),
         "booking_date": first("booking_date"),
         "amount": from_cents(cents(first("amount"))),
@@ -109,22 +100,24 @@ def _record(in_scope: str) -> dict[str, str]:
     }
 
 
-def reconcile(lines: DataFrame, as_of: datetime) -> DataFrame:
-    """One classified, graded and aged row per transaction id in either file; null is one id."""
+def reconcile(lines: DataFrame, as_of: datetime, audit_trail: bool = False) -> DataFrame:
+    """One classified, graded and aged row per transaction id in either file; null is one id.
+
+    With `audit_trail`, each side lists all its references and systems, however many there are.
+    """
     days_since_booking = f"datediff(CAST({literal(as_of)} AS DATE), coalesce(a_booking_date, b_booking_date))"
-    return classify(pair_sides(lines)).selectExpr("*", f"greatest({days_since_booking}, 0) AS case_age_days")
+    age = f"greatest({days_since_booking}, 0) AS case_age_days"
+    return classify(pair_sides(lines, audit_trail)).selectExpr("*", age)
 
 
-def pair_sides(lines: DataFrame, audit_trail: bool = True) -> DataFrame:
+def pair_sides(lines: DataFrame, audit_trail: bool = False) -> DataFrame:
     """The a_ and b_ record of every transaction id, from one aggregation over both files and no join."""
-    skipped = () if audit_trail else ("recon_references", "source_systems")
     fields = {
         f"{side}_{field}": aggregate
         for side, file_name in SIDES.items()
-        for field, aggregate in _record(f"file_name = {literal(file_name)}").items()
-        if field not in skipped
+        for field, aggregate in _record(f"file_name = {literal(file_name)}", audit_trail).items()
     }
-    return lines.groupBy("transaction_id").agg(*named(**fields))
+    return (_with_audit_slices(lines) if audit_trail else lines).groupBy("transaction_id").agg(*named(**fields))
 
 
 def classify(paired: DataFrame) -> DataFrame:

@@ -35,5 +35,5 @@ def start_reconciliation(file_a: DataFrame, file_b: DataFrame, sink: StreamSink)
     The state per id has a fixed size, however many lines share the id.
     """
     lines = reconciliation.ledger_lines(dict(zip(reconciliation.LEDGER_FILES, (file_a, file_b))))
-    paired = reconciliation.pair_sides(lines, audit_trail=False)
+    paired = reconciliation.pair_sides(lines)
     return [sink.upsert(RECONCILIATION, "transaction_id", reconciliation.classify(paired))]

@@ -6,6 +6,8 @@ import pytest
 
 from paywarden.jobs import reconciliation as job
 from paywarden.jobs.stage import Run
+from paywarden.operators.frames import union_all
+from paywarden.operators.long_lists import ListTooLongError, list_slices
 from paywarden.plans import reconciliation
 from paywarden.plans.reconciliation import ledger_lines
 from paywarden.sources.tables import MissingTableError
@@ -57,14 +59,26 @@ def test_an_empty_file_still_has_control_totals(spark):
     assert totals.collect() == [("file_a", 1, 100.0), ("file_b", 0, None)]
 
 
-def test_references_of_a_crowded_id_go_to_their_own_report(spark, tmp_path):
-    suspense = [ledger_line(transaction_id=None, recon_reference=f"S{index}") for index in range(5)]
+def test_an_id_with_over_a_million_lines_keeps_all_references_and_systems(spark, tmp_path):
+    line_count = 1_000_005
     ordinary = [ledger_line(recon_reference=name) for name in ("R2", "R1", "R1")]
-    run = Run(Warehouse(spark, str(tmp_path), files(spark, suspense + ordinary, [])), AS_OF)
-    results = job.store_results(run, max_listed=3).select("transaction_id", "a_record_count", "a_recon_references")
-    assert set(results.collect()) == {(None, 5, None), ("T1", 3, "R1; R2")}
-    report = spark.read.csv(run.warehouse.report_path(job.CROWDED_REFERENCES), header=True)
-    assert sorted(row.recon_reference for row in report.collect()) == [f"S{index}" for index in range(5)]
+    tables = files(spark, ordinary, [ledger_line(transaction_id=None)])
+    suspense = spark.range(line_count).selectExpr("'S' || id % 3 AS source_system", "'R' || id AS recon_reference")
+    tables["reconciliation_file_a"] = union_all([tables["reconciliation_file_a"], suspense])
+    results = job.store_results(Run(Warehouse(spark, str(tmp_path), tables), AS_OF))
+    audit_trail = [f"{side}_{name}" for side in "ab" for name in ("record_count", *reconciliation.AUDIT_LISTS)]
+    crowded, usual = results.orderBy("transaction_id").select(*audit_trail).collect()
+    assert usual == (3, "R1; R2", "S", 0, None, None)
+    assert crowded.a_recon_references.split("; ") == sorted(f"R{number}" for number in range(line_count))
+    assert (crowded[0], *crowded[2:]) == (line_count, "S0; S1; S2", 1, "R1", "S")
+
+
+def test_a_long_list_is_built_in_slices_and_one_too_long_is_named(cluster_like):
+    rows = cluster_like.range(9_000).selectExpr("IF(id < 10, 'cold', 'hot') AS key", "string(id % 4000) AS value")
+    sizes = [len(row.slice.text) for row in list_slices(rows, ["key"], "value", ";").where("key = 'hot'").collect()]
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 4
+    with pytest.raises(ListTooLongError, match="'key': 'hot'"):
+        list_slices(rows, ["key"], "value", ";", max_bytes=1_000)
 
 
 def test_the_job_names_the_files_that_are_not_loaded(warehouse):
