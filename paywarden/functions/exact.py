@@ -6,8 +6,11 @@ Sums run over 64-bit hundredths, so they do not depend on row order or partition
 
 
 def cents(value: str) -> str:
-    """The value as a whole number of hundredths."""
-    return f"CAST({value} * 100D + signum({value}) * 0.5D AS BIGINT)"
+    """The value as a whole number of hundredths.
+
+    Adding the largest double below one half still carries a half upwards, but leaves large whole numbers alone.
+    """
+    return f"CAST({value} * 100D + signum({value}) * 0.49999999999999994D AS BIGINT)"
 
 
 def from_cents(hundredths: str) -> str:

@@ -31,6 +31,8 @@ def test_literals_survive_the_parser(spark):
         ([1.0, 1.01], 2.01, 1.01),
         ([-1.0, -1.01, None], -2.01, -1.01),
         ([100.00000001, 999_999_999_999.99], 1_000_000_000_099.99, 500_000_000_050.0),
+        ([45_035_996_273_704.97], 45_035_996_273_704.97, 45_035_996_273_704.97),
+        ([0.005, 0.125], 0.14, 0.07),
         ([None], None, None),
     ],
 )
