@@ -5,7 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from paywarden.functions.expressions import flag, literal, named
+from paywarden.functions.json_text import flattened
 from paywarden.functions.wording import split_codes
+from paywarden.operators.frames import computed_once
 from paywarden.plans.flags import HIGH_AMOUNT_ABOVE
 from paywarden.plans.rules import score_transactions
 from paywarden.sources.schemas import RISK_FLAGS
@@ -45,12 +47,14 @@ def _parse(requests: DataFrame) -> DataFrame:
     """The `request` in each body; null unless the body is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value. The body is therefore parsed as the first of two
-    array elements. The second carries the body's own hash, so no body can imitate it.
+    array elements. The second carries the body's own hash, so no body can imitate it. No key of a request takes an
+    array or object, so those are flattened first and cannot upset the parser.
     """
-    wrapped = """concat('[', body, ',{"seal":', xxhash64(body), '}]')"""
+    wrapped = """concat('[', flat_body, ',{"seal":', xxhash64(body), '}]')"""
     elements = f"from_json({wrapped}, 'ARRAY<STRUCT<{REQUEST_SCHEMA}, seal: STRING>>', {_STRICT_JSON})"
     sealed = "size(elements) = 2 AND get(elements, 1).seal = CAST(xxhash64(body) AS STRING)"
-    return requests.selectExpr("request_id", "body", f"{elements} AS elements").selectExpr(
+    flat = computed_once(requests.select("request_id", "body"), "flat_body", flattened("body"))
+    return flat.selectExpr("request_id", "body", f"{elements} AS elements").selectExpr(
         "request_id", f"IF({sealed}, get(elements, 0), NULL) AS request"
     )
 

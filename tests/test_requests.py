@@ -18,6 +18,10 @@ ACCEPTED = [
     '{"amount": 1e3, "high_amount_flag": null, "currency": ""}',
     '{"amount": "oops", "amount": -3}',
     '{"\\u0061mount": 5, "PEP_FLAG": 7, "extra": {"amount": null, "x": [1], "x": 2}, "seal": {}}',
+    '{"amount": {"a": 1, "a": 2}, "amount": 5, "currency": ":[1], {}", "x": [[12], {"y": "]\\""}, []]}',
+    f'{{"amount": 5, "{"k" * 60_000}": 1, "x": {{"{"k" * 60_000}": 1}}}}',
+    f'{{"amount": 5, "x": {"7" * 1_200}, "y": [-0.{"7" * 1_200}e5]}}',
+    f'{{"x": {"[" * 1_100}{"]" * 1_100}, "y": {'{"z":' * 1_100}1{"}" * 1_100}, "amount": 5}}',
 ]
 REJECTED = [
     *(None, "", " ", "null", "5", '"text"', "{}", '[{"amount": 5}]', '{"amount": 5', "{'amount': 5}", '{"amount": 5,}'),
@@ -27,6 +31,9 @@ REJECTED = [
     *(f'{{"amount": 5, "pep_flag": {value}}}' for value in ("null", "2", "-1", "0.5", "true", '"yes"')),
     *(f'{{"amount": 5, "status": {value}}}' for value in ("null", "5", "true", '["Failed"]', "{}")),
     *('{"Amount": 5}', '{"amount": 5, "amount": null}', '{"amount": 5, "high_amount_flag": 2}'),
+    *(f'{{"amount": 5, "{key}": {{"a": 1, "a": 2}}}}' for key in ("pep_flag", "currency", "amount")),
+    *(f'{{"amount": 5, "x": {value}}}' for value in ("[1,]", "[1 2]", '{"a"}', "[[1]", "[1][2]", "[01]", "[1]5", "[}")),
+    *(f'{{"amount": 5, "status": {"7" * 1_200}}}', f'{{"amount": 5, "x": {"[" * 1_100}{"]" * 1_099}}}'),
 ]
 
 
