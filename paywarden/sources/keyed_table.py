@@ -1,6 +1,10 @@
 """A Parquet table that takes upserts at the cost of the changes, not of the whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Collection
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.operators.frames import union_all
@@ -10,15 +14,20 @@ from paywarden.sources.tables import MissingTableError
 from paywarden.sources.versions import Version, VersionedFolder
 
 MAX_PENDING_CHANGES = 16
+ROWS_PER_BUCKET = 4_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 
-_SNAPSHOT = "snapshot"
+# The label of a snapshot ends in its number of buckets. A fold replaces the buckets that it holds.
+_SNAPSHOT, _FOLD = "snapshot", "fold"
+_BUCKET = "key_bucket"
 
 
 class KeyedTable:
     """A snapshot and the changes stored since. A changed row replaces all rows with its key; null is one key.
 
-    Reading applies the changes. When more than `max_pending` sets of them have gathered, they are folded into
-    a new snapshot.
+    The snapshot is partitioned into hash buckets of the key and sorted by key within them. Reading applies the
+    changes, and reading some keys opens only their buckets. When more than `max_pending` sets of changes have
+    gathered, they are folded into the buckets that they touch.
     """
 
     def __init__(self, spark: SparkSession, folder: VersionedFolder, key: str, max_pending: int = MAX_PENDING_CHANGES):
@@ -32,47 +41,93 @@ class KeyedTable:
         return self._folder.current() is not None
 
     def replace(self, rows: DataFrame) -> None:
-        """Start again from these rows, in which a key may repeat."""
-        self._folder.write(rows.write.format("parquet"), _SNAPSHOT)
+        """Start again from these rows, in which a key may repeat, with as many buckets as suit their number."""
+        row_count = rows.count()
+        buckets = min(max(math.ceil(row_count / ROWS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
+        if row_count:
+            self._write_buckets(rows, buckets, f"{_SNAPSHOT}{buckets}")
+        else:
+            self._folder.write(rows.write.format("parquet"), f"{_SNAPSHOT}{buckets}")
 
     def upsert(self, changes: DataFrame, label: str = "changes") -> None:
         """Store one new row for each changed key, all or nothing."""
         self._folder.write(changes.write.format("parquet"), label)
-        if len(self._parts()[1]) > self._max_pending:
-            self.replace(self.read())
+        if len(pending := self._pending()) > self._max_pending:
+            self._fold(self._spark.read.parquet(*(version.path for version in pending)))
 
     def last_upsert(self) -> str | None:
         """The label of the latest upsert, by which a restarted writer can tell what it has already stored."""
-        return next((version.label for version in self._folder.newest_first() if version.label != _SNAPSHOT), None)
+        return next((version.label for version in self._folder.newest_first() if _holds_changes(version)), None)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in `keys`."""
-        snapshot, pending = self._parts()
-        if not pending:
-            if snapshot is None:
-                raise MissingTableError(f"Nothing is stored in {self._folder.path}")
-            return self._scan(snapshot, keys)
-
-        latest = self._scan(pending[0], keys)
-        if len(pending) > 1:
-            history = union_all(self._scan(each, keys).withColumn("_version", F.lit(each.number)) for each in pending)
-            latest = top_per_group(history, self.key, ["_version DESC"], 1).select(*latest.columns)
+        if not self.exists():
+            raise MissingTableError(f"Nothing is stored in {self._folder.path}")
+        snapshot = self._snapshot()
         if snapshot is None:
-            return latest
-        return self._match(self._scan(snapshot, keys), latest, "left_anti").unionByName(latest)
+            return self._with_changes(None, keys)
+        touched = None if keys is None else self._touched(keys, _bucket_count(snapshot))
+        return self._with_changes(self._only(self._settled(snapshot, touched), keys), keys)
+
+    def _fold(self, changes: DataFrame) -> None:
+        """Rewrite the buckets that the changes touch. If that is all of them, the table is sized anew."""
+        if snapshot := self._snapshot():
+            buckets = _bucket_count(snapshot)
+            if len(touched := self._touched(changes, buckets)) < buckets:
+                self._write_buckets(self._with_changes(self._settled(snapshot, touched), None), buckets, _FOLD)
+                return
+        self.replace(self.read())
+
+    def _write_buckets(self, rows: DataFrame, buckets: int, label: str) -> None:
+        dealt = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        writer = dealt.sortWithinPartitions(_BUCKET, self.key).write.partitionBy(_BUCKET)
+        self._folder.write(writer.format("parquet"), label)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(buckets))
+
+    def _touched(self, keys: DataFrame, buckets: int) -> set[str]:
+        return {f"{_BUCKET}={bucket}" for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()}
+
+    def _settled(self, snapshot: Version, wanted: Collection[str] | None) -> DataFrame:
+        """The latest written copy of each wanted bucket, or of every bucket."""
+        since = takewhile(lambda version: version != snapshot, self._folder.newest_first())
+        paths = {
+            name: f"{version.path}/{name}"
+            for version in sorted([snapshot, *(version for version in since if version.label == _FOLD)])
+            for name in self._folder.names_in(version)
+            if name.startswith(_BUCKET) and (wanted is None or name in wanted)
+        }
+        if paths:
+            return self._spark.read.parquet(*paths.values())
+        return self._spark.read.parquet(snapshot.path).drop(_BUCKET).limit(0)
+
+    def _with_changes(self, settled: DataFrame | None, keys: DataFrame | None) -> DataFrame:
+        changes = {each.number: self._only(self._spark.read.parquet(each.path), keys) for each in self._pending()}
+        if not changes:
+            return settled
+        latest = changes[max(changes)]
+        if len(changes) > 1:
+            history = union_all(rows.withColumn("_version", F.lit(number)) for number, rows in changes.items())
+            latest = top_per_group(history, self.key, ["_version DESC"], 1).select(*latest.columns)
+        return latest if settled is None else self._match(settled, latest, "left_anti").unionByName(latest)
 
-    def _scan(self, version: Version, keys: DataFrame | None) -> DataFrame:
-        rows = self._spark.read.parquet(version.path)
+    def _only(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         return rows if keys is None else self._match(rows, keys, "left_semi")
 
     def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         return salted_lookups(rows, [(others.select(self.key), self.key)], how, null_is_key=True)
 
-    def _parts(self) -> tuple[Version | None, list[Version]]:
-        """The latest snapshot and the changes after it."""
-        pending = []
-        for version in self._folder.newest_first():
-            if version.label == _SNAPSHOT:
-                return version, pending
-            pending.append(version)
-        return None, pending
+    def _snapshot(self) -> Version | None:
+        return next((version for version in self._folder.newest_first() if version.label.startswith(_SNAPSHOT)), None)
+
+    def _pending(self) -> list[Version]:
+        return list(takewhile(_holds_changes, self._folder.newest_first()))
+
+
+def _holds_changes(version: Version) -> bool:
+    return not version.label.startswith((_SNAPSHOT, _FOLD))
+
+
+def _bucket_count(snapshot: Version) -> int:
+    return int(snapshot.label.removeprefix(_SNAPSHOT))

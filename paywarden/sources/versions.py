@@ -1,10 +1,10 @@
 """Replacing a dataset without a moment in which it is missing or half written."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from paywarden.sources.files import Files
 
@@ -39,6 +39,15 @@ class VersionedFolder:
         """The newest complete version."""
         return next(self.newest_first(), None)
 
+    def names_in(self, version: Version) -> list[str]:
+        """The files and partitions of a version."""
+        return self._files.names_in(version.path)
+
+    def write_once(self, rows: Callable[[], DataFrame], label: str) -> str:
+        """Save the rows as Parquet unless the newest complete version has this label already; return its path."""
+        current = self.current()
+        return current.path if current and current.label == label else self.write(rows().write.format("parquet"), label)
+
     def write(self, writer: DataFrameWriter, label: str = "") -> str:
         """Save a new version and return its path."""
         number = max((version.number for version in self._started()), default=0) + 1

@@ -84,5 +84,31 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_folding(spark, wareh
         expected = [row for row in expected if row[0] not in keys] + changes
         assert_same_rows(rows_of(table.read()), expected)
         assert table.last_upsert() == f"step{step}"
-    assert len(list(Path(warehouse.root).glob("*-snapshot"))) == 2
+    labels = [path.name.partition("-")[2] for path in sorted(Path(warehouse.root).iterdir())]
+    assert labels == ["snapshot8", "step1", "step2", "step3", "fold", "step4"]
     assert table.read(keys=small_frame(spark, [(None,)], "key STRING")).collect() == [(None, 2)]
+
+
+def test_changing_one_key_reads_and_folds_one_bucket(spark, warehouse):
+    table = KeyedTable(spark, VersionedFolder(warehouse.files, warehouse.root), "id", max_pending=0)
+    table.replace(spark.range(1_000).selectExpr("id", "0 AS value"))
+    for key in (7, 8):
+        change = spark.range(key, key + 1).selectExpr("id", "1 AS value")
+        assert len({Path(path).parent for path in table.read(keys=change).inputFiles()}) == 1
+        table.upsert(change)
+    assert [len(list(fold.glob("key_bucket=*"))) for fold in Path(warehouse.root).glob("*-fold")] == [1, 1]
+    assert_same_rows(rows_of(table.read()), [(key, int(key in (7, 8))) for key in range(1_000)])
+
+    table.upsert(spark.range(500, 1_500).selectExpr("id", "2 AS value"))
+    assert max(Path(warehouse.root).iterdir()).name.endswith("-snapshot8")
+    assert dict(table.read().groupBy("value").count().collect()) == {0: 498, 1: 2, 2: 1_000}
+
+
+def test_a_keyed_table_may_start_empty_or_from_changes(spark, warehouse):
+    for name, starts_empty in (("empty", True), ("unseeded", False)):
+        table = KeyedTable(spark, VersionedFolder(warehouse.files, f"{warehouse.root}/{name}"), "id", max_pending=0)
+        if starts_empty:
+            table.replace(spark.range(0))
+            assert table.read().columns == ["id"]
+        table.upsert(spark.range(2))
+        assert_same_rows(rows_of(table.read()), [(0,), (1,)])
