@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from paywarden.functions.expressions import first_label, flag, literal, named, one_of
 from paywarden.operators.frames import union_all
-from paywarden.operators.joins import lookup
+from paywarden.operators.joins import lookup, salted_lookups
 from paywarden.sources.schemas import RISK_FLAGS
 from paywarden.sources.tables import Tables
 
@@ -40,33 +40,47 @@ def country_risk_mismatches(masters: Tables) -> DataFrame:
     ).where("stored_level IS DISTINCT FROM policy_level")
 
 
+def customer_traits(masters: Tables) -> DataFrame:
+    """What flagging needs of the customers, one row per id."""
+    return masters["customers"].groupBy("customer_id").agg(
+        *named(
+            customer_segment="min(customer_segment)",
+            country_risk_level="min(country_risk_level)",
+            _first_home="min(country)",
+            _last_home="max(country)",
+            _risky_home="bool_or(country_risk_level = 'High')",
+            _verified="bool_or(kyc_status = 'Verified')",
+            _exposed="bool_or(pep_flag = 1)",
+        )
+    )
+
+
+def merchant_traits(masters: Tables) -> DataFrame:
+    """What flagging needs of the merchants, one row per id."""
+    return masters["merchants"].groupBy("merchant_id").agg(
+        *named(
+            merchant_category="min(merchant_category)",
+            merchant_country_risk_level="min(merchant_country_risk_level)",
+            _first_seat="min(merchant_country)",
+            _last_seat="max(merchant_country)",
+            _risky_seat="bool_or(merchant_country_risk_level = 'High')",
+            _risky_trade="bool_or(high_risk_category_flag = 1)",
+        )
+    )
+
+
 def derive_flags(payments: DataFrame, masters: Tables) -> DataFrame:
-    """Add the seven risk flags, the suspicious label and the parties' traits to a batch or stream of payments.
+    """Add the seven risk flags, the suspicious label and the parties' traits to payments.
 
     The master tables are first reduced to one row per id, so repeated ids multiply nothing: a flag is set if
     any of their versions sets it. An unknown customer counts as not verified.
     """
-    customers = masters["customers"].groupBy("customer_id")
-    customer_traits = named(
-        customer_segment="min(customer_segment)",
-        country_risk_level="min(country_risk_level)",
-        _first_home="min(country)",
-        _last_home="max(country)",
-        _risky_home="bool_or(country_risk_level = 'High')",
-        _verified="bool_or(kyc_status = 'Verified')",
-        _exposed="bool_or(pep_flag = 1)",
-    )
-    merchants = masters["merchants"].groupBy("merchant_id")
-    merchant_traits = named(
-        merchant_category="min(merchant_category)",
-        merchant_country_risk_level="min(merchant_country_risk_level)",
-        _first_seat="min(merchant_country)",
-        _last_seat="max(merchant_country)",
-        _risky_seat="bool_or(merchant_country_risk_level = 'High')",
-        _risky_trade="bool_or(high_risk_category_flag = 1)",
-    )
-    joined = lookup(payments, customers.agg(*customer_traits), "customer_id")
-    joined = lookup(joined, merchants.agg(*merchant_traits), "merchant_id")
+    return flags_from_traits(payments, customer_traits(masters), merchant_traits(masters))
+
+
+def flags_from_traits(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+    """`derive_flags` for a caller that keeps the `customer_traits` and `merchant_traits` at hand."""
+    joined = lookup(lookup(payments, customers, "customer_id"), merchants, "merchant_id")
 
     # The two sets of countries hold a differing pair unless all four of their extremes coincide.
     countries_differ = "_first_home <> _last_seat OR _last_home <> _first_seat"
@@ -92,8 +106,21 @@ def derive_flags(payments: DataFrame, masters: Tables) -> DataFrame:
 def screen(payments: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Add `watchlist_match_flag`, set if either party is listed. Repeated listings multiply nothing."""
     listed = watchlist.select("entity_id").distinct()
-    screened = payments
-    for key in ("customer_id", "merchant_id"):
-        screened = lookup(screened, listed.selectExpr(f"entity_id AS {key}", f"true AS {key}_listed"), key)
+    keys = ("customer_id", "merchant_id")
+    sides = [(listed.selectExpr(f"entity_id AS {key}", f"true AS {key}_listed"), key) for key in keys]
+    screened = salted_lookups(payments, sides)
     either_listed = flag("customer_id_listed OR merchant_id_listed")
     return screened.selectExpr(*payments.columns, f"{either_listed} AS watchlist_match_flag")
+
+
+def listing_hits(payments: DataFrame, listings: DataFrame) -> DataFrame:
+    """One row per payment, listing and `matched_side` on which the listing names a party of the payment.
+
+    A payment with a `line_id` comes from the feed, any other from the history. Ids match exactly; null matches nothing.
+    """
+    shown = ("line_id", "transaction_id", "transaction_timestamp", "amount")
+    parties = "stack(2, 'Customer', customer_id, 'Merchant', merchant_id) AS (matched_side, entity_id)"
+    listed = listings.select("watchlist_id", "entity_id", "watchlist_type")
+    return salted_lookups(payments.selectExpr(parties, *shown), [(listed, "entity_id")], "inner").selectExpr(
+        *listed.columns, "matched_side", "IF(line_id IS NULL, 'history', 'feed') AS payment_source", *shown
+    )

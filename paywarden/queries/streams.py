@@ -7,7 +7,7 @@ from paywarden.plans.reconciliation import LEDGER_FILES
 from paywarden.plans.requests import VERDICT
 from paywarden.queries.analysis import Analysis, pick
 from paywarden.sources.inputs import InputFolder
-from paywarden.streaming import scoring, totals
+from paywarden.streaming import lookback, scoring, totals
 from paywarden.streaming.sinks import StreamSink, await_all
 
 
@@ -67,6 +67,13 @@ def stream_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_watchlist_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hit between an arriving listing and a stored or arriving payment, whichever came first."""
+    inputs, sink = _ends(spark, folder)
+    await_all(*lookback.start_watchlist_lookback(inputs.stream("watchlist"), inputs.stream("payment_feed"), sink))
+    return sink.warehouse[lookback.HITS]
+
+
 def _ends(spark: SparkSession, folder: str) -> tuple[InputFolder, StreamSink]:
     analysis = Analysis(spark, folder)
     return analysis.inputs, StreamSink(analysis.new_warehouse())

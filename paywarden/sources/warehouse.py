@@ -1,14 +1,17 @@
 """The output folder of the jobs.
 
 Parquet tables lie under tables/ if they are replaced whole, under keyed/ if they are upserted and under
-appended/ if a stream adds to them. CSV and JSON exports lie under reports/.
+appended/ if a stream adds to them. CSV and JSON exports lie under reports/, and what is kept only to spare
+work under derived/.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import hashlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paywarden.operators.sizing import estimated_bytes
 from paywarden.sources.files import Files
 from paywarden.sources.inputs import CSV_WRITE_OPTIONS
 from paywarden.sources.keyed_table import KeyedTable
@@ -57,9 +60,19 @@ class Warehouse(Mapping[str, DataFrame]):
         """A table that is changed key by key instead of being replaced."""
         return KeyedTable(self.spark, self._folder("keyed", f"{name}/{key}"), key)
 
-    def append_path(self, name: str) -> str:
-        """Where a stream appends the rows of a table."""
-        return f"{self.root}/appended/{name}"
+    def append(self, name: str, rows: DataFrame, label: str) -> None:
+        """Add rows to a table, all at once. Rows with the label of the latest addition are not added again."""
+        self._folder("appended", name).write_once(lambda: rows, label)
+
+    def derived(self, name: str, sources: Sequence[str], derive: Callable[[Tables], DataFrame]) -> DataFrame:
+        """What `derive` makes of the current `sources`, computed and stored once for each state of theirs.
+
+        A state is told by the names and the total size of the tables' files.
+        """
+        tables = {source: self[source] for source in sources}
+        state = [(sorted(table.inputFiles()), estimated_bytes(table)) for table in tables.values()]
+        label = hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+        return self._read(self._folder("derived", name).write_once(partial(derive, tables), label))
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Write a report as a folder of CSV parts, each with a header, and return the folder."""
@@ -81,8 +94,8 @@ class Warehouse(Mapping[str, DataFrame]):
         for key in self.files.names_in(f"{self.root}/keyed/{name}"):
             if (table := self.keyed_table(name, key)).exists():
                 return table.read
-        if self.files.names_in(f"{self.append_path(name)}/_spark_metadata"):
-            return partial(self.spark.read.parquet, self.append_path(name))
+        if (additions := self._folder("appended", name)).current():
+            return lambda: self.spark.read.parquet(*(version.path for version in additions.newest_first()))
         return (lambda: self._external[name]) if name in self._external else None
 
     def _folder(self, area: str, name: object) -> VersionedFolder:

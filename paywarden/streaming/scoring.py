@@ -1,15 +1,22 @@
-"""Score requests and payments as they arrive. These streams keep no state, so no row is ever too late."""
+"""Score requests and payments as they arrive. These streams keep no state, so no row is ever too late.
+
+Every batch of payments meets the master data and the watchlist as they are stored at that moment.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from paywarden.operators.lineage import checkpointed
+from paywarden.operators.sizing import fits_broadcast
 from paywarden.plans import feed
 from paywarden.plans.anomalies import AnomalyModel
 from paywarden.plans.features import staged_features, with_features
-from paywarden.plans.flags import derive_flags, screen
+from paywarden.plans.flags import customer_traits, flags_from_traits, merchant_traits, screen
 from paywarden.plans.requests import answer_requests
 from paywarden.plans.rules import score_transactions
-from paywarden.sources.tables import Tables
+from paywarden.session import concurrently
 from paywarden.sources.warehouse import Warehouse
 from paywarden.streaming.sinks import StreamSink
 
@@ -22,20 +29,28 @@ MODEL = "anomaly_model"
 
 def start_request_scoring(requests: DataFrame, sink: StreamSink) -> list[StreamingQuery]:
     """Append an answer for every JSON request, valid or not."""
-    return [sink.append(ANSWERS, answer_requests(requests))]
+    return [sink.append(ANSWERS, requests, lambda batch: {ANSWERS: answer_requests(batch)})]
 
 
 def start_payment_scoring(lines: DataFrame, sink: StreamSink) -> list[StreamingQuery]:
     """Append a flagged, screened and rule-scored payment per valid line, and quarantine the other lines."""
-    parsed = feed.parse_lines(lines)
-    scored, rejected = _score_payments(parsed, sink.warehouse), feed.rejected(parsed)
-    return [sink.append(SCORED_PAYMENTS, scored), sink.append(REJECTED_LINES, rejected)]
+
+    def additions(batch: DataFrame) -> dict[str, DataFrame]:
+        parsed = checkpointed(feed.parse_lines(batch))
+        return {SCORED_PAYMENTS: _score(feed.accepted(parsed), sink.warehouse), REJECTED_LINES: feed.rejected(parsed)}
+
+    return [sink.append(SCORED_PAYMENTS, lines, additions)]
 
 
 def start_anomaly_scoring(lines: DataFrame, sink: StreamSink) -> list[StreamingQuery]:
     """Append the stored model's score for every valid line."""
-    features = with_features(_score_payments(feed.parse_lines(lines), sink.warehouse))
-    return [sink.append(ANOMALY_SCORES, stored_model(sink.warehouse).score(features))]
+    model = stored_model(sink.warehouse)
+
+    def additions(batch: DataFrame) -> dict[str, DataFrame]:
+        payments = checkpointed(feed.accepted(feed.parse_lines(batch)))
+        return {ANOMALY_SCORES: model.score(with_features(_score(payments, sink.warehouse)))}
+
+    return [sink.append(ANOMALY_SCORES, lines, additions)]
 
 
 def stored_model(warehouse: Warehouse) -> AnomalyModel:
@@ -45,5 +60,14 @@ def stored_model(warehouse: Warehouse) -> AnomalyModel:
     return AnomalyModel.from_frame(warehouse[MODEL])
 
 
-def _score_payments(parsed: DataFrame, masters: Tables) -> DataFrame:
-    return score_transactions(screen(derive_flags(feed.accepted(parsed), masters), masters["watchlist"]))
+def _score(payments: DataFrame, warehouse: Warehouse) -> DataFrame:
+    parties = (("customers", customer_traits), ("merchants", merchant_traits))
+    stored = (partial(warehouse.derived, derive.__name__, [master], derive) for master, derive in parties)
+    traits = [_concerning(each, payments) for each in concurrently(warehouse.spark, stored)]
+    return score_transactions(screen(flags_from_traits(payments, *traits), warehouse["watchlist"]))
+
+
+def _concerning(traits: DataFrame, payments: DataFrame) -> DataFrame:
+    """Large traits are cut down to the batch's parties where they lie, instead of being shuffled for every batch."""
+    key = traits.columns[0]
+    return traits if fits_broadcast(traits) else traits.join(payments.select(key).distinct(), key, "left_semi")

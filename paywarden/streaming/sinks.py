@@ -1,6 +1,6 @@
 """Where streams write. Each keeps its progress beside its table, so it resumes without lost or doubled rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,9 +20,19 @@ class StreamSink:
     warehouse: Warehouse
     interval: str | None = None
 
-    def append(self, name: str, rows: DataFrame) -> StreamingQuery:
-        """Append to a Parquet table whose commit log admits every batch exactly once."""
-        return self._writer(name, rows).format("parquet").start(self.warehouse.append_path(name))
+    def append(
+        self, name: str, rows: DataFrame, additions: Callable[[DataFrame], Mapping[str, DataFrame]]
+    ) -> StreamingQuery:
+        """Turn each batch into `additions` to some tables, and append them in that order, each exactly once.
+
+        `additions` is called for every batch, so it sees the warehouse as it is by then.
+        """
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            for table, added in additions(batch).items():
+                self.warehouse.append(table, added, f"batch{batch_id}")
+
+        return self._writer(name, rows).foreachBatch(add).start()
 
     def upsert(self, name: str, key: str, aggregated: DataFrame) -> StreamingQuery:
         """Store the rows of a streaming aggregation as they change. A replayed batch stores the same rows."""

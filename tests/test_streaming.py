@@ -11,13 +11,14 @@ from paywarden.plans.anomalies import AnomalyModel
 from paywarden.plans.features import FEATURES, staged_features
 from paywarden.plans.reconciliation import LEDGER_FILES
 from paywarden.queries.statements import statement
+from paywarden.queries.streams import stream_anomaly_scoring
 from paywarden.sources.inputs import InputFolder
 from paywarden.sources.keyed_table import KeyedTable
 from paywarden.sources.warehouse import Warehouse
-from paywarden.streaming import scoring, totals
+from paywarden.streaming import lookback, scoring, totals
 from paywarden.streaming.sinks import StreamSink, await_all
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
-from tests.samples import arrow_table, ledger_line
+from tests.samples import arrow_table, feed_line, frame, ledger_line
 
 
 class Arrivals:
@@ -30,7 +31,9 @@ class Arrivals:
     def add(self, name: str, rows) -> None:
         target = self._folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, target / f"part-{len(list(target.iterdir()))}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(rows, self._folder / "landing")
+        (self._folder / "landing").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
 
     def add_third(self, name: str, third: int) -> None:
         table = pq.read_table(f"{self._data_folder}/{name}.parquet")
@@ -55,16 +58,16 @@ def assert_stated(table, data_folder, name):
     assert_matches_sql(table.select(*connection.sql(statement(name)).columns), connection, statement(name))
 
 
-def stop_after_storing(monkeypatch, start):
+def stop_after_storing(monkeypatch, start, store=(KeyedTable, "upsert")):
     """Fail the stream when a batch is in the table but Spark has not yet recorded it as done."""
-    upsert = KeyedTable.upsert
+    write = getattr(*store)
 
-    def upsert_then_fail(*arguments):
-        upsert(*arguments)
+    def write_then_fail(*arguments):
+        write(*arguments)
         raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        patch.setattr(KeyedTable, "upsert", upsert_then_fail)
+        patch.setattr(*store, write_then_fail)
         await_all(*start())
 
 
@@ -110,11 +113,16 @@ def test_a_break_clears_and_reopens_across_restarts(arrivals, sink, monkeypatch)
     assert outcomes() == {("T1", 2, "DUPLICATE_IN_B | AMOUNT_MISMATCH"), (None, 1, "MATCHED")}
 
 
-def test_every_line_is_scored_or_quarantined_once(arrivals, sink, data_folder):
-    for thirds in ([0], [1, 2], []):
+def test_every_line_is_scored_or_quarantined_once(arrivals, sink, data_folder, monkeypatch):
+    def start():
+        return scoring.start_payment_scoring(arrivals.stream("payment_feed"), sink)
+
+    arrivals.add_third("payment_feed", 0)
+    stop_after_storing(monkeypatch, start, (Warehouse, "append"))
+    for thirds in ([], [1, 2], []):
         for third in thirds:
             arrivals.add_third("payment_feed", third)
-        await_all(*scoring.start_payment_scoring(arrivals.stream("payment_feed"), sink))
+        await_all(*start())
     assert_stated(sink.warehouse[scoring.SCORED_PAYMENTS], data_folder, "stream_payment_scoring")
     all_lines = statement("payment_feed_ingest")
     rejected = f"SELECT line_id, reject_reason FROM ({all_lines}) WHERE reject_reason IS NOT NULL"
@@ -133,3 +141,51 @@ def test_a_restarted_stream_scores_with_the_model_of_the_batch_job(arrivals, sin
     verdict = ("line_id", "ml_anomaly_score", "ml_anomaly_flag", "anomaly_score_percentile")
     assert streamed.where("ml_anomaly_score IS NOT NULL").count() > 150
     assert_same_rows(rows_of(streamed.select(*verdict)), rows_of(refitted.select(*verdict)))
+
+
+def test_the_anomaly_stream_scores_every_accepted_line(spark, data_folder):
+    scores = stream_anomaly_scoring(spark, data_folder)
+    shared = f"SELECT {', '.join(scores.columns[:4])} FROM ({statement('stream_payment_scoring')})"
+    assert_matches_sql(scores.select(*scores.columns[:4]), duckdb_over(data_folder), shared)
+    outcomes = scores.selectExpr("ml_anomaly_flag", "ml_anomaly_score > 0").distinct()
+    assert set(outcomes.collect()) == {(0, False), (1, True)}
+
+
+def test_a_running_stream_meets_the_current_master_data(spark, arrivals, sink):
+    warehouse = sink.warehouse
+
+    def pay(line_id: int) -> None:
+        line = f"T{line_id},2025-07-01T09:30:00,C1,A1,M1,12.50,GBP,ATM,Purchase,Completed"
+        arrivals.add("payment_feed", arrow_table("payment_feed", [feed_line(line_id, line)]))
+
+    changes = {"watchlist": {"entity_id": "C1"}, "customers": {"customer_id": "C1", "pep_flag": 1}}
+    pay(0)
+    (query,) = scoring.start_payment_scoring(arrivals.stream("payment_feed"), StreamSink(warehouse, "0.2 seconds"))
+    try:
+        query.processAllAvailable()
+        for line_id, (name, record) in enumerate(changes.items(), 1):
+            warehouse.replace(name, frame(spark, name, [record]))
+            pay(line_id)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    flags = warehouse[scoring.SCORED_PAYMENTS].orderBy("line_id").select("watchlist_match_flag", "pep_flag")
+    assert flags.collect() == [(0, 0), (1, 0), (1, 1)]
+    writes = {path.name: len(list(path.iterdir())) for path in Path(warehouse.root, "derived").iterdir()}
+    assert writes == {"customer_traits": 2, "merchant_traits": 1}
+
+
+def test_a_hit_counts_once_whichever_side_arrives_first(arrivals, sink, data_folder, monkeypatch):
+    def start():
+        return lookback.start_watchlist_lookback(arrivals.stream("watchlist"), arrivals.stream("payment_feed"), sink)
+
+    for name in ("watchlist", "payment_feed"):
+        arrivals.add_third(name, 0)
+    stop_after_storing(monkeypatch, start, (Warehouse, "append"))
+    for name in ("payment_feed", "watchlist"):
+        arrivals.add_third(name, 1)
+        await_all(*start())
+    for name in ("watchlist", "payment_feed"):
+        arrivals.add_third(name, 2)
+    await_all(*start())
+    assert_stated(sink.warehouse[lookback.HITS], data_folder, "stream_watchlist_lookback")
