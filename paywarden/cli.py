@@ -8,15 +8,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs import feed, monitoring
+from paywarden.jobs.rescoring import rescore_feed
+from paywarden.jobs.stage import RunOptions
 from paywarden.operators.frames import small_frame
 from paywarden.plans import investigation
 from paywarden.plans.reconciliation import LEDGER_FILES
-from paywarden.reports.listings import LISTINGS
+from paywarden.reports.listings import LISTINGS, Search
 from paywarden.reports.pack import export_pack, standing_reports
+from paywarden.reports.reviews import REVIEWS
 from paywarden.session import build_session
 from paywarden.sources.inputs import INPUT_FORMATS, InputFolder
 from paywarden.sources.warehouse import Warehouse
-from paywarden.streaming import scoring, totals
+from paywarden.streaming import lookback, scoring, totals
 from paywarden.streaming.sinks import StreamSink, await_all
 
 # Stream name: the function that starts it and the inputs that it follows.
@@ -27,6 +30,7 @@ STREAMS = {
     "daily-summary": (totals.start_daily_summary, ["bank_transactions"]),
     "customer-risk": (totals.start_customer_risk, ["bank_transactions"]),
     "reconciliation": (totals.start_reconciliation, LEDGER_FILES),
+    "watchlist-lookback": (lookback.start_watchlist_lookback, ["watchlist", "payment_feed"]),
 }
 STAGES = {stage.name: stage for stage in monitoring.STAGES}
 
@@ -36,19 +40,25 @@ Options = argparse.Namespace
 def run(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run all monitoring stages, continuing a stopped run, or only one of them."""
     settings = (warehouse.spark, options.input, options.output, options.as_of, options.format)
+    chosen = RunOptions(options.with_feed, options.converge_pagerank)
     if options.stage:
-        STAGES[options.stage].execute(monitoring.open_run(*settings))
+        STAGES[options.stage].execute(monitoring.open_run(*settings, chosen))
     else:
-        monitoring.run_monitoring(*settings, resume=not options.from_start)
+        monitoring.run_monitoring(*settings, resume=not options.from_start, options=chosen)
     return monitoring.catalog(warehouse)
 
 
 def merge_feed(warehouse: Warehouse, options: Options) -> DataFrame:
     """Validate the raw payment feed and merge it into the loaded transactions."""
-    feed.ingest(warehouse, InputFolder(warehouse.spark, options.input, options.format)["payment_feed"])
-    table = feed.current_transactions(warehouse)
-    feed.merge_payments(table, warehouse[feed.ACCEPTED])
-    return table.read().groupBy("change_type").count()
+    lines = InputFolder(warehouse.spark, options.input, options.format)["payment_feed"]
+    return feed.merge_feed(warehouse, lines).read().groupBy("change_type").count()
+
+
+def rescore(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Merge the payment feed, bring rule scores, alerts and customer risk up to date, and show whose band moved."""
+    opened = monitoring.open_run(warehouse.spark, options.input, options.output, options.as_of, options.format)
+    changes = rescore_feed(opened, opened.inputs["payment_feed"]).where("band_change <> 'same'")
+    return changes.select("customer_id", "band_change", "previous_risk_band", "customer_risk_band")
 
 
 def stream(warehouse: Warehouse, options: Options) -> None:
@@ -81,12 +91,24 @@ def find(warehouse: Warehouse, options: Options) -> DataFrame:
     """Filter and search one of the ranked lists."""
     listing = LISTINGS[options.listing]
     at_least = {column: float(value) for column, value in options.at_least}
-    found = listing.find(warehouse, dict(options.where), at_least, options.search, options.rows)
+    search = Search(dict(options.where), at_least, options.search)
+    found = listing.find(warehouse, search, None if options.all else options.rows)
     if options.export:
         listing.export(warehouse, options.export, found)
     return found
 
 
+def review(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Show a ranked list for every choice of a review's filters."""
+    chosen = REVIEWS[options.subject]
+    return chosen.choosing(options.limit or chosen.limit).lists(warehouse)
+
+
+def case(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Show whole cases by id, and which ids are unknown."""
+    return investigation.cases_by_id(warehouse, options.ids)
+
+
 def investigate(warehouse: Warehouse, options: Options) -> DataFrame:
     """Show everything stored about some transactions and customers."""
     subjects = [("Transaction", each) for each in options.transaction]
@@ -114,9 +136,14 @@ def build_parser() -> argparse.ArgumentParser:
     option("--as-of", required=True, type=datetime.fromisoformat, help="the clock in UTC, such as 2025-07-01T00:00")
     option("--stage", choices=STAGES, help="run only this stage, on the stored tables")
     option("--from-start", action="store_true", help="do not continue a stopped run")
+    option("--with-feed", action="store_true", help="merge the payment feed after loading and score the result")
+    option("--converge-pagerank", action="store_true", help="bring every PageRank score within a thousandth of its limit")
 
     command(merge_feed, reads_input=True)
 
+    option = command(rescore, reads_input=True)
+    option("--as-of", required=True, type=datetime.fromisoformat, help="the clock in UTC, such as 2025-07-01T00:00")
+
     option = command(stream, reads_input=True)
     option("name", choices=STREAMS)
     option("--interval", help="keep running at this interval, such as '1 minute'; by default stop when caught up")
@@ -135,6 +162,14 @@ def build_parser() -> argparse.ArgumentParser:
     option("--at-least", nargs=2, action="append", default=[], metavar=("COLUMN", "NUMBER"))
     option("--search", help="plain text, in any letter case")
     option("--export", metavar="NAME", help="also write the rows and their totals as a report")
+    option("--all", action="store_true", help="rank and export every match, not only the rows shown")
+
+    option = command(review)
+    option("subject", choices=REVIEWS)
+    option("--limit", type=int, help="rows per list, in place of the review's own limit")
+
+    option = command(case)
+    option("ids", nargs="+", metavar="ID")
 
     option = command(investigate)
     option("--transaction", action="append", default=[], metavar="ID")

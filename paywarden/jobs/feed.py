@@ -1,16 +1,19 @@
 """Take in the raw payment feed, and merge it into the stored transactions instead of reloading them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from paywarden.operators.lineage import checkpointed
 from paywarden.plans import feed
+from paywarden.plans.flags import derive_flags
 from paywarden.session import concurrently
+from paywarden.sources import names
 from paywarden.sources.keyed_table import KeyedTable
 from paywarden.sources.warehouse import Warehouse
 
 ACCEPTED = "feed_payments"
 QUARANTINE = "feed_quarantine"
-CURRENT_TRANSACTIONS = "current_transactions"
 
 
 def ingest(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -25,11 +28,11 @@ def ingest(warehouse: Warehouse, lines: DataFrame) -> None:
     )
 
 
-def current_transactions(warehouse: Warehouse) -> KeyedTable:
-    """The amendable transaction table, which starts as the loaded transactions."""
-    table = warehouse.keyed_table(CURRENT_TRANSACTIONS, "transaction_id")
-    if not table.exists():
-        table.replace(feed.as_booked(warehouse["bank_transactions"]))
+def current_transactions(warehouse: Warehouse, columns: Iterable[str] = ("*",), afresh: bool = False) -> KeyedTable:
+    """The amendable transaction table. It starts, or starts `afresh`, as these columns of the loaded transactions."""
+    table = warehouse.keyed_table(names.CURRENT_TRANSACTIONS, "transaction_id")
+    if afresh or not table.exists():
+        table.replace(feed.as_booked(warehouse["bank_transactions"].select(*columns)))
     return table
 
 
@@ -37,3 +40,10 @@ def merge_payments(table: KeyedTable, payments: DataFrame) -> None:
     """Insert new payments and replace amended ones. Only the changes are written, all of them or none."""
     latest = checkpointed(feed.latest_per_transaction(payments))
     table.upsert(feed.amendments(latest, table.read(keys=latest)))
+
+
+def merge_feed(warehouse: Warehouse, lines: DataFrame) -> KeyedTable:
+    """Quarantine the invalid lines, flag the others from the master data and merge them into the transactions."""
+    _, table = concurrently(warehouse.spark, [lambda: ingest(warehouse, lines), lambda: current_transactions(warehouse)])
+    merge_payments(table, derive_flags(warehouse[ACCEPTED], warehouse))
+    return table

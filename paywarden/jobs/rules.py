@@ -11,7 +11,7 @@ from paywarden.sources import names
 
 def store_scores(run: Run) -> DataFrame:
     """Replace the scored, enriched transactions."""
-    return run.warehouse.replace(names.RULE_SCORES, run.stamp(rules.scores_to_keep(run.warehouse), "scored_at"))
+    return run.warehouse.replace(names.RULE_SCORES, run.stamp(rules.scores_to_keep(run.sources), "scored_at"))
 
 
 def store_customers(run: Run) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the eight monitoring stages have in common."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -12,6 +13,7 @@ from paywarden.functions.expressions import literal, named
 from paywarden.functions.wording import Phrasebook
 from paywarden.operators.frames import one_record
 from paywarden.session import concurrently
+from paywarden.sources import names
 from paywarden.sources.inputs import InputFolder
 from paywarden.sources.tables import Tables
 from paywarden.sources.warehouse import Warehouse
@@ -19,6 +21,19 @@ from paywarden.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """Departures from the usual run.
+
+    With `with_feed`, loading also merges the delivered payment feed, and the merged transactions are scored. With
+    `converge_pagerank`, PageRank goes on until every score is within 0.1% of its limit; the usual stopping rule
+    ends after one round from two million vertices on.
+    """
+
+    with_feed: bool = False
+    converge_pagerank: bool = False
+
+
 @dataclass(frozen=True)
 class Run:
     """Where a stage reads and writes, and the clock by which it stamps and ages. Only loading needs `inputs`."""
@@ -27,11 +42,19 @@ class Run:
     as_of: datetime
     phrases: Phrasebook = field(default_factory=Phrasebook)
     inputs: InputFolder | None = None
+    options: RunOptions = RunOptions()
 
     @property
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
+    @property
+    def sources(self) -> Tables:
+        """The tables to score, in which the merged transactions may stand in for the loaded ones."""
+        if not self.options.with_feed:
+            return self.warehouse
+        return ChainMap({"bank_transactions": self.warehouse[names.CURRENT_TRANSACTIONS]}, self.warehouse)
+
     def stamp(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the clock to the rows."""
         return rows.selectExpr("*", f"{literal(self.as_of)} AS {column}")

@@ -20,7 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _single_machine_folder(spark))
+            folder = spark.conf.get(CHECKPOINT_SETTING, None) or _single_machine_folder(spark)
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

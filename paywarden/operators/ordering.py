@@ -17,6 +17,9 @@ from paywarden.operators.lineage import checkpointed
 
 Order = Sequence[str]
 
+# Up to this limit Spark keeps only the first rows of each task. Longer lists need a full sort.
+MAX_PUSHED_LIMIT = 1_000
+
 # monotonically_increasing_id() holds the partition above this many bits and the row within it below.
 _ROW_BITS = 33
 
@@ -72,8 +75,18 @@ def top_per_group(rows: DataFrame, group: str, order: Order, limit: int) -> Data
     Spark applies a rank limit of up to 1,000 in every task before the shuffle, so a hot group sends only
     `limit` rows per task.
     """
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(group).orderBy(sort_keys(order))))
-    return ranked.where(f"_rank <= {limit:d}").selectExpr("CAST(_rank AS BIGINT) AS position", "* EXCEPT (_rank)")
+    placed = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(group).orderBy(sort_keys(order))))
+    return placed.where(f"_rank <= {limit:d}").selectExpr("CAST(_rank AS BIGINT) AS position", "* EXCEPT (_rank)")
+
+
+def ranked(rows: DataFrame, order: Order, limit: int | None, group: str | None = None) -> DataFrame:
+    """The first `limit` rows, or all of them, with their `position`: overall, or in each of a handful of groups."""
+    if limit is not None and limit < 1:
+        raise ValueError(f"The limit must be at least 1, not {limit}")
+    if limit is not None and limit <= MAX_PUSHED_LIMIT:
+        return top_per_group(rows, group, order, limit) if group else top(rows, order, limit)
+    numbered = with_position(rows, order, restart_at=group)
+    return numbered if limit is None else numbered.where(f"position <= {limit:d}")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Finding unusual transactions without labels, and setting the findings against those of the rules."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from paywarden.functions.expressions import all_labels, first_label, flag, liter
 from paywarden.functions.grading import ALERT_OWNERS, NO_ALERT, NO_REVIEW, PERCENTILE_SCALE, RULE_SCALE
 from paywarden.functions.wording import CODE_SEPARATOR, Phrasebook
 from paywarden.operators.isolation_forest import ForestSettings, IsolationForest
-from paywarden.operators.lineage import checkpointed
+from paywarden.operators.lineage import staged
 from paywarden.operators.ordering import Numbering
 from paywarden.operators.quantiles import PercentileRanks, exact_quantiles
 from paywarden.plans.features import CATEGORICAL_FEATURES, imputed, medians
@@ -58,18 +58,32 @@ class AnomalyModel:
         cls, features: DataFrame, settings: ForestSettings = ForestSettings(), contamination: float = CONTAMINATION
     ) -> "AnomalyModel":
         """Grow the forest and measure how all rows score. The features are scanned often and should be stored."""
+        return cls._fit(features, (), settings, contamination)[0]
+
+    @classmethod
+    def fit_and_score(
+        cls, features: DataFrame, settings: ForestSettings = ForestSettings(), contamination: float = CONTAMINATION
+    ) -> DataFrame:
+        """The rows as their own model scores them. Each goes through the forest once, for both purposes."""
+        model, isolated = cls._fit(features, features.columns, settings, contamination)
+        return model._graded(isolated)
+
+    @classmethod
+    def _fit(
+        cls, features: DataFrame, kept: Sequence[str], settings: ForestSettings, contamination: float
+    ) -> tuple["AnomalyModel", DataFrame]:
         fill_values = medians(features)
         inputs = _model_inputs(fill_values)
         forest = IsolationForest.fit(features.select(*named(**inputs)), settings)
-        scores = checkpointed(features.select(forest.score(inputs).alias("score")))
+        isolated = staged(features.select(*kept, forest.score(inputs).alias("_isolation")))
         quantiles, ranks = concurrently(
             features.sparkSession,
             [
-                lambda: exact_quantiles(scores, ["score"], 1 - contamination),
-                lambda: PercentileRanks.fit(scores, "score"),
+                lambda: exact_quantiles(isolated, ["_isolation"], 1 - contamination),
+                lambda: PercentileRanks.fit(isolated, "_isolation"),
             ],
         )
-        return cls(fill_values, forest, quantiles["score"].value, ranks)
+        return cls(fill_values, forest, quantiles["_isolation"].value, ranks), isolated
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add score, flag, percentile, band and priority to a batch or stream of features.
@@ -77,9 +91,11 @@ class AnomalyModel:
         `ml_anomaly_score` is positive for the most unusual share of the rows the model was fitted on, and the
         percentile ranks a row among those rows.
         """
-        isolated = features.withColumn("_isolation", self.forest.score(_model_inputs(self.medians)))
+        return self._graded(features.withColumn("_isolation", self.forest.score(_model_inputs(self.medians))))
+
+    def _graded(self, isolated: DataFrame) -> DataFrame:
         return self.ranks.assign(isolated, "_isolation", "anomaly_score_percentile").select(
-            *features.columns,
+            *isolated.columns[:-1],
             *named(
                 ml_anomaly_score=f"_isolation - {literal(self.threshold)}",
                 ml_anomaly_flag=flag("ml_anomaly_score > 0"),

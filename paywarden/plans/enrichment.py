@@ -1,16 +1,21 @@
 """Transactions with their customer, account, merchant and watchlist details: the view that scoring reads."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from paywarden.functions.exact import cents, from_cents, share_of
 from paywarden.functions.expressions import flag, named
 from paywarden.operators.joins import salted_lookups
+from paywarden.operators.lineage import staged
 from paywarden.operators.ordering import top
 from paywarden.operators.sizing import fits_broadcast
 from paywarden.operators.tally import Tally
 from paywarden.sources.schemas import RISK_FLAGS
 from paywarden.sources.tables import Tables
 
+MASTER_TABLES = ("customers", "accounts", "merchants")
+
 # Enriched column: master data column.
 CUSTOMER_DETAILS = {
     "full_name": "full_name",
@@ -51,11 +56,13 @@ DAILY_TALLY = Tally(
 )
 
 
-def enrich(transactions: DataFrame, masters: Tables) -> DataFrame:
+def enrich(transactions: DataFrame, masters: Tables, details: Collection[str] = MASTER_TABLES) -> DataFrame:
     """Left-join a batch or stream of transactions to the master tables and the watchlist.
 
     No transaction is lost. One is multiplied where a master id or a listed entity repeats, which the load
     checks report. If both parties are listed, the customer's listing is shown.
+
+    The columns of a master table that is not among `details` are null, though its repeated ids still multiply.
     """
     customer_details = (f"{column} AS {name}" for name, column in CUSTOMER_DETAILS.items())
     customers = masters["customers"].selectExpr("customer_id", *customer_details)
@@ -63,6 +70,10 @@ def enrich(transactions: DataFrame, masters: Tables) -> DataFrame:
     merchants = masters["merchants"].selectExpr(
         "merchant_id", "merchant_name", "merchant_country AS master_merchant_country", "merchant_country_risk_level"
     )
+    customers, accounts, merchants = (
+        master if name in details else _repeated_ids(master)
+        for name, master in zip(MASTER_TABLES, (customers, accounts, merchants))
+    )
     sides = [
         (accounts, "account_id"),
         *_party_sides(merchants, masters["watchlist"], "merchant"),
@@ -92,9 +103,23 @@ def enrich(transactions: DataFrame, masters: Tables) -> DataFrame:
     )
 
 
-def enriched_transactions(sources: Tables) -> DataFrame:
+def enriched_transactions(sources: Tables, details: Collection[str] = MASTER_TABLES) -> DataFrame:
     """The source transactions with the master data of the same sources."""
-    return enrich(sources["bank_transactions"], sources)
+    return enrich(sources["bank_transactions"], sources, details)
+
+
+def _repeated_ids(master: DataFrame) -> DataFrame:
+    """The rows that multiply transactions, with nothing but their id, which is the first column.
+
+    Few ids repeat, so this side can usually be broadcast where the whole table would have the transactions
+    shuffled. It is staged for Spark to see its size.
+    """
+    key, *blanked = master.schema
+    ids = master.select(key.name)
+    if not fits_broadcast(ids):
+        repeats = staged(ids.dropna().groupBy(key.name).count().where("count > 1"))
+        ids = staged(salted_lookups(ids, [(repeats.select(key.name), key.name)], "left_semi"))
+    return ids.select("*", *named(**{each.name: f"CAST(NULL AS {each.dataType.simpleString()})" for each in blanked}))
 
 
 def _party_sides(master: DataFrame, watchlist: DataFrame, party: str) -> list[tuple[DataFrame, str]]:

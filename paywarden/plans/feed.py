@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from paywarden.functions.expressions import first_label, literal, named, one_of
-from paywarden.operators.frames import computed_once
+from paywarden.operators.frames import computed_once, union_all
 from paywarden.sources.schemas import CURRENCIES, STATUSES
 
 # The fields of a line, in order, with their types.
@@ -70,7 +70,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def as_booked(transactions: DataFrame) -> DataFrame:
     """Transactions in the shape of the amendable table, before any line has touched them."""
     return transactions.select(
-        *FEED_FIELDS,
+        "*",
         *named(change_type="'unchanged'", line_id="CAST(NULL AS BIGINT)", received_at="CAST(NULL AS TIMESTAMP_NTZ)"),
     )
 
@@ -86,7 +86,8 @@ def amendments(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """The lines that are newer than what is stored for their transaction, as rows of the amendable table.
 
     A stored row remembers the line that wrote it, so replaying a file or merging files out of order changes
-    nothing. A transaction that the feed introduced stays 'inserted' when it is amended again.
+    nothing. A transaction that the feed introduced stays 'inserted' when it is amended again. Columns of the
+    table that the lines lack become null.
     """
     known = stored.groupBy("transaction_id").agg(
         *named(
@@ -95,8 +96,9 @@ def amendments(latest: DataFrame, stored: DataFrame) -> DataFrame:
             stored_line="max(line_id)",
         )
     )
-    return (
+    newer = (
         latest.join(known, "transaction_id", "left")
         .where("stored_at IS NULL OR received_at > stored_at OR (received_at = stored_at AND line_id > stored_line)")
-        .selectExpr(*FEED_FIELDS, "IF(was_booked, 'updated', 'inserted') AS change_type", "line_id", "received_at")
+        .selectExpr("*", "IF(was_booked, 'updated', 'inserted') AS change_type")
     )
+    return union_all([stored.limit(0), newer]).select(*stored.columns)

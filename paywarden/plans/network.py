@@ -3,6 +3,7 @@
 Transactions may come with model scores, with rule scores only, or unscored; a missing score counts as 0.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from paywarden.operators.lineage import checkpointed
 from paywarden.operators.ordering import Numbering, top_per_group
 from paywarden.operators.pagerank import pagerank
 from paywarden.operators.quantiles import exact_quantiles
+from paywarden.plans.enrichment import enriched_transactions
 from paywarden.session import concurrently
 from paywarden.sources.tables import Tables
 
@@ -152,6 +154,11 @@ def as_links(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("source_node_id AS source", "target_node_id AS target", "total_amount AS weight")
 
 
+def weighted_links(tables: Tables) -> DataFrame:
+    """The links of `build_edges` for a caller that needs no risk: neither rules nor master details are read."""
+    return as_links(build_edges(enriched_transactions(tables, details=()), tables))
+
+
 def transfer_network(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """Vertices and links of holdings and transfers alone, without the merchants that link almost everyone."""
     pairs = tables["accounts"].selectExpr("customer_id AS one", "account_id AS other")
@@ -162,13 +169,18 @@ def transfer_network(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return vertices.where("node_id IS NOT NULL"), links.where("source IS NOT NULL")
 
 
-def measure_network(nodes: DataFrame, links: DataFrame, with_components: bool = True) -> DataFrame:
+def measure_network(
+    nodes: DataFrame,
+    links: DataFrame,
+    with_components: bool = True,
+    rank: Callable[[DataFrame, DataFrame], DataFrame] = pagerank,
+) -> DataFrame:
     """Every vertex with its node, degrees, PageRank, component and priority score, checkpointed.
 
     An edge end that no master table knows is a vertex with a null `node_type` and no score. Both inputs are
     scanned several times and should be stored or checkpointed.
     """
-    operators = [degrees, pagerank, *([connected_components] if with_components else [])]
+    operators = [degrees, rank, *([connected_components] if with_components else [])]
     vertices = nodes
     for measure in concurrently(nodes.sparkSession, (partial(operator, nodes, links) for operator in operators)):
         vertices = vertices.join(measure, "node_id", "right")

@@ -1,19 +1,20 @@
 """Transparent risk scores: additive rules per transaction, their alerts, and a profile per customer."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.functions.exact import capped_score, cents, decimal, from_cents, mean, share_of, total
-from paywarden.functions.expressions import all_labels, flag, named, one_of, translate
-from paywarden.functions.grading import ALERT_OWNERS, NO_ALERT, NO_REVIEW, RULE_SCALE
+from paywarden.functions.expressions import all_labels, first_label, flag, named, one_of, rank_in, translate
+from paywarden.functions.grading import ALERT_OWNERS, BANDS, NO_ALERT, NO_REVIEW, RULE_SCALE
 from paywarden.functions.wording import CODE_SEPARATOR, Phrasebook
 from paywarden.operators.frames import computed_once
 from paywarden.operators.ordering import Numbering, top, top_per_group
 from paywarden.operators.sizing import spread
 from paywarden.operators.tally import Tally
-from paywarden.plans.enrichment import CUSTOMER_IDENTITY, enrich, with_identity
+from paywarden.plans.enrichment import CUSTOMER_IDENTITY, MASTER_TABLES, enrich, with_identity
 from paywarden.sources.schemas import RISK_FLAGS
 from paywarden.sources.tables import Tables
 
@@ -54,6 +55,9 @@ RULES = (
 NO_RULE_FIRED = "NO_MAJOR_RULE_TRIGGERED"
 MAX_RULES = 63
 
+# The only master table whose details the rules read.
+SCORED_DETAILS = ("customers",)
+
 # What every kind of transaction alert shows of its transaction.
 ALERT_CONTEXT = (
     "transaction_id",
@@ -135,9 +139,9 @@ def score_transactions(transactions: DataFrame, rules: tuple[Rule, ...] = RULES)
     )
 
 
-def scores_to_keep(sources: Tables) -> DataFrame:
+def scores_to_keep(sources: Tables, details: Collection[str] = MASTER_TABLES) -> DataFrame:
     """The enriched, scored source transactions, shared among the cores so that they can be stored in parallel."""
-    return score_transactions(enrich(spread(sources["bank_transactions"]), sources))
+    return score_transactions(enrich(spread(sources["bank_transactions"]), sources, details))
 
 
 def raise_alerts(scored: DataFrame) -> DataFrame:
@@ -194,6 +198,26 @@ def score_customers(scored: DataFrame, customers: DataFrame) -> DataFrame:
     return with_identity(profiles.drop(*working_sums), customers, *CUSTOMER_IDENTITY)
 
 
+def band_changes(earlier: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every customer of either set of profiles with their previous alerts, score and band, and the `band_change`."""
+    previous = earlier.select(
+        "customer_id",
+        *named(
+            previous_alert_count="alert_count",
+            previous_risk_score="customer_rule_based_risk_score",
+            previous_risk_band="customer_risk_band",
+        ),
+    )
+    before, after = (rank_in(band, BANDS[::-1]) for band in ("previous_risk_band", "customer_risk_band"))
+    changes = {
+        "new": "previous_risk_band IS NULL",
+        "gone": "customer_risk_band IS NULL",
+        "up": f"{after} > {before}",
+        "down": f"{after} < {before}",
+    }
+    return previous.join(profiles, "customer_id", "full").select("*", *named(band_change=first_label(changes, "same")))
+
+
 def transaction_band_summary(scored: DataFrame) -> DataFrame:
     """Transactions, money and mean score per risk band."""
     return scored.groupBy("risk_band", "alert_priority").agg(

@@ -11,6 +11,7 @@ from paywarden.jobs.stage import Run
 from paywarden.operators.lineage import checkpointed, scratch_folder
 from paywarden.plans import explanations, reconciliation, rules, transfers
 from paywarden.plans.enrichment import enriched_transactions
+from paywarden.reports.reviews import REVIEWS
 from paywarden.session import concurrently
 from paywarden.sources.inputs import InputFolder
 from paywarden.sources.warehouse import Warehouse
@@ -38,6 +39,13 @@ class Analysis:
         """What jobs need in order to run on the inputs without loading them first."""
         return Run(self.new_warehouse(), CLOCK, self.phrases, self.inputs)
 
+    def reviewed(self, subject: str, rows: DataFrame) -> DataFrame:
+        """The subject's review lists over the rows, which are also exported as CSV."""
+        review = REVIEWS[subject]
+        lists = review.lists({review.listing.table: rows})
+        self.new_warehouse().export_csv(f"{subject}_review", lists)
+        return lists
+
     @cached_property
     def phrases(self) -> Phrasebook:
         return self.inputs.phrasebook()
@@ -50,16 +58,21 @@ class Analysis:
     def scored(self) -> DataFrame:
         return rules.score_transactions(self.enriched)
 
+    @cached_property
+    def bare_scores(self) -> DataFrame:
+        """The scores for queries that show no account or merchant details."""
+        return rules.score_transactions(enriched_transactions(self.inputs, rules.SCORED_DETAILS))
+
     @cached_property
     def kept_scores(self) -> DataFrame:
         """The part of the scores that alerts, explanations and cases share, computed once."""
         essentials = """transaction_id customer_id account_id merchant_id amount watchlist_match_flag suspicious_label
             rule_based_risk_score risk_band alert_priority should_create_alert reason_codes"""
-        return checkpointed(pick(rules.scores_to_keep(self.inputs), essentials))
+        return checkpointed(pick(rules.scores_to_keep(self.inputs, rules.SCORED_DETAILS), essentials))
 
     @cached_property
     def customer_scores(self) -> DataFrame:
-        return rules.score_customers(self.scored, self.inputs["customers"])
+        return rules.score_customers(self.bare_scores, self.inputs["customers"])
 
     @cached_property
     def reconciled(self) -> DataFrame:

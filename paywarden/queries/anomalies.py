@@ -73,6 +73,12 @@ def rule_model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.agreement_summary(signals, "ml_anomaly_band", "combined_risk_signal")
 
 
+def anomaly_review_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The 150 most unusual transactions for every choice of signal and anomaly band, with each list's totals."""
+    analysis = Analysis(spark, folder)
+    return analysis.reviewed("anomalies", _signals(analysis, "transaction_id", "customer_id", "merchant_id"))
+
+
 def amount_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction's exact percentile and band by amount: a baseline that needs no model."""
     amounts = _amounts(Analysis(spark, folder))
@@ -87,7 +93,7 @@ def approx_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def _signals(analysis: Analysis, *carried: str) -> DataFrame:
     rows = features.staged_features(analysis.inputs, *carried)
-    return anomalies.with_signals(anomalies.AnomalyModel.fit(rows).score(rows))
+    return anomalies.with_signals(anomalies.AnomalyModel.fit_and_score(rows))
 
 
 def _amounts(analysis: Analysis) -> DataFrame:

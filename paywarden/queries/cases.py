@@ -1,16 +1,19 @@
 """Cases. Apart from the job, these draw on breaks, rule alerts, explanations without the model and patterns."""
 
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs import cases as cases_job
+from paywarden.operators.frames import union_all
 from paywarden.operators.lineage import checkpointed
 from paywarden.plans import cases, explanations, investigation, reconciliation, rules, transfers
 from paywarden.plans.case_sources import FACTS
 from paywarden.queries.analysis import CLOCK, Analysis, Findings, pick
 from paywarden.queries.prerequisites import store_alert_sources
-from paywarden.reports.listings import LISTINGS
+from paywarden.reports.listings import ALL, CASE_FILTERS, LISTINGS, Search
+from paywarden.reports.pack import SAVED_SEARCHES
 from paywarden.session import concurrently
 from paywarden.sources import names
 
@@ -18,6 +21,7 @@ _CANDIDATE = ("case_source_type", *FACTS, "case_age_days")
 _HANDLING = ("case_status", "case_owner", "created_at", "sla_due_at", "sla_status", "case_age_bucket")
 _CASE = ("case_id", *_CANDIDATE, *_HANDLING)
 _WORDING = ("case_title", "case_description", "recommended_action")
+_MIX = ("mix_group", "mix_subgroup")
 _SOURCE_TABLES = (names.BREAKS, names.RULE_ALERTS, names.EXPLANATIONS, names.TRANSFER_PATTERNS)
 
 
@@ -64,8 +68,8 @@ def case_search_export(spark: SparkSession, folder: str) -> DataFrame:
     """Search the breached P2 cases for duplicates, and export the first 120 hits with their totals."""
     analysis, listing = Analysis(spark, folder), LISTINGS["cases"]
     tables = {listing.table: _numbered(_worded_candidates(analysis))}
-    filters = {"case_priority": "P2", "sla_status": "Breached"}
-    hits = checkpointed(listing.find(tables, filters, search_text="Duplicate", limit=120))
+    search = Search({"case_priority": "P2", "sla_status": "Breached"}, text="Duplicate")
+    hits = checkpointed(listing.find(tables, search, limit=120))
     listing.export(analysis.new_warehouse(), "case_search", hits)
     return pick(
         hits,
@@ -74,6 +78,61 @@ def case_search_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def case_detail_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cases and fetch a few by id, one of them twice, along with ids that no case has."""
+    analysis = Analysis(spark, folder)
+    warehouse = analysis.new_warehouse()
+    warehouse.replace(names.CASES, _numbered(_worded_candidates(analysis)))
+    wanted = ("CASE-0000001", "CASE-0000250", "CASE-0000001", "CASE-0005000", "CASE-0000000", "case-0000002")
+    return pick(
+        investigation.cases_by_id(warehouse, wanted),
+        """case_id found case_source_type source_record_id case_priority priority_rank case_status case_owner
+        case_title case_description recommended_action created_at sla_due_at sla_status case_age_days case_age_bucket
+        customer_id transaction_id account_id merchant_id amount risk_score risk_band main_trigger""",
+    )
+
+
+def case_filter_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """The values that analysts can pick in each case filter, in order, with the cases behind each."""
+    tables = {names.CASES: _unnumbered(Analysis(spark, folder))}
+    return LISTINGS["cases"].choices(tables, CASE_FILTERS).withColumnRenamed("row_count", "case_count")
+
+
+def filtered_view_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the cases about amounts, the mismatches and the large high-risk payments, and give their totals and mix."""
+    analysis = Analysis(spark, folder)
+    warehouse = analysis.new_warehouse()
+    tables = {
+        names.CASES: _numbered(_worded_candidates(analysis)),
+        names.BREAKS: reconciliation.route_breaks(analysis.numbered_breaks, analysis.phrases),
+        names.RULE_SCORES: analysis.kept_scores,
+    }
+
+    def view(name: str) -> DataFrame:
+        subject, search = SAVED_SEARCHES[name]
+        listing = LISTINGS[subject]
+        found = listing.find(tables, search)
+        warehouse.export_csv(name, found)
+        if len(listing.mix_columns) == 2:
+            figures = listing.mix(found).withColumnsRenamed(dict(zip(listing.mix_columns, _MIX)))
+        else:
+            figures = listing.totals(found).selectExpr("*", *(f"'{ALL}' AS {column}" for column in _MIX))
+        figures = figures.withColumnRenamed("total_absolute_amount_difference", "total_amount")
+        return figures.selectExpr(f"'{subject}' AS view_name", "*")
+
+    searches = ("cases_about_amounts", "mismatch_breaks", "large_high_risk_payments")
+    return union_all(concurrently(spark, (partial(view, name) for name in searches))).selectExpr(
+        "view_name",
+        *_MIX,
+        "row_count",
+        "total_amount",
+        "p1_cases AS p1_count",
+        "breached_cases AS breached_count",
+        "high_severity_breaks AS high_severity_count",
+        "max_risk_score",
+    )
+
+
 def case_sla_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, value and age of the cases by source, priority, deadline status and age bucket."""
     return cases.sla_summary(_unnumbered(Analysis(spark, folder)))

@@ -1,4 +1,4 @@
-"""Explained alerts. Apart from the job, these use rule scores and breaks alone, as when no model has run."""
+"""Explained alerts. Only the job and the review lists use the model; the others rest on rule scores and breaks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,7 @@ from paywarden.jobs import explanations as explanations_job
 from paywarden.plans import explanations, investigation
 from paywarden.queries.analysis import Analysis, pick
 from paywarden.queries.prerequisites import store_evidence
+from paywarden.reports.listings import LISTINGS
 from paywarden.sources import names
 
 
@@ -23,6 +24,15 @@ def alert_explanation_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def explanation_review_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 leading explanations of each priority and overall, the model's reasons included."""
+    analysis = Analysis(spark, folder)
+    run = analysis.new_run()
+    store_evidence(run)
+    lists = analysis.reviewed("explanations", explanations_job.store_explanations(run))
+    return lists.drop("rows_shown", *LISTINGS["explanations"].figures)
+
+
 def explanations_without_model(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered explanations, ranked by rule score, breaks, watchlist hits and labels."""
     columns = """explanation_id transaction_id customer_id merchant_id amount rule_based_risk_score reason_codes

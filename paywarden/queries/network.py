@@ -104,6 +104,12 @@ def high_centrality_entities(spark: SparkSession, folder: str) -> DataFrame:
     return network.CENTRAL_ENTITY_IDS.assign(entities)
 
 
+def entity_review_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole lists of the central entities by type and minimum priority score, with each list's totals."""
+    lists = Analysis(spark, folder).reviewed("entities", high_centrality_entities(spark, folder))
+    return lists.drop("rows_shown").withColumnRenamed("match_count", "entity_count")
+
+
 def graph_case_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Central entities and risky clusters in the common shape of a case."""
     vertices, links = _measured(Analysis(spark, folder))
@@ -117,11 +123,11 @@ def graph_case_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _nodes(analysis: Analysis) -> DataFrame:
-    return network.build_nodes(analysis.scored, analysis.inputs)
+    return network.build_nodes(analysis.bare_scores, analysis.inputs)
 
 
 def _edges(analysis: Analysis) -> DataFrame:
-    return network.build_edges(analysis.scored, analysis.inputs)
+    return network.build_edges(analysis.bare_scores, analysis.inputs)
 
 
 def _structure(analysis: Analysis) -> tuple[DataFrame, DataFrame]:
@@ -135,7 +141,7 @@ def _components(vertices: DataFrame, relations: DataFrame) -> DataFrame:
 
 
 def _weighted(analysis: Analysis) -> tuple[DataFrame, DataFrame]:
-    return network.known_ids(analysis.inputs), checkpointed(network.as_links(_edges(analysis)))
+    return network.known_ids(analysis.inputs), checkpointed(network.weighted_links(analysis.inputs))
 
 
 def _measured(analysis: Analysis, with_components: bool = True) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paywarden.functions.wording import Phrasebook
 from paywarden.jobs import quality as quality_job
 from paywarden.jobs import reconciliation as reconciliation_job
+from paywarden.operators.lineage import checkpointed
 from paywarden.plans import flags, quality, reconciliation
 from paywarden.queries.analysis import CLOCK, Analysis, pick
 from paywarden.sources import names
@@ -31,8 +32,10 @@ def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard of all 24 checks by status, severity and kind."""
     analysis = Analysis(spark, folder)
     tables = {name: analysis.inputs[name] for name in EXTRACTS}
-    tables[names.RECONCILED] = analysis.reconciled
-    tables[names.BREAKS] = reconciliation.route_breaks(analysis.numbered_breaks, Phrasebook())
+    checked = "transaction_id break_type primary_break_category severity absolute_amount_difference is_break"
+    tables[names.RECONCILED] = checkpointed(pick(analysis.reconciled, f"{checked} reconciliation_status"))
+    numbered = reconciliation.BREAK_IDS.assign(reconciliation.breaks(tables[names.RECONCILED]))
+    tables[names.BREAKS] = reconciliation.route_breaks(numbered, Phrasebook())
     return quality.scorecard(quality.run_checks(spark, tables, CLOCK))
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs import rules as rules_job
+from paywarden.jobs.rescoring import rescore_feed
 from paywarden.operators.lineage import checkpointed
 from paywarden.operators.ordering import top
-from paywarden.plans import requests, rules
+from paywarden.plans import enrichment, flags, requests, rules
 from paywarden.queries.analysis import Analysis, pick
 from paywarden.sources import names
 
@@ -17,11 +18,23 @@ def rule_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
     return run.warehouse[names.RULE_SCORES].drop("scored_at")
 
 
+def feed_rescoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the feed's payments through flags, scores and alerts to customer risk, and show whose band moved."""
+    run = Analysis(spark, folder).new_run()
+    return pick(
+        rescore_feed(run, run.warehouse["payment_feed"]),
+        """customer_id previous_alert_count previous_risk_score previous_risk_band
+        transaction_count total_transaction_amount average_transaction_risk_score max_transaction_risk_score
+        alert_count watchlist_match_count suspicious_label_count
+        customer_rule_based_risk_score customer_risk_band customer_review_priority band_change""",
+    )
+
+
 def rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """A numbered, routed alert for every transaction that scores 30 or more."""
     analysis = Analysis(spark, folder)
     alerts = pick(
-        rules.raise_alerts(analysis.scored),
+        rules.raise_alerts(analysis.bare_scores),
         """transaction_id customer_id account_id merchant_id amount
         rule_based_risk_score risk_band alert_priority reason_codes""",
     )
@@ -43,7 +56,7 @@ def customer_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_risk_band_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many transactions and how much money fall in each risk band."""
-    return rules.transaction_band_summary(Analysis(spark, folder).scored)
+    return rules.transaction_band_summary(Analysis(spark, folder).bare_scores)
 
 
 def customer_risk_band_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +67,7 @@ def customer_risk_band_summary(spark: SparkSession, folder: str) -> DataFrame:
 def top_risk_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 highest-scoring transactions of each band, leaving out negative and missing amounts."""
     return pick(
-        rules.riskiest_per_band(Analysis(spark, folder).scored),
+        rules.riskiest_per_band(Analysis(spark, folder).bare_scores),
         "risk_band position transaction_id customer_id merchant_id amount rule_based_risk_score reason_codes",
     )
 
@@ -71,8 +84,10 @@ def top_risk_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def watchlist_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Every scored transaction that touches a listed customer or merchant, once per listing."""
+    inputs = Analysis(spark, folder).inputs
+    listed = flags.screen(inputs["bank_transactions"], inputs["watchlist"]).where("watchlist_match_flag = 1")
     return pick(
-        Analysis(spark, folder).scored.where("watchlist_match_flag = 1"),
+        rules.score_transactions(enrichment.enrich(listed.drop("watchlist_match_flag"), inputs)),
         """transaction_id customer_id full_name merchant_id merchant_name amount
         risk_band rule_based_risk_score watchlist_type watchlist_risk_reason reason_codes""",
     )
@@ -80,7 +95,7 @@ def watchlist_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_reason_combinations(spark: SparkSession, folder: str) -> DataFrame:
     """The 25 most common combinations of fired rules among the alerts."""
-    return rules.common_reason_combinations(Analysis(spark, folder).scored)
+    return rules.common_reason_combinations(Analysis(spark, folder).bare_scores)
 
 
 def score_request_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ def transaction_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, value, suspicious and watchlist counts per day."""
-    return enrichment.daily_summary(Analysis(spark, folder).enriched)
+    return enrichment.daily_summary(enrichment.enriched_transactions(Analysis(spark, folder).inputs, details=()))
 
 
 def largest_suspicious_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +42,6 @@ def risk_flag_derivation(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store the transactions, merge the feed's new and amended payments into them, and read the table back."""
     warehouse = Analysis(spark, folder).new_warehouse()
-    table = feed_job.current_transactions(warehouse)
+    table = feed_job.current_transactions(warehouse, feed.FEED_FIELDS)
     feed_job.merge_payments(table, feed.accepted(feed.parse_lines(warehouse["payment_feed"])))
     return table.read().drop("received_at")

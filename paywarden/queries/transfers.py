@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.plans import transfers
 from paywarden.queries.analysis import Analysis
+from paywarden.reports.reviews import REVIEWS
 from paywarden.sources.inputs import InputFolder
 
 
@@ -40,6 +41,13 @@ def suspicious_transfer_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return transfers.describe_patterns(transfers.PATTERN_IDS.assign(analysis.patterns), analysis.phrases)
 
 
+def pattern_review_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 riskiest patterns of each type and overall, so that no type is crowded out of the review."""
+    review = REVIEWS["patterns"]
+    lists = review.lists({review.listing.table: suspicious_transfer_patterns(spark, folder)})
+    return lists.drop("rows_shown", *review.listing.figures)
+
+
 def approx_hub_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the four 0.95 quantiles behind hub detection."""
     return transfers.estimate_hub_thresholds(*_flows_and_accounts(spark, folder))

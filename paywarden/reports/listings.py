@@ -1,15 +1,16 @@
 """Filtered, ranked lists of the stored tables, as a front end or an analyst asks for them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from paywarden.functions.exact import mean, total_or_zero
-from paywarden.functions.expressions import Value, mentions, named, rank_in
-from paywarden.operators.ordering import Order, top
+from paywarden.functions.expressions import Value, literal, mentions, named, one_of, rank_in
+from paywarden.operators.frames import small_frame, union_all
+from paywarden.operators.ordering import Order, ranked
 from paywarden.plans.anomalies import MOST_UNUSUAL_FIRST
-from paywarden.plans.cases import CASE_IDS, FIGURES
+from paywarden.plans.cases import CASE_IDS, FIGURES, SLA_HOURS
 from paywarden.plans.explanations import EXPLANATION_IDS
 from paywarden.plans.network import CENTRAL_ENTITY_IDS
 from paywarden.plans.reconciliation import SEVERITIES
@@ -19,7 +20,25 @@ from paywarden.sources import names
 from paywarden.sources.tables import Tables
 from paywarden.sources.warehouse import Warehouse
 
-MAX_ROWS = 500
+# The choice that lets every row pass a filter.
+ALL = "All"
+
+# The case filters, each with its fixed choices or None if it offers the values that occur.
+CASE_FILTERS = {
+    "case_priority": tuple(SLA_HOURS),
+    "sla_status": ("Within SLA", "At Risk", "Breached", "Closed"),
+    "case_source_type": None,
+    "case_owner": None,
+}
+
+
+@dataclass(frozen=True)
+class Search:
+    """Values that columns must equal or reach, and a plain text to find in any letter case. None is no filter."""
+
+    equal: Mapping[str, Value] = field(default_factory=dict)
+    at_least: Mapping[str, float | None] = field(default_factory=dict)
+    text: str | None = None
 
 
 @dataclass(frozen=True)
@@ -32,41 +51,58 @@ class Listing:
     mix_columns: Sequence[str]
     text_columns: Sequence[str]
 
-    def find(
-        self,
-        tables: Tables,
-        equal: Mapping[str, Value] | None = None,
-        at_least: Mapping[str, float | None] | None = None,
-        search_text: str | None = None,
-        limit: int = 25,
-    ) -> DataFrame:
-        """The first rows that pass every filter, with their `position`. A filter that is None is left out."""
-        if not 1 <= limit <= MAX_ROWS:
-            raise ValueError(f"limit must lie between 1 and {MAX_ROWS}, not {limit}")
+    def matching(self, tables: Tables, search: Search) -> DataFrame:
+        """All rows that pass every filter, in no order."""
         rows = tables[self.table]
-        conditions = [rows[column] == value for column, value in (equal or {}).items() if value is not None]
-        conditions += [rows[column] >= value for column, value in (at_least or {}).items() if value is not None]
-        conditions += [mentions(self.text_columns, search_text)] if search_text else []
+        conditions = [rows[column] == value for column, value in search.equal.items() if value is not None]
+        conditions += [rows[column] >= value for column, value in search.at_least.items() if value is not None]
+        conditions += [mentions(self.text_columns, search.text)] if search.text else []
         for condition in conditions:
             rows = rows.where(condition)
-        return top(rows, self.order, limit)
+        return rows
+
+    def find(self, tables: Tables, search: Search = Search(), limit: int | None = None) -> DataFrame:
+        """The matching rows, or the first `limit` of them, with their `position`."""
+        return ranked(self.matching(tables, search), self.order, limit)
 
     def totals(self, found: DataFrame) -> DataFrame:
-        """One row of figures about the rows found."""
+        """One row of figures about the rows found, even if there are none."""
         return found.select(*named(row_count="count(*)", **self.figures))
 
     def mix(self, found: DataFrame) -> DataFrame:
-        """How the rows found divide among the listing's main categories."""
-        return found.groupBy(*self.mix_columns).agg(*named(row_count="count(*)"))
+        """The figures for each combination of the listing's main categories, and for 'All' of them."""
+        overall = self.totals(found).select(*named(**dict.fromkeys(self.mix_columns, literal(ALL))), "*")
+        return overall.union(found.groupBy(*self.mix_columns).agg(*named(row_count="count(*)", **self.figures)))
 
     def export(self, warehouse: Warehouse, name: str, found: DataFrame) -> str:
         """Write the rows found as CSV and their totals as JSON, and return the folder of the CSV."""
         warehouse.export_json(f"{name}_totals", self.totals(found))
         return warehouse.export_csv(name, found)
 
-    def choices(self, tables: Tables, column: str) -> DataFrame:
-        """The values that a filter on the column can take, in order."""
-        return tables[self.table].select(column).distinct().orderBy(column)
+    def choices(self, tables: Tables, filters: Mapping[str, Sequence[str] | None]) -> DataFrame:
+        """Per `filter_name`: each `choice` with its `position` and `row_count`, from one scan.
+
+        'All' comes first. A filter then offers its fixed choices, even those without rows, or else the non-null
+        values of its column in ascending order.
+        """
+        rows, keys = tables[self.table], ("filter_name", "choice", "is_all")
+        records = [
+            (column, choice, place == 0, place)
+            for column, fixed in filters.items()
+            for place, choice in enumerate((ALL, *(fixed or ())))
+        ]
+        offered = small_frame(rows.sparkSession, records, "filter_name STRING, choice STRING, is_all BOOLEAN, place INT")
+        cells = ", ".join(f"{literal(name)}, STRING({name}), false, {literal(name)}, '{ALL}', true" for name in filters)
+        picks = rows.selectExpr(f"stack({2 * len(filters)}, {cells}) AS ({', '.join(keys)})")
+        is_open = one_of("filter_name", [None, *(column for column, fixed in filters.items() if fixed is None)])
+        counted = (
+            union_all([offered, picks.where("choice IS NOT NULL")])
+            .groupBy(*keys)
+            .agg(*named(row_count="count_if(place IS NULL)", place="max(place)"))
+            .where(f"place IS NOT NULL OR {is_open}")
+        )
+        numbered = ranked(counted, ("place", "choice"), None, "filter_name")
+        return numbered.select("filter_name", "position", "choice", "row_count")
 
 
 _CASE_FIGURES = {name: FIGURES[name] for name in ("p1_cases", "breached_cases", "total_amount")}
@@ -89,7 +125,7 @@ LISTINGS = {
     "transactions": Listing(
         names.RULE_SCORES,
         order=(*RISKIEST_FIRST, "transaction_id"),
-        figures={"max_risk_score": "max(rule_based_risk_score)", "total_amount": total_or_zero("amount")},
+        figures={"max_risk_score": "coalesce(max(rule_based_risk_score), 0)", "total_amount": total_or_zero("amount")},
         mix_columns=("risk_band",),
         text_columns=("transaction_id", "customer_id", "reason_codes"),
     ),
@@ -102,10 +138,10 @@ LISTINGS = {
     ),
     "anomalies": Listing(
         names.MODEL_SCORES,
-        order=(*MOST_UNUSUAL_FIRST, "transaction_id"),
+        order=(*MOST_UNUSUAL_FIRST, "transaction_id", "customer_id", "merchant_id", "ml_reason_codes"),
         figures={
-            "max_percentile": "max(anomaly_score_percentile)",
-            "agreed_alerts": "count_if(rule_ml_agreement_flag = 1)",
+            "max_anomaly_percentile": "max(anomaly_score_percentile)",
+            "agreement_count": "count_if(combined_risk_signal = 'Rule and ML')",
         },
         mix_columns=("ml_anomaly_band", "combined_risk_signal"),
         text_columns=("transaction_id", "customer_id", "ml_reason_codes"),
@@ -130,14 +166,14 @@ LISTINGS = {
     "entities": Listing(
         names.CENTRAL_ENTITIES,
         order=[CENTRAL_ENTITY_IDS.number],
-        figures={"max_priority_score": "max(graph_priority_score)", "average_degree": mean("total_degree")},
+        figures={"max_graph_priority_score": "max(graph_priority_score)", "average_total_degree": mean("total_degree")},
         mix_columns=("node_type", "node_risk_band"),
         text_columns=("node_id", "node_label"),
     ),
     "patterns": Listing(
         names.TRANSFER_PATTERNS,
         order=[PATTERN_IDS.number],
-        figures={"max_risk_score": "max(pattern_risk_score)", "total_amount": total_or_zero("total_amount")},
+        figures={"max_risk_score": "max(pattern_risk_score)", "amount_moved": total_or_zero("total_amount")},
         mix_columns=("pattern_type",),
         text_columns=("source_account_id", "destination_account_id"),
     ),

@@ -22,12 +22,12 @@ SELECT * FROM case_management_cases WHERE case_priority = 'P1' ORDER BY length(c
 -- overdue_cases: Every case past its deadline, then every case near it.
 SELECT * FROM case_management_cases
 WHERE sla_status IN ('Breached', 'At Risk')
-ORDER BY sla_status DESC, risk_score DESC, case_id;
+ORDER BY sla_status DESC, risk_score DESC, length(case_id), case_id;
 
 -- oldest_cases: The 50 cases that have been open longest.
 SELECT * FROM case_management_cases
 WHERE case_status = 'Open'
-ORDER BY case_age_days DESC, risk_score DESC, case_id
+ORDER BY case_age_days DESC, risk_score DESC, length(case_id), case_id
 LIMIT 50;
 
 -- customers_by_case_count: The 25 customers with the most cases.

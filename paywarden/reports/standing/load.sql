@@ -1,16 +1,13 @@
 -- loaded_rows: How many rows each source table holds.
-SELECT table_name, count(*) AS row_count
-FROM (
-    SELECT 'bank_transactions' AS table_name FROM bank_transactions
-    UNION ALL SELECT 'customers' FROM customers
-    UNION ALL SELECT 'accounts' FROM accounts
-    UNION ALL SELECT 'merchants' FROM merchants
-    UNION ALL SELECT 'watchlist' FROM watchlist
-    UNION ALL SELECT 'account_transfers' FROM account_transfers
-    UNION ALL SELECT 'reconciliation_file_a' FROM reconciliation_file_a
-    UNION ALL SELECT 'reconciliation_file_b' FROM reconciliation_file_b
-)
-GROUP BY ALL ORDER BY ALL;
+SELECT 'bank_transactions' AS table_name, count(*) AS row_count FROM bank_transactions
+UNION ALL SELECT 'customers', count(*) FROM customers
+UNION ALL SELECT 'accounts', count(*) FROM accounts
+UNION ALL SELECT 'merchants', count(*) FROM merchants
+UNION ALL SELECT 'watchlist', count(*) FROM watchlist
+UNION ALL SELECT 'account_transfers', count(*) FROM account_transfers
+UNION ALL SELECT 'reconciliation_file_a', count(*) FROM reconciliation_file_a
+UNION ALL SELECT 'reconciliation_file_b', count(*) FROM reconciliation_file_b
+ORDER BY table_name;
 
 -- label_counts: How the booking system labelled the transactions.
 SELECT suspicious_label, count(*) AS transaction_count FROM bank_transactions GROUP BY ALL ORDER BY ALL NULLS LAST;

@@ -3,11 +3,18 @@
 from datetime import datetime
 
 from paywarden.jobs import feed as feed_job
+from paywarden.jobs import load, monitoring, rules
+from paywarden.jobs.rescoring import rescore_feed
+from paywarden.jobs.stage import RunOptions
 from paywarden.plans import feed, flags
+from paywarden.queries.rules import feed_rescoring_job
+from paywarden.queries.statements import statement
+from paywarden.sources.names import CURRENT_TRANSACTIONS, RULE_ALERTS, RULE_SCORES
 from paywarden.sources.schemas import RISK_FLAGS
 from paywarden.sources.warehouse import Warehouse
-from tests.comparing import assert_same_rows, rows_of
-from tests.samples import feed_line, frame, frames, payment
+from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
+from tests.odd_rows import with_odd_rows
+from tests.samples import AS_OF, deliver, feed_line, frame, frames, payment
 
 FIELDS = dict(zip(feed.FEED_FIELDS, "T1 2025-07-01T09:30:00 C1 A1 M1 12.50 GBP ATM Purchase Completed".split()))
 
@@ -96,3 +103,44 @@ def test_files_merge_to_the_same_table_in_any_order_and_twice(spark, tmp_path):
             feed_job.merge_payments(table, feed.accepted(feed.parse_lines(frame(spark, "payment_feed", lines))))
         merged = table.read().select("transaction_id", "amount", "change_type", "line_id")
         assert_same_rows(rows_of(merged), [("T1", 3.0, "updated", 3), ("T9", 4.0, "inserted", 4), *unchanged])
+
+
+def test_rescoring_equals_scoring_the_merged_table_from_scratch(spark, data_folder, tmp_path):
+    folder = with_odd_rows(data_folder, tmp_path)
+    moved, duck = feed_rescoring_job(spark, folder), duckdb_over(folder)
+    duck.sql(f"CREATE TABLE earlier AS {statement('customer_risk_scores')}")
+    duck.sql(f"CREATE TABLE merged AS {statement('merged_transactions')}")
+    duck.sql("CREATE OR REPLACE VIEW bank_transactions AS FROM merged")
+    duck.sql("CREATE MACRO height(band) AS list_position(['Low', 'Medium', 'High', 'Critical'], band)")
+    assert_matches_sql(moved, duck, f"""
+        SELECT customer_id, e.alert_count AS previous_alert_count,
+               e.customer_rule_based_risk_score AS previous_risk_score, e.customer_risk_band AS previous_risk_band,
+               {", ".join(f"l.{name}" for name in moved.columns[4:-1])},
+               CASE WHEN e.alert_count IS NULL THEN 'new' WHEN l.alert_count IS NULL THEN 'gone'
+                    ELSE ['down', 'same', 'up'][2 + sign(height(l.customer_risk_band) - height(e.customer_risk_band))]
+               END AS band_change
+        FROM earlier e FULL JOIN ({statement("customer_risk_scores")}) l USING (customer_id)""")
+
+
+def test_rescoring_file_by_file_leaves_nothing_of_a_replaced_payment(spark, tmp_path):
+    delivery = deliver(tmp_path / "in", bank_transactions=[payment(pep_flag=1, kyc_issue_flag=1)] * 2)
+    run = monitoring.open_run(spark, delivery, str(tmp_path / "out"), AS_OF)
+    load.store_extracts(run)
+    newer, older = feed_line(1, line(customer_id="C2"), hour=9), feed_line(2, line(customer_id="C3"), hour=8)
+    for lines in ([newer], [older, feed_line(3, "cut")]):
+        moved = rescore_feed(run, frame(spark, "payment_feed", lines))
+        outcome = moved.select("customer_id", "previous_alert_count", "alert_count", "band_change")
+        assert set(outcome.collect()) == {("C1", 2, None, "gone"), ("C2", None, 0, "new")}
+    assert (run.warehouse[RULE_SCORES].count(), run.warehouse[RULE_ALERTS].count()) == (1, 0)
+
+
+def test_a_run_can_score_the_merged_feed_and_a_new_load_starts_afresh(spark, tmp_path):
+    lines, output = [feed_line(1, line(transaction_id="T2"))], str(tmp_path / "out")
+    first = deliver(tmp_path / "first", bank_transactions=[payment()], payment_feed=lines)
+    run = monitoring.open_run(spark, first, output, AS_OF, options=RunOptions(with_feed=True))
+    load.STAGE.build(run)
+    assert set(rules.store_scores(run).select("transaction_id", "kyc_issue_flag").collect()) == {("T1", 0), ("T2", 1)}
+
+    second = deliver(tmp_path / "second", bank_transactions=[payment(transaction_id="T3")])
+    load.STAGE.build(monitoring.open_run(spark, second, output, AS_OF))
+    assert run.warehouse[CURRENT_TRANSACTIONS].select("transaction_id").collect() == [("T3",)]

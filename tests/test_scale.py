@@ -5,15 +5,19 @@ from contextlib import redirect_stdout
 from io import StringIO
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from paywarden.operators.isolation_forest import IsolationForest
 from paywarden.operators.joins import lookup, salted_lookups
 from paywarden.operators.lineage import shared_folder
 from paywarden.operators.sizing import spread
-from paywarden.plans import rules
+from paywarden.plans import network, rules
+from paywarden.plans.anomalies import AnomalyModel
 from paywarden.plans.enrichment import enrich
 from paywarden.plans.explanations import EXPLANATION_IDS, weigh_evidence
+from paywarden.plans.features import staged_features
 from paywarden.plans.investigation import best_risk_records
 from paywarden.queries import explanations, ledgers, quality, transactions, transfers
 from paywarden.queries import rules as rule_queries
@@ -21,6 +25,7 @@ from paywarden.queries.statements import statement
 from paywarden.sources import names
 from paywarden.sources.inputs import InputFolder
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
+from tests.odd_rows import with_odd_rows
 
 
 def plan_of(frame, mode="simple") -> str:
@@ -119,7 +124,42 @@ def test_only_a_table_in_too_few_files_is_spread(spark, warehouse):
     assert spread(derived) is derived
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
+def test_link_weights_read_nothing_that_only_the_rules_need(cluster_like, data_folder):
+    plan = plan_of(network.weighted_links(InputFolder(cluster_like, data_folder)), "formatted")
+    assert "ReadSchema: struct<customer_id:string,account_id:string,merchant_id:string,amount:double>" in plan
+    assert not re.search(r"ReadSchema: .*(_flag|channel|status|category)", plan)
+
+
+def test_watchlist_hits_are_screened_before_they_are_enriched(cluster_like, data_folder):
+    hits = rule_queries.watchlist_hits(cluster_like, data_folder)
+    plan = plan_of(hits)
+    assert re.search(r"(?s)Join \[coalesce\(account_id.*Filter [^\n]*customer_id_listed", plan)
+    assert_matches_sql(hits, duckdb_over(data_folder), statement("watchlist_hits"))
+
+
+@pytest.mark.parametrize("query", [transactions.daily_transaction_summary, rule_queries.transaction_risk_band_summary])
+def test_master_tables_that_only_multiply_are_joined_by_their_repeated_ids(cluster_like, data_folder, tmp_path, query):
+    folder = with_odd_rows(data_folder, tmp_path)
+    summary = query(cluster_like, folder)
+    assert not any(path.endswith(("accounts.parquet", "merchants.parquet")) for path in summary.inputFiles())
+    assert_matches_sql(summary, duckdb_over(folder), statement(query.__name__))
+
+
+def test_fitting_and_scoring_send_each_row_through_the_forest_once(spark, data_folder, monkeypatch):
+    features, score = staged_features(InputFolder(spark, data_folder)), IsolationForest.score
+    walked = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("double")
+    def counted(scores: pa.Array) -> pa.Array:
+        walked.add(len(scores))
+        return scores
+
+    monkeypatch.setattr(IsolationForest, "score", lambda *arguments: counted(score(*arguments)))
+    assert len(rows_of(AnomalyModel.fit_and_score(features))) == walked.value == features.count()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
