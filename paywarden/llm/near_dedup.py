@@ -84,7 +84,7 @@ def near_duplicates(
     plausible = spanning_links(_inverted_lists(sets, similarity), partial(_by_estimate, similarity), block_size)
     families = staged(components_of(plausible, "doc_id").withColumnRenamed("component_id", "group"))
     candidates, _ = BloomFilter.of(families, "doc_id").split(texts, "doc_id")
-    members = staged(candidates.join(families, "doc_id").withColumnRenamed("text", "payload"))
+    members = staged(candidates.distinct().join(families, "doc_id").withColumnRenamed("text", "payload"))
     verified = spanning_links(members, partial(_by_jaccard, similarity), block_size)
 
     links = staged(copies.where("source != target").select("source", "target")).union(verified)

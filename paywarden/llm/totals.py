@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.llm.text import run_starts
+from paywarden.operators.sizing import task_count
 
 # What a document costs a block beyond its text.
 ROW_BYTES = 64
@@ -65,7 +66,7 @@ def with_corpus_totals(
 ) -> DataFrame:
     """Apply `finish` to each block of `texts` (`doc_id`, `text`, ...) and the totals for each of its occurrences."""
     size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    wanted = max(math.ceil(size / blocking.block_bytes), min(texts.sparkSession.sparkContext.defaultParallelism, size >> 16))
+    wanted = task_count(texts.sparkSession, size, blocking.block_bytes)
     hops = max(math.ceil(math.log(wanted, blocking.fan_out)), 1)
     fan_out = math.ceil(wanted ** (1 / hops))
     key_bits = 64 if tally.spare_bits is None else min(max(size.bit_length(), 30) + tally.spare_bits, 64)
@@ -80,7 +81,7 @@ def with_corpus_totals(
         _, figures, places = post.totals_of_block(block)
         return finish(block, _updated(figures, replies).take(places, axis=1))
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(post.parts))).groupBy("block")
+    blocks = texts.selectExpr("*", f"pmod(xxhash64(doc_id, text), {post.parts}) AS block").groupBy("block")
     replies = _replies(blocks.applyInArrow(ask, _PARCEL_SCHEMA), post, later_spans)
     return blocks.cogroup(replies.groupBy("asker")).applyInArrow(conclude, schema)
 
