@@ -109,10 +109,13 @@ class SubspaceJoin:
         reached[right] += copies[left] @ linked
         rows, columns = np.nonzero(linked)
         roots = ids[lowest_in_reach(left[rows], right[columns], len(tile))]
-        return pa.table({"point": tile["point"], "reached": reached, "source": ids, "target": roots}).filter(reached > 0)
+        outcome = pa.table({"point": tile["point"], "reached": reached, "source": ids, "target": roots})
+        return outcome.filter(reached > 0)
 
 
-def near_duplicate_vectors(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin(), within: str = "label") -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin(), within: str = "label"
+) -> DataFrame:
     """Per row: `vec_id`, `n_links` to other rows, `component_id` (the smallest id in reach) and whether it is `kept`.
 
     An `embedding` is compared with those of its length that agree in the SQL expression `within`. A row is linked
@@ -122,15 +125,13 @@ def near_duplicate_vectors(embeddings: DataFrame, join: SubspaceJoin = SubspaceJ
     usable = f"""
         vec_id IS NOT NULL AND ({within}) IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> abs(x) < DOUBLE('Infinity'))"""
-    rows = embeddings.select(
-        *named(
-            group=f"struct({within} AS label, cardinality(embedding) AS dims)",
-            fingerprint=f"IF({usable}, unhex(sha2(to_json(struct({within}, embedding)), 256)), NULL)",
-            vector="embedding",
-            vec_id="CAST(vec_id AS BIGINT)",
-        )
+    described = named(
+        group=f"struct({within} AS label, cardinality(embedding) AS dims)",
+        fingerprint=f"IF({usable}, unhex(sha2(to_json(struct({within}, embedding)), 256)), NULL)",
+        vector="embedding",
+        vec_id="CAST(vec_id AS BIGINT)",
     )
-    rows = staged(rows)
+    rows = staged(embeddings.select(*described))
     points = staged(
         rows.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint")
@@ -159,7 +160,8 @@ def _range_join(points: DataFrame, join: SubspaceJoin) -> DataFrame:
         .select("space", "point", "vec_id", "copies", "vector", "halvings")
         .mapInArrow(join.place, _PLACED_SCHEMA.format(vector_type=dict(points.dtypes)["vector"]))
     )
-    members = placed.selectExpr("* EXCEPT (places)", "inline(places)").selectExpr("*", "struct(space, block, cell) AS key")
+    members = placed.selectExpr("* EXCEPT (places)", "inline(places)")
+    members = members.selectExpr("*", "struct(space, block, cell) AS key")
     crowded = members.groupBy("key").agg(*named(lanes=f"ceil(count(*) / {join.cell_rows})")).where("lanes > 1")
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -176,7 +178,7 @@ def _range_join(points: DataFrame, join: SubspaceJoin) -> DataFrame:
 
 
 def _matrix(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of one length in double precision, and their norms. Scaling by powers of two is exact and keeps both finite."""
+    """Vectors of one length as doubles, and their norms, which an exact scaling by powers of two keeps finite."""
     vectors = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors, np.linalg.norm(vectors, axis=1)

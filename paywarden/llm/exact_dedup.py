@@ -25,7 +25,8 @@ def exact_duplicates(documents: DataFrame, max_filter_words: int = MAX_WORDS) ->
     Repeated rows each count towards the group and get the same answer. The texts are read once.
     """
     digests = staged(documents.selectExpr(DOC_ID, f"{_DIGEST} AS digest"))
-    suspects, unique = BloomFilter.of(digests, "digest", 2, max_filter_words).split(digests, "digest")
+    repeated = BloomFilter.of(digests, "digest", seen=2, max_words=max_filter_words)
+    suspects, unique = repeated.split(digests, "digest")
     groups = suspects.groupBy("digest").agg(*named(keep_id="max(doc_id)", group_size="count(*)"))
     alone = unique.selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
     return (
@@ -39,6 +40,7 @@ def drop_exact_duplicates(documents: DataFrame, max_filter_words: int = MAX_WORD
     """One row per text, with all its columns. Of rows that tie in text and id, one stays."""
     # The generator keeps the optimizer from computing the digest again for every bit of the probe.
     rows = documents.selectExpr("struct(*) AS document", f"explode(array({_DIGEST})) AS digest")
-    suspects, unique = BloomFilter.of(staged(rows.select("digest")), "digest", 2, max_filter_words).split(rows, "digest")
+    repeated = BloomFilter.of(staged(rows.select("digest")), "digest", seen=2, max_words=max_filter_words)
+    suspects, unique = repeated.split(rows, "digest")
     winners = suspects.groupBy("digest").agg(F.expr("max_by(document, struct(document.doc_id)) AS document"))
     return unique.unionByName(winners).select("document.*")

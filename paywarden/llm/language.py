@@ -40,7 +40,8 @@ _LEGIBLE_TEXT = f"IF({_HAS_LETTER}, make_valid_utf8(text), '') AS text"
 def read_pieces(vocabulary_path: str) -> list[bytes]:
     """The text pieces of a SentencePiece model in UTF-8, and all single bytes, so that any text can be segmented."""
     model = SentencePieceProcessor(model_file=vocabulary_path)
-    ids = (id_ for id_ in range(len(model)) if not (model.is_control(id_) or model.is_unknown(id_) or model.is_byte(id_)))
+    special_kinds = (model.is_control, model.is_unknown, model.is_byte)
+    ids = (id_ for id_ in range(len(model)) if not any(is_kind(id_) for is_kind in special_kinds))
     pieces = {model.id_to_piece(id_).replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode() for id_ in ids}
     return sorted(pieces | {bytes([byte]) for byte in range(256)})
 

@@ -88,7 +88,7 @@ def built_in_templates() -> list[Template]:
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.85
 ) -> DataFrame:
-    """Per `doc_id`: the `license` that fits best, its `dice` coefficient, and all `licenses` that some passage fits best.
+    """Per `doc_id`: the `license` that fits best, its `dice` coefficient, and the `licenses` of all its passages.
 
     Letter case, punctuation and the spelling "licence" are ignored. Ties go to the longer template, then to the
     first name. A document without a match, such as an empty one, has nulls and an empty list. Rows that share an
@@ -116,7 +116,8 @@ def scan_licenses(
     admitted = table.selectExpr("*", f"explode(sequence(1, length * {2 * below} DIV {above})) AS size").where(
         reaches("least(size, length)", "size + length")
     )
-    pairs = candidates.join(F.broadcast(admitted.select("size", "template")), "size").join(F.broadcast(table), "template")
+    pairs = candidates.join(F.broadcast(admitted.select("size", "template")), "size")
+    pairs = pairs.join(F.broadcast(table), "template")
     rank = "struct(-2D * shared / (size + length) AS negated_dice, -length AS negated_length, license)"
     matches = (
         computed_once(pairs, "shared", "cardinality(array_intersect(familiar, wording))")

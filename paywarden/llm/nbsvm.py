@@ -40,7 +40,7 @@ def features_of(text: bytes, feature_bits: int) -> np.ndarray:
     words, classes = word_hashes(text.lower()), np.frombuffer(text.translate(_SHAPES), np.uint8)
     shapes = word_hashes(classes[run_starts(classes)].tobytes())
     shapes += np.where(run_starts(words), _PLAIN_SHAPE, _REPEATED_SHAPE)
-    ngrams = np.concatenate([words, window_hashes(words, 2), shapes, window_hashes(shapes, 2), window_hashes(shapes, 3)])
+    ngrams = np.concatenate([words, window_hashes(words, 2), shapes, *(window_hashes(shapes, n) for n in (2, 3))])
     return distinct((ngrams & np.uint64((1 << feature_bits) - 1)).astype(np.int32))
 
 

@@ -1,4 +1,4 @@
-"""Ready-made entry points. Each takes a session and a folder of Parquet tables and applies one operator to a whole table."""
+"""Ready-made entry points. Each applies one operator to a whole table in a folder of Parquet tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -37,7 +37,8 @@ class Lattice:
         backward = self._sweep(self.lasts, [(to, at, piece) for at, to, piece in self.edges[::-1]], log_probabilities)
         backward += np.repeat(np.log(occurrences) - forward[self.lasts], self.lasts - self.firsts + 1)
         at, to, pieces = map(np.concatenate, zip(*self.edges))
-        return np.bincount(pieces, np.exp(forward[at] + log_probabilities[pieces] + backward[to]), len(log_probabilities))
+        uses = np.exp(forward[at] + log_probabilities[pieces] + backward[to])
+        return np.bincount(pieces, uses, len(log_probabilities))
 
     def _sweep(self, origins: np.ndarray, edges: Sequence, log_probabilities: np.ndarray) -> np.ndarray:
         """The forward algorithm: the log probability of all paths from a span's origin to each of its positions."""

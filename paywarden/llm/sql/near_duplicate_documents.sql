@@ -1,6 +1,7 @@
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(
-               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+           ) AS words
     FROM documents
 ), pairs AS (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER in_text) AS shingle

@@ -1,6 +1,7 @@
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(
-               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+           ) AS words
     FROM documents
 ), trigrams AS (
     SELECT doc_id, place, lag(word, 2) OVER in_text AS first, lag(word) OVER in_text AS second, word

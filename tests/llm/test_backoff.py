@@ -26,7 +26,9 @@ def brute_force(order: int, is_counted) -> list[tuple]:
     def score(ngram: tuple, own: int) -> float:
         if len(ngram) == 1:
             return (counts[ngram] - own + 1) / (counts[()] - own + 1)
-        return (counts[ngram] - own) / (counts[ngram[:-1]] - own) if counts[ngram] > own else 0.4 * score(ngram[1:], own)
+        if counts[ngram] > own:
+            return (counts[ngram] - own) / (counts[ngram[:-1]] - own)
+        return 0.4 * score(ngram[1:], own)
 
     results = []
     for doc_id, words in texts:

@@ -58,7 +58,9 @@ def test_query_matches_its_sql(spark, extended, query):
     assert_matches_sql(query(spark, folder), connection, statement(query.__name__))
 
 
-@pytest.mark.parametrize("query", [queries.document_licenses, queries.exact_duplicate_documents, queries.source_mixture])
+@pytest.mark.parametrize(
+    "query", [queries.document_licenses, queries.exact_duplicate_documents, queries.source_mixture]
+)
 def test_built_in_functions_suffice(spark, data_folder, query):
     plan = query(spark, data_folder)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
@@ -69,7 +71,8 @@ def test_pieces_carry_the_checksum_of_their_ids(spark, data_folder):
     for row in pd.read_parquet(f"{data_folder}/documents.parquet").itertuples():
         ids = np.array([*tokenizer.encode(row.text, add_special_tokens=False).ids, 0], "<u4")
         expected += [(row.doc_id, start, zlib.crc32(ids[start : start + 2048])) for start in range(0, len(ids), 2048)]
-    assert_same_rows(rows_of(queries.packed_pieces(spark, data_folder).select("doc_id", "start", "ids_crc32")), expected)
+    pieces = queries.packed_pieces(spark, data_folder)
+    assert_same_rows(rows_of(pieces.select("doc_id", "start", "ids_crc32")), expected)
 
 
 def test_documents_have_a_licence_exactly_if_they_carry_a_notice(spark, data_folder):
