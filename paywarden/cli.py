@@ -137,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--stage", choices=STAGES, help="run only this stage, on the stored tables")
     option("--from-start", action="store_true", help="do not continue a stopped run")
     option("--with-feed", action="store_true", help="merge the payment feed after loading and score the result")
-    option("--converge-pagerank", action="store_true", help="bring every PageRank score within a thousandth of its limit")
+    option("--converge-pagerank", action="store_true", help="iterate PageRank until every score has settled")
 
     command(merge_feed, reads_input=True)
 

@@ -44,6 +44,7 @@ def merge_payments(table: KeyedTable, payments: DataFrame) -> None:
 
 def merge_feed(warehouse: Warehouse, lines: DataFrame) -> KeyedTable:
     """Quarantine the invalid lines, flag the others from the master data and merge them into the transactions."""
-    _, table = concurrently(warehouse.spark, [lambda: ingest(warehouse, lines), lambda: current_transactions(warehouse)])
+    steps = [lambda: ingest(warehouse, lines), lambda: current_transactions(warehouse)]
+    _, table = concurrently(warehouse.spark, steps)
     merge_payments(table, derive_flags(warehouse[ACCEPTED], warehouse))
     return table

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paywarden.functions.exact import cents, from_cents, mean, total, total_or_zero
 from paywarden.functions.expressions import all_labels, first_label, flag, literal, mentions, named, rank_in, translate

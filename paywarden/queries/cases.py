@@ -99,7 +99,7 @@ def case_filter_choices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filtered_view_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the cases about amounts, the mismatches and the large high-risk payments, and give their totals and mix."""
+    """Export cases about amounts, mismatches and large high-risk payments, and give their totals and mix."""
     analysis = Analysis(spark, folder)
     warehouse = analysis.new_warehouse()
     tables = {

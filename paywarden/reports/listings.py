@@ -91,7 +91,8 @@ class Listing:
             for column, fixed in filters.items()
             for place, choice in enumerate((ALL, *(fixed or ())))
         ]
-        offered = small_frame(rows.sparkSession, records, "filter_name STRING, choice STRING, is_all BOOLEAN, place INT")
+        schema = "filter_name STRING, choice STRING, is_all BOOLEAN, place INT"
+        offered = small_frame(rows.sparkSession, records, schema)
         cells = ", ".join(f"{literal(name)}, STRING({name}), false, {literal(name)}, '{ALL}', true" for name in filters)
         picks = rows.selectExpr(f"stack({2 * len(filters)}, {cells}) AS ({', '.join(keys)})")
         is_open = one_of("filter_name", [None, *(column for column, fixed in filters.items() if fixed is None)])

@@ -68,7 +68,8 @@ class Review:
         members = members.selectExpr("*", f"concat_ws(char(0), {', '.join(keys)}) AS _list")
         listed = staged(ranked(members, self.listing.order, self.limit, "_list"))
         matches = members.groupBy("_list").agg(*named(match_count="count(*)"))
-        totals = matches.join(listed.groupBy("_list").agg(*named(rows_shown="count(*)", **self.listing.figures)), "_list")
+        figures = listed.groupBy("_list").agg(*named(rows_shown="count(*)", **self.listing.figures))
+        totals = matches.join(figures, "_list")
         columns = (*keys, "position", *self.shown.split(), *totals.columns[1:])
         return lookup(listed, staged(totals), "_list").select(*columns).orderBy(*keys, "position")
 
