@@ -27,7 +27,7 @@ class RunOptions:
 
     With `with_feed`, loading also merges the delivered payment feed, and the merged transactions are scored. With
     `converge_pagerank`, PageRank goes on until every score is within 0.1% of its limit; the usual stopping rule
-    ends after one round from two million vertices on.
+    ends after one iteration from two million vertices on.
     """
 
     with_feed: bool = False
