@@ -19,8 +19,8 @@ from paywarden.operators.frames import computed_once, small_frame
 from paywarden.operators.joins import salted_lookups
 from paywarden.operators.lineage import staged
 
-# Copies are numbered in runs of this length, so that no rate is too large for one array.
-COPIES_PER_RUN = 4096
+# Copies are numbered in runs of this length, so that no rate is too large for one array or one task.
+COPIES_PER_RUN = 1024
 
 # How many of the cumulative probabilities lie at or below `chance`. The terms are carried as logarithms, because
 # exp(-rate) underflows for large rates. Less than 1e-20 of the distribution lies beyond the last term.
@@ -86,11 +86,15 @@ def mixture(documents: DataFrame, target: MixtureTarget = MixtureTarget()) -> Da
     rates = staged(source_rates(documents, target))
     rated = salted_lookups(rows, [(rates, "source")], "inner", null_is_key=True, keys_from=documents)
     drawn = computed_once(rated, "chance", f"{_hash52(target.seed, 'doc_id')} / {1 << 52}D")
-    return (
+    runs = (
         computed_once(drawn, "copies", _POISSON_QUANTILE)
         .where("copies > 0")
         .selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN})) AS run")
-        .selectExpr("*", f"explode(sequence(run, least(run + {COPIES_PER_RUN}, copies) - 1)) AS copy")
+    )
+    if not rates.where(f"rate > {COPIES_PER_RUN}").isEmpty():
+        runs = runs.repartition(documents.sparkSession.sparkContext.defaultParallelism, "doc_id", "run")
+    return (
+        runs.selectExpr("*", f"explode(sequence(run, least(run + {COPIES_PER_RUN}, copies) - 1)) AS copy")
         .select("*", *named(shuffle_key=_hash52(target.seed, "doc_id", "copy")))
         .select(document, "target_share", "rate", "copies", "copy", "shuffle_key")
         .orderBy("shuffle_key")
