@@ -10,7 +10,6 @@ distribution of lengths and are packed independently. Only lengths reach the pac
 
 import math
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,14 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from paywarden.functions.expressions import named
-from paywarden.llm.text import DOC_ID, one_by_one
+from paywarden.llm.text import DOC_ID, bounded_slices
 from paywarden.llm.tokenizing import ID_TYPE, TextEncoder
 from paywarden.operators.joins import lookup
 from paywarden.operators.lineage import staged
 
 SEQUENCE_LENGTH = 2048
 PIECES_PER_SHARD = 50_000
-DOCUMENTS_PER_CALL = 256
 
 _PIECE_SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -35,7 +33,9 @@ _PIECE_SCHEMA = pa.schema(
 _LAST_RESORT, _UNAVAILABLE = 1 << 40, 1 << 41
 
 
-def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 0) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 0
+) -> DataFrame:
     """Tokenize each row, append `end_id` and cut it into pieces of `capacity` tokens and a remainder.
 
     Per piece: `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length` and `ids`
@@ -46,18 +46,16 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUEN
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(definition), np.array([end_id], ID_TYPE).tobytes()
-        rows = (row for batch in batches for row in zip(one_by_one(batch["doc_id"]), one_by_one(batch["text"])))
-        for some in batched(rows, DOCUMENTS_PER_CALL):
-            doc_ids, texts = zip(*some)
+        for rows in bounded_slices(batches):
             pieces = []
-            for doc_id, encoded in zip(doc_ids, encoder.encode(texts)):
+            for doc_id, encoded in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"])):
                 ids = encoded + end
                 for piece, start in enumerate(range(0, len(ids) // id_bytes, capacity)):
                     part = ids[start * id_bytes : (start + capacity) * id_bytes]
                     pieces.append((doc_id, piece, start, len(part) // id_bytes, part))
             yield pa.record_batch(list(zip(*pieces)), _PIECE_SCHEMA)
 
-    texts = documents.selectExpr(DOC_ID, "CAST(make_valid_utf8(coalesce(text, '')) AS BINARY) AS text")
+    texts = documents.selectExpr(DOC_ID, "make_valid_utf8(coalesce(text, '')) AS text")
     return texts.mapInArrow(cut, from_arrow_schema(_PIECE_SCHEMA))
 
 

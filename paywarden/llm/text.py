@@ -2,16 +2,20 @@
 
 import os
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # `bytes.split` and `bytes.lower` know only ASCII white space and A-Z, which is the definition of words used here.
 DOC_ID = "CAST(doc_id AS BIGINT) AS doc_id"
 TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY) AS text"
 
+BYTES_PER_SLICE = 4 << 20
+
 # Any odd number is invertible modulo 2 ** 64; this one is 2 ** 64 over the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
@@ -27,6 +31,14 @@ def one_by_one(column: pa.Array | pa.ChunkedArray) -> Iterator:
     return (value.as_py() for value in column)
 
 
+def bounded_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices with about `BYTES_PER_SLICE` of `text`, for work whose memory is a multiple of that."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        starts = np.flatnonzero(run_starts(np.cumsum(sizes, dtype=np.int64) // BYTES_PER_SLICE))
+        yield from (batch[start:end] for start, end in pairwise([*starts.tolist(), len(batch)]))
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word."""
     words = text.split()

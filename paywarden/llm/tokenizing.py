@@ -1,51 +1,79 @@
 """Token ids of many texts from a `tokenizers` definition, encoding each distinct word only once where that is safe."""
 
 import json
-from collections.abc import Sequence
-from itertools import chain, islice, pairwise
+import re
+import struct
+from itertools import count, islice, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 600_000
-WORDS_PER_CALL = 2_000
 
-# A text whose ids change if white space, or a word's place in the text, matters to a tokenizer.
-_SPACING_PROBE = " One two,\tthree's\n\n4\x0b5\x0c\rsix  (seven) "
+# The visible characters of Latin-1. Byte-level vocabularies spell these bytes as themselves and the others, in
+# order, as the characters from U+0100 on.
+_VISIBLE = "".join(char for char in map(chr, range(33, 256)) if char.isprintable())
+_BYTE_SPELLING = dict(zip((byte for byte in range(256) if chr(byte) not in _VISIBLE), count(256)))
+
+# A text whose ids change if spacing matters to a tokenizer, or if it does more to these characters than lower them.
+_PROBE = f" One two,\tTHREE's\n\n44\x0b5\x0c\rsix  (seven) {_VISIBLE} {' '.join(map(''.join, pairwise(_VISIBLE)))} "
 
 
 class TextEncoder:
-    """Encodes UTF-8 texts without adding special tokens. It lives as long as a task."""
+    """Encodes texts without adding special tokens. It lives as long as a task.
+
+    A tokenizer that marks word ends and drops white space gives a text the ids of its words in turn, so these are
+    remembered. New words of Latin-1 need no normalising but lower case; they are split by the tokenizer's own
+    pattern and go straight to its model. Any tokenizer for which this fails on a probe gets whole texts.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        ignores_spacing = self._whole(_SPACING_PROBE) == b"".join(map(self._whole, _SPACING_PROBE.split()))
-        self._by_word = marks_word_ends and ignores_spacing
+        self._model = self._tokenizer.model
+        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        settings = json.loads(definition)
+        steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+        patterns = [step["pattern"]["Regex"] for step in steps if "Regex" in step.get("pattern", {})]
+        reserved = [re.escape(token["content"]) for token in settings["added_tokens"]]
+        self._split = regex.compile("|".join(patterns)).findall
+        self._is_unusual = re.compile("|".join([f"[^{re.escape(_VISIBLE)}]", *reserved])).search
+        may_suit = bool(patterns and settings["model"].get("end_of_word_suffix"))
+        self.by_word = may_suit and self._word_by_word(pa.array([_PROBE])) == [self._whole(_PROBE)]
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         """The ids of each text, packed as `ID_TYPE`."""
-        if not self._by_word:
-            return [self._whole(text.decode()) for text in texts]
+        return self._word_by_word(texts) if self.by_word else list(map(self._whole, texts.to_pylist()))
+
+    def _word_by_word(self, texts: pa.StringArray) -> list[bytes]:
         if len(self._known) > MAX_REMEMBERED_WORDS:
             # The words met first are mostly the frequent ones.
             self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS // 2))
-        words = [text.split() for text in texts]
-        unknown = list(set(chain.from_iterable(words)).difference(self._known))
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[start : start + WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, text)) for text in words]
+        split = pc.ascii_split_whitespace(texts)
+        words, recall = split.flatten().dictionary_encode(), self._known.get
+        ids = pa.array([recall(word) or self._learn(word) for word in words.dictionary.to_numpy(False)], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+
+    def _learn(self, word: str) -> bytes:
+        if self._is_unusual(word):
+            ids = self._whole(word)
+        elif (parts := self._split(word.lower())) != [word]:
+            ids = b"".join([self._known.get(part) or self._learn(part) for part in parts])
+        else:
+            spelt = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            ids = _packed([token.id for token in self._model.tokenize(spelt)])
+        self._known[word] = ids
+        return ids
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        given = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(given, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,12 +54,14 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 50)
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
-    fragments = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0.,!'1Σİ́", "'s", "The", "re", "<|endoftext|>"]) | st.text()
+    fragments = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0.,!'1Σİ́", "'s", "The", "re", "<|endoftext|>", "<|ENDOFTEXT|>"])
+    fragments |= st.text() | st.text(st.characters(max_codepoint=255))
+    assert encoder.by_word == (name == TRAINING_TOKENIZER)
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.lists(fragments).map("".join), max_size=4))
     def agrees(texts):
-        assert encoder.encode([text.encode() for text in texts]) == [packed_ids(tokenizer, text) for text in texts]
+        assert encoder.encode(pa.array(texts, pa.string())) == [packed_ids(tokenizer, text) for text in texts]
 
     agrees()
 
