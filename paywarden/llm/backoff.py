@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from paywarden.llm.text import DOC_ID, TEXT_BYTES, one_by_one, window_hashes, word_hashes
-from paywarden.llm.totals import Blocking, Tally, with_corpus_totals
+from paywarden.llm.totals import Blocking, NgramTally, with_corpus_totals
 
 # With this many bits to spare in its key, fewer than one n-gram in a million shares its count with another.
 SPARE_KEY_BITS = 20
@@ -39,7 +39,7 @@ def backoff_scores(
         raise ValueError("The order must be at least 1, and the factor above 0 and at most 1")
     model = _Model(order, factor)
     texts = documents.selectExpr(DOC_ID, TEXT_BYTES, f"IF({counted}, 1L, 0L) AS weight")
-    tally = Tally(model.ngrams, combine=(np.add,), spare_bits=SPARE_KEY_BITS)
+    tally = NgramTally(model.ngrams, combine=(np.add,), spare_bits=SPARE_KEY_BITS)
     scores = with_corpus_totals(texts, tally, model.score_block, _SCORE_SCHEMA, blocking)
     return scores.selectExpr("*", "pow(10, -try_divide(log10_score, n_words)) AS perplexity")
 

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from paywarden.functions.expressions import literal, named
 from paywarden.llm.segmentation import Segmenter
-from paywarden.llm.text import DOC_ID, one_by_one
+from paywarden.llm.text import DOC_ID, bounded_slices
 from paywarden.operators.lineage import staged
 from paywarden.operators.sizing import task_count
 
@@ -30,7 +30,6 @@ MAX_LANGUAGES = 1_000
 # The part of the probability that is spread evenly, so that no piece is impossible in any language.
 SMOOTHING = 1e-3
 
-CHARACTERS_PER_STEP = 4 << 20
 SPANS_PER_TASK = 500_000
 
 _HAS_LETTER = f"text RLIKE {literal(r'\p{L}')}"
@@ -58,7 +57,8 @@ class LanguageModel:
     def predict(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn a task's ids and texts into ids, languages and posterior probabilities."""
         segmenter = Segmenter(self.pieces)
-        for doc_ids, texts in _steps(batches):
+        for rows in bounded_slices(batches):
+            texts = rows["text"].to_pylist()
             spans, first_spans = segmenter.spans(texts)
             lattice, uses = segmenter.lattice(spans.dictionary), spans.indices.to_numpy()
             by_language = (lattice.log_likelihoods(language).take(uses) for language in self.log_probabilities)
@@ -66,9 +66,7 @@ class LanguageModel:
             posteriors = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             legible = np.fromiter(map(bool, texts), bool)
             names = np.where(legible, np.array(self.languages, object)[joint.argmax(axis=1)], UNDETERMINED)
-            yield pa.record_batch(
-                {"doc_id": pa.array(doc_ids, pa.int64()), "lang_pred": names, "score": posteriors * legible}
-            )
+            yield pa.record_batch({"doc_id": rows["doc_id"], "lang_pred": names, "score": posteriors * legible})
 
 
 def fit_language_model(examples: DataFrame, pieces: Sequence[bytes], iterations: int = 3) -> LanguageModel:
@@ -108,28 +106,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(model.predict, "doc_id BIGINT, lang_pred STRING, score DOUBLE")
 
 
-def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
-    """The first column and the texts, so many at a time as bounded memory allows."""
-    keys, texts, size = [], [], 0
-    for batch in batches:
-        for key, text in zip(one_by_one(batch[0]), one_by_one(batch["text"])):
-            keys.append(key)
-            texts.append(text)
-            size += len(text) + 1
-            if size >= CHARACTERS_PER_STEP:
-                yield keys, texts
-                keys, texts, size = [], [], 0
-    if texts:
-        yield keys, texts
-
-
 def _count_spans(
     pieces: Sequence[bytes], languages: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     segmenter = Segmenter(pieces)
-    for names, texts in _steps(batches):
+    for rows in bounded_slices(batches):
         by_language = defaultdict(list)
-        for name, text in zip(names, texts):
+        for name, text in zip(rows["lang"].to_pylist(), rows["text"].to_pylist()):
             by_language[name].append(text)
         for name, own_texts in by_language.items():
             spans, _ = segmenter.spans(own_texts)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from paywarden.llm.text import DOC_ID, TEXT_BYTES, list_column, one_by_one, window_hashes, word_hashes
-from paywarden.llm.totals import Blocking, Tally, with_corpus_totals
+from paywarden.llm.totals import Blocking, NgramTally, with_corpus_totals
 
 WINDOW_WORDS = 13
 
@@ -35,7 +35,7 @@ def remove_repeated_passages(
     """
     if width < 1:
         raise ValueError("A window needs at least one word")
-    tally = Tally(partial(_windows, width), combine=(np.add, np.minimum))
+    tally = NgramTally(partial(_windows, width), combine=(np.add, np.minimum))
     texts = documents.selectExpr(DOC_ID, TEXT_BYTES)
     return with_corpus_totals(texts, tally, partial(_cut, width, keep_first), _CUT_SCHEMA, blocking).selectExpr(
         "doc_id",

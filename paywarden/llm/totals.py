@@ -44,7 +44,7 @@ class Blocking:
 
 
 @dataclass(frozen=True)
-class Tally:
+class NgramTally:
     """What is totalled.
 
     `occurrences` explodes a block of documents into unsigned 64-bit keys and, for each function in `combine`, a
@@ -59,7 +59,7 @@ class Tally:
 
 def with_corpus_totals(
     texts: DataFrame,
-    tally: Tally,
+    tally: NgramTally,
     finish: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: str,
     blocking: Blocking = Blocking(),
@@ -90,7 +90,7 @@ def with_corpus_totals(
 class _Post:
     """Adds up figures by key and addresses them to `parts` equal ranges of the keys."""
 
-    tally: Tally
+    tally: NgramTally
     parts: int
     key_bits: int
 
