@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 from paywarden.operators.frames import small_frame
 from paywarden.plans.requests import REQUEST_FLAGS, TEXT_DEFAULTS, answer_requests
@@ -10,6 +11,7 @@ from paywarden.queries.rules import score_request_job
 from paywarden.queries.streams import stream_score_requests
 from paywarden.sources.inputs import InputFolder
 from tests.comparing import assert_same_rows, rows_of
+from tests.samples import deliver
 
 # Made-up bodies; the rejected ones are corrupted on purpose.
 ACCEPTED = [
@@ -63,6 +65,30 @@ def test_only_one_valid_object_is_accepted(spark):
     assert all(outcomes[body].accepted is False and set(outcomes[body][2:]) == {None} for body in REJECTED)
 
 
+def test_the_stream_accepts_the_same_bodies(spark, tmp_path):
+    requests = [{"request_id": number, "body": body} for number, body in enumerate(ACCEPTED + REJECTED)]
+    streamed = stream_score_requests(spark, deliver(tmp_path, score_requests=requests)).orderBy("request_id")
+    assert [row.accepted for row in streamed.collect()] == [True] * len(ACCEPTED) + [False] * len(REJECTED)
+
+
+def test_an_ignored_value_is_accepted_exactly_if_it_is_json(spark):
+    draw, bodies = random.Random(0), []
+
+    def value(depth: int) -> object:
+        if depth == 0 or draw.random() < 0.3:
+            return draw.choice([0, -1.5e-9, True, None, "", 'a"[', "}:{,", "\\"])
+        members = [value(depth - 1) for _ in range(draw.randrange(3))]
+        return draw.choice([members, dict(zip(["amount", "]"], members))])
+
+    for _ in range(3_000):
+        text = json.dumps([value(3)])
+        cut = draw.randrange(len(text))
+        # Most values are corrupted on purpose, by one character.
+        text = text[:cut] + draw.choice(["", *'[]{}:,"0 \\']) + text[cut + draw.randrange(2) :]
+        bodies.append(f'{{"x": {text}, "amount": 5}}')
+    assert [answer.accepted for answer in answers(spark, bodies)] == [bool(read_body(body)) for body in bodies]
+
+
 def test_defaults_fill_what_is_absent(spark):
     bare, high, overruled = answers(
         spark, ['{"amount": 1500}', '{"amount": 1500.01, "pep_flag": 1}', '{"amount": 2000, "high_amount_flag": 0}']
