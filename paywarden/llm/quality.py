@@ -59,11 +59,10 @@ def fit_quality_model(
     def fit_fold(examples: pa.Table) -> pa.Table:
         return _fit_fold(examples, settings)
 
-    # Spare partitions make it unlikely that two folds hash to one task.
     fits = (
         staged(_examples(documents, labels, settings))
         .withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(settings.folds))))
-        .repartition(8 * settings.folds, "left_out")
+        .repartitionById(settings.folds + 1, "left_out")
         .groupBy("left_out")
         .applyInArrow(fit_fold, _FIT_SCHEMA)
         .collect()
