@@ -3,15 +3,16 @@
 A licence may be a whole file, a header or one line, so each text is compared whole, by paragraph and by line. A
 passage of a bigrams can reach the threshold t with a template of b bigrams only if 2 min(a, b) >= t (a + b). The
 sizes that a template admits are therefore the key of a broadcast join, and most passages meet no template at all.
-Texts are never shuffled, and the broadcasts hold nothing but the templates.
+The same bound says how many of a template's bigrams a match may lack, so a passage without any of the template's
+longest words need not even be split. Texts are never shuffled, and the broadcasts hold nothing but the templates.
 """
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from importlib.resources import files
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -56,6 +57,7 @@ NOTICE_NAMES = {
     ),
 }
 
+_NORMALISED = "replace(lower(text), 'licenc', 'licens')"
 _WORD = literal(r"[\p{L}\p{N}]+")
 _LINE_BREAK = literal(r"\n")
 # A line without letters or digits, such as a bare comment marker, ends a paragraph.
@@ -96,17 +98,18 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    above, below = Fraction(threshold).limit_denominator(1_000).as_integer_ratio()
-    spark, wordings = documents.sparkSession, built_in_templates() if templates is None else templates
-    known = _with_bigrams(small_frame(spark, wordings, "license STRING, passage STRING")).where("size > 0").collect()
+    spark, least_dice = documents.sparkSession, Fraction(threshold).limit_denominator(1_000)
+    above, below = least_dice.as_integer_ratio()
+    chosen = built_in_templates() if templates is None else templates
+    wordings = small_frame(spark, chosen, "license STRING, text STRING")
+    known = _with_bigrams(wordings.selectExpr("license", f"{_NORMALISED} AS passage")).where("size > 0").collect()
 
     def reaches(shared: str, sizes: str) -> str:
         return f"2L * {below} * {shared} >= {above}L * ({sizes})"
 
-    passages = f"array_distinct(concat(array(text), split(text, {_PARAGRAPH_BREAK}), split(text, {_LINE_BREAK})))"
     vocabulary = sorted({0, *(bigram for template in known for bigram in template.bigrams)})
     candidates = computed_once(
-        _with_bigrams(documents.selectExpr(DOC_ID, f"explode({passages}) AS passage")),
+        _with_bigrams(_passages(documents, _key_words((template.words for template in known), least_dice))),
         "familiar",
         f"filter(bigrams, bigram -> {one_of('bigram', vocabulary)})",
     ).where(reaches("cardinality(familiar)", "size + cardinality(familiar)"))
@@ -134,10 +137,36 @@ def scan_licenses(
     )
 
 
+def _key_words(templates: Iterable[Sequence[str]], threshold: Fraction) -> set[str]:
+    """Words of which every match has one: each template's longest, until they touch more bigrams than it may lack."""
+    keys = set()
+    for words in templates:
+        untouched = set(pairwise(words))
+        fewest_shared = len(untouched) * threshold / (2 - threshold)
+        for word in sorted(words, key=len, reverse=True):
+            if len(untouched) < fewest_shared:
+                break
+            keys.add(word)
+            untouched = {bigram for bigram in untouched if word not in bigram}
+    return keys
+
+
+def _passages(documents: DataFrame, key_words: Iterable[str]) -> DataFrame:
+    """Each normalised text, paragraph and line in which one of the key words occurs, as a `passage`."""
+    has_key_word = literal(f"(?<![a-z])(?:{'|'.join(sorted(key_words))})")
+    parts = f"array_distinct(concat(array(whole), split(whole, {_PARAGRAPH_BREAK}), split(whole, {_LINE_BREAK})))"
+    return (
+        computed_once(documents.selectExpr(DOC_ID, "text"), "whole", _NORMALISED)
+        .where(f"whole RLIKE {has_key_word}")
+        .selectExpr("doc_id", f"explode({parts}) AS passage")
+        .where(f"passage RLIKE {has_key_word}")
+    )
+
+
 def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Add the hashes of the distinct `bigrams` of each normalised `passage`, and their number as its `size`."""
-    words = f"regexp_extract_all(replace(lower(passage), 'licenc', 'licens'), {_WORD}, 0)"
+    """Add each `passage`'s `words`, the hashes of its distinct `bigrams`, and their number as its `size`."""
+    words = f"regexp_extract_all(passage, {_WORD}, 0)"
     followers = "slice(words, 2, cardinality(words))"
     bigrams = f"array_distinct(transform({followers}, (word, before) -> xxhash64(words[before], word)))"
     with_bigrams = computed_once(computed_once(passages, "words", words), "bigrams", bigrams)
-    return with_bigrams.selectExpr("* EXCEPT (passage, words)", "cardinality(bigrams) AS size")
+    return with_bigrams.selectExpr("* EXCEPT (passage)", "cardinality(bigrams) AS size")
