@@ -13,7 +13,7 @@ is overlooked with a chance of at most `miss_rate`.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -33,6 +33,7 @@ from paywarden.operators.lineage import staged
 
 _SKETCH_SCHEMA = "doc_id BIGINT, size BIGINT, fingerprint BINARY, payload BINARY, retained ARRAY<BIGINT>"
 _NO_VALUE = np.iinfo(np.uint16).max
+_SET_BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -162,17 +163,14 @@ def _by_estimate(similarity: Similarity, rows: pa.Table) -> PairTest:
     (above, below), k, max_unshared = similarity.ratio, similarity.sketch_size, similarity.max_unshared
     sizes = rows["size"].to_numpy()
     sketches = np.frombuffer(b"".join(rows["payload"].to_pylist()), np.uint16).reshape(-1, k)
-    occupied = np.zeros((len(rows), 64 * math.ceil(k / 8)), bool)
-    occupied[np.arange(len(rows))[:, None], sketches % occupied.shape[1]] = True
-    bitmaps = np.packbits(occupied, axis=1).view(np.uint64)
+    bitmaps = _bitmaps(sketches, math.ceil(k / 8))
 
     def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
         allowed = np.minimum(max_unshared, (smaller + larger) * (below - above) // (below + above))
         pairs = np.flatnonzero(smaller * below >= larger * above)
         # Every bit that only the left sketch sets, but for its padding, stands for a value that the right one lacks.
-        lacking = np.bitwise_count(bitmaps[left[pairs]] & ~bitmaps[right[pairs]]).sum(axis=1, dtype=np.int64)
-        pairs = pairs[lacking <= allowed[pairs] + 1]
+        pairs = pairs[_bit_counts(bitmaps[left[pairs]] & ~bitmaps[right[pairs]]) <= allowed[pairs] + 1]
 
         merged = np.sort(np.hstack([sketches[left[pairs]], sketches[right[pairs]]]), axis=1)
         repeated = np.pad(merged[:, 1:] == merged[:, :-1], ((0, 0), (1, 0)))
@@ -189,12 +187,30 @@ def _by_jaccard(similarity: Similarity, rows: pa.Table) -> PairTest:
     """Whether the shingle sets of two texts reach the threshold."""
     above, below = similarity.ratio
     sets = [_shingles(text, similarity.shingle_words) for text in one_by_one(rows["payload"])]
+    sizes = np.array(list(map(len, sets)))
+    bitmaps = _bitmaps([np.fromiter(map(hash, each), np.int64, len(each)) for each in sets], _SET_BITMAP_WORDS)
+
+    def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        both = sizes[left] + sizes[right]
+        allowed = both * (below - above) // (below + above)
+        # Each bit in which the bitmaps differ stands for a shingle that only one of the sets has.
+        passed = (both > 0) & (_bit_counts(bitmaps[left] ^ bitmaps[right]) <= allowed)
+        for pair in np.flatnonzero(passed):
+            passed[pair] = both[pair] - 2 * len(sets[left[pair]] & sets[right[pair]]) <= allowed[pair]
+        return passed
+
+    return test
+
+
+def _bitmaps(rows: Sequence[np.ndarray], words: int) -> np.ndarray:
+    """Per row of hashes, so many 64-bit words with a bit set for each hash."""
+    occupied = np.zeros((len(rows), 64 * words), bool)
+    occupied[np.repeat(np.arange(len(rows)), list(map(len, rows))), np.concatenate(rows) % (64 * words)] = True
+    return np.packbits(occupied, axis=1).view(np.uint64)
 
-    def similar(left: int, right: int) -> bool:
-        shared = len(sets[left] & sets[right])
-        return shared > 0 and shared * below >= (len(sets[left]) + len(sets[right]) - shared) * above
 
-    return lambda left, right: np.fromiter(map(similar, left.tolist(), right.tolist()), bool, len(left))
+def _bit_counts(bitmaps: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
 
 
 def _shingles(text: bytes, width: int) -> set[bytes]:
