@@ -162,7 +162,8 @@ def _range_join(points: DataFrame, join: SubspaceJoin) -> DataFrame:
     )
     members = placed.selectExpr("* EXCEPT (places)", "inline(places)")
     members = members.selectExpr("*", "struct(space, block, cell) AS key")
-    crowded = members.groupBy("key").agg(*named(lanes=f"ceil(count(*) / {join.cell_rows})")).where("lanes > 1")
+    # A lane has room for the residents of a usual cell and as many visitors.
+    crowded = members.groupBy("key").agg(*named(lanes=f"ceil(count(*) / {2 * join.cell_rows})")).where("lanes > 1")
 
     def compare(tile: pa.Table) -> pa.Table:
         return join.compare(tile)
