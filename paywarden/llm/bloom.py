@@ -1,8 +1,9 @@
 """A blocked Bloom filter of bounded size, built and probed with built-in functions alone.
 
-All bits of a key lie in one 64-bit word, so the filter is a table of its non-zero words and a probe is one
-broadcast join. The broadcast never exceeds `max_words` rows. A filter that would need more gives more false
-positives, which cost its users shuffled rows but never change their results.
+All bits of a key lie in one 64-bit word. The filter is a table of pages of such words, so a probe is one broadcast
+join and the broadcast is little more than the bits themselves. It never exceeds `max_words`, by default 256 MiB,
+which suits 200 million keys. A filter that would need more gives more false positives, which cost its users
+shuffled rows but never change their results.
 """
 
 import math
@@ -15,14 +16,15 @@ from paywarden.operators.lineage import staged
 
 BITS_PER_KEY = 3
 KEYS_PER_WORD = 6
-MAX_WORDS = 1 << 23
+WORDS_PER_PAGE = 64
+MAX_WORDS = 1 << 25
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The non-zero `words` of a filter that is `word_count` words long."""
+    """The `pages` with any bit set of a filter that is `word_count` words long."""
 
-    words: DataFrame
+    pages: DataFrame
     word_count: int
 
     @classmethod
@@ -34,18 +36,32 @@ class BloomFilter:
         """
         word_count = min(max(math.ceil(rows.count() / KEYS_PER_WORD), 1), max_words)
         bits = f"array_distinct(array({', '.join(_bits(key))}))"
-        counters = rows.selectExpr(f"{_word(key, word_count)} AS _word", f"explode({bits}) AS bit")
-        set_bits = counters.groupBy("_word", "bit").count().where(f"count >= {seen:d}")
-        return cls(staged(set_bits.groupBy("_word").agg(F.bit_or("bit").alias("_bits"))), word_count)
+        counters = rows.selectExpr(f"{_word(key, word_count)} AS word", f"explode({bits}) AS bit")
+        set_bits = counters.groupBy("word", "bit").count().where(f"count >= {seen:d}")
+        return cls(staged(_pages(set_bits)), word_count)
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose `key` may be in the filter, and those whose key is certainly not. Neither is shuffled."""
-        mask = f"({' | '.join(_bits(key))})"
-        probed = rows.join(F.broadcast(self.words), F.expr(f"_word = {_word(key, self.word_count)}"), "left")
-        hit = F.expr(f"(_bits & {mask}) <=> {mask}")
+        word, mask = _word(key, self.word_count), f"({' | '.join(_bits(key))})"
+        probed = rows.join(F.broadcast(self.pages), F.expr(f"_page = {word} DIV {WORDS_PER_PAGE}"), "left")
+        hit = F.expr(f"(_words[INT({word} % {WORDS_PER_PAGE})] & {mask}) <=> {mask}")
         return probed.where(hit).select(*rows.columns), probed.where(~hit).select(*rows.columns)
 
 
+def _pages(set_bits: DataFrame) -> DataFrame:
+    """Gather each `bit` of each `word` into the `_words` of its `_page`, with one shuffle for both steps."""
+    words = f"transform(sequence(0L, {WORDS_PER_PAGE - 1}), place -> coalesce(try_element_at(by_place, place), 0))"
+    return (
+        set_bits.selectExpr(f"word DIV {WORDS_PER_PAGE} AS _page", f"word % {WORDS_PER_PAGE} AS place", "bit")
+        .repartition("_page")
+        .groupBy("_page", "place")
+        .agg(F.bit_or("bit").alias("bits"))
+        .groupBy("_page")
+        .agg(F.expr("map_from_entries(collect_list(struct(place, bits))) AS by_place"))
+        .selectExpr("_page", f"{words} AS _words")
+    )
+
+
 def _word(key: str, word_count: int) -> str:
     return f"pmod(shiftright(xxhash64({key}), {6 * BITS_PER_KEY}), {word_count})"
 
