@@ -46,6 +46,16 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert planted(results[-1].where("piece = 0")) == mixed
 
 
+def test_later_stages_cope_with_odd_rows_that_no_filter_has_taken_out(spark, tmp_path):
+    folder = deliver(spark, tmp_path, ODD_ROWS, [])
+    given = spark.read.parquet(f"{folder}/documents.parquet")
+    unique, distinct, mixed, packed = (stage(spark, given, folder).collect() for _, stage in corpus_pipeline.STAGES[1:])
+    assert Counter(row.doc_id for row in unique) == Counter(ids(ODD_ROWS) - {9_000, -5})
+    assert Counter(row.doc_id for row in distinct) == Counter([*ids(ODD_ROWS) - {9_004, 2**62}, None])
+    assert mixed and set(mixed) <= set(given.collect())
+    assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+
+
 def test_without_labels_no_document_is_rejected(spark, tmp_path):
     folder = deliver(spark, tmp_path, [], [])
     assert corpus_pipeline.keep_good_quality(spark, documents(spark, JUNK), folder).count() == len(JUNK)
