@@ -8,6 +8,9 @@ block's budget. The candidates are verified by their cosine in double precision.
 A pair belongs to the first block in which it is close, and there to the higher of its two cells, so it is seen
 once and links can be counted where they are found. Pairs never leave a task, identical vectors go through the join
 as one, and a crowded cell is compared in tiles of bounded size.
+
+A vector is a member of many tiles, so the join carries only its outline, one byte per coordinate. The vector itself
+is fetched just for the tiles in which its outline finds a partner.
 """
 
 import math
@@ -30,11 +33,15 @@ from paywarden.operators.lineage import staged
 # tasks agree on the block to which a pair belongs.
 SCALE = 32_000
 
+# An outline counts the same coordinates in steps of this size.
+OUTLINE_STEP = 256
+
 # Cells narrower than a quarter of an axis would mostly add visitors.
 MAX_HALVINGS_PER_AXIS = 2
 
+_TILE = ("space", "block", "cell", "low", "high")
 _PLACED_SCHEMA = """
-    space BIGINT, point BIGINT, vec_id BIGINT, copies BIGINT, vector {vector_type}, codes BINARY,
+    space BIGINT, point BIGINT, vec_id BIGINT, copies BIGINT, vector {vector_type}, codes BINARY, outline BINARY,
     places ARRAY<STRUCT<block: BIGINT, cell: BIGINT, resident: BOOLEAN>>"""
 
 
@@ -57,7 +64,7 @@ class SubspaceJoin:
         return np.linalg.qr(np.random.default_rng(self.seed).standard_normal((padded, dims)))[0].T
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each point's rotated `codes` and its `places` in the grids, which have been halved `halvings` times."""
+        """Add each point's rotated `codes`, their `outline`, and its `places` in grids halved `halvings` times."""
         rotation = cache(self.rotation)
         for batch in batches:
             grids = np.column_stack([batch["vector"].value_lengths(), batch["halvings"]])
@@ -66,7 +73,9 @@ class SubspaceJoin:
                 vectors, norms = _matrix(points["vector"])
                 codes = np.rint(vectors / norms[:, None] @ rotation(dims) * SCALE).astype(np.int16)
                 places = self._places(codes.reshape(len(codes), -1, self.block_dims), halvings)
-                yield points.append_column("codes", [row.tobytes() for row in codes]).append_column("places", places)
+                for name, rows in (("codes", codes), ("outline", (codes // OUTLINE_STEP).astype(np.int8))):
+                    points = points.append_column(name, [row.tobytes() for row in rows])
+                yield points.append_column("places", places)
 
     def _places(self, codes: np.ndarray, halvings: int) -> pa.ListArray:
         """Per point and block, its own cell and the higher cells that come within the budget of it."""
@@ -87,20 +96,19 @@ class SubspaceJoin:
         places = pa.StructArray.from_arrays([rows % blocks, cells, cells == homes[rows]], ["block", "cell", "resident"])
         return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(count + 1) * blocks).astype(np.int32), places)
 
+    def screen(self, tile: pa.Table) -> pa.Table:
+        """The members that may have a link in the tile, whatever their outlines leave out."""
+        outlines = self._blocks(tile["outline"], np.int8)
+        radius, error = math.sqrt(self.budget(outlines.shape[1])) / OUTLINE_STEP, math.sqrt(self.block_dims)
+        surely_close = (radius - error) ** 2 if radius > error else -1
+        left, right, close = _candidates(tile, outlines, (radius + error) ** 2, surely_close)
+        return tile.drop_columns(["outline"]).take(np.union1d(left[close.any(axis=1)], right[close.any(axis=0)]))
+
     def compare(self, tile: pa.Table) -> pa.Table:
         """For each point with links in the tile: how many vectors they reach, and an id to which they connect it."""
-        block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
-        lanes, resident, copies, ids = (tile[name].to_numpy() for name in ("lane", "resident", "copies", "vec_id"))
-        codes = np.frombuffer(b"".join(tile["codes"].to_pylist()), np.int16).reshape(len(tile), -1, self.block_dims)
-        budget, left, right = self.budget(codes.shape[1]), np.flatnonzero(lanes == low), np.flatnonzero(lanes == high)
-
-        close = _within(codes[left, block], codes[right, block], budget) & (resident[left, None] | resident[right])
-        if low == high:
-            close = np.triu(close, 1)
-        in_rows, in_columns = close.any(axis=1), close.any(axis=0)
-        left, right, close = left[in_rows], right[in_columns], close[in_rows][:, in_columns]
-        for earlier in range(block):
-            close &= ~_within(codes[left, earlier], codes[right, earlier], budget)
+        copies, ids, codes = tile["copies"].to_numpy(), tile["vec_id"].to_numpy(), self._blocks(tile["codes"], np.int16)
+        budget = self.budget(codes.shape[1])
+        left, right, close = _candidates(tile, codes, maybe_close=budget, surely_close=budget)
         vectors, norms = _matrix(tile["vector"].combine_chunks())
         linked = close & (vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= self.threshold)
 
@@ -112,6 +120,9 @@ class SubspaceJoin:
         outcome = pa.table({"point": tile["point"], "reached": reached, "source": ids, "target": roots})
         return outcome.filter(reached > 0)
 
+    def _blocks(self, packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
+        return np.frombuffer(b"".join(packed.to_pylist()), dtype).reshape(len(packed), -1, self.block_dims)
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin(), within: str = "label"
@@ -151,7 +162,7 @@ def near_duplicate_vectors(
 
 
 def _range_join(points: DataFrame, join: SubspaceJoin) -> DataFrame:
-    """Give each group grids as fine as its size warrants, and compare every pair of lanes of every cell."""
+    """Give each group grids as fine as its size warrants, screen their tiles by outline and verify what is left."""
     finest = min(MAX_HALVINGS_PER_AXIS * join.block_dims, 62)
     halvings = f"INT(least(greatest(ceil(log2(count(*) / {join.cell_rows})), 0), {finest}))"
     spaces = points.groupBy("group").agg(*named(space="min(point)", halvings=halvings, size="count(*)"))
@@ -160,24 +171,59 @@ def _range_join(points: DataFrame, join: SubspaceJoin) -> DataFrame:
         .select("space", "point", "vec_id", "copies", "vector", "halvings")
         .mapInArrow(join.place, _PLACED_SCHEMA.format(vector_type=dict(points.dtypes)["vector"]))
     )
-    members = placed.selectExpr("* EXCEPT (places)", "inline(places)")
-    members = members.selectExpr("*", "struct(space, block, cell) AS key")
-    # A lane has room for the residents of a usual cell and as many visitors.
-    crowded = members.groupBy("key").agg(*named(lanes=f"ceil(count(*) / {2 * join.cell_rows})")).where("lanes > 1")
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return join.screen(tile)
 
     def compare(tile: pa.Table) -> pa.Table:
         return join.compare(tile)
 
+    members = _tile_members(placed, join.cell_rows)
+    screened = staged(members.groupBy(*_TILE).applyInArrow(screen, members.drop("outline").schema.toNullable()))
+    return (
+        lookup(screened, placed.select("point", "vec_id", "copies", "vector", "codes"), "point", "inner")
+        .groupBy(*_TILE)
+        .applyInArrow(compare, "point BIGINT, reached BIGINT, source BIGINT, target BIGINT")
+    )
+
+
+def _tile_members(placed: DataFrame, cell_rows: int) -> DataFrame:
+    """Each point's outline in every tile that it belongs to. A tile is a pair of lanes of one cell."""
+    members = placed.selectExpr("space", "point", "outline", "inline(places)")
+    members = members.selectExpr("*", "struct(space, block, cell) AS key")
+    # A lane has room for the residents of a usual cell and as many visitors.
+    crowded = members.groupBy("key").agg(*named(lanes=f"ceil(count(*) / {2 * cell_rows})")).where("lanes > 1")
     return (
         lookup(members, staged(crowded), "key")
         .fillna(1, "lanes")
         .selectExpr("*", "pmod(xxhash64(point), lanes) AS lane", "explode(sequence(0, lanes - 1)) AS other")
         .selectExpr("* EXCEPT (key, lanes, other)", "least(lane, other) AS low", "greatest(lane, other) AS high")
-        .groupBy("space", "block", "cell", "low", "high")
-        .applyInArrow(compare, "point BIGINT, reached BIGINT, source BIGINT, target BIGINT")
     )
 
 
+def _candidates(
+    tile: pa.Table, codes: np.ndarray, maybe_close: float, surely_close: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of the tile's two lanes, and which pairs of them may be close, overall and first in the tile's block.
+
+    Both limits are squared distances within one block. `surely_close` is negative if the codes are too coarse to tell.
+    """
+    block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
+    lanes, resident, whole = tile["lane"].to_numpy(), tile["resident"].to_numpy(), codes.reshape(len(tile), -1)
+    left, right = np.flatnonzero(lanes == low), np.flatnonzero(lanes == high)
+    close = _within(whole[left], whole[right], maybe_close * codes.shape[1]) & (resident[left, None] | resident[right])
+    if low == high:
+        close = np.triu(close, 1)
+    in_rows, in_columns = close.any(axis=1), close.any(axis=0)
+    left, right, close = left[in_rows], right[in_columns], close[in_rows][:, in_columns]
+    close &= _within(codes[left, block], codes[right, block], maybe_close)
+    for earlier in range(block):
+        if surely_close < 0 or not close.any():
+            break
+        close &= ~_within(codes[left, earlier], codes[right, earlier], surely_close)
+    return left, right, close
+
+
 def _matrix(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Vectors of one length as doubles, and their norms, which an exact scaling by powers of two keeps finite."""
     vectors = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
@@ -187,7 +233,8 @@ def _matrix(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _within(left: np.ndarray, right: np.ndarray, budget: float) -> np.ndarray:
     """Which rows of `left` and `right` lie within the squared distance of each other."""
-    left, right = left.astype(np.float64), right.astype(np.float64)
+    exact = np.float32 if left.dtype == np.int8 else np.float64
+    left, right = left.astype(exact), right.astype(exact)
     distances = -2 * left @ right.T
     distances += (left**2).sum(axis=1)[:, None]
     distances += (right**2).sum(axis=1)

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from paywarden.llm.embedding_dedup import SubspaceJoin, near_duplicate_vectors
@@ -56,5 +57,32 @@ def test_every_link_is_found_and_counted_once(spark, join):
     assert_same_rows(rows_of(found), brute_force(corpus(), join.threshold))
 
 
+def pairs_at(cosines: np.ndarray, dims: int) -> np.ndarray:
+    """Random unit vectors, followed by a partner for each at the given cosine."""
+    first, aside = np.linalg.qr(np.random.default_rng(2).standard_normal((len(cosines), dims, 2)))[0].transpose(2, 0, 1)
+    return np.vstack([first, first * cosines[:, None] + aside * np.sqrt(1 - cosines**2)[:, None]])
+
+
+def test_pairs_a_hair_from_the_threshold_are_decided_by_their_vectors(spark):
+    cosines = 0.98 + np.tile([1e-12, -1e-12], 100)
+    vectors = [vector for dims in (8, 64, 768) for vector in pairs_at(cosines, dims).tolist()]
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors)]
+    found = near_duplicate_vectors(embeddings(spark, rows), SubspaceJoin(cell_rows=128))
+    assert_same_rows(rows_of(found), brute_force(rows, 0.98))
+
+
+def test_only_points_with_a_likely_partner_have_their_vectors_fetched():
+    join, vectors = SubspaceJoin(), pairs_at(np.array([1 - 1e-6] * 3 + [0.8] * 97), 64)
+    (placed,) = join.place([pa.record_batch({"point": range(200), "vector": vectors.tolist(), "halvings": [0] * 200})])
+
+    def fetched(block: int) -> list[int]:
+        place = {"block": block, "lane": 0, "low": 0, "high": 0, "resident": True}
+        tile = {name: [value] * 200 for name, value in place.items()} | placed.select(["point", "outline"]).to_pydict()
+        return join.screen(pa.table(tile))["point"].to_pylist()
+
+    assert fetched(block=0) == [0, 1, 2, 100, 101, 102]
+    assert fetched(block=1) == []
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).isEmpty()
