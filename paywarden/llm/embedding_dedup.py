@@ -21,6 +21,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from paywarden.functions.expressions import named
@@ -39,6 +40,9 @@ OUTLINE_STEP = 256
 # Cells narrower than a quarter of an axis would mostly add visitors.
 MAX_HALVINGS_PER_AXIS = 2
 
+# The distances from this many points to a lane fit the processor's cache.
+STRIP_ROWS = 64
+
 _TILE = ("space", "block", "cell", "low", "high")
 _PLACED_SCHEMA = """
     space BIGINT, point BIGINT, vec_id BIGINT, copies BIGINT, vector {vector_type}, codes BINARY, outline BINARY,
@@ -121,7 +125,9 @@ class SubspaceJoin:
         return outcome.filter(reached > 0)
 
     def _blocks(self, packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
-        return np.frombuffer(b"".join(packed.to_pylist()), dtype).reshape(len(packed), -1, self.block_dims)
+        rows = pa.ListArray.from_arrays([0, len(packed)], packed.combine_chunks())
+        (joined,) = pc.binary_join(rows, pa.scalar(b"", packed.type))
+        return np.frombuffer(joined.as_buffer(), dtype).reshape(len(packed), -1, self.block_dims)
 
 
 def near_duplicate_vectors(
@@ -210,7 +216,10 @@ def _candidates(
     """
     block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
     lanes, resident, whole = tile["lane"].to_numpy(), tile["resident"].to_numpy(), codes.reshape(len(tile), -1)
-    left, right = np.flatnonzero(lanes == low), np.flatnonzero(lanes == high)
+    in_range = np.zeros(len(tile), bool)
+    for own, opposite in {(low, high), (high, low)}:
+        in_range |= _range_partners(codes[:, block], resident & (lanes == own), lanes == opposite, maybe_close)
+    left, right = np.flatnonzero(in_range & (lanes == low)), np.flatnonzero(in_range & (lanes == high))
     close = _within(whole[left], whole[right], maybe_close * codes.shape[1]) & (resident[left, None] | resident[right])
     if low == high:
         close = np.triu(close, 1)
@@ -224,6 +233,18 @@ def _candidates(
     return left, right, close
 
 
+def _range_partners(codes: np.ndarray, probing: np.ndarray, probed: np.ndarray, budget: float) -> np.ndarray:
+    """Which rows are part of a pair of two rows, one `probing` and one `probed`, within the squared distance."""
+    probing, probed, paired = np.flatnonzero(probing), np.flatnonzero(probed), np.zeros(len(codes), bool)
+    rows, columns = _distance_factors(codes[probing], codes[probed])
+    for start in range(0, len(probing), STRIP_ROWS):
+        row, column = np.divmod(np.flatnonzero(rows[start : start + STRIP_ROWS] @ columns <= budget), len(probed))
+        one, other = probing[start + row], probed[column]
+        different = one != other
+        paired[one[different]] = paired[other[different]] = True
+    return paired
+
+
 def _matrix(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Vectors of one length as doubles, and their norms, which an exact scaling by powers of two keeps finite."""
     vectors = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
@@ -233,9 +254,14 @@ def _matrix(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _within(left: np.ndarray, right: np.ndarray, budget: float) -> np.ndarray:
     """Which rows of `left` and `right` lie within the squared distance of each other."""
+    return np.matmul(*_distance_factors(left, right)) <= budget
+
+
+def _distance_factors(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product holds the exact squared distances from the rows of `left` to those of `right`."""
     exact = np.float32 if left.dtype == np.int8 else np.float64
     left, right = left.astype(exact), right.astype(exact)
-    distances = -2 * left @ right.T
-    distances += (left**2).sum(axis=1)[:, None]
-    distances += (right**2).sum(axis=1)
-    return distances <= budget
+    return (
+        np.column_stack([-2 * left, (left**2).sum(axis=1), np.ones(len(left), exact)]),
+        np.vstack([right.T, np.ones(len(right), exact), (right**2).sum(axis=1)]),
+    )
