@@ -27,17 +27,24 @@ LINKS_PER_TASK = 2_000_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(
+    vertices: DataFrame, edges: DataFrame, links_per_task: int = LINKS_PER_TASK, star_shaped: bool = False
+) -> DataFrame:
     """`component_id` (the smallest id in reach) and `component_size` of every vertex and edge end.
 
     `vertices` has `node_id`; `edges` has `source` and `target`, whose direction does not matter. Ids are
     non-null texts or numbers and may repeat. Both inputs are scanned more than once.
+
+    `star_shaped` says that most edges lead from the members of a group to its centre. The first pass then ranks
+    targets below sources, which spreads a star of any size over all tasks and still merges it at once. It affects
+    the cost, never the result.
     """
     links = edges.select("source", "target").union(vertices.select("node_id", "node_id"))
     passes = []
     link_count = links.count()
     while link_count or not passes:
-        merged = staged(_merge(links, link_count, links_per_task, seed=len(passes)))
+        ranked = _ranked(links, seed=len(passes), targets_lowest=star_shaped and not passes)
+        merged = staged(_merge(ranked, link_count, links_per_task))
         passes.append(merged.selectExpr("node_id", "survivors[0] AS leader"))
         others = "slice(survivors, 2, size(survivors))"
         links = merged.selectExpr("survivors[0] AS source", f"explode({others}) AS target").distinct()
@@ -51,18 +58,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame, links_per_task:
     return lookup(leaders, components, "leader").drop("leader")
 
 
-def _merge(links: DataFrame, link_count: int, links_per_task: int, seed: int) -> DataFrame:
+def _ranked(links: DataFrame, seed: int, targets_lowest: bool) -> DataFrame:
+    """Add a random rank for each end, and the higher of the two as the link's `home`."""
+    source, target = f"xxhash64({seed}, source)", f"xxhash64({seed}, target)"
+    if targets_lowest:
+        source, target = f"shiftrightunsigned({source}, 1)", f"-1 - shiftrightunsigned({target}, 1)"
+    return links.select("*", *named(source_rank=source, target_rank=target, home="greatest(source_rank, target_rank)"))
+
+
+def _merge(ranked: DataFrame, link_count: int, links_per_task: int) -> DataFrame:
     """One pass: each vertex with the `survivors` it was merged into, at most one per task."""
-    tasks = task_count(links.sparkSession, link_count, links_per_task)
-    ranked = links.select(
-        "*",
-        *named(
-            source_rank=f"xxhash64({seed}, source)",
-            target_rank=f"xxhash64({seed}, target)",
-            home="greatest(source_rank, target_rank)",
-        ),
-    )
-    id_type = dict(links.dtypes)["source"]
+    tasks = task_count(ranked.sparkSession, link_count, links_per_task)
+    id_type = dict(ranked.dtypes)["source"]
     if link_count > links_per_task:
         ranked = _disperse_hubs(ranked, hub_size=link_count // tasks)
     return (

@@ -2,10 +2,12 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from paywarden.operators import components
 from paywarden.operators.components import connected_components
 from paywarden.operators.degrees import degrees
 from paywarden.operators.frames import small_frame
@@ -99,3 +101,17 @@ def test_converged_pagerank_is_within_its_bound_for_every_vertex(spark, money_ne
 def test_graphs_without_edges(spark, operator, lone_vertex):
     assert operator(*graph(spark, [], [])).collect() == []
     assert operator(*graph(spark, ["a"], [])).collect() == [("a", *lone_vertex)]
+
+
+def test_stars_are_merged_in_one_pass_however_many_tasks_share_them(spark):
+    edges = spark.range(3, 3_000).selectExpr("id AS source", "id % 3 AS target")
+    with patch.object(components, "staged", wraps=components.staged) as passes:
+        found = connected_components(spark.range(0).toDF("node_id"), edges, links_per_task=400, star_shaped=True)
+    assert passes.call_count == 1
+    assert sorted(map(tuple, found.collect())) == [(vertex, vertex % 3, 1_000) for vertex in range(3_000)]
+
+
+def test_chains_wrongly_announced_as_stars_are_still_connected(spark):
+    edges = spark.range(2, 200).selectExpr("id AS source", "id - 2 AS target")
+    found = connected_components(spark.range(200).toDF("node_id"), edges, links_per_task=150, star_shaped=True)
+    assert sorted(map(tuple, found.collect())) == [(vertex, vertex % 2, 100) for vertex in range(200)]
