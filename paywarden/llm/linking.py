@@ -79,7 +79,8 @@ def spanning_links(members: DataFrame, comparer: Comparer, size: BlockSize = Blo
 def components_of(links: DataFrame, id_column: str) -> DataFrame:
     """Each id that occurs in the links with its `component_id`, the smallest id in reach."""
     no_vertices = links.selectExpr("source AS node_id").limit(0)
-    return connected_components(no_vertices, links).selectExpr(f"node_id AS {id_column}", "component_id")
+    components = connected_components(no_vertices, links, star_shaped=True)
+    return components.selectExpr(f"node_id AS {id_column}", "component_id")
 
 
 def _connect_tiles(rows: DataFrame, comparer: Comparer, size: BlockSize, only_visitors: bool) -> DataFrame:
