@@ -1,12 +1,15 @@
 """Finding licences by the Dice coefficient of word bigrams, with built-in functions alone.
 
-A licence may be a whole file, a header or one line, so each text is compared whole, by paragraph and by line. A
-passage of a bigrams can reach the threshold t with a template of b bigrams only if 2 min(a, b) >= t (a + b). The
-sizes that a template admits are therefore the key of a broadcast join, and most passages meet no template at all.
-The same bound says how many of a template's bigrams a match may lack, so a passage without any of the template's
-longest words need not even be split. Texts are never shuffled, and the broadcasts hold nothing but the templates.
+A licence may stand anywhere in a text, so a template is compared with the whole text, each paragraph, each line and
+each run of lines of about its length.
+
+A passage of a bigrams can reach the threshold t with a template of b bigrams only if 2 min(a, b) >= t (a + b). That
+bounds the length of a run and says how many of a template's bigrams a match must have. So a text without any of the
+template's longest words need not be split, and passages are scored only where enough of its bigrams lie close
+together. Texts are never shuffled, only the places of their matches.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -15,7 +18,7 @@ from importlib.resources import files
 from itertools import batched, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from paywarden.functions.expressions import literal, named, one_of
@@ -56,12 +59,19 @@ NOTICE_NAMES = {
         "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
     ),
 }
+RESERVED = "all-rights-reserved"
 
 _NORMALISED = "replace(lower(text), 'licenc', 'licens')"
 _WORD = literal(r"[\p{L}\p{N}]+")
-_LINE_BREAK = literal(r"\n")
+_LINE_BREAK = literal("\n")
 # A line without letters or digits, such as a bare comment marker, ends a paragraph.
 _PARAGRAPH_BREAK = literal(r"\n[^\p{L}\p{N}\n]*\n")
+# What a word opens. Each level includes those below it.
+_LINE, _PARAGRAPH, _TEXT = 1, 2, 3
+# Matches meet their rivals in zones of this many words, so that a long text makes no large group.
+_ZONE_WORDS = 256
+
+_TEMPLATE_SCHEMA = "template INT, license STRING, length INT, wording ARRAY<BIGINT>, fewest INT, extent INT"
 
 
 class Template(NamedTuple):
@@ -83,7 +93,7 @@ def built_in_templates() -> list[Template]:
         for cited_as in citations
         for opening in NOTICE_OPENINGS
     ]
-    reserved = Template("all-rights-reserved", "All rights reserved")
+    reserved = Template(RESERVED, "All rights reserved")
     return [*texts, *(grant for grant in grants if uses[grant.text] == 1), *notices, reserved]
 
 
@@ -92,57 +102,53 @@ def scan_licenses(
 ) -> DataFrame:
     """Per `doc_id`: the `license` that fits best, its `dice` coefficient, and the `licenses` of all its passages.
 
-    Letter case, punctuation and the spelling "licence" are ignored. Ties go to the longer template, then to the
-    first name. A document without a match, such as an empty one, has nulls and an empty list. Rows that share an
-    id, null included, are one document.
+    "All rights reserved" heads many a licence, so it is the `license` only where nothing else matches.
+
+    Letter case, punctuation and the spelling "licence" are ignored. Where passages overlap, the better match takes
+    the words, so a licence does not bring its near relatives into the list. Ties go to the longer template, then to
+    the first name. A document without a match, such as an empty one, has nulls and an empty list. Rows that share
+    an id, null included, are one document.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     spark, least_dice = documents.sparkSession, Fraction(threshold).limit_denominator(1_000)
-    above, below = least_dice.as_integer_ratio()
     chosen = built_in_templates() if templates is None else templates
     wordings = small_frame(spark, chosen, "license STRING, text STRING")
-    known = _with_bigrams(wordings.selectExpr("license", f"{_NORMALISED} AS passage")).where("size > 0").collect()
-
-    def reaches(shared: str, sizes: str) -> str:
-        return f"2L * {below} * {shared} >= {above}L * ({sizes})"
+    known = _with_bigrams(wordings.selectExpr("license", f"{_NORMALISED} AS whole")).collect()
+    known = [template for template in known if template.bigrams]
 
-    vocabulary = sorted({0, *(bigram for template in known for bigram in template.bigrams)})
-    candidates = computed_once(
-        _with_bigrams(_passages(documents, _key_words((template.words for template in known), least_dice))),
-        "familiar",
-        f"filter(bigrams, bigram -> {one_of('bigram', vocabulary)})",
-    ).where(reaches("cardinality(familiar)", "size + cardinality(familiar)"))
-
-    records = [(number, each.license, each.size, each.bigrams) for number, each in enumerate(known)]
-    table = small_frame(spark, records, "template INT, license STRING, length BIGINT, wording ARRAY<BIGINT>")
-    admitted = table.selectExpr("*", f"explode(sequence(1, length * {2 * below} DIV {above})) AS size").where(
-        reaches("least(size, length)", "size + length")
-    )
-    pairs = candidates.join(F.broadcast(admitted.select("size", "template")), "size")
-    pairs = pairs.join(F.broadcast(table), "template")
-    rank = "struct(-2D * shared / (size + length) AS negated_dice, -length AS negated_length, license)"
-    matches = (
-        computed_once(pairs, "shared", "cardinality(array_intersect(familiar, wording))")
-        .where(reaches("shared", "size + length"))
-        .groupBy("doc_id", F.xxhash64("bigrams"))
-        .agg(*named(best=f"min({rank})"))
-    )
+    key_words = _key_words((template.words for template in known), least_dice)
+    has_key_word = literal(f"(?<![a-z])(?:{'|'.join(sorted(key_words))})")
+    texts = computed_once(documents.selectExpr(DOC_ID, "text"), "whole", _NORMALISED)
+    matches = _matches(_with_bigrams(texts.where(f"whole RLIKE {has_key_word}")), known, least_dice)
+    # Each occurrence of a template is narrowed to its best passage first, lest a looser one displace a neighbour.
+    occurrences = _unbeaten(matches, "rival.template = own.template", Fraction(1, 2))
+    leading = f"min_by(best, IF(best IS NULL, NULL, struct(best.license = {literal(RESERVED)}, best)))"
     return (
-        matches.select("doc_id", "best")
+        _unbeaten(occurrences, "rival.license != own.license", 1 - least_dice)
+        .select("doc_id", "best")
         .unionByName(documents.selectExpr(DOC_ID), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(*named(best="min(best)", licenses="sort_array(collect_set(best.license))"))
+        .agg(*named(best=leading, licenses="sort_array(collect_set(best.license))"))
         .selectExpr("doc_id", "best.license", "-best.negated_dice AS dice", "licenses")
     )
 
 
+def _fewest_shared(length: int, threshold: Fraction) -> int:
+    """How many of a template's distinct bigrams every match has."""
+    return math.ceil(length * threshold / (2 - threshold))
+
+
+def _reaches(shared: str, sizes: str, threshold: Fraction) -> str:
+    return f"2L * {threshold.denominator} * {shared} >= {threshold.numerator}L * ({sizes})"
+
+
 def _key_words(templates: Iterable[Sequence[str]], threshold: Fraction) -> set[str]:
     """Words of which every match has one: each template's longest, until they touch more bigrams than it may lack."""
     keys = set()
     for words in templates:
         untouched = set(pairwise(words))
-        fewest_shared = len(untouched) * threshold / (2 - threshold)
+        fewest_shared = _fewest_shared(len(untouched), threshold)
         for word in sorted(words, key=len, reverse=True):
             if len(untouched) < fewest_shared:
                 break
@@ -151,22 +157,97 @@ def _key_words(templates: Iterable[Sequence[str]], threshold: Fraction) -> set[s
     return keys
 
 
-def _passages(documents: DataFrame, key_words: Iterable[str]) -> DataFrame:
-    """Each normalised text, paragraph and line in which one of the key words occurs, as a `passage`."""
-    has_key_word = literal(f"(?<![a-z])(?:{'|'.join(sorted(key_words))})")
-    parts = f"array_distinct(concat(array(whole), split(whole, {_PARAGRAPH_BREAK}), split(whole, {_LINE_BREAK})))"
+def _matches(texts: DataFrame, known: Sequence[Row], threshold: Fraction) -> DataFrame:
+    """Per `doc_id` and `fingerprint` of a text: the `best` match of each template from each word on."""
+    held = "array_distinct(slice(bigrams, span.start + 1, span.end - span.start))"
+    counts = "cardinality(own) AS size, cardinality(array_intersect(own, wording)) AS shared"
+    scored = f"transform(array({held}), own -> struct(span.start AS start, span.end AS end, {counts}))[0]"
+    rank = "-2D * shared / (size + length) AS negated_dice, -length AS negated_length, license, template, start, end"
+    return (
+        _with_spans(_with_templates(texts, known, threshold), threshold)
+        .selectExpr("*", f"inline(transform(spans, span -> {scored}))")
+        .where(_reaches("shared", "size + length", threshold))
+        .groupBy("doc_id", "fingerprint", "template", "start")
+        .agg(*named(best=f"min(struct({rank}))"))
+    )
+
+
+def _with_templates(texts: DataFrame, known: Sequence[Row], threshold: Fraction) -> DataFrame:
+    """Each text and its layout, once for every template of which it has enough bigrams.
+
+    A template's `length` counts its distinct bigrams, and its `extent` counts them with repeats.
+    """
+    records, tests = [], ["NULL"]
+    for number, each in enumerate(known):
+        wording = sorted(set(each.bigrams))
+        fewest = _fewest_shared(len(wording), threshold)
+        records.append((number, each.license, len(wording), wording, fewest, len(each.bigrams)))
+        shared = f"cardinality(array_intersect(array({', '.join(map(literal, wording))}), own))"
+        tests.append(f"IF(cardinality(own) >= {fewest} AND {shared} >= {fewest}, {number}, NULL)")
+    vocabulary = sorted({0, *(bigram for template in known for bigram in template.bigrams)})
+    familiar = f"array_distinct(filter(bigrams, bigram -> {one_of('bigram', vocabulary)}))"
+    possible = f"CAST(transform(array({familiar}), own -> array_compact(array({', '.join(tests)})))[0] AS ARRAY<INT>)"
+    candidates = _with_layout(computed_once(texts, "possible", possible).where("cardinality(possible) > 0"))
+    pairs = candidates.selectExpr("*", "explode(possible) AS template")
+    return pairs.join(F.broadcast(small_frame(texts.sparkSession, records, _TEMPLATE_SCHEMA)), "template")
+
+
+def _with_layout(texts: DataFrame) -> DataFrame:
+    """Add a `fingerprint`, what each word `opens`, and the text, its paragraphs and its lines as `parts`.
+
+    `start` and `end` are the positions of a part's first and last word. The place after the last word opens a text.
+    """
+    level = f"""CASE WHEN place IN (0, cardinality(words)) THEN {_TEXT}
+        WHEN contains(gap, {_LINE_BREAK}) THEN IF(gap RLIKE {_PARAGRAPH_BREAK}, {_PARAGRAPH}, {_LINE})
+        ELSE 0 END"""
+    marked = computed_once(texts, "opens", f"transform(split(whole, {_WORD}), (gap, place) -> {level})")
+    places = "filter(sequence(0, cardinality(words)), place -> opens[place] >= level)"
+    size = "cardinality(array_distinct(slice(bigrams, cuts[before] + 1, cut - 1 - cuts[before])))"
+    part = f"struct(cuts[before] AS start, cut - 1 AS end, {size} AS size)"
+    between = f"transform(slice(cuts, 2, cardinality(cuts)), (cut, before) -> {part})"
+    parts = f"flatten(transform(transform(sequence({_LINE}, {_TEXT}), level -> {places}), cuts -> {between}))"
+    return computed_once(marked.selectExpr("*", "xxhash64(whole) AS fingerprint"), "parts", parts)
+
+
+def _with_spans(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add the `spans` of all passages that can match the template.
+
+    `hits` are the places of the template's bigrams. A run can start only where it has the `fewest` of them in reach.
+    """
+    above, below = threshold.as_integer_ratio()
+    reach = f"CAST(extent * {2 * below - above}L DIV {above} AS INT)"
+    hits = "filter(sequence(0, cardinality(bigrams) - 1), place -> array_contains(wording, bigrams[place]))"
+    anchors = "slice(hits, 1, cardinality(hits) - fewest + 1)"
+    earliest = f"greatest(0, get(hits, nth - 1) + 1, hits[nth + fewest - 1] + 1 - {reach})"
+    starts = f"flatten(transform({anchors}, (hit, nth) -> IF({earliest} <= hit, sequence({earliest}, hit), array())))"
+    in_reach = f"sequence(start + fewest, least(start + {reach}, cardinality(bigrams)))"
+    ends = f"IF(opens[start] >= {_LINE}, filter({in_reach}, end -> opens[end + 1] >= {_LINE}), array())"
+    runs = f"flatten(transform({starts}, start -> transform({ends}, end -> struct(start AS start, end AS end))))"
+    fitting = f"filter(parts, part -> {_reaches('least(part.size, length)', 'part.size + length', threshold)})"
+    spans = f"concat({runs}, transform({fitting}, part -> struct(part.start AS start, part.end AS end)))"
+    return computed_once(computed_once(pairs, "hits", hits), "spans", spans)
+
+
+def _unbeaten(matches: DataFrame, competes: str, share: Fraction) -> DataFrame:
+    """Drop each match of which a better one covers more than `share`, if `competes` holds for `own` and `rival`."""
+    overlap = "least(own.end, rival.end) - greatest(own.start, rival.start)"
+    covers = f"{share.denominator}L * ({overlap}) > {share.numerator}L * (own.end - own.start)"
+    beaten = f"exists(slice(ranked, 1, better), rival -> {competes} AND {covers})"
+    zones = f"explode(sequence(best.start DIV {_ZONE_WORDS}, best.end DIV {_ZONE_WORDS})) AS zone"
     return (
-        computed_once(documents.selectExpr(DOC_ID, "text"), "whole", _NORMALISED)
-        .where(f"whole RLIKE {has_key_word}")
-        .selectExpr("doc_id", f"explode({parts}) AS passage")
-        .where(f"passage RLIKE {has_key_word}")
+        matches.selectExpr("*", zones)
+        .groupBy("doc_id", "fingerprint", "zone")
+        .agg(*named(ranked="sort_array(collect_list(best))"))
+        .selectExpr("*", f"inline(transform(ranked, (own, better) -> struct(own AS best, {beaten} AS beaten)))")
+        .groupBy("doc_id", "fingerprint", "best")
+        .agg(*named(beaten="bool_or(beaten)"))
+        .where("NOT beaten")
+        .drop("beaten")
     )
 
 
-def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Add each `passage`'s `words`, the hashes of its distinct `bigrams`, and their number as its `size`."""
-    words = f"regexp_extract_all(passage, {_WORD}, 0)"
-    followers = "slice(words, 2, cardinality(words))"
-    bigrams = f"array_distinct(transform({followers}, (word, before) -> xxhash64(words[before], word)))"
-    with_bigrams = computed_once(computed_once(passages, "words", words), "bigrams", bigrams)
-    return with_bigrams.selectExpr("* EXCEPT (passage)", "cardinality(bigrams) AS size")
+def _with_bigrams(texts: DataFrame) -> DataFrame:
+    """Add the `words` of each `whole` text and the hashes of its `bigrams`, both in order."""
+    words = f"regexp_extract_all(whole, {_WORD}, 0)"
+    bigrams = "transform(slice(words, 2, cardinality(words)), (word, before) -> xxhash64(words[before], word))"
+    return computed_once(computed_once(texts, "words", words), "bigrams", bigrams)

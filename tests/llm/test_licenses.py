@@ -1,6 +1,7 @@
 """The licence scan against the Dice coefficient of every passage with every template."""
 
-from itertools import pairwise
+from fractions import Fraction
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 import regex
@@ -32,16 +33,46 @@ ROWS = [
 ]
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(regex.findall(r"[\p{L}\p{N}]+", text.lower().replace("licenc", "licens"))))
+def words(text: str) -> list[str]:
+    return regex.findall(r"[\p{L}\p{N}]+", text.lower().replace("licenc", "licens"))
+
+
+def bigrams(text: str) -> list[tuple[str, str]]:
+    return list(pairwise(words(text)))
+
+
+def unbeaten(matches: list[tuple], competes, share: Fraction) -> list[tuple]:
+    def covers(rival: tuple, own: tuple) -> bool:
+        return min(own[-1], rival[-1]) - max(own[-2], rival[-2]) > share * (own[-1] - own[-2])
+
+    ranked = sorted(matches)
+    return [
+        own
+        for place, own in enumerate(ranked)
+        if not any(competes(rival, own) and covers(rival, own) for rival in ranked[:place])
+    ]
 
 
 def brute_force(text: str, wordings: list[tuple], threshold: float) -> tuple:
-    matches = []
-    for own in map(bigrams, {text, *regex.split(r"\n[^\p{L}\p{N}\n]*\n", text), *text.split("\n")}):
-        best = min((-2 * len(own & other) / (len(own) + len(other)), -len(other), name) for name, other in wordings)
-        matches += [best] * (-best[0] >= threshold)
-    return (min(matches)[2], -min(matches)[0], sorted({name for *_, name in matches})) if matches else (None, None, [])
+    pairs, least, occurrences = bigrams(text), Fraction(str(threshold)), []
+    splits = [text], regex.split(r"\n[^\p{L}\p{N}\n]*\n", text), text.split("\n")
+    cuts = [sorted({0, *accumulate(len(words(part)) for part in parts)}) for parts in splits]
+    for number, (name, wording) in enumerate(wordings):
+        other, reach, found = set(wording), int(len(wording) * (2 - least) / least), []
+        spans = {(start, stop - 1) for level in cuts for start, stop in pairwise(level)}
+        spans |= {(start, stop - 1) for start, stop in combinations(cuts[-1], 2) if stop - 1 - start <= reach}
+        for start, end in spans if other.intersection(pairs) else ():
+            own = set(pairs[start:end])
+            dice = 2 * len(own & other) / (len(own) + len(other))
+            found += [(-dice, -len(other), name, number, start, end)] * (dice >= threshold)
+        occurrences += unbeaten(found, lambda rival, own: True, Fraction(1, 2))
+    matches = unbeaten(occurrences, lambda rival, own: rival[2] != own[2], 1 - least)
+    best = min(matches, key=lambda match: (match[2] == "all-rights-reserved", match), default=None)
+    return (best[2], -best[0], sorted({match[2] for match in matches})) if matches else (None, None, [])
+
+
+def scanned(spark, texts: list[str]) -> list[tuple]:
+    return [row[1:] for row in scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()]
 
 
 @pytest.mark.parametrize("threshold", [0.85, 0.6])
@@ -57,6 +88,27 @@ def test_files_headers_and_notices_get_their_licence(spark):
     assert found[5].licenses == ["CC-BY-NC-SA-4.0", "all-rights-reserved"]
 
 
+def test_every_template_is_found_among_the_lines_of_a_long_text(spark):
+    # Made-up source files with a licence in a comment.
+    comments = ["\n".join(f"# {line}" for line in text.split("\n")) for _, text in TEMPLATES]
+    texts = [f"{prose(6, 400)}\n{comment}\n{prose(7, 400)}" for comment in comments]
+    assert scanned(spark, texts) == [(name, 1.0, [name]) for name, _ in TEMPLATES]
+
+
+def test_a_licence_goes_before_the_reservation_that_heads_it(spark):
+    # A made-up header that names its holder.
+    header = FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Acme")
+    [(name, _, names)] = scanned(spark, [f"All rights reserved.\n\n{header}\n\n{prose(13, 400)}"])
+    assert (name, names) == ("BSD-3-Clause", ["BSD-3-Clause", "all-rights-reserved"])
+
+
+def test_neighbouring_licences_are_all_listed_without_their_relatives(spark):
+    # A made-up file of several licences, one of them with a clause added.
+    longer = FULL_TEXTS["BSD-3-Clause"].replace("\n\nTHIS", f"\n\n{prose(8, 45)}\n\nTHIS")
+    text = "\n".join([prose(9, 300), "All rights reserved.", FULL_TEXTS["GPL-3.0"], longer, prose(10, 300)])
+    assert scanned(spark, [text]) == [("GPL-3.0", 1.0, ["BSD-3-Clause", "GPL-3.0", "all-rights-reserved"])]
+
+
 @pytest.mark.parametrize(
     ("rows", "templates", "expected"),
     [
