@@ -1,7 +1,7 @@
 """Finding licences by the Dice coefficient of word bigrams, with built-in functions alone.
 
-A licence may stand anywhere in a text, so a template is compared with the whole text, each paragraph, each line and
-each run of lines of about its length.
+A licence may stand anywhere in a text, so a template is compared with the whole text, each paragraph, each line,
+each run of lines of about its length, and each window of exactly as many words as it has.
 
 A passage of a bigrams can reach the threshold t with a template of b bigrams only if 2 min(a, b) >= t (a + b). That
 bounds the length of a run and says how many of a template's bigrams a match must have. So a text without any of the
@@ -66,8 +66,8 @@ _WORD = literal(r"[\p{L}\p{N}]+")
 _LINE_BREAK = literal("\n")
 # A line without letters or digits, such as a bare comment marker, ends a paragraph.
 _PARAGRAPH_BREAK = literal(r"\n[^\p{L}\p{N}\n]*\n")
-# What a word opens. Each level includes those below it.
-_LINE, _PARAGRAPH, _TEXT = 1, 2, 3
+# What a word opens. From a line upwards, each level includes those below it.
+_DENIAL, _LINE, _PARAGRAPH, _TEXT = -1, 1, 2, 3
 # Matches meet their rivals in zones of this many words, so that a long text makes no large group.
 _ZONE_WORDS = 256
 
@@ -106,8 +106,10 @@ def scan_licenses(
 
     Letter case, punctuation and the spelling "licence" are ignored. Where passages overlap, the better match takes
     the words, so a licence does not bring its near relatives into the list. Ties go to the longer template, then to
-    the first name. A document without a match, such as an empty one, has nulls and an empty list. Rows that share
-    an id, null included, are one document.
+    the first name. A wording right after "not" on its line, as in "not licensed under ...", is no notice.
+
+    A document without a match, such as an empty one, has nulls and an empty list. Rows that share an id, null
+    included, are one document.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -126,6 +128,7 @@ def scan_licenses(
     leading = f"min_by(best, IF(best IS NULL, NULL, struct(best.license = {literal(RESERVED)}, best)))"
     return (
         _unbeaten(occurrences, "rival.license != own.license", 1 - least_dice)
+        .where("NOT best.denied")
         .select("doc_id", "best")
         .unionByName(documents.selectExpr(DOC_ID), allowMissingColumns=True)
         .groupBy("doc_id")
@@ -161,14 +164,15 @@ def _matches(texts: DataFrame, known: Sequence[Row], threshold: Fraction) -> Dat
     """Per `doc_id` and `fingerprint` of a text: the `best` match of each template from each word on."""
     held = "array_distinct(slice(bigrams, span.start + 1, span.end - span.start))"
     counts = "cardinality(own) AS size, cardinality(array_intersect(own, wording)) AS shared"
-    scored = f"transform(array({held}), own -> struct(span.start AS start, span.end AS end, {counts}))[0]"
+    place = f"span.start AS start, span.end AS end, opens[span.start] = {_DENIAL} AS denied"
+    scored = f"transform(array({held}), own -> struct({place}, {counts}))[0]"
     rank = "-2D * shared / (size + length) AS negated_dice, -length AS negated_length, license, template, start, end"
     return (
         _with_spans(_with_templates(texts, known, threshold), threshold)
         .selectExpr("*", f"inline(transform(spans, span -> {scored}))")
         .where(_reaches("shared", "size + length", threshold))
         .groupBy("doc_id", "fingerprint", "template", "start")
-        .agg(*named(best=f"min(struct({rank}))"))
+        .agg(*named(best=f"min(struct({rank}, denied))"))
     )
 
 
@@ -199,6 +203,7 @@ def _with_layout(texts: DataFrame) -> DataFrame:
     """
     level = f"""CASE WHEN place IN (0, cardinality(words)) THEN {_TEXT}
         WHEN contains(gap, {_LINE_BREAK}) THEN IF(gap RLIKE {_PARAGRAPH_BREAK}, {_PARAGRAPH}, {_LINE})
+        WHEN words[place - 1] = 'not' AND trim(gap) = '' THEN {_DENIAL}
         ELSE 0 END"""
     marked = computed_once(texts, "opens", f"transform(split(whole, {_WORD}), (gap, place) -> {level})")
     places = "filter(sequence(0, cardinality(words)), place -> opens[place] >= level)"
@@ -212,7 +217,7 @@ def _with_layout(texts: DataFrame) -> DataFrame:
 def _with_spans(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """Add the `spans` of all passages that can match the template.
 
-    `hits` are the places of the template's bigrams. A run can start only where it has the `fewest` of them in reach.
+    `hits` are the places of the template's bigrams. A run or window starts only with the `fewest` of them in reach.
     """
     above, below = threshold.as_integer_ratio()
     reach = f"CAST(extent * {2 * below - above}L DIV {above} AS INT)"
@@ -221,7 +226,8 @@ def _with_spans(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     earliest = f"greatest(0, get(hits, nth - 1) + 1, hits[nth + fewest - 1] + 1 - {reach})"
     starts = f"flatten(transform({anchors}, (hit, nth) -> IF({earliest} <= hit, sequence({earliest}, hit), array())))"
     in_reach = f"sequence(start + fewest, least(start + {reach}, cardinality(bigrams)))"
-    ends = f"IF(opens[start] >= {_LINE}, filter({in_reach}, end -> opens[end + 1] >= {_LINE}), array())"
+    line_ends = f"IF(opens[start] >= {_LINE}, filter({in_reach}, end -> opens[end + 1] >= {_LINE}), array())"
+    ends = f"array_union({line_ends}, IF(start + extent <= cardinality(bigrams), array(start + extent), array()))"
     runs = f"flatten(transform({starts}, start -> transform({ends}, end -> struct(start AS start, end AS end))))"
     fitting = f"filter(parts, part -> {_reaches('least(part.size, length)', 'part.size + length', threshold)})"
     spans = f"concat({runs}, transform({fitting}, part -> struct(part.start AS start, part.end AS end)))"

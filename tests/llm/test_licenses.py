@@ -61,12 +61,15 @@ def brute_force(text: str, wordings: list[tuple], threshold: float) -> tuple:
         other, reach, found = set(wording), int(len(wording) * (2 - least) / least), []
         spans = {(start, stop - 1) for level in cuts for start, stop in pairwise(level)}
         spans |= {(start, stop - 1) for start, stop in combinations(cuts[-1], 2) if stop - 1 - start <= reach}
+        spans |= {(start, start + len(wording)) for start in range(len(pairs) - len(wording) + 1)}
         for start, end in spans if other.intersection(pairs) else ():
             own = set(pairs[start:end])
             dice = 2 * len(own & other) / (len(own) + len(other))
             found += [(-dice, -len(other), name, number, start, end)] * (dice >= threshold)
         occurrences += unbeaten(found, lambda rival, own: True, Fraction(1, 2))
     matches = unbeaten(occurrences, lambda rival, own: rival[2] != own[2], 1 - least)
+    denied = {len(words(text[: found.end()])) for found in regex.finditer(r"(?i)\bnot +\b", text)}
+    matches = [match for match in matches if match[-2] not in denied]
     best = min(matches, key=lambda match: (match[2] == "all-rights-reserved", match), default=None)
     return (best[2], -best[0], sorted({match[2] for match in matches})) if matches else (None, None, [])
 
@@ -109,6 +112,24 @@ def test_neighbouring_licences_are_all_listed_without_their_relatives(spark):
     assert scanned(spark, [text]) == [("GPL-3.0", 1.0, ["BSD-3-Clause", "GPL-3.0", "all-rights-reserved"])]
 
 
+def test_a_notice_may_share_its_line_with_other_words(spark):
+    # Made-up notices.
+    expected = {
+        "Copyright 2024 Acme Inc. All rights reserved.": ["all-rights-reserved"],
+        "Copyright 2024 Acme. Released under the MIT License.": ["MIT"],
+        "Text released under CC BY 4.0, code licensed under the ISC License, enjoy": ["CC-BY-4.0", "ISC"],
+        "Like it or not. All rights reserved.": ["all-rights-reserved"],
+        "This file is not licensed under the GNU General Public License, version 2, but sold.": [],
+        "Copyright 2024 Acme. This project is licensed under the Apache License, Version 1.1.": [],
+    }
+    assert [licenses for *_, licenses in scanned(spark, list(expected))] == list(expected.values())
+
+
+def test_every_template_is_found_in_running_text_without_line_breaks(spark):
+    texts = [" ".join([prose(11, 400), *text.split(), prose(12, 400)]) for _, text in TEMPLATES]
+    assert scanned(spark, texts) == [(name, 1.0, [name]) for name, _ in TEMPLATES]
+
+
 @pytest.mark.parametrize(
     ("rows", "templates", "expected"),
     [
