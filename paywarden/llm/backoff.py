@@ -4,6 +4,9 @@ The counts of all n-grams up to the model's order form a table that is partition
 exploded n-grams of every document. Nothing is pruned. A word scores the relative frequency of the longest n-gram
 that ends in it and was seen elsewhere, times a fixed factor for each word of context given up (Brants et al.,
 "Large language models in machine translation", 2007). The scores are summed per document.
+
+N-grams are told apart by 64-bit hashes, so among n distinct ones each has a chance of n in 2 ** 64 to share its
+count with another.
 """
 
 import math
@@ -16,9 +19,6 @@ from pyspark.sql import DataFrame
 from paywarden.llm.text import DOC_ID, TEXT_BYTES, one_by_one, window_hashes, word_hashes
 from paywarden.llm.totals import Blocking, NgramTally, with_corpus_totals
 
-# With this many bits to spare in its key, fewer than one n-gram in a million shares its count with another.
-SPARE_KEY_BITS = 20
-
 _SCORE_SCHEMA = "doc_id BIGINT, n_words BIGINT, n_backoffs BIGINT, log10_score DOUBLE"
 
 
@@ -39,7 +39,7 @@ def backoff_scores(
         raise ValueError("The order must be at least 1, and the factor above 0 and at most 1")
     model = _Model(order, factor)
     texts = documents.selectExpr(DOC_ID, TEXT_BYTES, f"IF({counted}, 1L, 0L) AS weight")
-    tally = NgramTally(model.ngrams, combine=(np.add,), spare_bits=SPARE_KEY_BITS)
+    tally = NgramTally(model.ngrams, combine=(np.add,))
     scores = with_corpus_totals(texts, tally, model.score_block, _SCORE_SCHEMA, blocking)
     return scores.selectExpr("*", "pow(10, -try_divide(log10_score, n_words)) AS perplexity")
 

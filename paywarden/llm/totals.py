@@ -48,13 +48,11 @@ class NgramTally:
     """What is totalled.
 
     `occurrences` explodes a block of documents into unsigned 64-bit keys and, for each function in `combine`, a
-    row of 64-bit figures. If `spare_bits` is given, keys are cut to that many bits more than it takes to number
-    the bytes of the corpus.
+    row of 64-bit figures.
     """
 
     occurrences: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
     combine: Sequence[np.ufunc]
-    spare_bits: int | None = None
 
 
 def with_corpus_totals(
@@ -69,8 +67,7 @@ def with_corpus_totals(
     wanted = task_count(texts.sparkSession, size, blocking.block_bytes)
     hops = max(math.ceil(math.log(wanted, blocking.fan_out)), 1)
     fan_out = math.ceil(wanted ** (1 / hops))
-    key_bits = 64 if tally.spare_bits is None else min(max(size.bit_length(), 30) + tally.spare_bits, 64)
-    post = _Post(tally, fan_out**hops, key_bits)
+    post = _Post(tally, fan_out**hops)
     first_span, *later_spans = (fan_out**hop for hop in reversed(range(hops)))
 
     def ask(block: pa.Table) -> pa.Table:
@@ -92,7 +89,6 @@ class _Post:
 
     tally: NgramTally
     parts: int
-    key_bits: int
 
     def totals(self, keys: np.ndarray, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys in order, their combined figures, and the place of each given key among them."""
@@ -105,13 +101,11 @@ class _Post:
         return ordered[starts], np.stack(combined), places
 
     def totals_of_block(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys, figures = self.tally.occurrences(block)
-        keys >>= np.uint64(64 - self.key_bits)
-        return self.totals(keys, figures)
+        return self.totals(*self.tally.occurrences(block))
 
     def parcels(self, sender: int, keys: np.ndarray, figures: np.ndarray, span: int) -> pa.Table:
         """Send each of the sorted keys to one of the `span` parts around its own; with a span of 1, to its own."""
-        homes = ((keys >> np.uint64(self.key_bits - 32)).astype(np.int64) * self.parts) >> 32
+        homes = ((keys >> np.uint64(32)).astype(np.int64) * self.parts) >> 32
         receivers = homes // span * span + sender % span
         starts = np.flatnonzero(run_starts(receivers))
         steps = np.diff(keys, prepend=np.uint64(0))

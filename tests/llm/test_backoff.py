@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from paywarden.llm.backoff import backoff_scores
+from paywarden.llm.text import window_hashes, word_hashes
 from paywarden.llm.totals import Blocking
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -50,5 +51,14 @@ def test_the_model_can_count_a_part_of_the_corpus_and_score_all_of_it(spark):
     assert_same_rows(rows_of(scores), brute_force(2, lambda doc_id: doc_id in range(51)))
 
 
+def test_ngrams_whose_hashes_differ_only_in_the_last_bits_are_counted_apart(spark):
+    # Made-up word pairs, picked because their hashes agree in the first 50 bits.
+    texts = ["w4368 w7462", "w8603 w8132"]
+    one, other = (window_hashes(word_hashes(text.encode()), 2).item() for text in texts)
+    assert 0 < one ^ other < 1 << 14
+    scores = backoff_scores(documents(spark, list(enumerate(texts))))
+    assert [row.n_backoffs for row in scores.collect()] == [1, 1]
+
+
 def test_no_documents_give_no_rows(spark):
     assert backoff_scores(documents(spark, [])).isEmpty()
