@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.functions.expressions import translate
-from paywarden.operators.sizing import fits_broadcast, parquet_files
+from paywarden.operators.sizing import fits_broadcast, parquet_files, row_in_file
 
 # The search for hot keys reads at most this much, and reports only values that it has seen often enough.
 SAMPLED_FILES = 200
@@ -51,8 +51,7 @@ def salted_lookups(
     lanes = _hot_keys(rows if keys_from is None else keys_from, shuffled) if shuffled else {}
     if lanes:
         # Neither salt depends on the order in which rows arrive, so a retried task deals them out as before.
-        salt = "_metadata.row_index" if parquet_files(rows) else "spark_partition_id()"
-        rows = rows.selectExpr("*", f"{salt} AS _salt")
+        rows = rows.withColumn("_salt", row_in_file(rows) if parquet_files(rows) else F.spark_partition_id())
     for side, key in sides:
         rows = _join(rows, side if null_is_key else side.where(f"{key} IS NOT NULL"), key, how, lanes.get(key, {}))
     return rows.drop("_salt") if lanes else rows

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_TASK_ROWS = 25_000
@@ -23,6 +23,11 @@ def parquet_files(table: DataFrame) -> list[str]:
     return [path for path in table.inputFiles() if path.endswith(".parquet")]
 
 
+def row_in_file(table: DataFrame) -> Column:
+    """The place of each row of a Parquet scan in its file, even if the table has a column called `_metadata`."""
+    return table.metadataColumn("_metadata")["row_index"]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's limit for broadcast joins."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -45,4 +50,4 @@ def spread(table: DataFrame) -> DataFrame:
     tasks = min(cores, size // MIN_TASK_BYTES)
     if tasks < 2 or size >= cores * ROW_GROUP_BYTES or not 0 < len(parquet_files(table)) <= tasks // 2:
         return table
-    return table.repartition(tasks, F.expr(f"_metadata.row_index DIV {SPREAD_RUN_ROWS}"))
+    return table.repartition(tasks, F.floor(row_in_file(table) / SPREAD_RUN_ROWS))
