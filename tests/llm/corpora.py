@@ -11,7 +11,8 @@ from paywarden.operators.frames import small_frame
 # Names that the operators use for their own results and working columns.
 CLASHING_NAMES = """
     document row row_id digest fingerprint payload block group size count weight rate chance copies copy run shuffle_key
-    words passage piece start length ids offset sequence_id score label kept component_id _page _words _salt""".split()
+    words passage piece start length ids offset sequence_id score label kept component_id _page _words _salt
+    runs spans item_ids n_words _metadata""".split()
 
 
 def prose(seed: int, length: int, vocabulary: int = 5_000) -> str:
