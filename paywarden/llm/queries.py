@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.llm.backoff import backoff_scores
+from paywarden.llm.decontamination import decontaminate
 from paywarden.llm.embedding_dedup import near_duplicate_vectors
 from paywarden.llm.exact_dedup import exact_duplicates
 from paywarden.llm.language import fit_language_model, identify_languages, read_pieces
@@ -82,5 +83,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return classify_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of the benchmark, with a digest of the items found."""
+    cleaned = decontaminate(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return cleaned.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "BIGINT(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

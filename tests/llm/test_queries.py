@@ -14,8 +14,9 @@ from paywarden.llm.statements import statement
 from paywarden.llm.text import tokenizer_file
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
-# Made-up additions to the given tables: rows without content, and near copies of some vectors.
+# Made-up additions to the given tables: rows without content, a short benchmark item, and near copies of some vectors.
 ADDED_ROWS = {
+    "benchmark": "SELECT unnest([-1, -2, -10]) AS item_id, unnest([NULL, '?!', 'Of, THE']) AS text",
     "documents": "SELECT unnest([-1, -2]) AS doc_id, unnest([NULL, '']) AS text",
     "embeddings": """
         SELECT 1000 * step + vec_id AS vec_id, label, [x + step / 100 FOR x IN embedding]::FLOAT[] AS embedding
@@ -45,6 +46,7 @@ def remainders(doc_ids, modulus: int) -> np.ndarray:
 @pytest.mark.parametrize(
     "query",
     [
+        queries.benchmark_contamination,
         queries.exact_duplicate_documents,
         queries.near_duplicate_documents,
         queries.near_duplicate_embeddings,
