@@ -1,42 +1,71 @@
 """Simplifying JSON texts whose reader needs only the scalar members of the outermost object.
 
 Spark's parser refuses very long names and numbers and deep nesting even in members that it skips, and as a variant
-it silently drops a value that repeats a key. Only well-formed parts are replaced here, so a text is valid
-afterwards exactly if it was valid before.
+it silently drops a value that repeats a key. The few texts in which that could happen are validated and flattened here
+with built-in functions, in a fixed number of passes however deep they nest.
+
+A pattern checks that tokens follow each other as the grammar allows, which leaves only the pairing of brackets. A
+comma counts as closing one place for a value and opening the next. If k brackets open before the one at place p, then
+p - k close before it, so its depth needs no running sum. Sorted by depth and place, the brackets pair off one to one.
 """
 
 from paywarden.functions.expressions import literal
 
-# Each level takes one pass over the text, so this bounds the work that a single text can cause.
-MAX_FLATTENED_LEVELS = 10_000
-
-# Texts up to this length have no name or number that is too long for the parser.
+# Texts and tokens up to this length are within all of the parser's limits.
 _SHORT = 1_000
 
 # The tokens of RFC 8259. Possessive quantifiers keep matching linear and off the stack.
 _SPACE = r"[ \t\n\r]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-_SCALAR = f"{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null){_SPACE}"
-_MEMBER = f"{_SPACE}{_STRING}{_SPACE}:{_SCALAR}"
+_NAME = f"{_SPACE}{_STRING}{_SPACE}:"
+_LEAF = rf"(?:{_STRING}|{_NUMBER}|true|false|null|\{{{_SPACE}\}}|\[{_SPACE}\])"
 
-_INNERMOST = rf"\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}"
-_BULKY_VALUE = rf"{_SPACE}(?:{_INNERMOST}|(?=[-+.\deE]{{{_SHORT}}}){_NUMBER})"
-_NEXT_BULKY_VALUE = rf'\G((?:{_STRING}|[^":,\[]++|[:,\[](?!{_BULKY_VALUE}))*+[:,\[]){_BULKY_VALUE}'
-_LONG_NAME = rf'(?="(?:[^"\\]|\\.){{{_SHORT}}}+){_STRING}(?={_SPACE}:)'
-_NEXT_LONG_NAME = rf'\G((?:[^"]++|(?!{_LONG_NAME}){_STRING})*+){_LONG_NAME}'
+_AROUND_A_LEAF = rf"(?:{_SPACE}(?:\{{{_NAME}|\[(?!{_SPACE}\])))*+{_SPACE}{_LEAF}(?:{_SPACE}[\]}}])*+{_SPACE}"
+_IN_ORDER = rf"\A{_AROUND_A_LEAF}(?:,(?:{_NAME})?+{_AROUND_A_LEAF})*+\z"
+_STEP = rf"\G{_SPACE}([\]}}]|[\[{{,](?:{_NAME})?+{_SPACE}{_LEAF}?+)"
+_MEMBER = rf"\A[{{,]{_SPACE}({_STRING}){_SPACE}:{_SPACE}({_LEAF}?+)"
 
 
 def flattened(text: str) -> str:
-    """The text with `true` for every nested array or object and overlong number, and "" for every overlong name."""
-    is_long = f"octet_length({text}) > {_SHORT}"
-    brackets = f"octet_length({text}) - octet_length(replace(replace({text}, '{{'), '['))"
-    renamed = f"""IF({is_long}, regexp_replace({text}, {literal(_NEXT_LONG_NAME)}, '$1""'), {text})"""
-    passes = f"""aggregate(
-        sequence(1, least(greatest({brackets}, 1), {MAX_FLATTENED_LEVELS})),
-        named_struct('text', {renamed}, 'before', ''),
-        (state, level) -> IF(state.text = state.before, state, named_struct(
-            'text', regexp_replace(state.text, {literal(_NEXT_BULKY_VALUE)}, '$1true'),
-            'before', state.text)),
-        state -> state.text)"""
-    return f"IF({is_long} OR {brackets} > 1, {passes}, {text})"
+    """The object with `true` for every array or object in it, overlong numbers rounded, and no overlong names.
+
+    A text that is not one valid object stays invalid or becomes null.
+    """
+    depth_and_bracket = "sort_array(transform(filter(brackets, b -> {}), (b, k) -> struct({} AS depth, b AS bracket)))"
+    opening = depth_and_bracket.format("b.opens", "2 * k + 1 - b.place")
+    closing = depth_and_bracket.format("NOT b.opens", "b.place - 2 * k")
+    paired = """get(opening, 0).depth = 1 AND get(opening, 0).bracket.in_object
+        AND opening.depth = closing.depth AND opening.bracket.in_object = closing.bracket.in_object"""
+    members = f"transform(filter(opening, each -> each.depth = 1), each -> {_member('each.bracket.step')})"
+    rebuilt = f"IF({paired}, concat('{{', array_join({members}, ','), '}}'), NULL)"
+    flat = _where(rebuilt, closing=closing, opening=opening, brackets=_brackets(text))
+    return f"""CASE
+        WHEN octet_length({text}) <= {_SHORT} AND locate('{{', {text}, locate('{{', {text}) + 1) = 0 THEN {text}
+        WHEN {text} RLIKE {literal(_IN_ORDER)} THEN {flat} END"""
+
+
+def _brackets(text: str) -> str:
+    """Each bracket's `place`, whether it `opens` and is `in_object`, and its `step`: the name and scalar after it."""
+    in_object = f"step = '}}' OR step RLIKE {literal(_MEMBER)}"
+    sides = "IF(startswith(step, ','), array(false, true), array(step NOT IN ('}', ']')))"
+    of_step = f"transform({sides}, opens -> struct(opens AS opens, {in_object} AS in_object, step AS step))"
+    unplaced = f"flatten(transform(regexp_extract_all({text}, {literal(_STEP)}), step -> {of_step}))"
+    fields = ", ".join(f"b.{name} AS {name}" for name in ("opens", "in_object", "step"))
+    return f"transform({unplaced}, (b, place) -> struct(place AS place, {fields}))"
+
+
+def _member(step: str) -> str:
+    name, value = (f"regexp_extract({step}, {literal(_MEMBER)}, {group})" for group in (1, 2))
+    simple = f"""CASE
+        WHEN left(value, 1) IN ('', '[', '{{') THEN 'true'
+        WHEN left(value, 1) = '"' OR octet_length(value) < {_SHORT} THEN value
+        ELSE replace(STRING(DOUBLE(value)), 'Infinity', '1e999') END"""
+    return _where(f"IF(octet_length(name) < {_SHORT}, concat(name, ':', {simple}), NULL)", name=name, value=value)
+
+
+def _where(expression: str, **definitions: str) -> str:
+    """The expression with names for values that are computed once. A definition may use those after it."""
+    for name, value in definitions.items():
+        expression = f"transform(array({value}), {name} -> {expression})[0]"
+    return expression

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import time
 
 from paywarden.operators.frames import small_frame
 from paywarden.plans.requests import REQUEST_FLAGS, TEXT_DEFAULTS, answer_requests
@@ -24,8 +25,14 @@ ACCEPTED = [
     f'{{"amount": 5, "{"k" * 60_000}": 1, "x": {{"{"k" * 60_000}": 1}}}}',
     f'{{"amount": 5, "x": {"7" * 1_200}, "y": [-0.{"7" * 1_200}e5]}}',
     f'{{"x": {"[" * 1_100}{"]" * 1_100}, "y": {'{"z":' * 1_100}1{"}" * 1_100}, "amount": 5}}',
+    f'{{"amount": 5, "x": {"[" * 12_000}{"]" * 12_000}}}',
+    f'{{"amount": 5.{"0" * 1_200}, "pep_flag": 1.{"0" * 1_200}, "kyc_issue_flag": "0.{"0" * 1_200}"}}',
+    f'{{{" " * 1_200}"amount"{" " * 1_200}: 5, "x": [[ ], {{ }}]}}',
 ]
 REJECTED = [
+    *(f'{{"amount": {"7" * 1_200}}}', f'{{"amount": 5, "x": {"[" * 12_000}{"]" * 11_999}}}}}'),
+    *('{"x": {}}, "amount": 5}', '{"x": {"y": 1}}, "amount": 5, "z": {"y": 1', '{"amount": 5, "x": {"y": 1, 2}}'),
+    *('{"amount": 5, "x": [{}, "y": 1]}', '{"amount": 5, {}}', '[{"amount": 5}, {}]', '{"amount": 5, "x": {}}]'),
     *(None, "", " ", "null", "5", '"text"', "{}", '[{"amount": 5}]', '{"amount": 5', "{'amount': 5}", '{"amount": 5,}'),
     *('{"amount": 5} x', '{"amount": 5}{"amount": 6}', '{"amount": 5},{"amount": 6}', '{"amount": 5},{"seal":1}]'),
     *(f'{{"amount": {value}}}' for value in ("null", "true", '"5d"', "[5]", '""')),
@@ -89,6 +96,13 @@ def test_an_ignored_value_is_accepted_exactly_if_it_is_json(spark):
     assert [answer.accepted for answer in answers(spark, bodies)] == [bool(read_body(body)) for body in bodies]
 
 
+def test_a_body_of_any_depth_is_answered_in_about_linear_time(spark):
+    started = time.perf_counter()
+    (answer,) = answers(spark, [f'{{"x": {'[{"y":' * 100_000}0{"}]" * 100_000}, "amount": 12.5{"0" * 100_000}1}}'])
+    assert (answer.accepted, answer.amount) == (True, 12.5)
+    assert time.perf_counter() - started < 60
+
+
 def test_defaults_fill_what_is_absent(spark):
     bare, high, overruled = answers(
         spark, ['{"amount": 1500}', '{"amount": 1500.01, "pep_flag": 1}', '{"amount": 2000, "high_amount_flag": 0}']
