@@ -48,13 +48,13 @@ def checkpointed_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, (partial(checkpointed, rows) for rows in frames))
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them as Parquet.
+def staged(rows: DataFrame, *partitioned_by: str) -> DataFrame:
+    """Compute the rows now and keep them as Parquet, in a folder for each value of any columns given.
 
     Dearer to write than a checkpoint, but readers can skip columns and the optimizer sees the true size
     instead of an estimate that compounds from one iteration to the next.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partitioned_by) or None)
     return spark.read.schema(rows.schema).parquet(path)

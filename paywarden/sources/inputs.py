@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paywarden.functions.wording import Phrasebook
 from paywarden.sources.files import Files
 from paywarden.sources.schemas import INPUT_SCHEMAS
+from paywarden.sources.split_csv import read_split_csv
 from paywarden.sources.tables import MissingTableError
 
 # RFC 4180 with a header line. Spark's defaults would trim values and take backslashes and NULs for escapes.
@@ -24,11 +25,12 @@ _STRICT_CSV = {**CSV_DIALECT, "enforceSchema": "false", "mode": "FAILFAST"}
 
 # Input format: the file type and its read options. In 'csv' a value may hold line breaks, so each file is read
 # by one task and a large extract should come as a folder of parts. 'csv-lines' promises one record per line, which
-# lets Spark split a file of any size.
+# lets Spark split a file of any size. 'csv-split' allows both at the price of a shuffle; streams read it like 'csv'.
 INPUT_FORMATS = {
     "parquet": ("parquet", {}),
     "csv": ("csv", {**_STRICT_CSV, "multiLine": "true"}),
     "csv-lines": ("csv", _STRICT_CSV),
+    "csv-split": ("csv", {**_STRICT_CSV, "multiLine": "true"}),
 }
 
 
@@ -41,6 +43,7 @@ class InputFolder(Mapping[str, DataFrame]):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._file_type, self._options = INPUT_FORMATS[input_format]
+        self._finds_records = input_format == "csv-split"
         self._files = Files(spark, folder)
 
     def file_name(self, name: str) -> str:
@@ -54,6 +57,8 @@ class InputFolder(Mapping[str, DataFrame]):
         if name not in self:
             raise MissingTableError(f"{self.file_name(name)} is missing from {self.folder}")
         path = f"{self.folder}/{self.file_name(name)}"
+        if self._finds_records:
+            return read_split_csv(self.spark, path, INPUT_SCHEMAS[name], _STRICT_CSV)
         return self.spark.read.load(path, self._file_type, INPUT_SCHEMAS[name], **self._options)
 
     def __iter__(self) -> Iterator[str]:

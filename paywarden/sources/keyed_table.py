@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paywarden.operators.frames import union_all
 from paywarden.operators.joins import salted_lookups
-from paywarden.operators.ordering import top_per_group
+from paywarden.sources.layouts import Layout
 from paywarden.sources.tables import MissingTableError
 from paywarden.sources.versions import Version, VersionedFolder
 
@@ -19,39 +19,51 @@ MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 
 # The label of a snapshot ends in its number of buckets. A fold replaces the buckets that it holds.
 _SNAPSHOT, _FOLD = "snapshot", "fold"
-_BUCKET = "key_bucket"
+_BUCKET, _IS_REMOVAL = "key_bucket", "_is_removal"
 
 
 class KeyedTable:
-    """A snapshot and the changes stored since. A changed row replaces all rows with its key; null is one key.
+    """A snapshot and the changes stored since. Changed rows replace all rows with their key; null is one key.
 
     The snapshot is partitioned into hash buckets of the key and sorted by key within them. Reading applies the
     changes, and reading some keys opens only their buckets. When more than `max_pending` sets of changes have
-    gathered, they are folded into the buckets that they touch.
+    gathered, they are folded into the buckets that they touch. Until then, a `base` that is stored elsewhere can
+    stand in for the snapshot.
     """
 
-    def __init__(self, spark: SparkSession, folder: VersionedFolder, key: str, max_pending: int = MAX_PENDING_CHANGES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: VersionedFolder,
+        key: str,
+        max_pending: int = MAX_PENDING_CHANGES,
+        base: DataFrame | None = None,
+        layout: Layout = Layout(),
+    ):
         self._spark = spark
         self._folder = folder
         self._max_pending = max_pending
+        self._base = base
+        self._layout = layout
         self.key = key
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
-        return self._folder.current() is not None
+        return self._base is not None or self._folder.current() is not None
 
     def replace(self, rows: DataFrame) -> None:
         """Start again from these rows, in which a key may repeat, with as many buckets as suit their number."""
-        row_count = rows.count()
+        rows, row_count = _present(rows), rows.count()
         buckets = min(max(math.ceil(row_count / ROWS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
         if row_count:
             self._write_buckets(rows, buckets, f"{_SNAPSHOT}{buckets}")
         else:
             self._folder.write(rows.write.format("parquet"), f"{_SNAPSHOT}{buckets}")
 
-    def upsert(self, changes: DataFrame, label: str = "changes") -> None:
-        """Store one new row for each changed key, all or nothing."""
-        self._folder.write(changes.write.format("parquet"), label)
+    def upsert(self, changes: DataFrame, label: str = "changes", clearing: DataFrame | None = None) -> None:
+        """Store the new rows of each changed key, all or nothing. Other keys in `clearing` are left without rows."""
+        removals = [] if clearing is None else [clearing.selectExpr(self.key, f"true AS {_IS_REMOVAL}").distinct()]
+        self._folder.write(self._layout.writer(union_all([_present(changes), *removals])), label)
         if len(pending := self._pending()) > self._max_pending:
             self._fold(self._spark.read.parquet(*(version.path for version in pending)))
 
@@ -63,11 +75,12 @@ class KeyedTable:
         """The current rows, or only those whose key occurs in `keys`."""
         if not self.exists():
             raise MissingTableError(f"Nothing is stored in {self._folder.path}")
-        snapshot = self._snapshot()
-        if snapshot is None:
-            return self._with_changes(None, keys)
-        touched = None if keys is None else self._touched(keys, _bucket_count(snapshot))
-        return self._with_changes(self._only(self._settled(snapshot, touched), keys), keys)
+        if snapshot := self._snapshot():
+            touched = None if keys is None else self._touched(keys, _bucket_count(snapshot))
+            settled = self._only(self._settled(snapshot, touched), keys)
+        else:
+            settled = None if self._base is None else _present(self._only(self._base, keys))
+        return self._with_changes(settled, keys).where(f"NOT {_IS_REMOVAL}").drop(_IS_REMOVAL)
 
     def _fold(self, changes: DataFrame) -> None:
         """Rewrite the buckets that the changes touch. If that is all of them, the table is sized anew."""
@@ -80,8 +93,8 @@ class KeyedTable:
 
     def _write_buckets(self, rows: DataFrame, buckets: int, label: str) -> None:
         dealt = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
-        writer = dealt.sortWithinPartitions(_BUCKET, self.key).write.partitionBy(_BUCKET)
-        self._folder.write(writer.format("parquet"), label)
+        writer = self._layout.writer(dealt.sortWithinPartitions(_BUCKET, self.key))
+        self._folder.write(writer.partitionBy(_BUCKET), label)
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(buckets))
@@ -106,11 +119,13 @@ class KeyedTable:
         changes = {each.number: self._only(self._spark.read.parquet(each.path), keys) for each in self._pending()}
         if not changes:
             return settled
-        latest = changes[max(changes)]
+        latest = history = changes[max(changes)]
         if len(changes) > 1:
             history = union_all(rows.withColumn("_version", F.lit(number)) for number, rows in changes.items())
-            latest = top_per_group(history, self.key, ["_version DESC"], 1).select(*latest.columns)
-        return latest if settled is None else self._match(settled, latest, "left_anti").unionByName(latest)
+            newest = history.groupBy(self.key).agg(F.max("_version").alias("_newest"))
+            dated = salted_lookups(history, [(newest, self.key)], "inner", null_is_key=True)
+            latest = dated.where("_version = _newest").select(*latest.columns)
+        return latest if settled is None else self._match(settled, history, "left_anti").unionByName(latest)
 
     def _only(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         return rows if keys is None else self._match(rows, keys, "left_semi")
@@ -125,6 +140,10 @@ class KeyedTable:
         return list(takewhile(_holds_changes, self._folder.newest_first()))
 
 
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_IS_REMOVAL, F.lit(False))
+
+
 def _holds_changes(version: Version) -> bool:
     return not version.label.startswith((_SNAPSHOT, _FOLD))
 

@@ -1,6 +1,7 @@
 """The names of the tables that the monitoring stages store, and through which they talk to each other."""
 
 CURRENT_TRANSACTIONS = "current_transactions"
+SCREENED_PAYMENTS = "watchlist_lookback_payments"
 
 RECONCILED = "reconciliation_results"
 BREAKS = "reconciliation_breaks"
@@ -10,6 +11,7 @@ QUALITY_RESULTS = "data_quality_results"
 RULE_SCORES = "transaction_risk_scores"
 RULE_ALERTS = "transaction_risk_alerts"
 CUSTOMER_SCORES = "customer_risk_scores"
+SCORE_CHANGES = "transaction_score_changes"
 
 MODEL_SCORES = "ml_transaction_anomaly_scores"
 MODEL_ALERTS = "ml_transaction_anomaly_alerts"
@@ -28,3 +30,4 @@ TRANSFER_PATTERNS = "graph_suspicious_transfer_patterns"
 CASES = "case_management_cases"
 CASE_SUMMARY = "case_management_summary"
 WORK_QUEUE = "case_management_work_queue"
+CASE_INDEX = "case_search_index"

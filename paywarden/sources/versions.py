@@ -1,14 +1,25 @@
 """Replacing a dataset without a moment in which it is missing or half written."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from paywarden.sources.files import Files
 
 _VERSION_NAME = re.compile(r"v(\d+)(?:-(.+))?")
+_MARK = re.compile(r"([a-z]+)(\d+)")
+
+
+def as_label(marks: Mapping[str, int]) -> str:
+    """Named numbers as a label, such as 'scoring3-merge12'. They come into force together with the version's rows."""
+    return "-".join(f"{name}{number:d}" for name, number in marks.items())
+
+
+def marks_in(label: str | None) -> dict[str, int]:
+    """The named numbers of a label."""
+    return {name: int(number) for name, number in _MARK.findall(label or "")}
 
 
 @dataclass(frozen=True, order=True)
@@ -19,6 +30,10 @@ class Version:
     label: str
     path: str
 
+    @property
+    def marks(self) -> dict[str, int]:
+        return marks_in(self.label)
+
 
 class VersionedFolder:
     """A folder with one sub-folder per write: v000001, v000002 and so on. It expects one writer at a time.
@@ -27,13 +42,24 @@ class VersionedFolder:
     and a reader is never disturbed by a writer. Old versions are left to the storage's retention rules.
     """
 
+    WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
     def __init__(self, files: Files, path: str):
         self._files = files
         self.path = path
 
+    def started(self) -> list[Version]:
+        """All versions, complete or not, newest first."""
+        names = filter(None, map(_VERSION_NAME.fullmatch, self._files.names_in(self.path)))
+        return sorted((Version(int(name[1]), name[2] or "", f"{self.path}/{name[0]}") for name in names), reverse=True)
+
+    def is_complete(self, version: Version) -> bool:
+        """Whether the version's write has succeeded."""
+        return self._files.exists(f"{version.path}/_SUCCESS")
+
     def newest_first(self) -> Iterator[Version]:
         """The complete versions, looked at only as far as the caller reads."""
-        return (version for version in self._started() if self._files.exists(f"{version.path}/_SUCCESS"))
+        return filter(self.is_complete, self.started())
 
     def current(self) -> Version | None:
         """The newest complete version."""
@@ -43,18 +69,20 @@ class VersionedFolder:
         """The files and partitions of a version."""
         return self._files.names_in(version.path)
 
-    def write_once(self, rows: Callable[[], DataFrame], label: str) -> str:
-        """Save the rows as Parquet unless the newest complete version has this label already; return its path."""
-        current = self.current()
-        return current.path if current and current.label == label else self.write(rows().write.format("parquet"), label)
+    def next(self, label: str = "") -> Version:
+        """The version that the next write makes."""
+        number = max((version.number for version in self.started()), default=0) + 1
+        return Version(number, label, f"{self.path}/v{number:06d}" + (f"-{label}" if label else ""))
 
-    def write(self, writer: DataFrameWriter, label: str = "") -> str:
-        """Save a new version and return its path."""
-        number = max((version.number for version in self._started()), default=0) + 1
-        path = f"{self.path}/v{number:06d}" + (f"-{label}" if label else "")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+    def write_once(self, writer: Callable[[], DataFrameWriter], label: str) -> str:
+        """Save a new version unless the newest complete one has this label already; return its path."""
+        current = self.current()
+        return current.path if current and current.label == label else self.write(writer(), label)
+
+    def write(self, writer: DataFrameWriter, label: str = "", folders: Sequence[str] = ()) -> str:
+        """Save a new version and return its path. It has the given `folders` even if no row falls into them."""
+        path = self.next(label).path
+        for name in folders:
+            self._files.mark(f"{path}/{name}/_PRESENT")
+        writer.save(path, mode="append" if folders else "error", **self.WRITE_OPTIONS)
         return path
-
-    def _started(self) -> list[Version]:
-        names = filter(None, map(_VERSION_NAME.fullmatch, self._files.names_in(self.path)))
-        return sorted((Version(int(name[1]), name[2] or "", f"{self.path}/{name[0]}") for name in names), reverse=True)

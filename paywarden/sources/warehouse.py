@@ -1,22 +1,29 @@
 """The output folder of the jobs.
 
-Parquet tables lie under tables/ if they are replaced whole, under keyed/ if they are upserted and under
-appended/ if a stream adds to them. CSV and JSON exports lie under reports/, and what is kept only to spare
-work under derived/.
+Parquet tables lie under tables/ if they are replaced whole, under keyed/ if they are upserted and under appended/ if
+they grow batch by batch. Changes to a table between two replacements lie under amendments/, CSV and JSON exports
+under reports/, and what is kept only to spare work under derived/.
 """
 
 import hashlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from paywarden.functions.expressions import named
+from paywarden.operators.frames import small_frame
 from paywarden.operators.sizing import estimated_bytes
+from paywarden.sources.appended_table import AppendedTable
 from paywarden.sources.files import Files
 from paywarden.sources.inputs import CSV_WRITE_OPTIONS
 from paywarden.sources.keyed_table import KeyedTable
+from paywarden.sources.layouts import LAYOUTS, Layout
 from paywarden.sources.tables import MissingTableError, Tables
-from paywarden.sources.versions import VersionedFolder
+from paywarden.sources.versions import Version, VersionedFolder, as_label, marks_in
+
+# Name: a SQL aggregate over a whole table, without DISTINCT.
+Figures = Mapping[str, str]
 
 _TABLE_AREAS = ("tables", "keyed", "appended")
 
@@ -25,15 +32,18 @@ class Warehouse(Mapping[str, DataFrame]):
     """The current version of every stored table, by name.
 
     `external` tables are read where they lie, unless a stored table has the same name. That lets a job run on
-    extracts that are already Parquet without copying them first.
+    extracts that are already Parquet without copying them first. `layouts` affect speed, never results.
     """
 
-    def __init__(self, spark: SparkSession, root: str, external: Tables | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, external: Tables | None = None, layouts: Mapping[str, Layout] = LAYOUTS
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, root)
         self._external = {} if external is None else external
-        self._schemas = {}
+        self._layouts = layouts
+        self._schemas, self._watched, self._observed = {}, {}, {}
 
     def __contains__(self, name: object) -> bool:
         return self._reader(name) is not None
@@ -50,56 +60,128 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's new content, all at once, and return them as stored."""
-        path = self._folder("tables", name).write(rows.write.format("parquet"))
-        self._schemas[path] = rows.schema
+    def folder(self, area: str, name: object) -> VersionedFolder:
+        """Where the versions of a dataset lie."""
+        return VersionedFolder(self.files, f"{self.root}/{area}/{name}")
+
+    def layout(self, name: str) -> Layout:
+        """How the table's rows are arranged whenever it is written."""
+        return self._layouts.get(name, Layout())
+
+    def replace(self, name: str, rows: DataFrame, marks: Mapping[str, int] | None = None) -> DataFrame:
+        """Make the rows the table's new content, all at once and with these `marks`, and return them as stored."""
+        layout, figures, observation = self.layout(name), self._watched.get(name), Observation()
+        arranged = layout.arrange(rows)
+        if figures:
+            arranged = arranged.observe(observation, *named(**figures))
+        path = self.folder("tables", name).write(layout.writer(arranged), as_label(marks or {}))
+        self._schemas[path], self._observed[name] = rows.schema, (path, figures, observation)
         return self._read(path)
 
+    def amend(
+        self, name: str, key: str, rows: DataFrame, marks: Mapping[str, int], clearing: DataFrame | None = None
+    ) -> None:
+        """Replace the rows of some keys, and remove those of the other keys in `clearing`, without a rewrite.
+
+        A table is always amended by the same key. Its next replacement leaves the amendments behind.
+        """
+        self._amended(name, self._version(name), key).upsert(rows, as_label(marks), clearing)
+
+    def unamended(self, name: str) -> DataFrame:
+        """The table as it was last replaced."""
+        return self._read(self._version(name).path)
+
+    def marks(self, name: str) -> dict[str, int]:
+        """The `version` of a replaced table and the latest marks stored with it; nothing for any other table."""
+        if not (version := self.folder("tables", name).current()):
+            return {}
+        labels = (self._amended(name, version, key).last_upsert() for key in self._amended_by(name, version))
+        return {"version": version.number, **version.marks, **marks_in(next(labels, None))}
+
+    def watch(self, figures: Mapping[str, Figures]) -> None:
+        """Have each of these tables gather its figures on the way whenever it is replaced."""
+        self._watched.update(figures)
+
+    def figures(self, name: str, figures: Figures) -> DataFrame:
+        """One row of figures about a table: those gathered while it was written or, failing that, from a scan."""
+        scanned, version = self[name].select(*named(**figures)), self.folder("tables", name).current()
+        path, gathered, observation = self._observed.get(name, (None, None, None))
+        if gathered != figures or path != version.path or self._amended_by(name, version):
+            return scanned
+        return small_frame(self.spark, [list(map(observation.get.get, figures))], scanned.schema)
+
     def keyed_table(self, name: str, key: str) -> KeyedTable:
         """A table that is changed key by key instead of being replaced."""
-        return KeyedTable(self.spark, self._folder("keyed", f"{name}/{key}"), key)
+        return KeyedTable(self.spark, self.folder("keyed", f"{name}/{key}"), key)
+
+    def appended_table(self, name: str) -> AppendedTable:
+        """A table that only ever gains rows."""
+        return AppendedTable(self.spark, self.folder("appended", name), self.layout(name))
 
     def append(self, name: str, rows: DataFrame, label: str) -> None:
         """Add rows to a table, all at once. Rows with the label of the latest addition are not added again."""
-        self._folder("appended", name).write_once(lambda: rows, label)
+        self.appended_table(name).append(rows, label)
+
+    def state_of(self, sources: Sequence[str]) -> int:
+        """A number that changes with the tables, told by the names and the total size of their files."""
+        state = [(sorted(table.inputFiles()), estimated_bytes(table)) for table in map(self.__getitem__, sources)]
+        return int.from_bytes(hashlib.sha256(repr(state).encode()).digest()[:8])
 
     def derived(self, name: str, sources: Sequence[str], derive: Callable[[Tables], DataFrame]) -> DataFrame:
-        """What `derive` makes of the current `sources`, computed and stored once for each state of theirs.
+        """What `derive` makes of the current `sources`, computed and stored once for each state of theirs."""
+        return self._read(self._derived_path(name, sources, derive))
 
-        A state is told by the names and the total size of the tables' files.
-        """
-        tables = {source: self[source] for source in sources}
-        state = [(sorted(table.inputFiles()), estimated_bytes(table)) for table in tables.values()]
-        label = hashlib.sha256(repr(state).encode()).hexdigest()[:16]
-        return self._read(self._folder("derived", name).write_once(partial(derive, tables), label))
+    def location(self, name: str) -> str:
+        """One Parquet folder with the table's rows. A table that is not kept like that is copied, once per state."""
+        version = self.folder("tables", name).current()
+        if version and not self._amended_by(name, version):
+            return version.path
+        return self._derived_path(name, [name], lambda tables: tables[name])
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Write a report as a folder of CSV parts, each with a header, and return the folder."""
-        return self._folder("reports", name).write(rows.write.format("csv").options(**CSV_WRITE_OPTIONS))
+        return self.folder("reports", name).write(rows.write.format("csv").options(**CSV_WRITE_OPTIONS))
 
     def export_json(self, name: str, rows: DataFrame) -> str:
         """Write a report as JSON lines and return the folder."""
-        return self._folder("reports", name).write(rows.write.format("json").option("ignoreNullFields", "false"))
+        return self.folder("reports", name).write(rows.write.format("json").option("ignoreNullFields", "false"))
 
     def report_path(self, name: str) -> str | None:
         """The folder of the report's latest export."""
-        version = self._folder("reports", name).current()
+        version = self.folder("reports", name).current()
         return version.path if version else None
 
     def _reader(self, name: object) -> Callable[[], DataFrame] | None:
         """How to read the table, whichever way it is kept; None if there is no such table."""
-        if version := self._folder("tables", name).current():
-            return partial(self._read, version.path)
+        if version := self.folder("tables", name).current():
+            return partial(self._read_version, name, version)
         for key in self.files.names_in(f"{self.root}/keyed/{name}"):
             if (table := self.keyed_table(name, key)).exists():
                 return table.read
-        if (additions := self._folder("appended", name)).current():
-            return lambda: self.spark.read.parquet(*(version.path for version in additions.newest_first()))
+        if self.folder("appended", name).current():
+            return self.appended_table(name).read
         return (lambda: self._external[name]) if name in self._external else None
 
-    def _folder(self, area: str, name: object) -> VersionedFolder:
-        return VersionedFolder(self.files, f"{self.root}/{area}/{name}")
+    def _version(self, name: str) -> Version:
+        if version := self.folder("tables", name).current():
+            return version
+        raise MissingTableError(f"Table {name} is not stored in {self.root}")
+
+    def _amended_by(self, name: str, version: Version) -> list[str]:
+        return self.files.names_in(f"{self.root}/amendments/{name}/{version.number:06d}")
+
+    def _amended(self, name: str, version: Version, key: str) -> KeyedTable:
+        folder = self.folder("amendments", f"{name}/{version.number:06d}/{key}")
+        return KeyedTable(self.spark, folder, key, base=self._read(version.path), layout=self.layout(name))
+
+    def _read_version(self, name: str, version: Version) -> DataFrame:
+        keys = self._amended_by(name, version)
+        return self._amended(name, version, *keys).read() if keys else self._read(version.path)
+
+    def _derived_path(self, name: str, sources: Sequence[str], derive: Callable[[Tables], DataFrame]) -> str:
+        layout, label = self.layout(name), as_label({"state": self.state_of(sources)})
+        tables = {source: self[source] for source in sources}
+        return self.folder("derived", name).write_once(lambda: layout.writer(layout.arrange(derive(tables))), label)
 
     def _read(self, path: str) -> DataFrame:
         """A version never changes, so its schema is looked up at most once."""

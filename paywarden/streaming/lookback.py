@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from paywarden.operators.frames import union_all
+from paywarden.operators.key_sets import KeySet
 from paywarden.operators.lineage import staged
 from paywarden.plans import feed
 from paywarden.plans.flags import listing_hits
+from paywarden.sources import names
 from paywarden.streaming.sinks import StreamSink
 
 HITS = "watchlist_lookback_hits"
-SEEN_PAYMENTS = "watchlist_lookback_payments"
+SEEN_PAYMENTS = names.SCREENED_PAYMENTS
 SEEN_LISTINGS = "watchlist_lookback_listings"
 
 
@@ -19,7 +21,7 @@ def start_watchlist_lookback(listings: DataFrame, lines: DataFrame, sink: Stream
 
     Each batch's payments meet all listings so far, and its listings meet all earlier payments. What has arrived is
     kept in tables, not in the state of a stream join, which would hold all payments of a busy merchant in one
-    task. Only a batch with new listings reads the earlier payments.
+    task. Only a batch with new listings reads the earlier payments, and for a few listings it skips most of them.
     """
     warehouse = sink.warehouse
 
@@ -33,7 +35,9 @@ def start_watchlist_lookback(listings: DataFrame, lines: DataFrame, sink: Stream
         if new_listings.isEmpty():
             return {HITS: hits, SEEN_PAYMENTS: new_payments}
         history = warehouse["bank_transactions"].selectExpr("*", "CAST(NULL AS BIGINT) AS line_id")
-        hits = hits.union(listing_hits(union_all([history, *stored(SEEN_PAYMENTS)]), new_listings))
+        earlier = union_all([history, *stored(SEEN_PAYMENTS)])
+        concerned = KeySet.of(new_listings, "entity_id").narrow(earlier, "customer_id", "merchant_id")
+        hits = hits.union(listing_hits(concerned, new_listings))
         # The hits go first: until they are stored, a replayed batch must not find itself among what came earlier.
         return {HITS: hits, SEEN_PAYMENTS: new_payments, SEEN_LISTINGS: new_listings}
 

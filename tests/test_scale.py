@@ -1,8 +1,6 @@
 """What must hold for the plans to run on a cluster: hot keys are split, scans are pruned, nothing is funnelled."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -26,22 +24,7 @@ from paywarden.sources import names
 from paywarden.sources.inputs import InputFolder
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 from tests.odd_rows import with_odd_rows
-
-
-def plan_of(frame, mode="simple") -> str:
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
-
-
-def final_plan_of(frame) -> str:
-    frame.collect()
-    return plan_of(frame).split("== Initial Plan ==")[0]
-
-
-def largest_task_share(frame) -> float:
-    sizes = frame.groupBy(F.spark_partition_id()).count()
-    return sizes.selectExpr("max(count) / sum(count)").first()[0]
+from tests.plans import final_plan_of, largest_task_share, plan_of
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_the_same_key(cluster_like):
@@ -124,6 +107,15 @@ def test_only_a_table_in_too_few_files_is_spread(spark, warehouse):
     assert spread(derived) is derived
 
 
+def test_a_column_called_metadata_upsets_neither_spreading_nor_salting(cluster_like, tmp_path):
+    rows = cluster_like.range(200_000, numPartitions=1).selectExpr("id % 2 AS key", "xxhash64(id) AS _metadata")
+    rows.write.parquet(str(tmp_path / "rows"))
+    stored = cluster_like.read.parquet(str(tmp_path / "rows"))
+    assert spread(stored) is not stored and spread(stored).columns == ["key", "_metadata"]
+    salted = salted_lookups(stored, [(cluster_like.range(1).toDF("key"), "key")], "left_semi")
+    assert (salted.columns, salted.count()) == (["key", "_metadata"], 100_000)
+
+
 def test_link_weights_read_nothing_that_only_the_rules_need(cluster_like, data_folder):
     plan = plan_of(network.weighted_links(InputFolder(cluster_like, data_folder)), "formatted")
     assert "ReadSchema: struct<customer_id:string,account_id:string,merchant_id:string,amount:double>" in plan

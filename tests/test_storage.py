@@ -1,5 +1,7 @@
 """Reading deliveries, replacing tables and upserting into them."""
 
+import csv
+import random
 from datetime import date, datetime
 from pathlib import Path
 
@@ -14,12 +16,14 @@ from paywarden.sources.tables import MissingTableError
 from paywarden.sources.versions import VersionedFolder
 from paywarden.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of
+from tests.plans import largest_task_share
 from tests.samples import frame, payment
 
 ACCOUNTS_HEADER = "account_id,customer_id,account_type,account_status,opened_date"
 
 
-def test_csv_keeps_every_character(spark, tmp_path):
+@pytest.mark.parametrize("input_format", ["csv", "csv-split"])
+def test_csv_keeps_every_character(spark, tmp_path, input_format):
     # Made-up names, chosen to upset a CSV parser.
     names = ["a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', " padded ", " ", "two\nlines", "dos\r\nline", "cr\r"]
     names += ["#hash", "null", "\\N", "tab\t", "nul,\0", "Zoë 東京 \U0001f600", "x" * 20_000, None]
@@ -34,10 +38,10 @@ def test_csv_keeps_every_character(spark, tmp_path):
     }
     for name, rows in delivered.items():
         rows.write.options(**CSV_WRITE_OPTIONS).csv(str(tmp_path / f"{name}.csv"))
-        assert_same_rows(rows_of(InputFolder(spark, str(tmp_path), "csv")[name]), rows_of(rows))
+        assert_same_rows(rows_of(InputFolder(spark, str(tmp_path), input_format)[name]), rows_of(rows))
 
 
-@pytest.mark.parametrize("input_format", ["csv", "csv-lines"])
+@pytest.mark.parametrize("input_format", ["csv", "csv-lines", "csv-split"])
 def test_csv_from_other_writers_is_read(spark, tmp_path, input_format):
     (tmp_path / "accounts.csv").write_bytes(f"{ACCOUNTS_HEADER}\r\nA1,,Current,Active,2020-01-02\r\n".encode())
     accounts = InputFolder(spark, str(tmp_path), input_format)["accounts"]
@@ -45,10 +49,37 @@ def test_csv_from_other_writers_is_read(spark, tmp_path, input_format):
 
 
 @pytest.mark.parametrize("content", [f"{ACCOUNTS_HEADER}\nA1,C1,x,y,never\n", "a,b,c,d,e\nA1,C1,x,y,2020-01-02\n"])
-def test_a_bad_value_or_header_stops_the_read(spark, tmp_path, content):
+@pytest.mark.parametrize("input_format", ["csv", "csv-split"])
+def test_a_bad_value_or_header_stops_the_read(spark, tmp_path, content, input_format):
     (tmp_path / "accounts.csv").write_text(content)
     with pytest.raises((Py4JJavaError, PySparkException)):
-        InputFolder(spark, str(tmp_path), "csv")["accounts"].collect()
+        InputFolder(spark, str(tmp_path), input_format)["accounts"].collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(cluster_like, tmp_path, line_end):
+    # Made-up values, some of which look like records or a header, and one of which spans several splits.
+    values = ["plain", 'a "b"', "\n", '"\n"', "x\r\n\r\ny", f"\n{ACCOUNTS_HEADER}\nA9,C9,x,y,\n", "line\n" * 900]
+    draw = random.Random(0)
+    records = [(f"A{n}", "C1", *draw.choices(values, [9] * 6 + [1], k=2), date(2020, 1, 2)) for n in range(200)]
+    with open(tmp_path / "accounts.csv", "w", newline="", encoding="utf-8-sig") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerows([ACCOUNTS_HEADER.split(","), *records[:50], [], *records[50:]])
+    cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    whole, split = (InputFolder(cluster_like, str(tmp_path), each)["accounts"] for each in ("csv", "csv-split"))
+    assert_same_rows(rows_of(split), records)
+    # Spark's own reader turns the file's line end into a bare line feed even inside a value.
+    as_spark_reads = (f"replace({name}, '{line_end}', chr(10))" for name in ("account_type", "account_status"))
+    normalised = split.selectExpr("account_id", "customer_id", *as_spark_reads, "opened_date")
+    assert_same_rows(rows_of(normalised), rows_of(whole))
+    assert largest_task_share(whole) == 1 and largest_task_share(split) < 0.25
+
+
+@pytest.mark.parametrize("lines", ['A1,C1,"open,y,2020-01-02\n', 'A1,C1,5" disk,y,\nA2,C1,3" disk,y,\n'])
+def test_unbalanced_quotes_stop_a_split_read(spark, tmp_path, lines):
+    (tmp_path / "accounts.csv").write_text(f"{ACCOUNTS_HEADER}\n{lines}")
+    with pytest.raises(PySparkException, match="Unbalanced quotes in .*accounts.csv"):
+        InputFolder(spark, str(tmp_path), "csv-split")["accounts"].collect()
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, warehouse):
@@ -112,3 +143,50 @@ def test_a_keyed_table_may_start_empty_or_from_changes(spark, warehouse):
             assert table.read().columns == ["id"]
         table.upsert(spark.range(2))
         assert_same_rows(rows_of(table.read()), [(0,), (1,)])
+
+
+def test_a_key_may_get_several_rows_or_none_before_and_after_folding(spark, warehouse):
+    def rows(records):
+        return small_frame(spark, records, "key STRING, value INT")
+
+    expected = [("a", 0), ("b", 0), ("c", 0)]
+    table = KeyedTable(spark, warehouse.folder("keyed", "t"), "key", max_pending=1, base=rows(expected))
+    for step, (changed, cleared) in enumerate([("aa", "ab"), ("a", ""), ("", "c"), ("bb", "a"), ("c", "")], 1):
+        changes = [(key, step) for key in changed]
+        table.upsert(rows(changes), clearing=rows([(key, None) for key in cleared]))
+        expected = [row for row in expected if row[0] not in changed + cleared] + changes
+        assert_same_rows(rows_of(table.read()), expected)
+
+
+def test_amendments_last_until_the_table_is_replaced(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3), {"load": 7, "merge": 0})
+    warehouse.amend("numbers", "id", spark.range(5, 6), {"merge": 2}, clearing=spark.range(1))
+    assert sorted(rows_of(Warehouse(spark, warehouse.root)["numbers"])) == [(1,), (2,), (5,)]
+    assert warehouse.marks("numbers") == {"version": 1, "load": 7, "merge": 2}
+    assert warehouse.unamended("numbers").where("id = 0").count() == 1
+    warehouse.replace("numbers", spark.range(1))
+    assert (warehouse["numbers"].collect(), warehouse.marks("numbers")) == ([(0,)], {"version": 2})
+
+
+def test_appended_batches_are_compacted_and_a_replay_doubles_nothing(spark, warehouse):
+    table, most_folders = warehouse.appended_table("numbers"), 0
+    for batch in range(200):
+        for _ in range(2):
+            table.append(spark.range(batch, batch + 1, numPartitions=1), f"batch{batch}")
+        most_folders = max(most_folders, len(table.parts()))
+    Path(warehouse.root, "appended", "numbers", "v000999-batch199_level3-from1").mkdir()
+    assert sorted(rows_of(warehouse["numbers"])) == [(batch,) for batch in range(200)]
+    assert len({Path(path).parent for path in warehouse["numbers"].inputFiles()}) == 4
+    assert most_folders == 16
+
+
+@pytest.mark.parametrize(("condition", "expected"), [("id < 90", (90, 89, "text")), ("id < 0", (0, None, "text"))])
+def test_figures_come_from_the_write_unless_the_table_has_changed_since(spark, warehouse, condition, expected):
+    figures = {"row_count": "count(*)", "highest": "max(id)", "constant": "'text'"}
+    warehouse.watch({"numbers": figures})
+    warehouse.replace("numbers", spark.range(100).join(spark.range(100).where(condition), "id").orderBy("id"))
+    gathered = warehouse.figures("numbers", figures)
+    assert (gathered.collect(), gathered.inputFiles()) == ([expected], [])
+    assert Warehouse(spark, warehouse.root).figures("numbers", figures).collect() == [expected]
+    warehouse.amend("numbers", "id", spark.range(500, 501), {})
+    assert warehouse.figures("numbers", figures).first().highest == 500
