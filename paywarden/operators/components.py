@@ -58,6 +58,31 @@ def connected_components(
     return lookup(leaders, components, "leader").drop("leader")
 
 
+def revised_components(earlier: DataFrame, edges: DataFrame, steps: DataFrame) -> DataFrame:
+    """`component_id` of the `earlier` vertices and of new ones, after pairs were linked (`step` 1) or unlinked (-1).
+
+    A component that lost no link is still connected, and takes part as a single vertex. Only those that lost one are
+    taken apart and searched again, along their present `edges`.
+    """
+    members = earlier.select("node_id", "component_id")
+    losses = lookup(steps.where("step < 0"), members.withColumnRenamed("node_id", "source"), "source")
+    broken = staged(losses.selectExpr("component_id", "true AS is_broken").distinct())
+    stand_in = "IF(is_broken, node_id, component_id) AS stand_in"
+    stand_ins = staged(lookup(members, broken, "component_id").selectExpr("node_id", "is_broken", stand_in))
+
+    loose = stand_ins.where("is_broken").selectExpr("node_id AS source")
+    gains = steps.where("step > 0").select("source", "target")
+    for end in gains.columns:
+        moved = lookup(gains, stand_ins.selectExpr(f"node_id AS {end}", "stand_in"), end)
+        gains = moved.withColumn(end, F.coalesce("stand_in", end)).drop("stand_in")
+    links = staged(lookup(edges.select("source", "target"), loose, "source", "left_semi").union(gains))
+    merged = staged(connected_components(members.limit(0), links).select("node_id", "component_id"))
+
+    known = lookup(stand_ins, merged.withColumnRenamed("node_id", "stand_in"), "stand_in")
+    newcomers = merged.join(members, "node_id", "left_anti")
+    return known.selectExpr("node_id", "coalesce(component_id, stand_in) AS component_id").union(newcomers)
+
+
 def _ranked(links: DataFrame, seed: int, targets_lowest: bool) -> DataFrame:
     """Add a random rank for each end, and the higher of the two as the link's `home`."""
     source, target = f"xxhash64({seed}, source)", f"xxhash64({seed}, target)"

@@ -98,8 +98,8 @@ class Numbering:
     digits: int
     order: Order
 
-    def assign(self, rows: DataFrame, keep: Iterable[str] | None = None) -> DataFrame:
-        """Put the id in front of the rows.
+    def assign(self, rows: DataFrame, keep: Iterable[str] | None = None, after: int = 0) -> DataFrame:
+        """Put the id in front of the rows, continuing `after` a number that was given out before.
 
         The optimizer cannot prune columns through the checkpoint behind the numbers, so a caller that needs
         few of them says so in `keep`. The columns of the order always stay.
@@ -107,12 +107,19 @@ class Numbering:
         if keep is not None:
             wanted = {*keep, *(key.removesuffix(" DESC") for key in self.order)}
             rows = rows.select(*(name for name in rows.columns if name in wanted))
-        number = "CAST(position AS STRING)"
-        padded = f"lpad({number}, greatest({self.digits}, length({number})), '0')"
         return with_position(rows, self.order).selectExpr(
-            f"concat({literal(self.prefix)}, {padded}) AS {self.id_column}", "* EXCEPT (position)"
+            f"{self.id_of(f'position + {after:d}')} AS {self.id_column}", "* EXCEPT (position)"
         )
 
+    def id_of(self, number: str) -> str:
+        """The id that stands for a number."""
+        digits = f"CAST({number} AS STRING)"
+        return f"concat({literal(self.prefix)}, lpad({digits}, greatest({self.digits}, length({digits})), '0'))"
+
+    def highest(self, rows: DataFrame) -> int:
+        """The highest number among the rows' ids, or 0."""
+        return rows.selectExpr(f"coalesce(max({self.number}), 0)").first()[0]
+
     @property
     def number(self) -> str:
         """The number inside the id. Sort by this: as text, ids that outgrow their padding sort wrongly."""

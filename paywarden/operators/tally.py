@@ -1,27 +1,59 @@
-"""Per-key figures that can be merged, so that batch and streaming jobs share one definition."""
+"""Per-key figures that can be merged and revised, so that batch, streaming and refresh jobs share one definition."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from paywarden.functions.expressions import named
+from paywarden.functions.expressions import any_of, named
+from paywarden.operators.frames import union_all
+from paywarden.operators.lineage import staged
 
 
 @dataclass(frozen=True)
 class Tally:
-    """Sums and maxima of row expressions per key, each under its output name."""
+    """Sums and maxima of row expressions, each under its output name, per key and any columns that it lies `within`."""
 
     key: str
     sums: Mapping[str, str]
     maxima: Mapping[str, str] = field(default_factory=dict)
+    within: Sequence[str] = ()
+
+    @property
+    def keys(self) -> list[str]:
+        return [*self.within, self.key]
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The figures of the rows, one row per key."""
         sums = {name: f"sum({value})" for name, value in self.sums.items()}
         maxima = {name: f"max({value})" for name, value in self.maxima.items()}
-        return rows.groupBy(self.key).agg(*named(**sums, **maxima))
+        return rows.groupBy(*self.keys).agg(*named(**sums, **maxima))
 
     def merge(self, tallies: DataFrame) -> DataFrame:
         """Combine the figures of several sets of rows into those of all the rows together."""
-        return Tally(self.key, {name: name for name in self.sums}, {name: name for name in self.maxima}).of(tallies)
+        sums, maxima = ({name: name for name in figures} for figures in (self.sums, self.maxima))
+        return replace(self, sums=sums, maxima=maxima).of(tallies)
+
+    def revise(self, stored: DataFrame, changes: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The `stored` figures after `changes`: rows with a `sign` of 1 were added, and those with -1 retracted.
+
+        Sums follow from the changes alone, and so does a maximum that no retracted row reaches. Only the keys that
+        may have lost one are passed to `rows_of`, which returns at least their present rows. Neither keys nor summed
+        values may be null. A key that has lost all its rows comes back with sums of 0 and null maxima.
+        """
+        lost = {f"lost_{name}": f"IF(sign < 0, {value}, NULL)" for name, value in self.maxima.items()}
+        signed = replace(
+            self,
+            sums={name: f"BIGINT(sign) * ({value})" for name, value in self.sums.items()},
+            maxima={name: f"IF(sign > 0, {value}, NULL)" for name, value in self.maxima.items()} | lost,
+        )
+        figures = [*self.keys, *self.sums, *self.maxima]
+        merged = staged(signed.merge(union_all([stored.select(*figures), signed.of(changes)])))
+
+        in_doubt = any_of(["false", *(f"lost_{name} >= {name}" for name in self.maxima)])
+        if merged.where(in_doubt).isEmpty():
+            return merged.select(*figures)
+        recount = replace(self, sums={}, maxima={f"found_{name}": value for name, value in self.maxima.items()})
+        found = recount.of(rows_of(merged.where(in_doubt).select(*self.keys)))
+        maxima = named(**{name: f"IF({in_doubt}, found_{name}, {name})" for name in self.maxima})
+        return merged.join(found, self.keys, "left").select(*self.keys, *self.sums, *maxima)

@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 
 from paywarden.operators import components
-from paywarden.operators.components import connected_components
+from paywarden.operators.components import connected_components, revised_components
 from paywarden.operators.degrees import degrees
 from paywarden.operators.frames import small_frame
-from paywarden.operators.pagerank import DAMPING, converged_pagerank, pagerank
+from paywarden.operators.pagerank import DAMPING, converged_pagerank, pagerank, resumed_pagerank
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -115,3 +115,38 @@ def test_chains_wrongly_announced_as_stars_are_still_connected(spark):
     edges = spark.range(2, 200).selectExpr("id AS source", "id - 2 AS target")
     found = connected_components(spark.range(200).toDF("node_id"), edges, links_per_task=150, star_shaped=True)
     assert sorted(map(tuple, found.collect())) == [(vertex, vertex % 2, 100) for vertex in range(200)]
+
+
+def fixed_point(vertices, edges) -> dict[str, float]:
+    ids, matrix = transition_matrix(vertices, edges)
+    return dict(zip(ids, np.linalg.solve(np.eye(len(ids)) - DAMPING * matrix, np.full(len(ids), 0.15 / len(ids)))))
+
+
+def resumed(spark, vertices, edges, earlier: dict[str, float], **options):
+    stored = small_frame(spark, earlier.items(), "node_id STRING, pagerank_score DOUBLE")
+    ranking = resumed_pagerank(*graph(spark, vertices, edges), stored, **options)
+    assert dict(ranking.scores.collect()) == pytest.approx(fixed_point(vertices, edges), rel=1e-3)
+    return ranking.pushes
+
+
+def test_resumed_pagerank_pushes_only_near_the_changes(spark, money_network):
+    vertices, edges = money_network
+    untouched = [(f"far{index}", f"far{index * step % 400}", 1.0) for index in range(400) for step in (2, 3, 5)]
+    before = fixed_point(vertices, edges + untouched)
+    changed = [*edges[5:-3], ("v3", "fresh", 40.0), ("fresh", "hub", 1.0), ("alone", "r1", 5.0), *untouched]
+    assert resumed(spark, vertices, edges + untouched, before) == 0
+    assert 0 < resumed(spark, vertices, changed, before, links_per_lane=7) < resumed(spark, vertices, changed, {}) / 10
+
+
+def test_revised_components_follow_joins_and_splits(spark):
+    draw = random.Random(5)
+    before = {(f"v{draw.randrange(300)}", f"v{draw.randrange(300)}", 1.0) for _ in range(170)}
+    after = set(sorted(before)[::2] + sorted(before)[40:])
+    after |= {(f"v{draw.randrange(-20, 300)}", f"v{draw.randrange(330)}", 1.0) for _ in range(40)}
+    vertices = [row[0] for row in walk_components(["alone"], before)]
+    earlier = small_frame(spark, walk_components(vertices, before), "node_id STRING, component_id STRING")
+    steps = [(*edge[:2], 1 if edge in after else -1) for edge in before ^ after]
+    revised = revised_components(
+        earlier, graph(spark, [], after)[1], small_frame(spark, steps, "source STRING, target STRING, step INT")
+    )
+    assert_same_rows(rows_of(revised), [row[:2] for row in walk_components(vertices, after)])
