@@ -2,17 +2,20 @@
 
 import argparse
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paywarden.jobs import feed, monitoring
+from paywarden.jobs import case_refresh, feed, monitoring, network_refresh
+from paywarden.jobs.history import History
 from paywarden.jobs.rescoring import rescore_feed
-from paywarden.jobs.stage import RunOptions
+from paywarden.jobs.stage import Run, RunOptions
 from paywarden.operators.frames import small_frame
 from paywarden.plans import investigation
 from paywarden.plans.reconciliation import LEDGER_FILES
+from paywarden.reports.case_search import cases_mentioning, search_cases
 from paywarden.reports.listings import LISTINGS, Search
 from paywarden.reports.pack import export_pack, standing_reports
 from paywarden.reports.reviews import REVIEWS
@@ -40,7 +43,7 @@ Options = argparse.Namespace
 def run(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run all monitoring stages, continuing a stopped run, or only one of them."""
     settings = (warehouse.spark, options.input, options.output, options.as_of, options.format)
-    chosen = RunOptions(options.with_feed, options.converge_pagerank)
+    chosen = RunOptions(options.with_feed, options.converge_pagerank, options.buckets)
     if options.stage:
         STAGES[options.stage].execute(monitoring.open_run(*settings, chosen))
     else:
@@ -56,11 +59,39 @@ def merge_feed(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def rescore(warehouse: Warehouse, options: Options) -> DataFrame:
     """Merge the payment feed, bring rule scores, alerts and customer risk up to date, and show whose band moved."""
-    opened = monitoring.open_run(warehouse.spark, options.input, options.output, options.as_of, options.format)
+    opened = _open_run(warehouse, options)
     changes = rescore_feed(opened, opened.inputs["payment_feed"]).where("band_change <> 'same'")
     return changes.select("customer_id", "band_change", "previous_risk_band", "customer_risk_band")
 
 
+def refresh_cases(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Merge the payment feed, end the cases that it outdates, open new ones and rank the queue again."""
+    opened = _open_run(warehouse, options)
+    cases = case_refresh.refresh_cases(opened, opened.inputs["payment_feed"])
+    return cases.groupBy("case_source_type", "case_status").count().orderBy("case_source_type", "case_status")
+
+
+def refresh_network(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Merge the payment feed, bring the network and its PageRank up to date, and show which entities moved."""
+    opened = _open_run(warehouse, options)
+    vertices = network_refresh.refresh_network(opened, opened.inputs["payment_feed"])
+    return vertices.where("vertex_change <> 'same'").orderBy(vertices["pagerank_score"].desc(), "node_id")
+
+
+def restate(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Merge the payment feed into the history by day, and show the days whose figures changed."""
+    lines = InputFolder(warehouse.spark, options.input, options.format)["payment_feed"]
+    days = History(warehouse, options.database).restate(lines)
+    return days.where("day_status <> 'unchanged'").orderBy("transaction_date")
+
+
+def history(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Enter the history's tables and views in the catalog and list them, or report on a range of days."""
+    stored = History(warehouse, options.database)
+    catalog = stored.publish()
+    return stored.report(*options.days).orderBy("transaction_date") if options.days else catalog.entries()
+
+
 def stream(warehouse: Warehouse, options: Options) -> None:
     """Run a streaming job against the loaded master data, from where it last stopped."""
     start, names = STREAMS[options.name]
@@ -91,13 +122,25 @@ def find(warehouse: Warehouse, options: Options) -> DataFrame:
     """Filter and search one of the ranked lists."""
     listing = LISTINGS[options.listing]
     at_least = {column: float(value) for column, value in options.at_least}
-    search = Search(dict(options.where), at_least, options.search)
-    found = listing.find(warehouse, search, None if options.all else options.rows)
+    use_index = options.indexed and options.search and options.listing == "cases"
+    source = ChainMap({listing.table: cases_mentioning(warehouse, options.search)} if use_index else {}, warehouse)
+    wanted = Search(dict(options.where), at_least, options.search)
+    found = listing.find(source, wanted, None if options.all else options.rows)
     if options.export:
         listing.export(warehouse, options.export, found)
     return found
 
 
+def search(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Find every case that mentions any of some texts, or of the lines of a file."""
+    texts = small_frame(warehouse.spark, zip(options.texts), "search_text STRING")
+    hits = search_cases(warehouse, texts.union(warehouse.spark.read.text(options.file)) if options.file else texts)
+    shown = hits.selectExpr("search_text", "case_id", "array_join(matched_fields, ' ') AS matched_fields", "case_title")
+    if options.export:
+        warehouse.export_csv(options.export, shown)
+    return shown.orderBy("search_text", "case_id")
+
+
 def review(warehouse: Warehouse, options: Options) -> DataFrame:
     """Show a ranked list for every choice of a review's filters."""
     chosen = REVIEWS[options.subject]
@@ -117,6 +160,10 @@ def investigate(warehouse: Warehouse, options: Options) -> DataFrame:
     return investigation.dossiers(warehouse, wanted).orderBy("subject_id", "source_table", "record_id")
 
 
+def _open_run(warehouse: Warehouse, options: Options) -> Run:
+    return monitoring.open_run(warehouse.spark, options.input, options.output, options.as_of, options.format)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per function above."""
     parser = argparse.ArgumentParser(prog="paywarden", description="Payment monitoring on Spark.")
@@ -138,11 +185,20 @@ def build_parser() -> argparse.ArgumentParser:
     option("--from-start", action="store_true", help="do not continue a stopped run")
     option("--with-feed", action="store_true", help="merge the payment feed after loading and score the result")
     option("--converge-pagerank", action="store_true", help="iterate PageRank until every score has settled")
+    option("--buckets", type=int, help="keep transactions and master data in this many shared buckets for scoring")
 
     command(merge_feed, reads_input=True)
 
-    option = command(rescore, reads_input=True)
-    option("--as-of", required=True, type=datetime.fromisoformat, help="the clock in UTC, such as 2025-07-01T00:00")
+    for refresh in (rescore, refresh_cases, refresh_network):
+        option = command(refresh, reads_input=True)
+        option("--as-of", required=True, type=datetime.fromisoformat, help="the clock in UTC, such as 2025-07-08T00:00")
+
+    option = command(restate, reads_input=True)
+    option("--database", help="the catalog database; by default its name follows from the warehouse folder")
+
+    option = command(history)
+    option("--database", help="the catalog database; by default its name follows from the warehouse folder")
+    option("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
     option = command(stream, reads_input=True)
     option("name", choices=STREAMS)
@@ -161,9 +217,15 @@ def build_parser() -> argparse.ArgumentParser:
     option("--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE"))
     option("--at-least", nargs=2, action="append", default=[], metavar=("COLUMN", "NUMBER"))
     option("--search", help="plain text, in any letter case")
+    option("--indexed", action="store_true", help="search the cases through their index instead of a scan")
     option("--export", metavar="NAME", help="also write the rows and their totals as a report")
     option("--all", action="store_true", help="rank and export every match, not only the rows shown")
 
+    option = command(search)
+    option("texts", nargs="*", metavar="TEXT")
+    option("--file", help="a file, or a folder of files, with one text per line")
+    option("--export", metavar="NAME", help="also write every hit as a report")
+
     option = command(review)
     option("subject", choices=REVIEWS)
     option("--limit", type=int, help="rows per list, in place of the review's own limit")

@@ -10,6 +10,7 @@ from paywarden.plans.flags import derive_flags
 from paywarden.session import concurrently
 from paywarden.sources import names
 from paywarden.sources.keyed_table import KeyedTable
+from paywarden.sources.versions import as_label, marks_in
 from paywarden.sources.warehouse import Warehouse
 
 ACCEPTED = "feed_payments"
@@ -29,17 +30,27 @@ def ingest(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def current_transactions(warehouse: Warehouse, columns: Iterable[str] = ("*",), afresh: bool = False) -> KeyedTable:
-    """The amendable transaction table. It starts, or starts `afresh`, as these columns of the loaded transactions."""
+    """The amendable transaction table. It starts, or starts `afresh`, as these columns of the loaded transactions.
+
+    Each row holds the number of the `merge` that wrote it, or 0. Numbers go on rising after a fresh start.
+    """
     table = warehouse.keyed_table(names.CURRENT_TRANSACTIONS, "transaction_id")
     if afresh or not table.exists():
-        table.replace(feed.as_booked(warehouse["bank_transactions"].select(*columns)))
+        table.replace(feed.as_booked(warehouse["bank_transactions"].select(*columns)).selectExpr("*", "0 AS merge"))
     return table
 
 
 def merge_payments(table: KeyedTable, payments: DataFrame) -> None:
     """Insert new payments and replace amended ones. Only the changes are written, all of them or none."""
     latest = checkpointed(feed.latest_per_transaction(payments))
-    table.upsert(feed.amendments(latest, table.read(keys=latest)))
+    changes, merge = checkpointed(feed.amendments(latest, table.read(keys=latest))), last_merge(table) + 1
+    if not changes.isEmpty():
+        table.upsert(changes.selectExpr("* EXCEPT (merge)", f"{merge} AS merge"), as_label({"merge": merge}))
+
+
+def last_merge(table: KeyedTable) -> int:
+    """The number of the latest merge that changed the transactions, or 0."""
+    return marks_in(table.last_upsert()).get("merge", 0)
 
 
 def merge_feed(warehouse: Warehouse, lines: DataFrame) -> KeyedTable:

@@ -3,27 +3,38 @@
 from pyspark.sql import DataFrame
 
 from paywarden.functions.exact import mean
-from paywarden.functions.expressions import named
-from paywarden.jobs.stage import Reports, Run, Stage, counts
+from paywarden.jobs import feed
+from paywarden.jobs.colocated import ColocatedSources
+from paywarden.jobs.score_log import ScoreLog
+from paywarden.jobs.stage import Run, Stage, counts
 from paywarden.plans import rules
+from paywarden.plans.enrichment import SOURCE_TABLES
 from paywarden.sources import names
 
 
 def store_scores(run: Run) -> DataFrame:
-    """Replace the scored, enriched transactions."""
-    return run.warehouse.replace(names.RULE_SCORES, run.stamp(rules.scores_to_keep(run.sources), "scored_at"))
+    """Replace the scored, enriched transactions, marked with the load and the merge that they reflect."""
+    warehouse, options = run.warehouse, run.options
+    if options.buckets:
+        scores = rules.score_transactions(ColocatedSources.of(warehouse, options.buckets, run.transactions).enriched())
+    else:
+        scores = rules.scores_to_keep(run.sources)
+    merge = feed.last_merge(feed.current_transactions(warehouse)) if options.with_feed else 0
+    marks = {"load": warehouse.state_of(SOURCE_TABLES), "merge": merge}
+    return warehouse.replace(names.RULE_SCORES, run.stamp(scores, "scored_at"), marks)
 
 
 def store_customers(run: Run) -> DataFrame:
     """Replace the customers' risk profiles."""
     profiles = rules.score_customers(run.warehouse[names.RULE_SCORES], run.warehouse["customers"])
-    return run.warehouse.replace(names.CUSTOMER_SCORES, profiles)
+    return run.warehouse.replace(names.CUSTOMER_SCORES, profiles, ScoreLog(run.warehouse).position())
 
 
 def store_alerts(run: Run) -> DataFrame:
     """Replace the numbered, routed alerts."""
     numbered = rules.ALERT_IDS.assign(rules.raise_alerts(run.warehouse[names.RULE_SCORES]))
-    return run.warehouse.replace(names.RULE_ALERTS, rules.route_alerts(numbered, run.phrases))
+    routed = rules.route_alerts(numbered, run.phrases)
+    return run.warehouse.replace(names.RULE_ALERTS, routed, ScoreLog(run.warehouse).position())
 
 
 def _build(run: Run) -> None:
@@ -36,19 +47,15 @@ def _per_band(column: str, noun: str) -> dict[str, str]:
     return {f"{label}_{noun}": f"{column} = '{band}'" for band, label in labels.items()}
 
 
-def _reports(run: Run) -> Reports:
-    scores, customers = run.warehouse[names.RULE_SCORES], run.warehouse[names.CUSTOMER_SCORES]
-    score = "rule_based_risk_score"
-    levels = named(average_transaction_risk_score=mean(score), max_transaction_risk_score=f"max({score})")
-    return Reports(
-        [
-            counts(scores, transaction_rows_scored="true", **_per_band("risk_band", "transactions")),
-            counts(customers, customer_rows_scored="true", **_per_band("customer_risk_band", "customers")),
-            counts(run.warehouse[names.RULE_ALERTS], transaction_alerts_created="true"),
-            scores.select(*levels),
-        ]
-    )
-
+_FIGURES = {
+    names.RULE_SCORES: {
+        **counts(transaction_rows_scored="true", **_per_band("risk_band", "transactions")),
+        "average_transaction_risk_score": mean("rule_based_risk_score"),
+        "max_transaction_risk_score": "max(rule_based_risk_score)",
+    },
+    names.CUSTOMER_SCORES: counts(customer_rows_scored="true", **_per_band("customer_risk_band", "customers")),
+    names.RULE_ALERTS: counts(transaction_alerts_created="true"),
+}
 
 STAGE = Stage(
     "rules",
@@ -58,5 +65,5 @@ STAGE = Stage(
         "vw_transaction_risk_summary": lambda tables: rules.transaction_band_summary(tables[names.RULE_SCORES]),
         "vw_customer_risk_summary": lambda tables: rules.customer_band_summary(tables[names.CUSTOMER_SCORES]),
     },
-    reports=_reports,
+    figures=_FIGURES,
 )

@@ -9,14 +9,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paywarden.functions.expressions import literal, named
+from paywarden.functions.expressions import literal
 from paywarden.functions.wording import Phrasebook
 from paywarden.operators.frames import one_record
 from paywarden.session import concurrently
 from paywarden.sources import names
 from paywarden.sources.inputs import InputFolder
 from paywarden.sources.tables import Tables
-from paywarden.sources.warehouse import Warehouse
+from paywarden.sources.warehouse import Figures, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -27,11 +27,13 @@ class RunOptions:
 
     With `with_feed`, loading also merges the delivered payment feed, and the merged transactions are scored. With
     `converge_pagerank`, PageRank goes on until every score is within 0.1% of its limit; the usual stopping rule
-    ends after one iteration from two million vertices on.
+    ends after one iteration from two million vertices on. With `buckets`, the rules read the loaded transactions and
+    master data from that many shared buckets, which are written once per load and then join without a shuffle.
     """
 
     with_feed: bool = False
     converge_pagerank: bool = False
+    buckets: int | None = None
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,15 @@ class Run:
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
+    @property
+    def transactions(self) -> str:
+        """The name of the transactions to score: the loaded or the merged ones."""
+        return names.CURRENT_TRANSACTIONS if self.options.with_feed else "bank_transactions"
+
     @property
     def sources(self) -> Tables:
         """The tables to score, in which the merged transactions may stand in for the loaded ones."""
-        if not self.options.with_feed:
-            return self.warehouse
-        return ChainMap({"bank_transactions": self.warehouse[names.CURRENT_TRANSACTIONS]}, self.warehouse)
+        return ChainMap({"bank_transactions": self.warehouse[self.transactions]}, self.warehouse)
 
     def stamp(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the clock to the rows."""
@@ -66,9 +71,9 @@ class Run:
 
 @dataclass(frozen=True)
 class Reports:
-    """The one-row aggregates that make up a stage's JSON run summary, and its CSV exports besides its tables."""
+    """One-row aggregates for a stage's run summary that no write can gather, and its CSV exports besides its tables."""
 
-    figures: Sequence[DataFrame]
+    figures: Sequence[DataFrame] = ()
     exports: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
@@ -76,23 +81,28 @@ class Reports:
 class Stage:
     """A job that replaces some tables and then publishes views and reports on them.
 
-    Stages talk to each other only through the warehouse, so each can be run, and run again, on its own.
+    Stages talk to each other only through the warehouse, so each can be run, and run again, on its own. The
+    `figures` of each table go into the JSON run summary, and are gathered while the table is written.
     """
 
     name: str
     tables: Sequence[str]
     build: Callable[[Run], object]
     views: Mapping[str, Callable[[Tables], DataFrame]]
-    reports: Callable[[Run], Reports]
+    reports: Callable[[Run], Reports] | None = None
+    figures: Mapping[str, Figures] = field(default_factory=dict)
     exports_tables: bool = True
 
     def execute(self, run: Run) -> None:
         """Replace the stage's tables, register its views and write its reports."""
         logger.info("Stage %s: building %s", self.name, ", ".join(self.tables))
+        warehouse = run.warehouse
+        warehouse.watch(self.figures)
         self.build(run)
-        reports, warehouse = self.reports(run), run.warehouse
+        reports = self.reports(run) if self.reports else Reports()
         exports = {**{name: warehouse[name] for name in self.tables if self.exports_tables}, **reports.exports}
-        summary = run.stamp(one_record(reports.figures), "run_timestamp")
+        gathered = (warehouse.figures(name, figures) for name, figures in self.figures.items())
+        summary = run.stamp(one_record([*gathered, *reports.figures]), "run_timestamp")
         concurrently(
             run.spark,
             [
@@ -111,6 +121,6 @@ class Stage:
             view(tables).createOrReplaceTempView(name)
 
 
-def counts(rows: DataFrame, **conditions: str) -> DataFrame:
-    """One row that says, under each name, how many rows meet its condition."""
-    return rows.select(*named(**{name: f"count_if({condition})" for name, condition in conditions.items()}))
+def counts(**conditions: str) -> dict[str, str]:
+    """Figures that say, under each name, how many rows meet its condition."""
+    return {name: f"count_if({condition})" for name, condition in conditions.items()}

@@ -210,3 +210,6 @@ CLUSTERS = CaseSource(
 )
 
 CASE_SOURCES = (BREAKS, RULE_ALERTS, MODEL_ALERTS, EXPLANATIONS, CENTRAL_ENTITIES, TRANSFER_PATTERNS, CLUSTERS)
+
+# The sources whose records are worked out again when the feed writes their payment.
+PAYMENT_SOURCES = (RULE_ALERTS, EXPLANATIONS)

@@ -1,6 +1,7 @@
 """One case table for all alert sources: numbers, owners, deadlines, the work queue and the managers' figures."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,10 @@ from paywarden.functions.exact import mean, total_or_zero
 from paywarden.functions.expressions import all_labels, first_label, flag, literal, named, one_of, rank_in, translate
 from paywarden.functions.wording import CODE_SEPARATOR
 from paywarden.operators.frames import union_all
+from paywarden.operators.joins import salted_lookups
+from paywarden.operators.lineage import staged
 from paywarden.operators.ordering import Numbering, Worklist, top, with_position, worklists
-from paywarden.plans.case_sources import CASE_SOURCES, FACTS, NARRATIVE
+from paywarden.plans.case_sources import CASE_SOURCES, FACTS, NARRATIVE, PAYMENT_SOURCES
 from paywarden.sources.tables import Tables
 
 # Hours from a case's creation to its deadline, by priority.
@@ -29,6 +32,9 @@ CASE_IDS = Numbering(
     order=("case_priority", "risk_score DESC", "amount DESC", "case_source_type", "source_record_id"),
 )
 
+# Cases that a refresh opens follow their transactions, since the ids of their alerts depend on earlier refreshes.
+_LATER_CASE_IDS = replace(CASE_IDS, order=(*CASE_IDS.order[:-1], "transaction_id", "source_record_id"))
+
 # sla_status sorts alphabetically, which puts the cases that can still be saved before the breached ones.
 QUEUE_ORDER = ("case_priority", "sla_status", "risk_score DESC", "case_age_days DESC", CASE_IDS.number)
 
@@ -104,6 +110,24 @@ def age_cases(cases: DataFrame, as_of: datetime) -> DataFrame:
     return cases.drop(*ageing).select("*", *named(**ageing))
 
 
+def carry_forward(cases: DataFrame, touched: DataFrame, candidates: DataFrame, as_of: datetime) -> DataFrame:
+    """The cases at a later time, after the `touched` transactions were replaced and raised the `candidates`.
+
+    Each candidate opens a case, numbered after the stored ones. An open rule or explanation case of a touched
+    transaction ends: it is 'Closed' if a new case from its source takes over, and otherwise 'Resolved'.
+    """
+    raised = staged(candidates.selectExpr("* EXCEPT (created_at)", f"{literal(as_of)} AS created_at"))
+    opened = open_cases(_LATER_CASE_IDS.assign(raised, after=CASE_IDS.highest(cases)), as_of)
+    heirs = named(heirs="collect_set(case_source_type)")
+    successors = union_all([touched, raised]).groupBy("transaction_id").agg(*heirs)
+    is_outdated = f"""case_status = 'Open' AND heirs IS NOT NULL
+        AND {one_of("case_source_type", (source.source_type for source in PAYMENT_SOURCES))}"""
+    status = f"IF({is_outdated}, IF(array_contains(heirs, case_source_type), 'Closed', 'Resolved'), case_status)"
+    columns = {name: name for name in cases.columns} | {"case_status": status}
+    carried = salted_lookups(cases, [(staged(successors), "transaction_id")]).select(*named(**columns))
+    return age_cases(carried, as_of).unionByName(opened)
+
+
 def work_queue(cases: DataFrame) -> DataFrame:
     """The open cases with the `queue_rank` in which analysts take them."""
     details = ("source_record_id", "priority_rank", "customer_name", "case_description", "last_updated_at")

@@ -1,6 +1,7 @@
 """Transactions with their customer, account, merchant and watchlist details: the view that scoring reads."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from paywarden.sources.schemas import RISK_FLAGS
 from paywarden.sources.tables import Tables
 
 MASTER_TABLES = ("customers", "accounts", "merchants")
+SOURCE_TABLES = ("bank_transactions", *MASTER_TABLES, "watchlist")
 
 # Enriched column: master data column.
 CUSTOMER_DETAILS = {
@@ -36,6 +38,7 @@ CUSTOMER_IDENTITY = {
     "pep_flag": "max(pep_flag)",
 }
 
+TRANSACTION_DATE = "CAST(transaction_timestamp AS DATE)"
 DAILY_SUMMARY_COLUMNS = (
     "transaction_date",
     "transaction_count",
@@ -54,6 +57,72 @@ DAILY_TALLY = Tally(
         "watchlist_match_count": "watchlist_match_flag",
     },
 )
+_DAILY_AMOUNTS = {
+    "total_amount": from_cents("amount_cents"),
+    "average_amount": share_of("amount_cents", "amount_count"),
+}
+
+
+@dataclass(frozen=True)
+class Side:
+    """A table that is joined where its `id_column` equals the transactions' `key`, and the `details` that it adds."""
+
+    table: str
+    id_column: str
+    key: str
+    details: Mapping[str, str]
+
+    @classmethod
+    def listings(cls, party: str) -> "Side":
+        """The watchlist as it concerns the customer or the merchant."""
+        details = {"listed": "true", "listing_type": "watchlist_type", "listing_reason": "risk_reason"}
+        return cls("watchlist", "entity_id", f"{party}_id", {f"{party}_{name}": each for name, each in details.items()})
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"{column} AS {name}" for name, column in {self.key: self.id_column, **self.details}.items()]
+
+    def of(self, masters: Tables) -> DataFrame:
+        """The key and the details of every row."""
+        return masters[self.table].selectExpr(*self.columns)
+
+
+_ACCOUNT_DETAILS = {"account_type": "account_type", "account_status": "account_status"}
+_MERCHANT_DETAILS = {
+    "merchant_name": "merchant_name",
+    "master_merchant_country": "merchant_country",
+    "merchant_country_risk_level": "merchant_country_risk_level",
+}
+SIDES = {
+    "customers": Side("customers", "customer_id", "customer_id", CUSTOMER_DETAILS),
+    "customer_listings": Side.listings("customer"),
+    "accounts": Side("accounts", "account_id", "account_id", _ACCOUNT_DETAILS),
+    "merchants": Side("merchants", "merchant_id", "merchant_id", _MERCHANT_DETAILS),
+    "merchant_listings": Side.listings("merchant"),
+}
+ENRICHED_COLUMNS = (
+    "transaction_id",
+    "transaction_timestamp",
+    "customer_id",
+    *CUSTOMER_DETAILS,
+    "account_id",
+    *_ACCOUNT_DETAILS,
+    "merchant_id",
+    "merchant_name",
+    "merchant_category",
+    "master_merchant_country AS merchant_country",
+    "merchant_country_risk_level",
+    "amount",
+    "currency",
+    "channel",
+    "transaction_type",
+    "status",
+    *RISK_FLAGS,
+    f"{flag('customer_listed OR merchant_listed')} AS watchlist_match_flag",
+    "coalesce(customer_listing_type, merchant_listing_type) AS watchlist_type",
+    "coalesce(customer_listing_reason, merchant_listing_reason) AS watchlist_risk_reason",
+    "suspicious_label",
+)
 
 
 def enrich(transactions: DataFrame, masters: Tables, details: Collection[str] = MASTER_TABLES) -> DataFrame:
@@ -64,43 +133,15 @@ def enrich(transactions: DataFrame, masters: Tables, details: Collection[str] =
 
     The columns of a master table that is not among `details` are null, though its repeated ids still multiply.
     """
-    customer_details = (f"{column} AS {name}" for name, column in CUSTOMER_DETAILS.items())
-    customers = masters["customers"].selectExpr("customer_id", *customer_details)
-    accounts = masters["accounts"].select("account_id", "account_type", "account_status")
-    merchants = masters["merchants"].selectExpr(
-        "merchant_id", "merchant_name", "merchant_country AS master_merchant_country", "merchant_country_risk_level"
-    )
     customers, accounts, merchants = (
-        master if name in details else _repeated_ids(master)
-        for name, master in zip(MASTER_TABLES, (customers, accounts, merchants))
+        SIDES[name].of(masters) if name in details else _repeated_ids(SIDES[name].of(masters)) for name in MASTER_TABLES
     )
     sides = [
         (accounts, "account_id"),
-        *_party_sides(merchants, masters["watchlist"], "merchant"),
-        *_party_sides(customers, masters["watchlist"], "customer"),
+        *_party_sides(merchants, masters, SIDES["merchant_listings"]),
+        *_party_sides(customers, masters, SIDES["customer_listings"]),
     ]
-    return salted_lookups(transactions, sides).selectExpr(
-        "transaction_id",
-        "transaction_timestamp",
-        "customer_id",
-        *CUSTOMER_DETAILS,
-        *accounts.columns,
-        "merchant_id",
-        "merchant_name",
-        "merchant_category",
-        "master_merchant_country AS merchant_country",
-        "merchant_country_risk_level",
-        "amount",
-        "currency",
-        "channel",
-        "transaction_type",
-        "status",
-        *RISK_FLAGS,
-        f"{flag('customer_listed OR merchant_listed')} AS watchlist_match_flag",
-        "coalesce(customer_listing_type, merchant_listing_type) AS watchlist_type",
-        "coalesce(customer_listing_reason, merchant_listing_reason) AS watchlist_risk_reason",
-        "suspicious_label",
-    )
+    return salted_lookups(transactions, sides).selectExpr(*ENRICHED_COLUMNS)
 
 
 def enriched_transactions(sources: Tables, details: Collection[str] = MASTER_TABLES) -> DataFrame:
@@ -108,6 +149,15 @@ def enriched_transactions(sources: Tables, details: Collection[str] = MASTER_TAB
     return enrich(sources["bank_transactions"], sources, details)
 
 
+def enrichment_statement(qualified: Callable[[str], str], *carried: str) -> str:
+    """`enrich` as SQL over the tables by their `qualified` names, with more columns of the transactions `carried`."""
+    joins = " ".join(
+        f"LEFT JOIN (SELECT {', '.join(side.columns)} FROM {qualified(side.table)}) USING ({side.key})"
+        for side in SIDES.values()
+    )
+    return f"SELECT {', '.join([*ENRICHED_COLUMNS, *carried])} FROM {qualified('bank_transactions')} {joins}"
+
+
 def _repeated_ids(master: DataFrame) -> DataFrame:
     """The rows that multiply transactions, with nothing but their id, which is the first column.
 
@@ -122,16 +172,10 @@ def _repeated_ids(master: DataFrame) -> DataFrame:
     return ids.select("*", *named(**{each.name: f"CAST(NULL AS {each.dataType.simpleString()})" for each in blanked}))
 
 
-def _party_sides(master: DataFrame, watchlist: DataFrame, party: str) -> list[tuple[DataFrame, str]]:
+def _party_sides(master: DataFrame, masters: Tables, listed: Side) -> list[tuple[DataFrame, str]]:
     """A party's master rows and listings, arranged so that the transactions are shuffled at most once for both."""
-    key = f"{party}_id"
-    listings = watchlist.selectExpr(
-        f"entity_id AS {key}",
-        f"true AS {party}_listed",
-        f"watchlist_type AS {party}_listing_type",
-        f"risk_reason AS {party}_listing_reason",
-    )
-    if fits_broadcast(watchlist):
+    key, listings = listed.key, listed.of(masters)
+    if fits_broadcast(listings):
         return [(master, key), (listings, key)]
     has_key = f"{key} IS NOT NULL"
     return [(master.where(has_key).join(listings.where(has_key), key, "full"), key)]
@@ -151,13 +195,12 @@ def with_identity(per_customer: DataFrame, customers: DataFrame, *traits: str) -
 
 def daily_tallies(enriched: DataFrame) -> DataFrame:
     """Mergeable figures per calendar day; transactions without a time form a day of their own."""
-    return DAILY_TALLY.of(enriched.selectExpr("*", "CAST(transaction_timestamp AS DATE) AS transaction_date"))
+    return DAILY_TALLY.of(enriched.selectExpr("*", f"{TRANSACTION_DATE} AS transaction_date"))
 
 
 def with_daily_amounts(tallies: DataFrame) -> DataFrame:
     """Add the total and the average amount to `daily_tallies`."""
-    amounts = named(total_amount=from_cents("amount_cents"), average_amount=share_of("amount_cents", "amount_count"))
-    return tallies.select("*", *amounts)
+    return tallies.select("*", *named(**_DAILY_AMOUNTS))
 
 
 def daily_summary(enriched: DataFrame) -> DataFrame:
@@ -165,6 +208,13 @@ def daily_summary(enriched: DataFrame) -> DataFrame:
     return with_daily_amounts(daily_tallies(enriched)).select(*DAILY_SUMMARY_COLUMNS)
 
 
+def daily_summary_statement(enriched: str) -> str:
+    """`daily_summary` as SQL over a view of the enriched transactions that has their `transaction_date`."""
+    sums = ", ".join(f"sum({value}) AS {name}" for name, value in DAILY_TALLY.sums.items())
+    shown = ", ".join(f"{_DAILY_AMOUNTS.get(name, name)} AS {name}" for name in DAILY_SUMMARY_COLUMNS)
+    return f"SELECT {shown} FROM (SELECT transaction_date, {sums} FROM {enriched} GROUP BY transaction_date)"
+
+
 def largest_suspicious(enriched: DataFrame, limit: int = 20) -> DataFrame:
     """The largest transactions that the booking system labelled suspicious, with names."""
     details = ("transaction_id", "customer_id", "merchant_id", "full_name", "merchant_name", "currency")

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from paywarden.functions.exact import capped_score, cents, decimal, mean, share_of, total_or_zero
+from paywarden.functions.exact import capped_score, cents, decimal, from_cents, mean, share_of, total_or_zero
 from paywarden.functions.expressions import first_label, flag, literal, named
 from paywarden.functions.grading import COMBINED_SCALE, PERCENTILE_SCALE, RULE_SCALE
 from paywarden.functions.wording import CODE_SEPARATOR
@@ -19,6 +19,7 @@ from paywarden.operators.lineage import checkpointed
 from paywarden.operators.ordering import Numbering, top_per_group
 from paywarden.operators.pagerank import pagerank
 from paywarden.operators.quantiles import exact_quantiles
+from paywarden.operators.tally import Tally
 from paywarden.plans.enrichment import enriched_transactions
 from paywarden.session import concurrently
 from paywarden.sources.tables import Tables
@@ -47,7 +48,28 @@ CENTRAL_ENTITY_IDS = Numbering(
     order=("graph_priority_score DESC", "total_degree DESC", "node_risk_score DESC", "node_id"),
 )
 
+_HIGHEST_SCORES = {f"max_{name}": name for name in ("rule_based_risk_score", "anomaly_score_percentile")}
+NODE_TALLY = Tally(
+    key="node_id",
+    within=["node_type"],
+    maxima=_HIGHEST_SCORES,
+    sums={
+        "transaction_count": flag("transaction_id IS NOT NULL"),
+        "amount_cents": cents("coalesce(amount, 0D)"),
+        "alert_count": flag(RULE_SCALE.alerts("rule_based_risk_score")),
+        "suspicious_label_count": "coalesce(suspicious_label, 0)",
+        "ml_alert_count": flag(PERCENTILE_SCALE.alerts("anomaly_score_percentile")),
+    },
+)
+EDGE_TALLY = Tally(
+    key="target",
+    within=["edge_type", "source"],
+    maxima=_HIGHEST_SCORES,
+    sums={"row_count": "1", "id_count": flag("record_id IS NOT NULL"), "amount_cents": cents("coalesce(amount, 0D)")},
+)
+
 _UNSCORED = {"rule_based_risk_score": 0, "anomaly_score_percentile": 0.0}
+_HAS_BOTH_ENDS = "source IS NOT NULL AND target IS NOT NULL"
 _HIGH_RISK = "node_risk_band IN ('High', 'Critical')"
 
 
@@ -61,6 +83,11 @@ def known_ids(masters: Tables) -> DataFrame:
 
 def build_nodes(transactions: DataFrame, masters: Tables) -> DataFrame:
     """One risk-scored node per id in the master tables, with the figures of its transactions."""
+    return tallied_nodes(transactions, masters).drop("amount_cents")
+
+
+def tallied_nodes(transactions: DataFrame, masters: Tables) -> DataFrame:
+    """`build_nodes` with the whole `NODE_TALLY`, from which a later change can revise them."""
     node_type = first_label({name: f"bool_or(kind = '{name}')" for name in NODE_TYPES})
     labels = " ".join(f"WHEN '{name}' THEN min(IF(kind = '{name}', label, NULL))" for name in NODE_TYPES)
     listings = masters["watchlist"].selectExpr("entity_id AS node_id", "'Listing' AS kind")
@@ -76,48 +103,55 @@ def build_nodes(transactions: DataFrame, masters: Tables) -> DataFrame:
         )
         .where("node_type IS NOT NULL")
     )
+    return with_activity(entities, NODE_TALLY.of(by_party(transactions)))
 
-    figures = {
-        "transaction_count": "count(transaction_id)",
-        "total_transaction_amount": total_or_zero("amount"),
-        "max_rule_based_risk_score": "max(rule_based_risk_score)",
-        "alert_count": f"count_if({RULE_SCALE.alerts('rule_based_risk_score')})",
-        "suspicious_label_count": "sum(suspicious_label)",
-        "max_anomaly_score_percentile": "max(anomaly_score_percentile)",
-        "ml_alert_count": f"count_if({PERCENTILE_SCALE.alerts('anomaly_score_percentile')})",
-    }
+
+def by_party(transactions: DataFrame) -> DataFrame:
+    """Each transaction three times, with the `node_type` and `node_id` of its customer, account and merchant."""
     parties = ", ".join(f"'{name}', {key}" for name, (_, key, _) in NODE_TYPES.items())
-    activity = (
-        conform(transactions, _UNSCORED)
-        .selectExpr("*", f"stack({len(NODE_TYPES)}, {parties}) AS (node_type, node_id)")
-        .groupBy("node_id", "node_type")
-        .agg(*named(**figures))
-    )
+    stacked = f"stack({len(NODE_TYPES)}, {parties}) AS (node_type, node_id)"
+    return conform(transactions, _UNSCORED).selectExpr("*", stacked)
+
 
+def with_activity(entities: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The entities with the figures of their `NODE_TALLY`, which are 0 without transactions, and their risk."""
+    identities = entities.select("node_id", "node_type", "node_label", "watchlist_flag")
+    figures = {
+        "transaction_count": "transaction_count",
+        "total_transaction_amount": from_cents("amount_cents"),
+        **{name: name for name in ("max_rule_based_risk_score", "alert_count", "suspicious_label_count")},
+        **{name: name for name in ("max_anomaly_score_percentile", "ml_alert_count", "amount_cents")},
+    }
     points = f"""
         0.45 * max_rule_based_risk_score + 0.35 * {decimal("max_anomaly_score_percentile")} + 10 * watchlist_flag
         + 1.5 * least(alert_count, 10) + 1.5 * least(ml_alert_count, 10) + least(suspicious_label_count, 10)"""
     risk = named(node_risk_score=capped_score(points), node_risk_band=COMBINED_SCALE.band("node_risk_score"))
     return (
-        entities.join(activity, ["node_id", "node_type"], "left")
-        .selectExpr(*entities.columns, *(f"coalesce({name}, 0) AS {name}" for name in figures))
+        identities.join(tallies, ["node_id", "node_type"], "left")
+        .selectExpr(*identities.columns, *(f"coalesce({value}, 0) AS {name}" for name, value in figures.items()))
         .select("*", *risk)
     )
 
 
-def relations(transactions: DataFrame, tables: Tables) -> DataFrame:
-    """Every holding, payment and transfer that has both ends, as a link from `source` to `target`."""
-    ownership, payment, transfer = map(literal, EDGE_TYPES)
-    holdings = tables["accounts"].selectExpr(
-        f"{ownership} AS edge_type", "customer_id AS source", "account_id AS target"
-    )
-    payments = conform(transactions, _UNSCORED).selectExpr(
-        f"{payment} AS edge_type",
+def payments(transactions: DataFrame, *carried: str) -> DataFrame:
+    """Every transaction that has both ends, as a link from its account (`source`) to its merchant (`target`)."""
+    links = conform(transactions, _UNSCORED).selectExpr(
+        "'TRANSACTS_WITH' AS edge_type",
         "account_id AS source",
         "merchant_id AS target",
         "transaction_id AS record_id",
         "amount",
         *_UNSCORED,
+        *carried,
+    )
+    return links.where(_HAS_BOTH_ENDS)
+
+
+def relations(transactions: DataFrame, tables: Tables) -> DataFrame:
+    """Every holding, payment and transfer that has both ends, as a link from `source` to `target`."""
+    ownership, _, transfer = map(literal, EDGE_TYPES)
+    holdings = tables["accounts"].selectExpr(
+        f"{ownership} AS edge_type", "customer_id AS source", "account_id AS target"
     )
     transfers = tables["account_transfers"].selectExpr(
         f"{transfer} AS edge_type",
@@ -126,24 +160,26 @@ def relations(transactions: DataFrame, tables: Tables) -> DataFrame:
         "transfer_id AS record_id",
         "amount",
     )
-    return union_all([holdings, payments, transfers]).where("source IS NOT NULL AND target IS NOT NULL")
+    return union_all([holdings, payments(transactions), transfers]).where(_HAS_BOTH_ENDS)
 
 
 def build_edges(transactions: DataFrame, tables: Tables) -> DataFrame:
     """One weighted, risk-scored edge per type and ordered pair of ids. `EDGE_IDS` numbers them."""
+    return with_edge_scores(EDGE_TALLY.of(relations(transactions, tables))).drop(*EDGE_TALLY.sums)
+
+
+def with_edge_scores(tallies: DataFrame) -> DataFrame:
+    """Add count, amount and risk to each `EDGE_TALLY`, whose ends become `source_node_id` and `target_node_id`."""
     points = f"""
         0.5 * max_rule_based_risk_score + 0.35 * {decimal("max_anomaly_score_percentile")}
         + 0.75 * least(edge_count, 20)"""
     return (
-        relations(transactions, tables)
-        .groupBy("edge_type", *named(source_node_id="source", target_node_id="target"))
-        .agg(
-            *named(
-                edge_count="IF(edge_type = 'OWNS_ACCOUNT', 1, count(record_id))",
-                total_amount=total_or_zero("amount"),
-                max_rule_based_risk_score="coalesce(max(rule_based_risk_score), 0)",
-                max_anomaly_score_percentile="coalesce(max(anomaly_score_percentile), 0D)",
-            )
+        tallies.withColumnsRenamed({"source": "source_node_id", "target": "target_node_id"})
+        .selectExpr(
+            f"* EXCEPT ({', '.join(_HIGHEST_SCORES)})",
+            "IF(edge_type = 'OWNS_ACCOUNT', 1, id_count) AS edge_count",
+            f"{from_cents('amount_cents')} AS total_amount",
+            *(f"coalesce({name}, 0) AS {name}" for name in _HIGHEST_SCORES),
         )
         .selectExpr("*", f"{capped_score(points)} AS edge_risk_score")
     )

@@ -193,9 +193,12 @@ def with_customer_scores(tallies: DataFrame) -> DataFrame:
 
 def score_customers(scored: DataFrame, customers: DataFrame) -> DataFrame:
     """One risk profile per customer with transactions."""
-    profiles = with_customer_scores(customer_tallies(scored))
-    working_sums = ("row_count", "amount_count", "amount_cents", "score_sum")
-    return with_identity(profiles.drop(*working_sums), customers, *CUSTOMER_IDENTITY)
+    return customer_profiles(customer_tallies(scored), customers)
+
+
+def customer_profiles(tallies: DataFrame, customers: DataFrame) -> DataFrame:
+    """The scores and identity of each customer, beside the tallies from which a later change can revise them."""
+    return with_identity(with_customer_scores(tallies), customers, *CUSTOMER_IDENTITY)
 
 
 def band_changes(earlier: DataFrame, profiles: DataFrame) -> DataFrame:

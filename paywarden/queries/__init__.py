@@ -1,6 +1,6 @@
 """Ready-made entry points. Each takes a session and a folder of Parquet inputs and returns one DataFrame.
 
-They all use the clock `analysis.CLOCK`. Those that run a job or a stream store its tables and reports in a new
-warehouse under the session's `spark.checkpoint.dir`. To choose the clock or the output, call `paywarden.jobs` or
-`paywarden.streaming` directly.
+They use the clock `analysis.CLOCK`, and refresh cases at `analysis.REFRESH_CLOCK`. Those that run a job or a stream
+store its tables and reports in a new warehouse under the session's `spark.checkpoint.dir`. To choose the clock or the
+output, call `paywarden.jobs` or `paywarden.streaming` directly.
 """

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.functions.wording import Phrasebook
+from paywarden.jobs.colocated import ColocatedSources
 from paywarden.jobs.stage import Run
 from paywarden.operators.lineage import checkpointed, scratch_folder
 from paywarden.plans import explanations, reconciliation, rules, transfers
@@ -17,6 +18,7 @@ from paywarden.sources.inputs import InputFolder
 from paywarden.sources.warehouse import Warehouse
 
 CLOCK = datetime(2025, 7, 1)
+REFRESH_CLOCK = datetime(2025, 7, 8)
 
 
 def pick(rows: DataFrame, columns: str) -> DataFrame:
@@ -39,6 +41,10 @@ class Analysis:
         """What jobs need in order to run on the inputs without loading them first."""
         return Run(self.new_warehouse(), CLOCK, self.phrases, self.inputs)
 
+    def colocated(self) -> ColocatedSources:
+        """The transactions and master data in as many shared buckets as the session has shuffle partitions."""
+        return ColocatedSources.of(self.new_warehouse(), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
     def reviewed(self, subject: str, rows: DataFrame) -> DataFrame:
         """The subject's review lists over the rows, which are also exported as CSV."""
         review = REVIEWS[subject]

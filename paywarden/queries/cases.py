@@ -1,17 +1,20 @@
 """Cases. Apart from the job, these draw on breaks, rule alerts, explanations without the model and patterns."""
 
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs import cases as cases_job
-from paywarden.operators.frames import union_all
+from paywarden.jobs.case_refresh import refresh_cases
+from paywarden.operators.frames import small_frame, union_all
 from paywarden.operators.lineage import checkpointed
 from paywarden.plans import cases, explanations, investigation, reconciliation, rules, transfers
 from paywarden.plans.case_sources import FACTS
-from paywarden.queries.analysis import CLOCK, Analysis, Findings, pick
-from paywarden.queries.prerequisites import store_alert_sources
+from paywarden.queries.analysis import CLOCK, REFRESH_CLOCK, Analysis, Findings, pick
+from paywarden.queries.prerequisites import store_alert_sources, store_cases_without_model
+from paywarden.reports.case_search import search_cases
 from paywarden.reports.listings import ALL, CASE_FILTERS, LISTINGS, Search
 from paywarden.reports.pack import SAVED_SEARCHES
 from paywarden.session import concurrently
@@ -22,6 +25,7 @@ _HANDLING = ("case_status", "case_owner", "created_at", "sla_due_at", "sla_statu
 _CASE = ("case_id", *_CANDIDATE, *_HANDLING)
 _WORDING = ("case_title", "case_description", "recommended_action")
 _MIX = ("mix_group", "mix_subgroup")
+_STANDING_SEARCH_TEXTS = ("Mismatch", "p3", "|", "%")
 _SOURCE_TABLES = (names.BREAKS, names.RULE_ALERTS, names.EXPLANATIONS, names.TRANSFER_PATTERNS)
 
 
@@ -33,6 +37,17 @@ def case_management_job(spark: SparkSession, folder: str) -> DataFrame:
     return run.warehouse[names.CASES].selectExpr(*_CASE)
 
 
+def case_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cases and carry them past a week of the feed: end outdated ones, open new ones, re-rank the queue."""
+    run = Analysis(spark, folder).new_run()
+    store_cases_without_model(run)
+    return pick(
+        refresh_cases(replace(run, as_of=REFRESH_CLOCK), run.warehouse["payment_feed"]),
+        """case_id case_source_type case_priority customer_id transaction_id amount risk_score main_trigger
+        case_status case_owner created_at sla_due_at sla_status case_age_days case_age_bucket queue_rank""",
+    )
+
+
 def case_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts of the four sources in the common shape of a case."""
     return cases.open_cases(_candidates(Analysis(spark, folder)), CLOCK).selectExpr(*_CANDIDATE)
@@ -78,6 +93,19 @@ def case_search_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def case_bulk_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and index the cases, and find all that mention a listed id, a stock phrase or one of the standing texts."""
+    analysis = Analysis(spark, folder)
+    warehouse = analysis.new_warehouse()
+    warehouse.replace(names.CASES, _numbered(_worded_candidates(analysis)))
+    texts = small_frame(spark, zip(_STANDING_SEARCH_TEXTS), "search_text STRING")
+    texts = texts.union(warehouse["watchlist"].select("entity_id")).union(warehouse["review_phrases"].select("phrase"))
+    return pick(
+        search_cases(warehouse, texts),
+        "search_text case_id matched_fields case_source_type case_priority sla_status case_owner amount risk_score",
+    )
+
+
 def case_detail_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cases and fetch a few by id, one of them twice, along with ids that no case has."""
     analysis = Analysis(spark, folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs import graph as graph_job
+from paywarden.jobs.network_refresh import refresh_network
 from paywarden.operators.components import connected_components
 from paywarden.operators.degrees import degrees
 from paywarden.operators.lineage import checkpointed, checkpointed_all
@@ -27,6 +28,12 @@ def graph_analytics_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def network_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the network, bring it up to date from the feed, and show each vertex's measures before and after."""
+    run = Analysis(spark, folder).new_run()
+    return refresh_network(run, run.warehouse["payment_feed"])
+
+
 def graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """The risk-scored customer, account and merchant nodes."""
     return _nodes(Analysis(spark, folder)).drop("max_anomaly_score_percentile", "ml_alert_count")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs import rules as rules_job
-from paywarden.jobs.rescoring import rescore_feed
+from paywarden.jobs.rescoring import carry_feed, rescore_feed
 from paywarden.operators.lineage import checkpointed
 from paywarden.operators.ordering import top
 from paywarden.plans import enrichment, flags, requests, rules
@@ -30,6 +30,15 @@ def feed_rescoring_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def transaction_score_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit trail of merging the feed: every score that it added (sign 1) or retracted (sign -1)."""
+    run = Analysis(spark, folder).new_run()
+    carry_feed(run, run.warehouse["payment_feed"])
+    no_changes = run.warehouse[names.RULE_SCORES].selectExpr("*", "0 AS sign").limit(0)
+    changes = run.warehouse.get(names.SCORE_CHANGES, no_changes)
+    return pick(changes, "sign transaction_id customer_id amount rule_based_risk_score risk_band reason_codes")
+
+
 def rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """A numbered, routed alert for every transaction that scores 30 or more."""
     analysis = Analysis(spark, folder)
@@ -54,6 +63,15 @@ def customer_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bucketed_customer_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Store transactions and master data in shared buckets, and score every customer bucket by bucket."""
+    return pick(
+        Analysis(spark, folder).colocated().customer_scores(),
+        """customer_id transaction_count total_transaction_amount average_transaction_risk_score
+        max_transaction_risk_score alert_count customer_rule_based_risk_score customer_risk_band""",
+    )
+
+
 def transaction_risk_band_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many transactions and how much money fall in each risk band."""
     return rules.transaction_band_summary(Analysis(spark, folder).bare_scores)

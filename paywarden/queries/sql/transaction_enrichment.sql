@@ -5,7 +5,7 @@ SELECT t.transaction_id, t.transaction_timestamp, t.customer_id, c.full_name, c.
        t.amount, t.currency, t.channel, t.transaction_type, t.status,
        t.cross_border_flag, t.high_amount_flag, t.unusual_hour_flag, t.high_risk_category_flag,
        t.high_risk_country_flag, t.kyc_issue_flag, t.pep_flag,
-       (coalesce(payer.watchlist_id, payee.watchlist_id) IS NOT NULL)::INT AS watchlist_match_flag,
+       (coalesce(payer.entity_id, payee.entity_id) IS NOT NULL)::INT AS watchlist_match_flag,
        coalesce(payer.watchlist_type, payee.watchlist_type) AS watchlist_type,
        coalesce(payer.risk_reason, payee.risk_reason) AS watchlist_risk_reason,
        t.suspicious_label

@@ -1,7 +1,7 @@
 """What the queries return, stated independently in plain DuckDB SQL.
 
 Each file in sql/ is one SELECT, named for what it computes. It may read the input tables and, by name, the
-result of any other file.
+result of any other file. With `_after_feed` added, a name stands for that result on the `merged_transactions`.
 """
 
 import re
@@ -10,6 +10,7 @@ from graphlib import TopologicalSorter
 from importlib.resources import files
 
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_AFTER_FEED = "_after_feed"
 
 
 @cache
@@ -25,10 +26,19 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """A self-contained statement for the result, with every result it builds on as a common table."""
-    selects, needs, pending = _selects(), {}, [name]
+    return f"WITH {_common_tables(name)}\nSELECT * FROM {name}"
+
+
+def _common_tables(name: str) -> str:
+    selects, needs, pending = dict(_selects()), {}, [name]
     while pending:
         current = pending.pop()
-        needs[current] = sorted(set(_TABLE_NAME.findall(selects[current])) & selects.keys())
+        if current.endswith(_AFTER_FEED):
+            plain, needs[current] = current.removesuffix(_AFTER_FEED), ["merged_transactions"]
+            stand_in = "bank_transactions AS (FROM merged_transactions)"
+            selects[current] = f"WITH {stand_in},\n{_common_tables(plain)}\nSELECT * FROM {plain}"
+        else:
+            read = set(_TABLE_NAME.findall(selects[current]))
+            needs[current] = sorted(each for each in read if each.removesuffix(_AFTER_FEED) in selects)
         pending += [needed for needed in needs[current] if needed not in needs]
-    steps = (f"{step} AS MATERIALIZED (\n{selects[step]})" for step in TopologicalSorter(needs).static_order())
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    return ",\n".join(f"{step} AS MATERIALIZED (\n{selects[step]})" for step in TopologicalSorter(needs).static_order())

@@ -1,11 +1,14 @@
 """The stored transactions, and the raw payment feed that adds to them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs import feed as feed_job
+from paywarden.jobs.history import History
 from paywarden.operators.frames import union_all
 from paywarden.plans import enrichment, feed, flags
-from paywarden.queries.analysis import Analysis
+from paywarden.queries.analysis import CLOCK, Analysis
 from paywarden.sources.schemas import RISK_FLAGS
 
 
@@ -14,6 +17,11 @@ def transaction_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     return Analysis(spark, folder).enriched
 
 
+def bucketed_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Store transactions and master data in shared buckets, and enrich every transaction without a shuffle."""
+    return Analysis(spark, folder).colocated().enriched()
+
+
 def daily_transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, value, suspicious and watchlist counts per day."""
     return enrichment.daily_summary(enrichment.enriched_transactions(Analysis(spark, folder).inputs, details=()))
@@ -44,4 +52,20 @@ def transaction_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Analysis(spark, folder).new_warehouse()
     table = feed_job.current_transactions(warehouse, feed.FEED_FIELDS)
     feed_job.merge_payments(table, feed.accepted(feed.parse_lines(warehouse["payment_feed"])))
-    return table.read().drop("received_at")
+    return table.read().drop("received_at", "merge")
+
+
+def daily_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the history by day, merge the feed into the days it touches, and compare every day before and after."""
+    warehouse = Analysis(spark, folder).new_warehouse()
+    history = History(warehouse)
+    days = history.restate(warehouse["payment_feed"])
+    warehouse.export_csv("history_catalog", history.catalog.entries())
+    return days
+
+
+def recent_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the history by day and report the last 28 days from its catalog view, which reads only those days."""
+    history = History(Analysis(spark, folder).new_warehouse())
+    history.publish()
+    return history.report((CLOCK - timedelta(days=28)).date(), (CLOCK - timedelta(days=1)).date())

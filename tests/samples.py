@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.operators.frames import small_frame
+from paywarden.plans.feed import FEED_FIELDS
 from paywarden.sources.schemas import INPUT_SCHEMAS, RISK_FLAGS
 
 AS_OF = datetime(2025, 7, 1)
@@ -59,6 +60,13 @@ def feed_line(line_id: int, line: str | None, hour: int = 10) -> dict:
     return {"line_id": line_id, "received_at": datetime(2025, 7, 1, hour), "file_name": "day1.csv", "line": line}
 
 
+def feed_of(spark: SparkSession, *lines: dict) -> DataFrame:
+    """A feed with a valid line for each record, which gives the `line_id` and what differs from a plain `payment`."""
+    records = [payment(**changes) for changes in lines]
+    texts = (",".join(str(record[name]).replace(" ", "T") for name in FEED_FIELDS) for record in records)
+    return frame(spark, "payment_feed", [feed_line(record["line_id"], text) for record, text in zip(records, texts)])
+
+
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """Records as the named input; columns that a record leaves out are null."""
     columns = (column.split() for column in INPUT_SCHEMAS[name].split(","))
