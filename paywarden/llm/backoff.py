@@ -1,29 +1,46 @@
 """How predictable each document is under a stupid-backoff n-gram model of the corpus itself.
 
-The counts of all n-grams up to the model's order form a table that is partitioned by hash and joined to the
-exploded n-grams of every document. Nothing is pruned. A word scores the relative frequency of the longest n-gram
-that ends in it and was seen elsewhere, times a fixed factor for each word of context given up (Brants et al.,
-"Large language models in machine translation", 2007). The scores are summed per document.
+A word scores the relative frequency of the longest n-gram that ends in it and was seen elsewhere, times a fixed factor
+for each word of context given up (Brants et al., "Large language models in machine translation", 2007). If an n-gram
+was seen elsewhere then so were its suffixes. A word's log score is therefore that of an unknown word, plus what each
+known n-gram gains over its suffix, and no step needs to bring the n-grams of one word together.
+
+For each length, a count table partitioned by hash is joined to the exploded n-grams, and the gains are summed per
+document. Nothing is pruned but n-grams that no occurrence can meet elsewhere. A row per n-gram is several times the
+size of the text, so ranges of the hashes take turns, and each one's shuffle files are released before the next.
 
 N-grams are told apart by 64-bit hashes, so among n distinct ones each has a chance of n in 2 ** 64 to share its
 count with another.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paywarden.llm.text import DOC_ID, TEXT_BYTES, one_by_one, window_hashes, word_hashes
-from paywarden.llm.totals import Blocking, NgramTally, with_corpus_totals
+from paywarden.functions.expressions import literal, named
+from paywarden.llm.text import DOC_ID, TEXT_BYTES, bounded_slices, list_column, one_by_one, word_hashes
+from paywarden.operators.frames import in_session, union_all
+from paywarden.operators.joins import lookup
+from paywarden.operators.lineage import staged
+from paywarden.operators.sizing import task_count
+from paywarden.session import session_with
+
 
-_SCORE_SCHEMA = "doc_id BIGINT, n_words BIGINT, n_backoffs BIGINT, log10_score DOUBLE"
+@dataclass(frozen=True)
+class Turns:
+    """Hashes are split into at most `most` ranges of at least `min_words` n-grams. No setting affects results."""
+
+    most: int = 5
+    min_words: int = 4_000_000
+    task_words: int = 1_000_000
 
 
 def backoff_scores(
-    documents: DataFrame, order: int = 3, factor: float = 0.4, counted: str = "true", blocking: Blocking = Blocking()
+    documents: DataFrame, order: int = 3, factor: float = 0.4, counted: str = "true", turns: Turns = Turns()
 ) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `n_backoffs` (words that gave up context), `log10_score` and `perplexity`.
 
@@ -37,46 +54,94 @@ def backoff_scores(
     """
     if order < 1 or not 0 < factor <= 1:
         raise ValueError("The order must be at least 1, and the factor above 0 and at most 1")
-    model = _Model(order, factor)
-    texts = documents.selectExpr(DOC_ID, TEXT_BYTES, f"IF({counted}, 1L, 0L) AS weight")
-    tally = NgramTally(model.ngrams, combine=(np.add,))
-    scores = with_corpus_totals(texts, tally, model.score_block, _SCORE_SCHEMA, blocking)
-    return scores.selectExpr("*", "pow(10, -try_divide(log10_score, n_words)) AS perplexity")
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
+    session = session_with(documents.sparkSession, settings)
+    rows = in_session(session, documents.selectExpr(DOC_ID, TEXT_BYTES, f"IF({counted}, 1, 0) AS own"))
+    hashed = rows.mapInArrow(_hash_words, "doc_id BIGINT, own INT, n_words BIGINT, words ARRAY<BIGINT>")
+    texts = staged(hashed.selectExpr("*", "monotonically_increasing_id() AS row_id"))
+    totals = texts.selectExpr("sum(n_words)", "sum(own * n_words)", "min(own)").first()
+    words, counted_words, least_own = (total or 0 for total in totals)
+    ranges = min(max(words // turns.min_words, 1), turns.most)
+    session.conf.set("spark.sql.shuffle.partitions", task_count(session, words // ranges, turns.task_words))
+
+    model, sums, shorter = _Model(order, math.log10(factor), counted_words), [], None
+    for length in range(1, order + 1):
+        tables = []
+        for turn in range(ranges):
+            ngrams = _ngrams(texts, length).where(f"pmod(key, {ranges}) = {turn}")
+            table = model.count_table(ngrams, shorter, least_own)
+            tables.append(staged(table) if length < order else table)
+            sums.append(staged(model.gains(ngrams, tables[-1], length)))
+        shorter = union_all(tables)
+
+    figures = {"doc_id": "max(doc_id)", **{name: f"sum({name})" for name in ("n_words", "n_backoffs", "log10_score")}}
+    parts = in_session(documents.sparkSession, union_all([model.as_unknown(texts), *sums]))
+    scores = parts.groupBy("row_id").agg(*named(**figures))
+    return scores.selectExpr(*figures, "pow(10, -try_divide(log10_score, n_words)) AS perplexity")
+
+
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in bounded_slices(batches):
+        words = list_column([word_hashes(text.lower()).view(np.int64) for text in one_by_one(rows["text"])], np.int64)
+        counts = words.value_lengths().cast(pa.int64())
+        yield pa.record_batch({"doc_id": rows["doc_id"], "own": rows["own"], "n_words": counts, "words": words})
+
+
+def _ngrams(texts: DataFrame, length: int) -> DataFrame:
+    """Every n-gram's `start` and `key`, with the keys of its `context` and its `suffix`. A word is its own of each."""
+
+    def key(offset: int, words: int) -> str:
+        if words <= 1:
+            return f"words[start + {offset}]"
+        return f"xxhash64({key(offset, words - 1)}, {key(offset + 1, words - 1)})"
+
+    keys = named(key=key(0, length), context=key(0, length - 1), suffix=key(min(length - 1, 1), length - 1))
+    starts = f"explode(sequence(0, size(words) - {length})) AS start"
+    return texts.where(f"n_words >= {length}").selectExpr("*", starts).select("row_id", "own", "start", *keys)
 
 
 @dataclass(frozen=True)
 class _Model:
     order: int
-    factor: float
-
-    def ngrams(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Per document: the empty n-gram, which occurs once per word, then the n-grams of each length in turn."""
-        keys, counts = [], []
-        for weight, text in zip(one_by_one(block["weight"]), one_by_one(block["text"])):
-            words = word_hashes(text.lower())
-            ngrams = [np.zeros(1, np.uint64), words, *(window_hashes(words, n) for n in range(2, self.order + 1))]
-            keys += ngrams
-            counts += [[weight * len(words)], np.full(sum(map(len, ngrams)) - 1, weight)]
-        return np.concatenate(keys), np.concatenate(counts)[None]
-
-    def score_block(self, block: pa.Table, totals: np.ndarray) -> pa.Table:
-        results, done = [], 0
-        for weight, text in zip(one_by_one(block["weight"]), one_by_one(block["text"])):
-            word_count, elsewhere = len(text.split()), []
-            for size in (1, *(max(word_count - context, 0) for context in range(self.order))):
-                elsewhere.append(totals[0, done : done + size] - weight)
-                done += size
-            results.append((word_count, *self._score(elsewhere)))
-        return pa.table([block["doc_id"], *zip(*results)], ["doc_id", "n_words", "n_backoffs", "log10_score"])
-
-    def _score(self, counts: list[np.ndarray]) -> tuple[int, float]:
-        """`counts[n][i]` is how often the n words from position i occur elsewhere."""
-        frequencies = (counts[1] + 1) / (counts[0] + 1)
-        context_used = np.zeros(len(frequencies), np.int64)
-        for context in range(1, self.order):
-            seen = np.flatnonzero(counts[context + 1])
-            hits = counts[context + 1][seen]
-            frequencies[seen + context] = hits / np.maximum(counts[context][seen], hits)
-            context_used[seen + context] = context
-        given_up = np.minimum(np.arange(len(frequencies)), self.order - 1) - context_used
-        return np.count_nonzero(given_up), np.log10(frequencies).sum() + given_up.sum() * math.log10(self.factor)
+    log_factor: float
+    counted_words: int
+
+    def as_unknown(self, texts: DataFrame) -> DataFrame:
+        """What each text would score if none of its words occurred elsewhere."""
+        early = f"least(n_words, {self.order - 1})"
+        given_up = f"{early} * ({early} - 1) DIV 2 + (n_words - {early}) * {self.order - 1}"
+        score = f"({given_up}) * {literal(self.log_factor)} - n_words * log10({self.counted_words + 1}L - own)"
+        figures = named(n_backoffs="greatest(n_words - 1, 0)" if self.order > 1 else "0L", log10_score=score)
+        return texts.select("row_id", "doc_id", "n_words", *figures).fillna(0.0, "log10_score")
+
+    def count_table(self, ngrams: DataFrame, shorter: DataFrame | None, least_own: int) -> DataFrame:
+        """Per `key`: its `count`, its relative frequency as `hits` in `tries`, and that of its suffix."""
+        counts = ngrams.groupBy("context", "suffix").agg(*named(count="sum(own)")).where(f"count > {least_own}")
+        if shorter is None:
+            return counts.select("count", *named(key="suffix", hits="count + 1", tries=f"{self.counted_words + 1}L"))
+        contexts = shorter.selectExpr("key AS context", "count AS tries")
+        suffixes = shorter.selectExpr("key AS suffix", "hits AS suffix_hits", "tries AS suffix_tries")
+        return _join(_join(counts, contexts, "context"), suffixes, "suffix").selectExpr(
+            "xxhash64(context, suffix) AS key", "count", "count AS hits", "tries", "suffix_hits", "suffix_tries"
+        )
+
+    def gains(self, ngrams: DataFrame, table: DataFrame, length: int) -> DataFrame:
+        """Per text, what the n-grams that occur elsewhere add to its score and take from its backoffs."""
+        gain = f"log10((hits - own) / (tries - own) / ((suffix_hits - own) / (suffix_tries - own)))"
+        gain = f"{gain} - {literal(self.log_factor)}" if length > 1 else "log10(hits - own)"
+        has_all_context = "false" if length == 1 else "true" if length == self.order else "start = 0"
+        occurrences = ngrams.selectExpr("row_id", "own", "key", f"{has_all_context} AS has_all_context")
+        return (
+            _join(occurrences, table, "key")
+            .where("count > own")
+            .groupBy("row_id")
+            .agg(*named(n_backoffs="-count_if(has_all_context)", log10_score=f"sum({gain})"))
+        )
+
+
+def _join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The table's keys are distinct and its partitions sized to fit a task, so the rows need no sorting."""
+    return lookup(rows, table.hint("shuffle_hash"), key, "inner")

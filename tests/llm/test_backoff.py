@@ -5,9 +5,8 @@ from collections import Counter
 
 import pytest
 
-from paywarden.llm.backoff import backoff_scores
+from paywarden.llm.backoff import Turns, backoff_scores
 from paywarden.llm.text import window_hashes, word_hashes
-from paywarden.llm.totals import Blocking
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -40,9 +39,9 @@ def brute_force(order: int, is_counted) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize(("order", "blocking"), [(3, Blocking()), (4, Blocking(block_bytes=20_000, fan_out=5))])
-def test_scores_are_those_of_the_recursion(spark, order, blocking):
-    scores = backoff_scores(documents(spark, ROWS), order, blocking=blocking)
+@pytest.mark.parametrize(("order", "turns"), [(1, Turns()), (3, Turns()), (4, Turns(most=2, min_words=1_000))])
+def test_scores_are_those_of_the_recursion(spark, order, turns):
+    scores = backoff_scores(documents(spark, ROWS), order, turns=turns)
     assert_same_rows(rows_of(scores), brute_force(order, lambda _: True))
 
 
