@@ -4,51 +4,80 @@ No piece reaches across two bytes that are adjacent in no piece. Texts fall apar
 and the sum over a text's segmentations is the product of its spans' sums. Each distinct span is worked out once.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-# A longer run without such a gap is cut after every so many bytes. All of it is still scored.
-MAX_SPAN_BYTES = 256
+# Spans advance side by side while this many have bytes left. The ends of the longest go edge by edge, which is faster.
+MIN_SPANS_IN_STEP = 32
 
 _END_OF_SPAN = 256
 
+Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Lattice:
     """The positions between the bytes of some spans, from each span's `firsts` to its `lasts`.
 
-    `edges` are batches of (from, to, piece). No batch leaves a position before all that reach it.
+    `edges` are batches of (from, to, piece). No batch leaves a position before all that reach it. The `tail` holds the
+    remaining edges of the longest spans, in the order of the positions that they leave.
     """
 
     firsts: np.ndarray
     lasts: np.ndarray
-    edges: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    edges: Sequence[Edges]
+    tail: Edges
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per span, the log of the summed probability of all its segmentations."""
-        return self._sweep(self.firsts, self.edges, log_probabilities)[self.lasts]
+        return self._forward(log_probabilities)[self.lasts]
 
     def expected_counts(self, log_probabilities: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, if each span occurs as often as given."""
-        forward = self._sweep(self.firsts, self.edges, log_probabilities)
-        backward = self._sweep(self.lasts, [(to, at, piece) for at, to, piece in self.edges[::-1]], log_probabilities)
+        forward, backward = self._forward(log_probabilities), self._backward(log_probabilities)
         backward += np.repeat(np.log(occurrences) - forward[self.lasts], self.lasts - self.firsts + 1)
-        at, to, pieces = map(np.concatenate, zip(*self.edges))
+        at, to, pieces = map(np.concatenate, zip(*self.edges, self.tail))
         uses = np.exp(forward[at] + log_probabilities[pieces] + backward[to])
         return np.bincount(pieces, uses, len(log_probabilities))
 
-    def _sweep(self, origins: np.ndarray, edges: Sequence, log_probabilities: np.ndarray) -> np.ndarray:
-        """The forward algorithm: the log probability of all paths from a span's origin to each of its positions."""
+    def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """The forward algorithm: the log probability of all paths from a span's start to each of its positions."""
+        sums = self._starting_at(self.firsts)
+        for at, to, pieces in self.edges:
+            _add_together(sums, at, to, log_probabilities.take(pieces))
+        at, to, pieces = self.tail
+        _add_in_turn(sums, at, to, log_probabilities.take(pieces))
+        return sums
+
+    def _backward(self, log_probabilities: np.ndarray) -> np.ndarray:
+        sums = self._starting_at(self.lasts)
+        at, to, pieces = (column[::-1] for column in self.tail)
+        _add_in_turn(sums, to, at, log_probabilities.take(pieces))
+        for at, to, pieces in reversed(self.edges):
+            _add_together(sums, to, at, log_probabilities.take(pieces))
+        return sums
+
+    def _starting_at(self, origins: np.ndarray) -> np.ndarray:
         sums = np.full(self.lasts[-1] + 1, -np.inf)
         sums[origins] = 0
-        for at, to, pieces in edges:
-            sums[to] = np.logaddexp(sums.take(to), sums.take(at) + log_probabilities.take(pieces))
         return sums
 
 
+def _add_together(sums: np.ndarray, at: np.ndarray, to: np.ndarray, weights: np.ndarray) -> None:
+    sums[to] = np.logaddexp(sums.take(to), sums.take(at) + weights)
+
+
+def _add_in_turn(sums: np.ndarray, at: np.ndarray, to: np.ndarray, weights: np.ndarray) -> None:
+    values = memoryview(sums)
+    for source, target, weight in zip(*map(memoryview, (at, to, weights))):
+        low, high = sorted((values[target], values[source] + weight))
+        values[target] = high + math.log1p(math.exp(low - high))
+
+
 class Segmenter:
     """A trie of the pieces, which must include every single byte."""
 
@@ -73,9 +102,6 @@ class Segmenter:
         is_cut = np.pad(self._is_gap[data[:-1].astype(np.uint16) << 8 | data[1:]], 1)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        for overlong in np.flatnonzero(np.diff(cuts) > MAX_SPAN_BYTES):
-            is_cut[cuts[overlong] : cuts[overlong + 1] : MAX_SPAN_BYTES] = True
-        cuts = np.flatnonzero(is_cut)
         spans = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         return spans.dictionary_encode(), np.searchsorted(cuts, text_starts[:-1])
 
@@ -87,14 +113,20 @@ class Segmenter:
         lasts = ends + np.arange(len(ends), dtype=np.int32)
         firsts = np.insert(lasts[:-1] + 1, 0, 0)
         edges, starts = [], firsts
-        while len(starts):
-            at, to, nodes = starts, starts, np.zeros(len(starts), np.intp)
-            while len(at):
-                nodes = self._children[nodes, symbols.take(to)]
-                alive = np.flatnonzero(nodes)
-                at, to, nodes = at[alive], to[alive] + 1, nodes[alive]
-                pieces = self._piece_at.take(nodes)
-                complete = np.flatnonzero(pieces >= 0)
-                edges.append((at[complete], to[complete], pieces[complete]))
+        while len(starts) >= MIN_SPANS_IN_STEP:
+            edges += self._pieces_from(starts, symbols)
             starts = starts[symbols.take(starts + 1) != _END_OF_SPAN] + 1
-        return Lattice(firsts, lasts, edges)
+        remaining = np.concatenate([starts[:0], *map(np.arange, starts, lasts[np.searchsorted(lasts, starts)])])
+        tail = np.hstack([np.empty((3, 0), np.int32), *self._pieces_from(remaining, symbols)], dtype=np.int32)
+        return Lattice(firsts, lasts, edges, tuple(tail[:, np.argsort(tail[0])]))
+
+    def _pieces_from(self, starts: np.ndarray, symbols: np.ndarray) -> Iterator[Edges]:
+        """The edges that leave these positions, in a batch for each length."""
+        at, to, nodes = starts, starts, np.zeros(len(starts), np.intp)
+        while len(at):
+            nodes = self._children[nodes, symbols.take(to)]
+            alive = np.flatnonzero(nodes)
+            at, to, nodes = at[alive], to[alive] + 1, nodes[alive]
+            pieces = self._piece_at.take(nodes)
+            complete = np.flatnonzero(pieces >= 0)
+            yield at[complete], to[complete], pieces[complete]

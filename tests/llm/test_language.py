@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from paywarden.llm.language import fit_language_model, identify_languages
-from paywarden.llm.segmentation import MAX_SPAN_BYTES, Segmenter
+from paywarden.llm.language import SMOOTHING, fit_language_model, identify_languages
+from paywarden.llm.segmentation import Segmenter
 from tests.llm.corpora import ODD_ROWS, documents
 
 PIECES = [*(bytes([byte]) for byte in range(256)), b" a", b"ab", b"ba", b"aba", b" abab", b"bb", "é".encode(), b"kiki"]
@@ -51,10 +51,47 @@ def test_expected_counts_weigh_every_segmentation():
     assert lattice.expected_counts(np.log(PROBABILITIES), np.array(list(spans.values()))) == pytest.approx(expected)
 
 
-def test_an_unbroken_run_is_scored_to_its_end():
-    spans, _ = Segmenter(PIECES).spans(["ab" * 5_000])
-    assert b"".join(spans.to_pylist()) == b" " + b"ab" * 5_000
-    assert max(map(len, spans.to_pylist())) == MAX_SPAN_BYTES
+def test_unbroken_runs_of_any_length_equal_one_forward_pass():
+    texts, segmenter = ["ab" * 5_000, *("ab" * repeats + "ba" for repeats in range(60))], Segmenter(PIECES)
+    log_probability = dict(zip(PIECES, np.log(PROBABILITIES)))
+
+    def forward(text: bytes) -> float:
+        sums = [0.0]
+        for end in range(1, len(text) + 1):
+            starts = [start for start in range(max(end - 5, 0), end) if text[start:end] in log_probability]
+            sums.append(np.logaddexp.reduce([sums[start] + log_probability[text[start:end]] for start in starts]))
+        return sums[-1]
+
+    spans, first_spans = segmenter.spans(texts)
+    lattice, uses = segmenter.lattice(spans.dictionary), spans.indices.to_numpy()
+    per_text = np.add.reduceat(lattice.log_likelihoods(np.log(PROBABILITIES))[uses], first_spans)
+    assert per_text == pytest.approx([forward(f" {text}".encode()) for text in texts], rel=1e-12)
+    expected_bytes = lattice.expected_counts(np.log(PROBABILITIES), np.bincount(uses)) @ list(map(len, PIECES))
+    assert expected_bytes == pytest.approx(sum(len(text) + 1 for text in texts))
+
+
+def test_fit_and_prediction_equal_expectation_maximisation_over_listed_segmentations(spark):
+    examples = [(seed, spoken(name, seed, words=1), name) for seed in range(5) for name in SYLLABLES][1:]
+
+    def chances(text: str, probabilities: np.ndarray) -> list[tuple[list[int], float]]:
+        return [(cut, probabilities[cut].prod()) for cut in segmentations(f" {text}".encode())]
+
+    fitted = dict.fromkeys(SYLLABLES, np.full(len(PIECES), 1 / len(PIECES)))
+    for _ in range(2):
+        counts = {name: np.zeros(len(PIECES)) for name in SYLLABLES}
+        for _, text, name in examples:
+            weighed = chances(text, fitted[name])
+            for cut, chance in weighed:
+                np.add.at(counts[name], cut, chance / sum(each for _, each in weighed))
+        fitted = {name: (1 - SMOOTHING) * used / used.sum() + SMOOTHING / len(PIECES) for name, used in counts.items()}
+    model = fit_language_model(documents(spark, examples, "lang STRING"), PIECES, iterations=2)
+    assert np.exp(model.log_probabilities) == pytest.approx(np.array(list(fitted.values())))
+
+    texts, priors = ["ab", "abab", "u ba", "z"], {"aa": 4, "kk": 5}
+    for text, answer in zip(texts, identify_languages(documents(spark, enumerate(texts)), model).collect()):
+        joint = {name: priors[name] * sum(chance for _, chance in chances(text, fitted[name])) for name in SYLLABLES}
+        assert answer.lang_pred == max(joint, key=joint.get)
+        assert answer.score == pytest.approx(max(joint.values()) / sum(joint.values()))
 
 
 def test_new_texts_get_their_language_and_texts_without_letters_none(spark):
