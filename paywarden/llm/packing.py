@@ -75,7 +75,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_shard: i
     shard = f"pmod(IF(count IS NULL, ticket, xxhash64(row_id)), {shards})"
 
     def place(shard_pieces: pa.Table) -> pa.Table:
-        return _pack_shard(shard_pieces, capacity, shards)
+        return pack_shard(shard_pieces, capacity, shards)
 
     places = (
         lookup(lengths, crowded, "ticket")
@@ -120,10 +120,13 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
     return sequences, offsets
 
 
-def _pack_shard(pieces: pa.Table, capacity: int, shards: int) -> pa.Table:
-    """Longest pieces first, so that the short ones are left to close the last gaps."""
-    ordered, shard = pieces.sort_by([("length", "descending"), ("ticket", "ascending")]), pieces["shard"][0].as_py()
-    lengths = ordered["length"].to_pylist()
+def pack_shard(pieces: pa.Table, capacity: int, shards: int) -> pa.Table:
+    """Longest pieces first, so that the short ones are left to close the last gaps.
+
+    Even copies have a fixed order, so a shard that is packed again after a lost executor gets the same places.
+    """
+    ordered = pieces.sort_by([("length", "descending"), ("ticket", "ascending"), ("row_id", "ascending")])
+    lengths, shard = ordered["length"].to_pylist(), pieces["shard"][0].as_py()
     if not 1 <= (lengths[-1] or 0) <= lengths[0] <= capacity:
         raise ValueError(f"Every piece must be from 1 to {capacity} tokens long")
     sequences, offsets = sum_of_squares(lengths, capacity)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from paywarden.llm import tokenizing
-from paywarden.llm.packing import assemble_sequences, cut_pieces, pack, sum_of_squares
+from paywarden.llm.packing import assemble_sequences, cut_pieces, pack, pack_shard, sum_of_squares
 from paywarden.llm.queries import TRAINING_TOKENIZER
 from paywarden.llm.text import tokenizer_file
 from paywarden.llm.tokenizing import ID_TYPE, TextEncoder
@@ -95,3 +95,10 @@ def test_copies_of_one_document_spread_over_all_shards(spark):
     sizes = [size for _, size in packed.selectExpr("sequence_id % 8 AS shard").groupBy("shard").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 600
     assert packed.select("sequence_id", "offset").distinct().count() == 4_000
+
+
+def test_the_order_in_which_a_shard_arrives_changes_no_place():
+    rows = np.arange(300)
+    pieces = pa.table({"row_id": rows, "length": 1 + rows % 7 * 9, "ticket": rows % 7, "shard": rows * 0})
+    shuffled = pieces.take(np.random.default_rng(0).permutation(rows))
+    assert pack_shard(shuffled, 128, 1).sort_by("row_id") == pack_shard(pieces, 128, 1).sort_by("row_id")
