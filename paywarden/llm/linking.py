@@ -42,10 +42,16 @@ class BlockSize:
         return f"INT(ceil(greatest(count(*) / {self.rows}, sum(length(payload)) / {self.payload_bytes})))"
 
 
-def spanning_links(members: DataFrame, comparer: Comparer, size: BlockSize = BlockSize()) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    comparer: Comparer,
+    size: BlockSize = BlockSize(),
+    may_link: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links (`source`, `target`) that connect the same ids as all similar pairs within the groups would.
 
-    `members` has `group`, `doc_id`, and the `size` and binary `payload` for the comparer. It is read twice.
+    `members` has `group`, `doc_id`, and the `size` and binary `payload` for the comparer. It is read twice. Before
+    any visits, `may_link` can narrow whole groups down to the members that could be similar to any other.
     """
     shape = named(blocks=size.blocks_needed, leader="min_by(doc_id, xxhash64(doc_id))")
     crowded = staged(members.groupBy("group").agg(*shape).where("blocks > 1"))
@@ -61,6 +67,9 @@ def spanning_links(members: DataFrame, comparer: Comparer, size: BlockSize = Blo
     links = connected.select("doc_id", "root")
 
     strays = connected.where("root != leader")
+    if may_link and not strays.isEmpty():
+        connected = staged(may_link(lookup(connected, strays.select("group").distinct(), "group", "left_semi")))
+        strays = connected.where("root != leader")
     if not strays.isEmpty():
         lanes = staged(strays.groupBy("group").agg(*named(lanes=size.blocks_needed)))
         unsettled = lookup(connected.drop("lane", "visiting"), lanes, "group", "inner")

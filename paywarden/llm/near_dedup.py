@@ -6,7 +6,8 @@
    that they must share one of their rarest, so only those are listed, which keeps stock phrases out of the lists.
 3. Within a list, the k smallest values of two sketches together are a random sample of the union of both sets.
    The part of it that both hold estimates their similarity, and pairs that may reach the threshold form families.
-4. Within a family, links are verified by the exact Jaccard similarity of the shingles themselves.
+4. Within a family, links are verified by the exact Jaccard similarity of the shingles themselves. In a large family,
+   such as the pages of one template, members with too many shingles of their own are ruled out by counting alone.
 
 No list or family is capped; see `linking`. No link below the threshold is made, and a pair right at the threshold
 is overlooked with a chance of at most `miss_rate`.
@@ -27,7 +28,17 @@ from pyspark.sql import DataFrame
 from paywarden.functions.expressions import named
 from paywarden.llm.bloom import BloomFilter
 from paywarden.llm.linking import BlockSize, PairTest, components_of, spanning_links
-from paywarden.llm.text import DOC_ID, TEXT_BYTES, distinct, list_column, one_by_one, window_hashes, word_hashes
+from paywarden.llm.text import (
+    DOC_ID,
+    TEXT_BYTES,
+    bounded_slices,
+    distinct,
+    list_column,
+    one_by_one,
+    window_hashes,
+    word_hashes,
+)
+from paywarden.operators.frames import union_all
 from paywarden.operators.joins import lookup
 from paywarden.operators.lineage import staged
 
@@ -86,7 +97,7 @@ def near_duplicates(
     families = staged(components_of(plausible, "doc_id").withColumnRenamed("component_id", "group"))
     candidates, _ = BloomFilter.of(families, "doc_id").split(texts, "doc_id")
     members = staged(candidates.distinct().join(families, "doc_id").withColumnRenamed("text", "payload"))
-    verified = spanning_links(members, partial(_by_jaccard, similarity), block_size)
+    verified = spanning_links(members, partial(_by_jaccard, similarity), block_size, partial(_may_link, similarity))
 
     links = staged(copies.where("source != target").select("source", "target")).union(verified)
     component = "coalesce(component_id, doc_id)"
@@ -120,8 +131,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         sketches = []
         for text in one_by_one(batch["text"]):
-            words = word_hashes(text.lower())
-            values = distinct(window_hashes(words, min(similarity.shingle_words, max(len(words), 1))))
+            values = _shingle_hashes(text, similarity.shingle_words)
             retained = values[: similarity.sketch_size].copy()
             scaled = np.full(similarity.sketch_size, _NO_VALUE, np.uint16)
             scaled[: len(retained)] = _logarithmic(retained)
@@ -131,6 +141,11 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch(columns, ["doc_id", "size", "fingerprint", "payload", "retained"])
 
 
+def _shingle_hashes(text: bytes, width: int) -> np.ndarray:
+    words = word_hashes(text.lower())
+    return distinct(window_hashes(words, min(width, max(len(words), 1))))
+
+
 def _logarithmic(values: np.ndarray) -> np.ndarray:
     """Five bits of exponent and eleven of mantissa of the values' upper 30 bits."""
     mantissas, exponents = np.frexp((values >> np.uint64(34)) + 1.0)
@@ -183,6 +198,35 @@ def _by_estimate(similarity: Similarity, rows: pa.Table) -> PairTest:
     return test
 
 
+def _may_link(similarity: Similarity, members: DataFrame) -> DataFrame:
+    """The members of whole families that could reach the threshold with any other.
+
+    A member's `own` shingles, which nobody else in the family has, lie in the union with any partner and never in the
+    intersection. So do the partner's, which are at least the `fewest` in the family.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in bounded_slices(batches):
+            sets = [_shingle_hashes(text, similarity.shingle_words).view(np.int64) for text in one_by_one(rows["text"])]
+            yield rows.drop_columns(["text"]).append_column("values", list_column(sets, np.int64))
+
+    above, below = similarity.ratio
+    marked = members.selectExpr("*", "xxhash64(doc_id, payload) AS member")
+    texts = marked.selectExpr("group", "member", "payload AS text")
+    sets = staged(texts.mapInArrow(hashed, "group BIGINT, member BIGINT, values ARRAY<BIGINT>"))
+    holders = sets.selectExpr("group", "member", "explode(values) AS value").groupBy("group", "value")
+    sole = holders.agg(*named(first="min(member)", last="max(member)")).where("first = last")
+    sizes = sets.selectExpr("group", "member", "size(values) AS size")
+    counted = staged(
+        union_all([sizes, sole.selectExpr("group", "first AS member")])
+        .groupBy("group", "member")
+        .agg(*named(shingles="max(size)", own="count_if(size IS NULL)"))
+    )
+    bounded = lookup(counted, counted.groupBy("group").agg(*named(fewest="min(own)")), "group")
+    hopeful = bounded.where(f"(shingles - own) * {below} >= (shingles + fewest) * {above}")
+    return marked.join(hopeful, ["group", "member"], "left_semi").drop("member")
+
+
 def _by_jaccard(similarity: Similarity, rows: pa.Table) -> PairTest:
     """Whether the shingle sets of two texts reach the threshold."""
     above, below = similarity.ratio

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from paywarden.llm import near_dedup
 from paywarden.llm.linking import BlockSize, spanning_links
 from paywarden.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from tests.comparing import assert_same_rows, rows_of
@@ -78,6 +79,22 @@ def test_a_crowd_of_similar_members_takes_about_one_comparison_each(spark):
     assert (links.count(), links.select("target").distinct().count(), comparisons.value) == (4_999, 1, 4_999)
 
 
+@pytest.mark.parametrize("pages", [200, 400])
+def test_texts_shuffled_for_the_pages_of_one_template_grow_in_proportion(spark, monkeypatch, pages):
+    received, by_jaccard = spark.sparkContext.accumulator(0), near_dedup._by_jaccard
+
+    def counting(similarity, rows):
+        received.add(len(rows))
+        return by_jaccard(similarity, rows)
+
+    monkeypatch.setattr(near_dedup, "_by_jaccard", counting)
+    template = " ".join(f"shared{place}" for place in range(750))
+    rows = [(page, " ".join([template, *(f"own{page}x{place}" for place in range(250))])) for page in range(pages)]
+    found = near_duplicates(documents(spark, rows), Similarity(shingle_words=2), BlockSize(rows=25))
+    assert found.where("kept").count() == pages
+    assert pages / 2 < received.value < 1.1 * pages
+
+
 def test_a_threshold_that_the_sketch_cannot_serve_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=0.1)
