@@ -5,6 +5,8 @@ return the columns they were given, whatever their names, and an empty input giv
 an empty text throughout.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.llm.exact_dedup import drop_exact_duplicates
@@ -17,14 +19,19 @@ from paywarden.llm.text import tokenizer_file
 from paywarden.operators.lineage import staged
 from paywarden.operators.sizing import spread
 
+logger = logging.getLogger(__name__)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted to the folder's `labels`, rejects. Repeated rows share their verdict.
 
-    If the labels give the classifier nothing to tell texts apart by, it rejects none.
+    If the labels give the classifier nothing to tell texts apart by, it rejects none and logs a warning.
     """
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return drop_poor_quality(spread(docs), model) if model.slope else docs
+    if not model.slope:
+        logger.warning("The labels in %s do not tell good texts from poor ones, so every document is kept", sf_dir)
+        return docs
+    return drop_poor_quality(spread(docs), model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
