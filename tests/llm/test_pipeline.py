@@ -1,12 +1,15 @@
 """The corpus pipeline: what each stage lets through, and that the last one packs all of it."""
 
+import random
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from paywarden.llm.queries import exact_duplicate_documents
 from paywarden.operators.frames import small_frame
 from paywarden.operators.lineage import staged
+from paywarden.operators.sizing import spread
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 
 CLEAN = [(seed, prose(seed, 200)) for seed in range(100, 160)]
@@ -56,9 +59,20 @@ def test_later_stages_cope_with_odd_rows_that_no_filter_has_taken_out(spark, tmp
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(doc_id for doc_id, _ in ODD_ROWS)
 
 
-def test_without_labels_no_document_is_rejected(spark, tmp_path):
+def test_without_labels_no_document_is_rejected(spark, tmp_path, caplog):
     folder = deliver(spark, tmp_path, [], [])
     assert corpus_pipeline.keep_good_quality(spark, documents(spark, JUNK), folder).count() == len(JUNK)
+    assert "every document is kept" in caplog.text
+
+
+def test_a_column_called_metadata_upsets_no_stage_in_a_file_that_is_shared_among_the_cores(spark, tmp_path):
+    rows = [(seed, f"{prose(seed, 20)} {random.Random(seed).randbytes(6_000).hex()}", "web") for seed in range(100)]
+    documents(spark, rows, "source STRING").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    small_frame(spark, [], "doc_id BIGINT, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
+    given = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert "_metadata" in given.columns and spread(given) is not given
+    assert not any(stage(spark, given, str(tmp_path)).isEmpty() for _, stage in corpus_pipeline.STAGES)
+    assert exact_duplicate_documents(spark, str(tmp_path)).count() == len(rows)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
