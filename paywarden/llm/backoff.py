@@ -60,7 +60,7 @@ def backoff_scores(
     }
     session = session_with(documents.sparkSession, settings)
     rows = in_session(session, documents.selectExpr(DOC_ID, TEXT_BYTES, f"IF({counted}, 1, 0) AS own"))
-    hashed = rows.mapInArrow(_hash_words, "doc_id BIGINT, own INT, n_words BIGINT, words ARRAY<BIGINT>")
+    hashed = rows.mapInArrow(_hash_words, "doc_id BIGINT, own INT, n_words BIGINT, text BINARY")
     texts = staged(hashed.selectExpr("*", "monotonically_increasing_id() AS row_id"))
     totals = texts.selectExpr("sum(n_words)", "sum(own * n_words)", "min(own)").first()
     words, counted_words, least_own = (total or 0 for total in totals)
@@ -71,7 +71,7 @@ def backoff_scores(
     for length in range(1, order + 1):
         tables = []
         for turn in range(ranges):
-            ngrams = _ngrams(texts, length).where(f"pmod(key, {ranges}) = {turn}")
+            ngrams = _ngrams(texts, length, turn, ranges)
             table = model.count_table(ngrams, shorter, least_own)
             tables.append(staged(table) if length < order else table)
             sums.append(staged(model.gains(ngrams, tables[-1], length)))
@@ -84,23 +84,33 @@ def backoff_scores(
 
 
 def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the bytes of its 64-bit word hashes, which every turn can read back at next to no cost."""
     for rows in bounded_slices(batches):
-        words = list_column([word_hashes(text.lower()).view(np.int64) for text in one_by_one(rows["text"])], np.int64)
-        counts = words.value_lengths().cast(pa.int64())
-        yield pa.record_batch({"doc_id": rows["doc_id"], "own": rows["own"], "n_words": counts, "words": words})
+        hashes = [word_hashes(text.lower()) for text in one_by_one(rows["text"])]
+        hashed = {"n_words": list(map(len, hashes)), "text": [each.tobytes() for each in hashes]}
+        yield pa.record_batch({"doc_id": rows["doc_id"], "own": rows["own"], **hashed})
 
 
-def _ngrams(texts: DataFrame, length: int) -> DataFrame:
-    """Every n-gram's `start` and `key`, with the keys of its `context` and its `suffix`. A word is its own of each."""
+def _ngrams(texts: DataFrame, length: int, turn: int, ranges: int) -> DataFrame:
+    """The n-grams of one range by their `key`, and those of their `context` and `suffix`. A word is its own of each."""
 
-    def key(offset: int, words: int) -> str:
-        if words <= 1:
-            return f"words[start + {offset}]"
-        return f"xxhash64({key(offset, words - 1)}, {key(offset + 1, words - 1)})"
+    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in bounded_slices(batches):
+            words, bounds = np.frombuffer(b"".join(rows["text"].to_pylist()), np.uint64), np.cumsum(rows["n_words"])
+            hashes = sum(np.roll(words, -at) for at in range(length))
+            starts = np.flatnonzero((hashes >> 32) * ranges >> 32 == turn)
+            owners = np.searchsorted(bounds, starts, "right")
+            starts, owners = (each[starts + length <= bounds[owners]] for each in (starts, owners))
+            columns = {name: rows[name].take(owners) for name in ("row_id", "own")}
+            columns["is_first"] = starts == (bounds - rows["n_words"].to_numpy())[owners]
+            yield pa.record_batch(columns | {f"w{at}": words[starts + at].view(np.int64) for at in range(length)})
 
+    def key(first: int, count: int) -> str:
+        return f"w{first}" if count <= 1 else f"xxhash64({key(first, count - 1)}, {key(first + 1, count - 1)})"
+
+    schema = ", ".join(["row_id BIGINT, own INT, is_first BOOLEAN", *(f"w{at} BIGINT" for at in range(length))])
     keys = named(key=key(0, length), context=key(0, length - 1), suffix=key(min(length - 1, 1), length - 1))
-    starts = f"explode(sequence(0, size(words) - {length})) AS start"
-    return texts.where(f"n_words >= {length}").selectExpr("*", starts).select("row_id", "own", "start", *keys)
+    return texts.mapInArrow(exploded, schema).select("row_id", "own", "is_first", *keys)
 
 
 @dataclass(frozen=True)
@@ -130,9 +140,9 @@ class _Model:
 
     def gains(self, ngrams: DataFrame, table: DataFrame, length: int) -> DataFrame:
         """Per text, what the n-grams that occur elsewhere add to its score and take from its backoffs."""
-        gain = f"log10((hits - own) / (tries - own) / ((suffix_hits - own) / (suffix_tries - own)))"
+        gain = "log10((hits - own) / (tries - own) / ((suffix_hits - own) / (suffix_tries - own)))"
         gain = f"{gain} - {literal(self.log_factor)}" if length > 1 else "log10(hits - own)"
-        has_all_context = "false" if length == 1 else "true" if length == self.order else "start = 0"
+        has_all_context = "false" if length == 1 else "true" if length == self.order else "is_first"
         occurrences = ngrams.selectExpr("row_id", "own", "key", f"{has_all_context} AS has_all_context")
         return (
             _join(occurrences, table, "key")
