@@ -28,6 +28,7 @@ from paywarden.operators.frames import computed_once, small_frame
 # The usual openings of a one-line notice, and the names under which such notices cite each licence.
 NOTICE_OPENINGS = (
     "Licensed under",
+    "Licensed under the terms of",
     "Released under",
     "Distributed under",
     "This work is licensed under",
@@ -60,6 +61,8 @@ NOTICE_NAMES = {
     ),
 }
 RESERVED = "all-rights-reserved"
+SPDX_TAG = "SPDX-License-Identifier:"
+GRANTING_VERBS = ("licensed", "released", "distributed")
 
 _NORMALISED = "replace(lower(text), 'licenc', 'licens')"
 _WORD = literal(r"[\p{L}\p{N}]+")
@@ -71,7 +74,8 @@ _DENIAL, _LINE, _PARAGRAPH, _TEXT = -1, 1, 2, 3
 # Matches meet their rivals in zones of this many words, so that a long text makes no large group.
 _ZONE_WORDS = 256
 
-_TEMPLATE_SCHEMA = "template INT, license STRING, length INT, wording ARRAY<BIGINT>, fewest INT, extent INT"
+_TEMPLATE_SCHEMA = """
+    template INT, license STRING, length INT, wording ARRAY<BIGINT>, fewest INT, extent INT, version ARRAY<STRING>"""
 
 
 class Template(NamedTuple):
@@ -82,9 +86,11 @@ class Template(NamedTuple):
 
 
 def built_in_templates() -> list[Template]:
-    """The public texts or headers of common licences, their first paragraphs where unique, and one-line notices."""
+    """The public texts or headers of common licences, their first paragraphs where unique, notices and SPDX tags."""
     listing = (files(__package__) / "license_templates.txt").read_text(encoding="utf-8")
     texts = [Template(name, text.strip()) for name, text in batched(re.split(r"(?m)^== (\S+)$", listing)[1:], 2)]
+    # Applied to a program, a header for libraries would otherwise be closer to that of the ordinary GPL.
+    texts += [Template(name, text.replace("library", "program")) for name, text in texts if "library" in text]
     grants = [Template(name, text.partition("\n\n")[0]) for name, text in texts]
     uses = Counter(grant.text for grant in grants)
     notices = [
@@ -94,7 +100,8 @@ def built_in_templates() -> list[Template]:
         for opening in NOTICE_OPENINGS
     ]
     reserved = Template(RESERVED, "All rights reserved")
-    return [*texts, *(grant for grant in grants if uses[grant.text] == 1), *notices, reserved]
+    tags = [Template(name, f"{SPDX_TAG} {name}") for name in NOTICE_NAMES]
+    return [*texts, *(grant for grant in grants if uses[grant.text] == 1), *notices, *tags, reserved]
 
 
 def scan_licenses(
@@ -106,7 +113,8 @@ def scan_licenses(
 
     Letter case, punctuation and the spelling "licence" are ignored. Where passages overlap, the better match takes
     the words, so a licence does not bring its near relatives into the list. Ties go to the longer template, then to
-    the first name. A wording right after "not" on its line, as in "not licensed under ...", is no notice.
+    the first name. A passage that lacks the version which its template states is no match. Nor is one that comes right
+    after "not" on its line, or that adds a "not" before its verb, as in "This work is not licensed under ...".
 
     A document without a match, such as an empty one, has nulls and an empty list. Rows that share an id, null
     included, are one document.
@@ -164,15 +172,17 @@ def _matches(texts: DataFrame, known: Sequence[Row], threshold: Fraction) -> Dat
     """Per `doc_id` and `fingerprint` of a text: the `best` match of each template from each word on."""
     held = "array_distinct(slice(bigrams, span.start + 1, span.end - span.start))"
     counts = "cardinality(own) AS size, cardinality(array_intersect(own, wording)) AS shared"
-    place = f"span.start AS start, span.end AS end, opens[span.start] = {_DENIAL} AS denied"
-    scored = f"transform(array({held}), own -> struct({place}, {counts}))[0]"
+    scored = f"transform(array({held}), own -> struct(span.start AS start, span.end AS end, {counts}))[0]"
+    added_denial = f"{one_of('words[place]', GRANTING_VERBS)} AND NOT array_contains(wording, bigrams[place - 1])"
+    denied = f"exists(sequence(start, end), place -> opens[place] = {_DENIAL} AND (place = start OR {added_denial}))"
     rank = "-2D * shared / (size + length) AS negated_dice, -length AS negated_length, license, template, start, end"
     return (
         _with_spans(_with_templates(texts, known, threshold), threshold)
         .selectExpr("*", f"inline(transform(spans, span -> {scored}))")
         .where(_reaches("shared", "size + length", threshold))
+        .where("forall(version, number -> array_contains(slice(words, start + 1, end - start + 1), number))")
         .groupBy("doc_id", "fingerprint", "template", "start")
-        .agg(*named(best=f"min(struct({rank}, denied))"))
+        .agg(*named(best=f"min(struct({rank}, {denied} AS denied))"))
     )
 
 
@@ -185,7 +195,7 @@ def _with_templates(texts: DataFrame, known: Sequence[Row], threshold: Fraction)
     for number, each in enumerate(known):
         wording = sorted(set(each.bigrams))
         fewest = _fewest_shared(len(wording), threshold)
-        records.append((number, each.license, len(wording), wording, fewest, len(each.bigrams)))
+        records.append((number, each.license, len(wording), wording, fewest, len(each.bigrams), _stated_version(each)))
         shared = f"cardinality(array_intersect(array({', '.join(map(literal, wording))}), own))"
         tests.append(f"IF(cardinality(own) >= {fewest} AND {shared} >= {fewest}, {number}, NULL)")
     vocabulary = sorted({0, *(bigram for template in known for bigram in template.bigrams)})
@@ -196,6 +206,12 @@ def _with_templates(texts: DataFrame, known: Sequence[Row], threshold: Fraction)
     return pairs.join(F.broadcast(small_frame(texts.sparkSession, records, _TEMPLATE_SCHEMA)), "template")
 
 
+def _stated_version(template: Row) -> list[str]:
+    """The numbers of the version in the licence's name, as far as the template's words have them."""
+    version = re.search(r"\d+(\.\d+)+", template.license)
+    return [number for number in version[0].split(".") if number in template.words] if version else []
+
+
 def _with_layout(texts: DataFrame) -> DataFrame:
     """Add a `fingerprint`, what each word `opens`, and the text, its paragraphs and its lines as `parts`.
 

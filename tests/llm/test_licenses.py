@@ -62,10 +62,12 @@ def brute_force(text: str, wordings: list[tuple], threshold: float) -> tuple:
         spans = {(start, stop - 1) for level in cuts for start, stop in pairwise(level)}
         spans |= {(start, stop - 1) for start, stop in combinations(cuts[-1], 2) if stop - 1 - start <= reach}
         spans |= {(start, start + len(wording)) for start in range(len(pairs) - len(wording) + 1)}
+        version = set(regex.findall(r"\d+(?=\.)|(?<=\.)\d+", name)) & {word for pair in wording for word in pair}
         for start, end in spans if other.intersection(pairs) else ():
             own = set(pairs[start:end])
             dice = 2 * len(own & other) / (len(own) + len(other))
-            found += [(-dice, -len(other), name, number, start, end)] * (dice >= threshold)
+            if dice >= threshold and version <= {word for pair in own for word in pair}:
+                found.append((-dice, -len(other), name, number, start, end))
         occurrences += unbeaten(found, lambda rival, own: True, Fraction(1, 2))
     matches = unbeaten(occurrences, lambda rival, own: rival[2] != own[2], 1 - least)
     denied = {len(words(text[: found.end()])) for found in regex.finditer(r"(?i)\bnot +\b", text)}
@@ -125,6 +127,31 @@ def test_a_notice_may_share_its_line_with_other_words(spark):
     assert [licenses for *_, licenses in scanned(spark, list(expected))] == list(expected.values())
 
 
+def test_denials_other_versions_and_further_wordings_are_read_as_a_person_would(spark):
+    # Made-up notices, and the openings of two public licences.
+    commons = "licensed under a Creative Commons Attribution{} International License."
+    expected = {
+        f"This work is not {commons.format(' 4.0')}": None,
+        f"This work is {commons.format(' 4.0')} Do not sell it.": "CC-BY-4.0",
+        f"This work is {commons.format('-NonCommercial-ShareAlike 3.0')}": None,
+        "This project is licensed under the GNU General Public License.": None,
+        FULL_TEXTS["GPL-2.0"].replace("version 2", "version 1"): None,
+        FULL_TEXTS["GPL-3.0"].replace("GNU General", "GNU Lesser General"): "LGPL-3.0",
+        FULL_TEXTS["BSD-3-Clause"].replace("may be used", "may not be used").replace("3.", "*"): "BSD-3-Clause",
+        "Licensed under the terms of the MIT License.": "MIT",
+        "// SPDX-License-Identifier: MIT\nint main() {}": "MIT",
+        "/* SPDX-License-Identifier: GPL-2.0-only */": "GPL-2.0",
+        "# SPDX-License-Identifier: Zlib": None,
+        """GNU LESSER GENERAL PUBLIC LICENSE, Version 3, 29 June 2007. This version of the GNU Lesser General Public
+        License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by
+        the additional permissions listed below. 0. Additional Definitions.""": "LGPL-3.0",
+        """Statement of Purpose. The laws of most jurisdictions throughout the world automatically confer exclusive
+        Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an
+        "owner") of an original work of authorship and/or a database (each, a "Work").""": "CC0-1.0",
+    }
+    assert [name for name, *_ in scanned(spark, list(expected))] == list(expected.values())
+
+
 def test_every_template_is_found_in_running_text_without_line_breaks(spark):
     texts = [" ".join([prose(11, 400), *text.split(), prose(12, 400)]) for _, text in TEMPLATES]
     assert scanned(spark, texts) == [(name, 1.0, [name]) for name, _ in TEMPLATES]
