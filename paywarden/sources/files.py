@@ -8,6 +8,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._scala = getattr(spark._jvm, "scala.runtime.ScalaRunTime")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -18,7 +20,9 @@ class Files:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        # The JVM joins the paths, since a call per entry would make a long folder slow to list.
+        paths = self._scala.genericWrapArray(self._file_util.stat2Paths(self._system.listStatus(self._path(folder))))
+        return sorted(path.rpartition("/")[2] for path in paths.mkString("\t").split("\t") if path)
 
     def mark(self, path: str) -> None:
         """Create an empty file unless there is one."""

@@ -1,4 +1,4 @@
-"""Stopping a job between two of its writes, as a lost driver would."""
+"""Stopping a job between two of its writes, as a crash would."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
