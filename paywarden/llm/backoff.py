@@ -6,8 +6,10 @@ was seen elsewhere then so were its suffixes. A word's log score is therefore th
 known n-gram gains over its suffix, and no step needs to bring the n-grams of one word together.
 
 For each length, a count table partitioned by hash is joined to the exploded n-grams, and the gains are summed per
-document. Nothing is pruned but n-grams that no occurrence can meet elsewhere. A row per n-gram is several times the
-size of the text, so ranges of the hashes take turns, and each one's shuffle files are released before the next.
+document. Nothing is pruned but n-grams that no occurrence can meet elsewhere. A shuffle pays by the row, so n-grams
+cross it as one array per hash bucket and are exploded behind it, where counting and joining need no further exchange.
+They are several times the size of the text, so ranges of the hashes take turns, and each one's shuffle files are
+released before the next.
 
 N-grams are told apart by 64-bit hashes, so among n distinct ones each has a chance of n in 2 ** 64 to share its
 count with another.
@@ -17,12 +19,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from paywarden.functions.expressions import literal, named
-from paywarden.llm.text import DOC_ID, TEXT_BYTES, bounded_slices, list_column, one_by_one, word_hashes
+from paywarden.llm.ngrams import SESSION_SETTINGS, NgramRange
+from paywarden.llm.text import DOC_ID, TEXT_BYTES, bounded_slices, one_by_one, word_hashes
 from paywarden.operators.frames import in_session, union_all
 from paywarden.operators.joins import lookup
 from paywarden.operators.lineage import staged
@@ -32,11 +34,20 @@ from paywarden.session import session_with
 
 @dataclass(frozen=True)
 class Turns:
-    """Hashes are split into at most `most` ranges of at least `min_words` n-grams. No setting affects results."""
+    """Hashes are split into at most `most` ranges of at least `min_words` n-grams. No setting affects results.
 
-    most: int = 5
+    A task counts `task_words` n-grams. It joins more, `join_words`, since it then holds only the repeated ones.
+    """
+
+    most: int = 8
     min_words: int = 4_000_000
-    task_words: int = 1_000_000
+    task_words: int = 500_000
+    join_words: int = 4_000_000
+
+    def ranges(self, words: int, length: int) -> list[NgramRange]:
+        """Longer n-grams repeat and compress less, so each further word doubles the ranges."""
+        count = max(min(words // self.min_words, self.most, 1 << length - 1), 1)
+        return [NgramRange(length, number, count) for number in range(count)]
 
 
 def backoff_scores(
@@ -58,23 +69,22 @@ def backoff_scores(
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": "zstd",
     }
-    session = session_with(documents.sparkSession, settings)
+    session = session_with(documents.sparkSession, SESSION_SETTINGS | settings)
     rows = in_session(session, documents.selectExpr(DOC_ID, TEXT_BYTES, f"IF({counted}, 1, 0) AS own"))
     hashed = rows.mapInArrow(_hash_words, "doc_id BIGINT, own INT, n_words BIGINT, text BINARY")
     texts = staged(hashed.selectExpr("*", "monotonically_increasing_id() AS row_id"))
     totals = texts.selectExpr("sum(n_words)", "sum(own * n_words)", "min(own)").first()
     words, counted_words, least_own = (total or 0 for total in totals)
-    ranges = min(max(words // turns.min_words, 1), turns.most)
-    session.conf.set("spark.sql.shuffle.partitions", task_count(session, words // ranges, turns.task_words))
 
-    model, sums, shorter = _Model(order, math.log10(factor), counted_words), [], None
+    model, sums, shorter = _Model(order, math.log10(factor), counted_words, least_own), [], None
     for length in range(1, order + 1):
         tables = []
-        for turn in range(ranges):
-            ngrams = _ngrams(texts, length, turn, ranges)
-            table = model.count_table(ngrams, shorter, least_own)
-            tables.append(staged(table) if length < order else table)
-            sums.append(staged(model.gains(ngrams, tables[-1], length)))
+        for part in turns.ranges(words, length):
+            size = words // part.ranges
+            counting, joining = (task_count(session, size, limit) for limit in (turns.task_words, turns.join_words))
+            session.conf.set("spark.sql.shuffle.partitions", counting)
+            tables.append(staged(model.count_table(part.counts(texts, counting), part, shorter)))
+            sums.append(staged(model.sums(part.joined(texts, model.gains(tables[-1], length), size, joining), length)))
         shorter = union_all(tables)
 
     figures = {"doc_id": "max(doc_id)", **{name: f"sum({name})" for name in ("n_words", "n_backoffs", "log10_score")}}
@@ -91,33 +101,12 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": rows["doc_id"], "own": rows["own"], **hashed})
 
 
-def _ngrams(texts: DataFrame, length: int, turn: int, ranges: int) -> DataFrame:
-    """The n-grams of one range by their `key`, and those of their `context` and `suffix`. A word is its own of each."""
-
-    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_slices(batches):
-            words, bounds = np.frombuffer(b"".join(rows["text"].to_pylist()), np.uint64), np.cumsum(rows["n_words"])
-            hashes = sum(np.roll(words, -at) for at in range(length))
-            starts = np.flatnonzero((hashes >> 32) * ranges >> 32 == turn)
-            owners = np.searchsorted(bounds, starts, "right")
-            starts, owners = (each[starts + length <= bounds[owners]] for each in (starts, owners))
-            columns = {name: rows[name].take(owners) for name in ("row_id", "own")}
-            columns["is_first"] = starts == (bounds - rows["n_words"].to_numpy())[owners]
-            yield pa.record_batch(columns | {f"w{at}": words[starts + at].view(np.int64) for at in range(length)})
-
-    def key(first: int, count: int) -> str:
-        return f"w{first}" if count <= 1 else f"xxhash64({key(first, count - 1)}, {key(first + 1, count - 1)})"
-
-    schema = ", ".join(["row_id BIGINT, own INT, is_first BOOLEAN", *(f"w{at} BIGINT" for at in range(length))])
-    keys = named(key=key(0, length), context=key(0, length - 1), suffix=key(min(length - 1, 1), length - 1))
-    return texts.mapInArrow(exploded, schema).select("row_id", "own", "is_first", *keys)
-
-
 @dataclass(frozen=True)
 class _Model:
     order: int
     log_factor: float
     counted_words: int
+    least_own: int
 
     def as_unknown(self, texts: DataFrame) -> DataFrame:
         """What each text would score if none of its words occurred elsewhere."""
@@ -127,28 +116,36 @@ class _Model:
         figures = named(n_backoffs="greatest(n_words - 1, 0)" if self.order > 1 else "0L", log10_score=score)
         return texts.select("row_id", "doc_id", "n_words", *figures).fillna(0.0, "log10_score")
 
-    def count_table(self, ngrams: DataFrame, shorter: DataFrame | None, least_own: int) -> DataFrame:
-        """Per `key`: its `count`, its relative frequency as `hits` in `tries`, and that of its suffix."""
-        counts = ngrams.groupBy("context", "suffix").agg(*named(count="sum(own)")).where(f"count > {least_own}")
+    def count_table(self, counts: DataFrame, part: NgramRange, shorter: DataFrame | None) -> DataFrame:
+        """Per `key`: its `count` and `uses`, its relative frequency as `hits` in `tries`, and that of its suffix."""
+        repeated = counts.where("uses > 1")
         if shorter is None:
-            return counts.select("count", *named(key="suffix", hits="count + 1", tries=f"{self.counted_words + 1}L"))
-        contexts = shorter.selectExpr("key AS context", "count AS tries")
+            frequency = named(key=part.key, hits="count + 1", tries=f"{self.counted_words + 1}L")
+            return repeated.select("count", "uses", *frequency)
+        contexts = shorter.selectExpr("key AS context", "count AS tries").where(part.holds_context)
         suffixes = shorter.selectExpr("key AS suffix", "hits AS suffix_hits", "tries AS suffix_tries")
-        return _join(_join(counts, contexts, "context"), suffixes, "suffix").selectExpr(
-            "xxhash64(context, suffix) AS key", "count", "count AS hits", "tries", "suffix_hits", "suffix_tries"
+        return _join(_join(repeated, contexts, "context"), suffixes, "suffix").selectExpr(
+            f"{part.key} AS key", "count AS hits", "* EXCEPT (context, suffix)"
         )
 
-    def gains(self, ngrams: DataFrame, table: DataFrame, length: int) -> DataFrame:
+    def gains(self, table: DataFrame, length: int) -> DataFrame:
+        """What each n-gram adds to a text that the model counts and to any other; null if it is not seen elsewhere."""
+
+        def gain(own: int) -> str:
+            ratio = f"(hits - {own}) / (tries - {own}) / ((suffix_hits - {own}) / (suffix_tries - {own}))"
+            added = f"log10({ratio}) - {literal(self.log_factor)}" if length > 1 else f"log10(hits - {own})"
+            return f"IF(count > {own}, {added}, NULL)" if own >= self.least_own else "DOUBLE(NULL)"
+
+        return table.select("key", "uses", *named(counted_gain=gain(1), other_gain=gain(0)))
+
+    def sums(self, occurrences: DataFrame, length: int) -> DataFrame:
         """Per text, what the n-grams that occur elsewhere add to its score and take from its backoffs."""
-        gain = "log10((hits - own) / (tries - own) / ((suffix_hits - own) / (suffix_tries - own)))"
-        gain = f"{gain} - {literal(self.log_factor)}" if length > 1 else "log10(hits - own)"
         has_all_context = "false" if length == 1 else "true" if length == self.order else "is_first"
-        occurrences = ngrams.selectExpr("row_id", "own", "key", f"{has_all_context} AS has_all_context")
         return (
-            _join(occurrences, table, "key")
-            .where("count > own")
+            occurrences.selectExpr("*", "IF(own, counted_gain, other_gain) AS gain")
+            .where("gain IS NOT NULL")
             .groupBy("row_id")
-            .agg(*named(n_backoffs="-count_if(has_all_context)", log10_score=f"sum({gain})"))
+            .agg(*named(n_backoffs=f"-count_if({has_all_context})", log10_score="sum(gain)"))
         )
 
 

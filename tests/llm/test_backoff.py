@@ -6,9 +6,14 @@ from collections import Counter
 import pytest
 
 from paywarden.llm.backoff import Turns, backoff_scores
+from paywarden.llm.ngrams import SESSION_SETTINGS, NgramRange
 from paywarden.llm.text import window_hashes, word_hashes
+from paywarden.operators.frames import small_frame
+from paywarden.operators.lineage import staged
+from paywarden.session import session_with
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.plans import final_plan_of, largest_task_share
 
 ROWS = [*((seed, prose(seed, seed, vocabulary=40)) for seed in range(80)), *ODD_ROWS]
 
@@ -59,5 +64,19 @@ def test_ngrams_whose_hashes_differ_only_in_the_last_bits_are_counted_apart(spar
     assert [row.n_backoffs for row in scores.collect()] == [1, 1]
 
 
+def test_a_hot_ngram_is_shared_among_the_tasks_and_nothing_is_shuffled_once_exploded(spark):
+    session, bigrams = session_with(spark, SESSION_SETTINGS), NgramRange(2)
+    hashed = [word_hashes(f"{prose(seed, 20, vocabulary=40)}{' la' * 400}".encode()) for seed in range(50)]
+    rows = [(row_id, 1, len(words), words.tobytes()) for row_id, words in enumerate(hashed)]
+    texts = small_frame(session, rows, "row_id BIGINT, own INT, n_words BIGINT, text BINARY")
+    counts, size = bigrams.counts(texts, tasks=4), sum(len(words) - 1 for words in hashed)
+    assert final_plan_of(counts).count("Exchange") == 1
+
+    joined = bigrams.joined(texts, staged(counts.selectExpr(f"{bigrams.key} AS key", "uses")), size, tasks=8)
+    assert final_plan_of(joined).count("Exchange") == 2
+    assert joined.count() == size
+    assert largest_task_share(joined) < 0.25
+
+
 def test_no_documents_give_no_rows(spark):
     assert backoff_scores(documents(spark, [])).isEmpty()
