@@ -22,7 +22,7 @@ from paywarden.reports.reviews import REVIEWS
 from paywarden.session import build_session
 from paywarden.sources.inputs import INPUT_FORMATS, InputFolder
 from paywarden.sources.warehouse import Warehouse
-from paywarden.streaming import lookback, scoring, totals
+from paywarden.streaming import lookback, rescoring, scoring, totals
 from paywarden.streaming.sinks import StreamSink, await_all
 
 # Stream name: the function that starts it and the inputs that it follows.
@@ -32,6 +32,7 @@ STREAMS = {
     "anomalies": (scoring.start_anomaly_scoring, ["payment_feed"]),
     "daily-summary": (totals.start_daily_summary, ["bank_transactions"]),
     "customer-risk": (totals.start_customer_risk, ["bank_transactions"]),
+    "rescoring": (rescoring.start_rescoring, ["payment_feed"]),
     "reconciliation": (totals.start_reconciliation, LEDGER_FILES),
     "watchlist-lookback": (lookback.start_watchlist_lookback, ["watchlist", "payment_feed"]),
 }
@@ -96,7 +97,8 @@ def stream(warehouse: Warehouse, options: Options) -> None:
     """Run a streaming job against the loaded master data, from where it last stopped."""
     start, names = STREAMS[options.name]
     inputs = InputFolder(warehouse.spark, options.input, options.format)
-    await_all(*start(*map(inputs.stream, names), StreamSink(warehouse, options.interval)))
+    wording = {"phrases": inputs.phrasebook()} if start is rescoring.start_rescoring else {}
+    await_all(*start(*map(inputs.stream, names), StreamSink(warehouse, options.interval), **wording))
 
 
 def tables(warehouse: Warehouse, _: Options) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paywarden.jobs.rescoring import customer_moves, score_load
+from paywarden.jobs.rules import store_customers
 from paywarden.plans.enrichment import DAILY_SUMMARY_COLUMNS
 from paywarden.plans.reconciliation import LEDGER_FILES
 from paywarden.plans.requests import VERDICT
 from paywarden.queries.analysis import Analysis, pick
 from paywarden.sources.inputs import InputFolder
-from paywarden.streaming import lookback, scoring, totals
+from paywarden.streaming import lookback, rescoring, scoring, totals
 from paywarden.streaming.sinks import StreamSink, await_all
 
 
@@ -57,6 +59,19 @@ def stream_customer_risk(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_feed_rescoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow new and amended payments as they arrive, and show each customer's risk before and after them."""
+    run = Analysis(spark, folder).new_run()
+    score_load(run)
+    store_customers(run)
+    await_all(*rescoring.start_rescoring(run.inputs.stream("payment_feed"), StreamSink(run.warehouse), run.phrases))
+    return pick(
+        customer_moves(run.warehouse),
+        """customer_id previous_risk_score previous_risk_band transaction_count alert_count
+        max_transaction_risk_score customer_rule_based_risk_score customer_risk_band band_change""",
+    )
+
+
 def stream_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile both files continuously and return the last state of every transaction id."""
     inputs, sink = _ends(spark, folder)

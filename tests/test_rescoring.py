@@ -3,8 +3,11 @@
 import random
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from paywarden.jobs import rules as rules_job
 from paywarden.jobs.rescoring import BAND_CHANGES, rescore_feed
@@ -15,6 +18,8 @@ from paywarden.plans import rules
 from paywarden.sources.inputs import InputFolder
 from paywarden.sources.names import CUSTOMER_SCORES, RULE_ALERTS, RULE_SCORES
 from paywarden.sources.warehouse import Warehouse
+from paywarden.streaming.rescoring import QUARANTINE, start_rescoring
+from paywarden.streaming.sinks import StreamSink, await_all
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import AS_OF, deliver, feed_of, payment
 from tests.stopping import stopped_before_writing
@@ -92,3 +97,24 @@ def test_tables_catch_up_after_stops_even_if_other_lines_arrive_meanwhile(spark,
     moved = rescore_feed(run, feed_of(spark))
     assert moved.where("band_change = 'new'").select("customer_id").collect() == [("new2",)]
     assert_equals_a_full_rescore(run)
+
+
+def test_the_stream_survives_a_stop_and_lets_a_corrected_customer_leave_the_band_changes(spark, run, tmp_path):
+    arrivals = tmp_path / "arrivals" / "payment_feed.parquet"
+    arrivals.mkdir(parents=True)
+
+    def follow(*lines: dict) -> list[tuple]:
+        if lines:
+            pq.write_table(feed_of(spark, *lines).toArrow(), arrivals / f"{lines[0]['line_id']}.parquet")
+        stream = InputFolder(spark, str(arrivals.parent)).stream("payment_feed")
+        await_all(*start_rescoring(stream, StreamSink(run.warehouse)))
+        return sorted(run.warehouse[BAND_CHANGES].select("customer_id", "band_change").collect())
+
+    misbooked, invalid = {"transaction_id": "T500", "customer_id": "C99"}, {"amount": "much"}
+    with patch("paywarden.jobs.rescoring._update_band_changes", side_effect=InterruptedError):
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            follow({"line_id": 1, "amount": 5.0}, misbooked | {"line_id": 2}, invalid | {"line_id": 3})
+    assert follow() == [("C1", "down"), ("C99", "new")]
+    assert follow(misbooked | {"line_id": 4, "customer_id": "C5"}, invalid | {"line_id": 5}) == [("C1", "down")]
+    assert sorted(run.warehouse[QUARANTINE].select("line_id").collect()) == [(3,), (5,)]
+    assert_equals_a_full_rescore(run)
