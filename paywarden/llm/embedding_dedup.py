@@ -5,12 +5,14 @@ must lie within an m-th of that in at least one block. A random rotation first g
 any difference. Each block is range-joined on a grid: a vector lives in one cell and visits the cells within the
 block's budget. The candidates are verified by their cosine in double precision.
 
-A pair belongs to the first block in which it is close, and there to the higher of its two cells, so it is seen
-once and links can be counted where they are found. Pairs never leave a task, identical vectors go through the join
-as one, and a crowded cell is compared in tiles of bounded size.
-
-A vector is a member of many tiles, so the join carries only its outline, one byte per coordinate. The vector itself
-is fetched just for the tiles in which its outline finds a partner.
+With the blocks in a ring, one of them keeps its budget and, together with the next, also twice that (Qin and Xiao,
+"Pigeonring: a principle for faster thresholded similarity search", 2018). A pair belongs to the first such block, and
+there to the higher of its two cells, so it is seen once and links can be counted where they are found. Pairs never
+leave a task, identical vectors go through the join as one, and a crowded cell is compared in tiles of bounded size.
+
+A vector is a member of many tiles, so the join carries only an outline whose size does not depend on the dimension:
+one byte per coordinate of the tile's block and the next, and of the first few blocks, to which most true pairs
+belong. The vector itself is fetched just for the tiles in which its outline finds a partner.
 """
 
 import math
@@ -27,15 +29,21 @@ from pyspark.sql import DataFrame
 from paywarden.functions.expressions import named
 from paywarden.llm.linking import components_of
 from paywarden.operators.components import lowest_in_reach
+from paywarden.operators.frames import in_session
 from paywarden.operators.joins import lookup
 from paywarden.operators.lineage import staged
+from paywarden.session import session_with
 
 # Rotated coordinates are rounded to whole numbers of this scale. Their squared distances are then exact, so all
 # tasks agree on the block to which a pair belongs.
 SCALE = 32_000
 
-# An outline counts the same coordinates in steps of this size.
-OUTLINE_STEP = 256
+# An outline counts the same coordinates in this many steps per standard deviation, and clips them to a byte.
+OUTLINE_STEPS = 32
+OUTLINE_LIMIT = 127
+
+# An outline can tell that a pair belongs to one of this many first blocks.
+OUTLINED_FIRST_BLOCKS = 2
 
 # Cells narrower than a quarter of an axis would mostly add visitors.
 MAX_HALVINGS_PER_AXIS = 2
@@ -45,9 +53,12 @@ STRIP_ROWS = 64
 
 _TILE = ("space", "block", "cell", "low", "high")
 _PLACED_SCHEMA = """
-    space BIGINT, point BIGINT, vec_id BIGINT, copies BIGINT, vector {vector_type}, codes BINARY, outline BINARY,
+    space BIGINT, point BIGINT, blocks BIGINT, codes BINARY, outline BINARY,
     places ARRAY<STRUCT<block: BIGINT, cell: BIGINT, resident: BOOLEAN>>"""
 
+# Limits on squared distances come in twos: for one block, and for that block and the next.
+_CHAIN = np.array([1, 2])
+
 
 @dataclass(frozen=True)
 class SubspaceJoin:
@@ -67,8 +78,14 @@ class SubspaceJoin:
         padded = math.ceil(dims / self.block_dims) * self.block_dims
         return np.linalg.qr(np.random.default_rng(self.seed).standard_normal((padded, dims)))[0].T
 
+    @property
+    def carried_outline(self) -> str:
+        """The part of a point's `outline` that the tiles of a `block` need, as SQL."""
+        own = f"substring(outline, INT(block) * {self.block_dims} + 1, {2 * self.block_dims})"
+        return f"{own} || substring(outline, 1, (least(INT(block), {OUTLINED_FIRST_BLOCKS}) + 1) * {self.block_dims})"
+
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each point's rotated `codes`, their `outline`, and its `places` in grids halved `halvings` times."""
+        """Turn each vector into a ring of rotated `codes`, its `outline`, and `places` in grids of `halvings`."""
         rotation = cache(self.rotation)
         for batch in batches:
             grids = np.column_stack([batch["vector"].value_lengths(), batch["halvings"]])
@@ -76,10 +93,16 @@ class SubspaceJoin:
                 points = batch.filter((grids == (dims, halvings)).all(axis=1)).drop_columns(["halvings"])
                 vectors, norms = _matrix(points["vector"])
                 codes = np.rint(vectors / norms[:, None] @ rotation(dims) * SCALE).astype(np.int16)
-                places = self._places(codes.reshape(len(codes), -1, self.block_dims), halvings)
-                for name, rows in (("codes", codes), ("outline", (codes // OUTLINE_STEP).astype(np.int8))):
+                codes = codes.reshape(len(codes), -1, self.block_dims)
+                blocks, ring = codes.shape[1], np.concatenate([codes, codes[:, :1]], axis=1)
+                outline = (ring // self._outline_step(blocks)).clip(-OUTLINE_LIMIT, OUTLINE_LIMIT).astype(np.int8)
+                points = points.drop_columns(["vector"]).append_column("blocks", pa.repeat(blocks, len(codes)))
+                for name, rows in (("codes", ring), ("outline", outline)):
                     points = points.append_column(name, [row.tobytes() for row in rows])
-                yield points.append_column("places", places)
+                yield points.append_column("places", self._places(codes, halvings))
+
+    def _outline_step(self, blocks: int) -> int:
+        return math.ceil(SCALE / math.sqrt(blocks * self.block_dims) / OUTLINE_STEPS)
 
     def _places(self, codes: np.ndarray, halvings: int) -> pa.ListArray:
         """Per point and block, its own cell and the higher cells that come within the budget of it."""
@@ -102,17 +125,22 @@ class SubspaceJoin:
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """The members that may have a link in the tile, whatever their outlines leave out."""
-        outlines = self._blocks(tile["outline"], np.int8)
-        radius, error = math.sqrt(self.budget(outlines.shape[1])) / OUTLINE_STEP, math.sqrt(self.block_dims)
-        surely_close = (radius - error) ** 2 if radius > error else -1
-        left, right, close = _candidates(tile, outlines, (radius + error) ** 2, surely_close)
+        outlines, blocks = self._blocks(tile["outline"], np.int8), tile["blocks"][0].as_py()
+        radius, error = math.sqrt(self.budget(blocks)) / self._outline_step(blocks), math.sqrt(self.block_dims)
+        left, right, close = _candidates(tile, outlines[:, :2], _CHAIN * (radius + error) ** 2)
+        if radius > error:
+            first = outlines[:, 2:]
+            is_clipped = (np.abs(first) == OUTLINE_LIMIT).any(axis=(1, 2))
+            unclaimed = _unclaimed(close, first[left], first[right], _CHAIN * (radius - error) ** 2)
+            close &= unclaimed | is_clipped[left, None] | is_clipped[right]
         return tile.drop_columns(["outline"]).take(np.union1d(left[close.any(axis=1)], right[close.any(axis=0)]))
 
     def compare(self, tile: pa.Table) -> pa.Table:
         """For each point with links in the tile: how many vectors they reach, and an id to which they connect it."""
         copies, ids, codes = tile["copies"].to_numpy(), tile["vec_id"].to_numpy(), self._blocks(tile["codes"], np.int16)
-        budget = self.budget(codes.shape[1])
-        left, right, close = _candidates(tile, codes, maybe_close=budget, surely_close=budget)
+        block, limits = tile["block"][0].as_py(), _CHAIN * self.budget(tile["blocks"][0].as_py())
+        left, right, close = _candidates(tile, codes[:, block : block + 2], limits)
+        close = _unclaimed(close, codes[left, : block + 1], codes[right, : block + 1], limits)
         vectors, norms = _matrix(tile["vector"].combine_chunks())
         linked = close & (vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= self.threshold)
 
@@ -137,18 +165,21 @@ def near_duplicate_vectors(
 
     An `embedding` is compared with those of its length that agree in the SQL expression `within`. A row is linked
     with nothing if that or its id is null, or if its vector is null, empty, zero or has a null or non-finite
-    component. Repeated rows are linked like any copies, and rows that share an id share their component.
+    component. Repeated rows are linked like any copies, and rows that share an id share their component. Copies
+    are recognised by 128 bits of hashes.
     """
+    session = session_with(embeddings.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    hashes = f"struct(xxhash64({within}, embedding), xxhash64(reverse(embedding), {within}))"
     usable = f"""
         vec_id IS NOT NULL AND ({within}) IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> abs(x) < DOUBLE('Infinity'))"""
     described = named(
         group=f"struct({within} AS label, cardinality(embedding) AS dims)",
-        fingerprint=f"IF({usable}, unhex(sha2(to_json(struct({within}, embedding)), 256)), NULL)",
+        fingerprint=f"IF({usable}, {hashes}, NULL)",
         vector="embedding",
         vec_id="CAST(vec_id AS BIGINT)",
     )
-    rows = staged(embeddings.select(*described))
+    rows = in_session(session, embeddings.select(*described))
     points = staged(
         rows.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint")
@@ -162,7 +193,7 @@ def near_duplicate_vectors(
     counted = staged(lookup(rows.select("vec_id", "fingerprint"), per_point, "fingerprint"))
     links = found.select("source", "target").union(counted.where("vec_id != first_id").select("vec_id", "first_id"))
     component = "coalesce(component_id, vec_id)"
-    return lookup(counted, components_of(links, "vec_id"), "vec_id").select(
+    return in_session(embeddings.sparkSession, lookup(counted, components_of(links, "vec_id"), "vec_id")).select(
         "vec_id", *named(n_links="coalesce(n_links, 0)", component_id=component, kept=f"vec_id <=> {component}")
     )
 
@@ -174,8 +205,8 @@ def _range_join(points: DataFrame, join: SubspaceJoin) -> DataFrame:
     spaces = points.groupBy("group").agg(*named(space="min(point)", halvings=halvings, size="count(*)"))
     placed = staged(
         lookup(points, staged(spaces.where("size > 1")), "group", "inner")
-        .select("space", "point", "vec_id", "copies", "vector", "halvings")
-        .mapInArrow(join.place, _PLACED_SCHEMA.format(vector_type=dict(points.dtypes)["vector"]))
+        .select("space", "point", "vector", "halvings")
+        .mapInArrow(join.place, _PLACED_SCHEMA)
     )
 
     def screen(tile: pa.Table) -> pa.Table:
@@ -184,21 +215,24 @@ def _range_join(points: DataFrame, join: SubspaceJoin) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return join.compare(tile)
 
-    members = _tile_members(placed, join.cell_rows)
+    members = tile_members(placed, join)
     screened = staged(members.groupBy(*_TILE).applyInArrow(screen, members.drop("outline").schema.toNullable()))
+    coded = lookup(screened, placed.select("point", "codes"), "point", "inner")
+    wanted = points.select("point", "vec_id", "copies", "vector").join(screened, "point", "left_semi")
     return (
-        lookup(screened, placed.select("point", "vec_id", "copies", "vector", "codes"), "point", "inner")
+        lookup(coded, wanted, "point", "inner")
         .groupBy(*_TILE)
         .applyInArrow(compare, "point BIGINT, reached BIGINT, source BIGINT, target BIGINT")
     )
 
 
-def _tile_members(placed: DataFrame, cell_rows: int) -> DataFrame:
+def tile_members(placed: DataFrame, join: SubspaceJoin) -> DataFrame:
     """Each point's outline in every tile that it belongs to. A tile is a pair of lanes of one cell."""
-    members = placed.selectExpr("space", "point", "outline", "inline(places)")
-    members = members.selectExpr("*", "struct(space, block, cell) AS key")
+    members = placed.selectExpr("space", "point", "blocks", "outline", "inline(places)")
+    carried = f"{join.carried_outline} AS outline"
+    members = members.selectExpr("* EXCEPT (outline)", carried, "struct(space, block, cell) AS key")
     # A lane has room for the residents of a usual cell and as many visitors.
-    crowded = members.groupBy("key").agg(*named(lanes=f"ceil(count(*) / {2 * cell_rows})")).where("lanes > 1")
+    crowded = members.groupBy("key").agg(*named(lanes=f"ceil(count(*) / {2 * join.cell_rows})")).where("lanes > 1")
     return (
         lookup(members, staged(crowded), "key")
         .fillna(1, "lanes")
@@ -207,30 +241,34 @@ def _tile_members(placed: DataFrame, cell_rows: int) -> DataFrame:
     )
 
 
-def _candidates(
-    tile: pa.Table, codes: np.ndarray, maybe_close: float, surely_close: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of the tile's two lanes, and which pairs of them may be close, overall and first in the tile's block.
-
-    Both limits are squared distances within one block. `surely_close` is negative if the codes are too coarse to tell.
-    """
-    block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
-    lanes, resident, whole = tile["lane"].to_numpy(), tile["resident"].to_numpy(), codes.reshape(len(tile), -1)
+def _candidates(tile: pa.Table, chains: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of the tile's two lanes, and which pairs of them keep the limits in the tile's block and the next."""
+    low, high = (tile[name][0].as_py() for name in ("low", "high"))
+    lanes, resident = tile["lane"].to_numpy(), tile["resident"].to_numpy()
     in_range = np.zeros(len(tile), bool)
     for own, opposite in {(low, high), (high, low)}:
-        in_range |= _range_partners(codes[:, block], resident & (lanes == own), lanes == opposite, maybe_close)
+        in_range |= _range_partners(chains[:, 0], resident & (lanes == own), lanes == opposite, float(limits[0]))
     left, right = np.flatnonzero(in_range & (lanes == low)), np.flatnonzero(in_range & (lanes == high))
-    close = _within(whole[left], whole[right], maybe_close * codes.shape[1]) & (resident[left, None] | resident[right])
+    close = _chained(chains[left], chains[right], limits) & (resident[left, None] | resident[right])
     if low == high:
         close = np.triu(close, 1)
     in_rows, in_columns = close.any(axis=1), close.any(axis=0)
-    left, right, close = left[in_rows], right[in_columns], close[in_rows][:, in_columns]
-    close &= _within(codes[left, block], codes[right, block], maybe_close)
-    for earlier in range(block):
-        if surely_close < 0 or not close.any():
+    return left[in_rows], right[in_columns], close[in_rows][:, in_columns]
+
+
+def _unclaimed(pairs: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Those of the pairs that keep the limits in no two consecutive blocks of `left` and `right`."""
+    for block in range(left.shape[1] - 1):
+        if not pairs.any():
             break
-        close &= ~_within(codes[left, earlier], codes[right, earlier], surely_close)
-    return left, right, close
+        pairs = pairs & ~_chained(left[:, block : block + 2], right[:, block : block + 2], limits)
+    return pairs
+
+
+def _chained(left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Which rows of `left` and `right` keep the first limit in their first block, and the second in both."""
+    own, following = (np.matmul(*_distance_factors(left[:, block], right[:, block])) for block in range(2))
+    return (own <= limits[0]) & (own + following <= limits[1])
 
 
 def _range_partners(codes: np.ndarray, probing: np.ndarray, probed: np.ndarray, budget: float) -> np.ndarray:
@@ -252,11 +290,6 @@ def _matrix(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.linalg.norm(vectors, axis=1)
 
 
-def _within(left: np.ndarray, right: np.ndarray, budget: float) -> np.ndarray:
-    """Which rows of `left` and `right` lie within the squared distance of each other."""
-    return np.matmul(*_distance_factors(left, right)) <= budget
-
-
 def _distance_factors(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two matrices whose product holds the exact squared distances from the rows of `left` to those of `right`."""
     exact = np.float32 if left.dtype == np.int8 else np.float64

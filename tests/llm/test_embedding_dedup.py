@@ -5,8 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
-from paywarden.llm.embedding_dedup import SubspaceJoin, near_duplicate_vectors
+from paywarden.llm.embedding_dedup import SubspaceJoin, near_duplicate_vectors, tile_members
 from paywarden.operators.frames import small_frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import smallest_in_reach
@@ -71,18 +72,35 @@ def test_pairs_a_hair_from_the_threshold_are_decided_by_their_vectors(spark):
     assert_same_rows(rows_of(found), brute_force(rows, 0.98))
 
 
-def test_only_points_with_a_likely_partner_have_their_vectors_fetched():
-    join, vectors = SubspaceJoin(), pairs_at(np.array([1 - 1e-6] * 3 + [0.8] * 97), 64)
-    (placed,) = join.place([pa.record_batch({"point": range(200), "vector": vectors.tolist(), "halvings": [0] * 200})])
+def members_of(spark, vectors: np.ndarray, halvings: int = 0) -> DataFrame:
+    points = {"space": [0] * len(vectors), "point": range(len(vectors)), "halvings": [halvings] * len(vectors)}
+    placed = SubspaceJoin().place([pa.record_batch(points | {"vector": vectors.tolist()})])
+    return tile_members(spark.createDataFrame(pa.Table.from_batches(placed)), SubspaceJoin())
+
+
+def test_only_points_with_a_likely_partner_have_their_vectors_fetched(spark):
+    members = members_of(spark, pairs_at(np.array([1 - 1e-6] * 3 + [0.8] * 97), 64))
 
     def fetched(block: int) -> list[int]:
-        place = {"block": block, "lane": 0, "low": 0, "high": 0, "resident": True}
-        tile = {name: [value] * 200 for name, value in place.items()} | placed.select(["point", "outline"]).to_pydict()
-        return join.screen(pa.table(tile))["point"].to_pylist()
+        return sorted(SubspaceJoin().screen(members.where(f"block = {block}").toArrow())["point"].to_pylist())
 
     assert fetched(block=0) == [0, 1, 2, 100, 101, 102]
     assert fetched(block=1) == []
 
 
+def test_a_tile_receives_forty_bytes_of_a_vector_of_any_dimension(spark):
+    for dims in (64, 768):
+        members = members_of(spark, pairs_at(np.full(10, 0.5), dims), halvings=6)
+        assert members.selectExpr("max(octet_length(outline))").first()[0] == 40
+
+
+def test_outlines_that_agree_only_because_they_are_clipped_lose_no_link(spark):
+    # After the rotation these differ in their first block alone, beyond the range of an outline.
+    rotated = np.full((2, 64), 0.08)
+    rotated[:, 0] = 0.65, 0.85
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate((rotated @ SubspaceJoin().rotation(64).T).tolist())]
+    assert_same_rows(rows_of(near_duplicate_vectors(embeddings(spark, rows))), [(0, 1, 0, True), (1, 1, 0, False)])
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).isEmpty()
