@@ -20,14 +20,14 @@ from paywarden.llm.text import bounded_slices, run_starts
 # Keys wrap around at 64 bits, and rows that are partitioned by bucket can be joined on bucket and key where they lie.
 SESSION_SETTINGS = {"spark.sql.ansi.enabled": "false", "spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
-# Buckets land on tasks at random, so it takes several per task to even them out.
+# The buckets of a join land on tasks at random, so it takes several per task to even them out.
 BUCKETS_PER_TASK = 32
 
 # An odd multiplier with well-mixed bits, that of xorshift64*.
 _MULTIPLIER = 0x2545F4914F6CDD1D
 
-_COUNTED_SCHEMA = "bucket BIGINT, context ARRAY<BIGINT>, suffix ARRAY<BIGINT>, count ARRAY<INT>, uncounted ARRAY<INT>"
-_PLACED_SCHEMA = "bucket BIGINT, key ARRAY<BIGINT>, row_id ARRAY<BIGINT>, own ARRAY<BOOLEAN>, is_first ARRAY<BOOLEAN>"
+_COUNTED_SCHEMA = "bucket INT, context ARRAY<BIGINT>, suffix ARRAY<BIGINT>, count ARRAY<INT>, uncounted ARRAY<INT>"
+_PLACED_SCHEMA = "bucket INT, key ARRAY<BIGINT>, row_id ARRAY<BIGINT>, own ARRAY<BOOLEAN>, is_first ARRAY<BOOLEAN>"
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,11 @@ class NgramRange:
     def counts(self, texts: DataFrame, tasks: int) -> DataFrame:
         """Per `context` and `suffix`: the `count` in the counted texts, and the `uses` in all.
 
-        Each slice of the texts sends an n-gram once, so a frequent one burdens no task.
+        Each slice of the texts sends an n-gram once, so the buckets are even and every task takes just one.
         """
+        arrays = texts.mapInArrow(partial(self._count_slices, tasks), _COUNTED_SCHEMA)
         return (
-            _exploded(texts.mapInArrow(partial(self._count_slices, tasks * BUCKETS_PER_TASK), _COUNTED_SCHEMA), tasks)
+            _exploded(arrays.repartitionById(tasks, "bucket"))
             .groupBy("bucket", "context", "suffix")
             .agg(*named(count="sum(count)", uses="sum(count + uncounted)"))
             .drop("bucket")
@@ -71,8 +72,9 @@ class NgramRange:
         hot = laned.where("lanes > 1").select("key", "lanes").toArrow()
         home = f"shiftright(shiftrightunsigned(key, 32) * {buckets}, 32)"
         copies = laned.selectExpr("*", "explode(IF(lanes > 1, sequence(0L, lanes - 1), array(0L))) AS lane")
-        dealt = copies.selectExpr(f"({home} + lane) % {buckets} AS bucket", "* EXCEPT (lanes, lane)")
-        occurrences = _exploded(texts.mapInArrow(partial(self._place_slices, buckets, hot), _PLACED_SCHEMA), tasks)
+        dealt = copies.selectExpr(f"INT(({home} + lane) % {buckets}) AS bucket", "* EXCEPT (lanes, lane)")
+        arrays = texts.mapInArrow(partial(self._place_slices, buckets, hot), _PLACED_SCHEMA)
+        occurrences = _exploded(arrays.repartition(tasks, "bucket"))
         return occurrences.join(dealt.repartition(tasks, "bucket").hint("shuffle_hash"), ["bucket", "key"])
 
     def _count_slices(self, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,11 +129,11 @@ def _by_bucket(buckets: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.Rec
     starts = np.flatnonzero(run_starts(buckets[order]))
     offsets = np.append(starts, len(order)).astype(np.int32)
     arrays = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[starts]], **arrays})
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **arrays})
 
 
-def _exploded(arrays: DataFrame, tasks: int) -> DataFrame:
-    """A row for each place of the arrays, partitioned by `bucket`."""
+def _exploded(arrays: DataFrame) -> DataFrame:
+    """A row for each place of the arrays. The rows stay partitioned by their `bucket`."""
     first, *others = arrays.drop("bucket").columns
-    places = arrays.repartition(tasks, "bucket").selectExpr("*", f"posexplode({first}) AS (place, value)")
+    places = arrays.selectExpr("*", f"posexplode({first}) AS (place, value)")
     return places.selectExpr("bucket", f"value AS {first}", *(f"{name}[place] AS {name}" for name in others))
