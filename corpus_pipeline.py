@@ -9,6 +9,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paywarden.llm.batching import small_batches
 from paywarden.llm.exact_dedup import drop_exact_duplicates
 from paywarden.llm.mixing import mix_sources
 from paywarden.llm.near_dedup import drop_near_duplicates
@@ -27,7 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     If the labels give the classifier nothing to tell texts apart by, it rejects none and logs a warning.
     """
-    model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
+    with small_batches(spark):
+        model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     if not model.slope:
         logger.warning("The labels in %s do not tell good texts from poor ones, so every document is kept", sf_dir)
         return docs
@@ -41,7 +43,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of their five-word shingles, and all without id or words."""
-    return drop_near_duplicates(spread(docs))
+    with small_batches(spark):
+        return drop_near_duplicates(spread(docs))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +55,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids and the place of every piece of every row, copies included, in sequences of 2,048 tokens."""
     pieces = cut_pieces(spread(docs), tokenizer_file(TRAINING_TOKENIZER))
-    return pack(pieces).selectExpr("*", "crc32(ids) AS ids_crc32")
+    with small_batches(spark):
+        return pack(pieces).selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
 STAGES = [

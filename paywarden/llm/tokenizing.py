@@ -12,7 +12,7 @@ import regex
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 250_000
 
 # The visible characters of Latin-1. Byte-level vocabularies spell these bytes as themselves and the others, in
 # order, as the characters from U+0100 on.
