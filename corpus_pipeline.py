@@ -33,7 +33,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if not model.slope:
         logger.warning("The labels in %s do not tell good texts from poor ones, so every document is kept", sf_dir)
         return docs
-    return drop_poor_quality(spread(docs), model)
+    with small_batches(spark):
+        # Scored here and now, since the caller's write would run with its own batch size.
+        return staged(drop_poor_quality(spread(docs), model))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

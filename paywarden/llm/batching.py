@@ -1,10 +1,15 @@
-"""How much text Spark hands to a Python worker at once."""
+"""Keeping Python workers small. They are reused from task to task, and share the memory of their executor."""
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
+BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BYTES_PER_BATCH = 1 << 20
 
@@ -23,3 +28,21 @@ def small_batches(spark: SparkSession, max_bytes: int = BYTES_PER_BATCH) -> Iter
         yield
     finally:
         spark.conf.set(BATCH_SETTING, earlier)
+
+
+def release_memory() -> None:
+    """Return to the system what Arrow and the C library have freed but keep. Only glibc can be asked to."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing_memory(transform: BatchMap) -> BatchMap:
+    """The same function for `mapInArrow`, which neither inherits an earlier task's freed memory nor leaves its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from transform(batches)
+        release_memory()
+
+    return run

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from paywarden.functions.expressions import named
+from paywarden.llm.batching import releasing_memory
 from paywarden.llm.text import run_starts
 from paywarden.operators.components import connected_components, lowest_in_reach
 from paywarden.operators.joins import lookup
@@ -94,7 +95,8 @@ def components_of(links: DataFrame, id_column: str) -> DataFrame:
 
 def _connect_tiles(rows: DataFrame, comparer: Comparer, size: BlockSize, only_visitors: bool) -> DataFrame:
     ordered = rows.repartition(*_TILE).sortWithinPartitions(*_TILE, ~rows["visiting"], "root")
-    return ordered.mapInArrow(partial(_connect, comparer, size, only_visitors), rows.schema.toNullable())
+    connect = releasing_memory(partial(_connect, comparer, size, only_visitors))
+    return ordered.mapInArrow(connect, rows.schema.toNullable())
 
 
 def _connect(

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from paywarden.functions.expressions import named
+from paywarden.llm.batching import releasing_memory
 from paywarden.llm.bloom import BloomFilter
 from paywarden.llm.linking import BlockSize, PairTest, components_of, spanning_links
 from paywarden.llm.text import (
@@ -83,7 +84,7 @@ def near_duplicates(
     null id is linked with nothing and kept.
     """
     texts = documents.selectExpr(DOC_ID, TEXT_BYTES)
-    sketches = staged(texts.mapInArrow(partial(_sketch, similarity), _SKETCH_SCHEMA))
+    sketches = staged(texts.mapInArrow(releasing_memory(partial(_sketch, similarity)), _SKETCH_SCHEMA))
     sets = staged(
         sketches.where("size > 0 AND doc_id IS NOT NULL")
         .groupBy("fingerprint")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from paywarden.functions.expressions import named
+from paywarden.llm.batching import release_memory, releasing_memory
 from paywarden.llm.text import DOC_ID, bounded_slices
 from paywarden.llm.tokenizing import ID_TYPE, TextEncoder
 from paywarden.operators.joins import lookup
@@ -46,6 +47,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(definition), np.array([end_id], ID_TYPE).tobytes()
+        release_memory()
         for rows in bounded_slices(batches):
             pieces = []
             for doc_id, encoded in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"])):
@@ -56,7 +58,7 @@ def cut_pieces(
             yield pa.record_batch(list(zip(*pieces)), _PIECE_SCHEMA)
 
     texts = documents.selectExpr(DOC_ID, "make_valid_utf8(coalesce(text, '')) AS text")
-    return texts.mapInArrow(cut, from_arrow_schema(_PIECE_SCHEMA))
+    return texts.mapInArrow(releasing_memory(cut), from_arrow_schema(_PIECE_SCHEMA))
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywarden.functions.expressions import named
+from paywarden.llm.batching import release_memory, releasing_memory
 from paywarden.llm.nbsvm import LinearModel, SvmSettings, features_of, fit_sigmoid, sigmoid
 from paywarden.llm.text import DOC_ID, TEXT_BYTES, list_column, one_by_one
 from paywarden.operators.lineage import staged
@@ -92,6 +93,7 @@ def drop_poor_quality(documents: DataFrame, model: QualityModel, threshold: floa
 def _score(model: QualityModel) -> Column:
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
+        release_memory()
         return model.scores(texts)
 
     return quality(F.coalesce("text", F.lit("")).cast("binary"))
@@ -123,7 +125,7 @@ def _examples(documents: DataFrame, labels: DataFrame, settings: QualitySettings
             yield batch.drop_columns(["text"]).append_column("features", list_column(features, np.int32))
 
     sample = texts.join(F.broadcast(staged(drawn)), "doc_id").groupBy("ticket", "label").agg(*named(text="max(text)"))
-    return sample.mapInArrow(describe, "ticket BIGINT, label INT, features ARRAY<INT>")
+    return sample.mapInArrow(releasing_memory(describe), "ticket BIGINT, label INT, features ARRAY<INT>")
 
 
 def _fit_fold(examples: pa.Table, settings: QualitySettings) -> pa.Table:
