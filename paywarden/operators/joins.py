@@ -3,12 +3,13 @@
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.functions.expressions import translate
-from paywarden.operators.sizing import fits_broadcast, parquet_files, row_in_file
+from paywarden.operators.sizing import fits_broadcast, fits_hash_join, parquet_files, row_in_file
 
 # The search for hot keys reads at most this much, and reports only values that it has seen often enough.
 SAMPLED_FILES = 200
@@ -47,13 +48,17 @@ def salted_lookups(
 
     It is drawn from `rows`, or from `keys_from` if that holds the same keys and is cheaper to read.
     """
-    shuffled = [] if rows.isStreaming else sorted({key for side, key in sides if not fits_broadcast(side)})
+    is_large = [not rows.isStreaming and not fits_broadcast(side) for side, _ in sides]
+    shuffled = sorted({key for _, key in compress(sides, is_large)})
     lanes = _hot_keys(rows if keys_from is None else keys_from, shuffled) if shuffled else {}
     if lanes:
         # Neither salt depends on the order in which rows arrive, so a retried task deals them out as before.
         rows = rows.withColumn("_salt", row_in_file(rows) if parquet_files(rows) else F.spark_partition_id())
-    for side, key in sides:
-        rows = _join(rows, side if null_is_key else side.where(f"{key} IS NOT NULL"), key, how, lanes.get(key, {}))
+    for (side, key), is_shuffled in zip(sides, is_large):
+        keyed = side if null_is_key else side.where(f"{key} IS NOT NULL")
+        # The hint keeps the optimizer from broadcasting a side that it underrates, and spares sorting the rows.
+        hashed = keyed.hint("shuffle_hash") if is_shuffled and fits_hash_join(side) else keyed
+        rows = _join(rows, hashed, key, how, lanes.get(key, {}))
     return rows.drop("_salt") if lanes else rows
 
 

@@ -10,12 +10,28 @@ MIN_TASK_BYTES = 512 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 SPREAD_RUN_ROWS = 64
 
+# Rows are taken to be at most this many times larger in memory than in their files.
+MAX_EXPANSION = 32
+FIELD_BYTES = 8
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size of the table, which for a scan follows from the sizes of its files."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(table: DataFrame) -> int:
+    """The size of everything that the table reads. Unlike its estimate, this is not multiplied by joins."""
+    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+
+
+def row_bytes(table: DataFrame) -> int:
+    """Read the table and add up the size of its rows in memory: a header, a slot per field and the texts."""
+    texts = (F.coalesce(F.octet_length(table[name]), F.lit(0)) for name, kind in table.dtypes if kind == "string")
+    return table.select(F.sum(sum(texts, F.lit(FIELD_BYTES * (len(table.columns) + 1))))).first()[0] or 0
+
+
 def parquet_files(table: DataFrame) -> list[str]:
     """The files of a plain Parquet scan; none for any other frame."""
     if not table._jdf.queryExecution().analyzed().children().isEmpty():
@@ -29,9 +45,23 @@ def row_in_file(table: DataFrame) -> Column:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's limit for broadcast joins."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    """Whether the table's rows are within the session's limit for broadcast joins.
+
+    The optimizer goes by compressed bytes, and so takes millions of ids for a small table. One that it finds small,
+    but not tiny, is therefore measured.
+    """
+    limit, estimate = _broadcast_limit(table.sparkSession), estimated_bytes(table)
+    return estimate <= limit and (estimate * MAX_EXPANSION <= limit or row_bytes(table) <= limit)
+
+
+def fits_hash_join(table: DataFrame) -> bool:
+    """Whether each shuffle partition's share of what the table reads is within the limit for broadcast joins."""
+    spark = table.sparkSession
+    return source_bytes(table) <= _broadcast_limit(spark) * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def task_count(spark: SparkSession, row_count: int, max_rows_per_task: int) -> int:

@@ -48,6 +48,19 @@ def test_enrichment_spreads_copies_and_shuffles_transactions_once_per_party(clus
     assert_matches_sql(enriched, duck, statement("transaction_enrichment"))
 
 
+def test_a_side_that_is_small_only_while_compressed_is_not_broadcast(spark, tmp_path):
+    session, path = spark.newSession(), str(tmp_path / "accounts")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "256k")
+    accounts = session.range(30_000, numPartitions=1).selectExpr("format_string('ACC%09d', id) AS account_id", "1 AS n")
+    accounts.write.parquet(path, compression="zstd")
+    rows = session.range(60_000).selectExpr("format_string('ACC%09d', id) AS account_id")
+    joined = salted_lookups(rows, [(session.read.parquet(path), "account_id")])
+    plan = final_plan_of(joined)
+    assert "ShuffledHashJoin" in plan and not re.search("Broadcast|Sort", plan)
+    assert joined.selectExpr("count(*)", "sum(n)").first() == (60_000, 30_000)
+    assert "Broadcast" in plan_of(salted_lookups(rows, [(session.read.parquet(path).limit(100), "account_id")]))
+
+
 @pytest.mark.parametrize(("how", "null_is_key"), [("left", False), ("left_semi", True), ("left_anti", False)])
 def test_salting_changes_the_balance_but_not_the_result(cluster_like, how, null_is_key):
     rows = cluster_like.range(9_000, numPartitions=24).selectExpr("elt(int(id % 3 + 1), 'hot', NULL, string(id)) key")
