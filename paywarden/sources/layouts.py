@@ -19,13 +19,15 @@ class Layout:
     """The column whose equal values are stored together, and those that are `looked_up_by` their Bloom filters.
 
     A table with either, or one that comes `presorted`, is cut into row groups of at most `group_rows`, the unit that a
-    reader can skip.
+    reader can skip. One that is `bulky` is compressed harder. That does not suit tables that others are joined to,
+    since Spark decides by the size of the files what to broadcast.
     """
 
     clustered_by: str | None = None
     looked_up_by: Sequence[str] = ()
     presorted: bool = False
     group_rows: int = GROUP_ROWS
+    bulky: bool = False
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows in the order of storage. Adaptive execution shares the rows of a hot value among several files."""
@@ -40,6 +42,8 @@ class Layout:
             options["parquet.block.row.count.limit"] = self.group_rows
             options["parquet.bloom.filter.max.bytes"] = max(2 * self.group_rows, 4096)
             options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        if self.bulky:
+            options["compression"] = "zstd"
         return rows.write.format("parquet").options(**options)
 
 
@@ -47,13 +51,13 @@ _SUBJECTS = ("transaction_id", "customer_id")
 
 # Scores are too many to shuffle for the sake of lookups, and one customer has few enough for Bloom filters alone.
 LAYOUTS = {
-    names.RULE_SCORES: Layout(looked_up_by=(*_SUBJECTS, "account_id")),
-    names.MODEL_SCORES: Layout(looked_up_by=("transaction_id",)),
+    names.RULE_SCORES: Layout(looked_up_by=(*_SUBJECTS, "account_id"), bulky=True),
+    names.MODEL_SCORES: Layout(looked_up_by=("transaction_id",), bulky=True),
     names.CUSTOMER_SCORES: Layout(looked_up_by=("customer_id",)),
     names.CUSTOMER_ANOMALIES: Layout(looked_up_by=("customer_id",)),
     names.CUSTOMER_EXPLANATIONS: Layout(looked_up_by=("customer_id",)),
-    names.EXPLANATIONS: Layout("customer_id", _SUBJECTS),
-    names.CASES: Layout("customer_id", (*_SUBJECTS, "case_id")),
+    names.EXPLANATIONS: Layout("customer_id", _SUBJECTS, bulky=True),
+    names.CASES: Layout("customer_id", (*_SUBJECTS, "case_id"), bulky=True),
     names.CASE_INDEX: Layout(presorted=True),
     names.SCREENED_PAYMENTS: Layout("merchant_id", ("customer_id", "merchant_id")),
 }
