@@ -21,7 +21,9 @@ from paywarden.operators.joins import lookup
 from paywarden.operators.lineage import staged
 from paywarden.operators.sizing import task_count
 
-LINKS_PER_TASK = 2_000_000
+# A worker holds all links of its task, and every core of an executor has a worker.
+LINKS_PER_TASK = 500_000
+VERTICES_PER_BATCH = 50_000
 
 # Tasks receive this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -120,18 +122,28 @@ def _disperse_hubs(ranked: DataFrame, hub_size: int) -> DataFrame:
 
 def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair every vertex of one task's links with the lowest-ranked vertex that they connect it to."""
+    if (numbered := _numbered_by_rank(batches)) is None:
+        return
+    ids, sources, targets = numbered
+    pa.default_memory_pool().release_unused()
+    roots = lowest_in_reach(sources, targets, len(ids))
+    for start in range(0, len(ids), VERTICES_PER_BATCH):
+        part = slice(start, start + VERTICES_PER_BATCH)
+        yield pa.record_batch({"node_id": ids[part], "survivor": ids.take(roots[part])})
+
+
+def _numbered_by_rank(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray] | None:
+    """The vertices in order of rank, and the links' sources and targets as places among them. No batch is kept."""
     received = list(batches)
     if not received:
-        return
+        return None
     links = pa.Table.from_batches(received)
     ends = pa.concat_arrays([*links["source"].chunks, *links["target"].chunks]).dictionary_encode()
     codes = ends.indices.to_numpy()
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[codes] = np.concatenate([links["source_rank"].to_numpy(), links["target_rank"].to_numpy()])
     by_rank = np.argsort(ranks)
-    ids = ends.dictionary.take(by_rank)
-    sources, targets = np.argsort(by_rank)[codes].reshape(2, -1)
-    yield pa.record_batch({"node_id": ids, "survivor": ids.take(lowest_in_reach(sources, targets, len(ids)))})
+    return ends.dictionary.take(by_rank), *np.argsort(by_rank)[codes].reshape(2, -1)
 
 
 def lowest_in_reach(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:

@@ -5,6 +5,7 @@ from collections import defaultdict
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from paywarden.operators import components
@@ -150,3 +151,18 @@ def test_revised_components_follow_joins_and_splits(spark):
         earlier, graph(spark, [], after)[1], small_frame(spark, steps, "source STRING, target STRING, step INT")
     )
     assert_same_rows(rows_of(revised), [row[:2] for row in walk_components(vertices, after)])
+
+
+def test_a_task_lets_go_of_its_links_and_returns_its_vertices_in_bounded_batches():
+    size, held = 120_000, pa.total_allocated_bytes()
+
+    def star():
+        ends = {"source": [f"N{number:06d}" for number in range(1, size)], "target": ["N000000"] * (size - 1)}
+        yield pa.record_batch({**ends, "source_rank": list(range(1, size)), "target_rank": [0] * (size - 1)})
+
+    merged = components._merge_in_task(star())
+    first = next(merged)
+    assert pa.total_allocated_bytes() - held < 25 * size
+    batches = [first, *merged]
+    assert max(map(len, batches)) <= 50_000 and sum(map(len, batches)) == size
+    assert pa.Table.from_batches(batches)["survivor"].unique().to_pylist() == ["N000000"]
