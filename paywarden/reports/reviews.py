@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from paywarden.functions.expressions import literal, named, one_of
 from paywarden.operators.joins import lookup
 from paywarden.operators.lineage import staged
-from paywarden.operators.ordering import ranked
+from paywarden.operators.ordering import MAX_PUSHED_LIMIT, ranked
 from paywarden.reports.listings import ALL, LISTINGS, Listing
 from paywarden.sources.tables import Tables
 
@@ -26,6 +26,10 @@ class Category:
         offered = "choice IS NOT NULL" if self.choices is None else one_of("choice", self.choices)
         return f"filter(array_distinct(array({literal(ALL)}, {self.column})), choice -> {offered})"
 
+    def cell(self) -> str:
+        """A value that is equal only for rows that pass the same choices."""
+        return f"{self.column} AS {self.name}"
+
 
 @dataclass(frozen=True)
 class Minimum:
@@ -39,6 +43,10 @@ class Minimum:
         """An array of the choices that a row passes."""
         return f"filter(array({', '.join(map(literal, self.choices))}), choice -> {self.column} >= choice)"
 
+    def cell(self) -> str:
+        """A value that is equal only for rows that pass the same choices."""
+        return f"size({self.passed()}) AS {self.name}"
+
 
 @dataclass(frozen=True)
 class Review:
@@ -62,17 +70,27 @@ class Review:
         `match_count` counts all rows that pass the list's filters. `rows_shown` and the listing's figures cover the
         rows within the limit. An empty list has no rows.
         """
-        keys, members = [each.name for each in self.filters], tables[self.listing.table].select(*self.shown.split())
-        for each in self.filters:
-            members = members.selectExpr("*", f"explode({each.passed()}) AS {each.name}")
-        members = members.selectExpr("*", f"concat_ws(char(0), {', '.join(keys)}) AS _list")
-        listed = staged(ranked(members, self.listing.order, self.limit, "_list"))
-        matches = members.groupBy("_list").agg(*named(match_count="count(*)"))
+        keys, rows = [each.name for each in self.filters], tables[self.listing.table].select(*self.shown.split())
+        listed = staged(ranked(self._members(self._contenders(rows)), self.listing.order, self.limit, "_list"))
+        matches = self._members(rows).groupBy("_list").agg(*named(match_count="count(*)"))
         figures = listed.groupBy("_list").agg(*named(rows_shown="count(*)", **self.listing.figures))
         totals = matches.join(figures, "_list")
         columns = (*keys, "position", *self.shown.split(), *totals.columns[1:])
         return lookup(listed, staged(totals), "_list").select(*columns).orderBy(*keys, "position")
 
+    def _members(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every `_list` that it passes, with the choices that make up that list."""
+        for each in self.filters:
+            rows = rows.selectExpr("*", f"explode({each.passed()}) AS {each.name}")
+        return rows.selectExpr("*", f"concat_ws(char(0), {', '.join(each.name for each in self.filters)}) AS _list")
+
+    def _contenders(self, rows: DataFrame) -> DataFrame:
+        """The first rows among those that pass the same choices. Only they can make a list, and need to be copied."""
+        if self.limit is None or self.limit > MAX_PUSHED_LIMIT:
+            return rows
+        alike = rows.selectExpr("*", f"struct({', '.join(each.cell() for each in self.filters)}) AS _cell")
+        return ranked(alike, self.listing.order, self.limit, "_cell").select(*rows.columns)
+
 
 REVIEWS = {
     "anomalies": Review(
