@@ -87,8 +87,7 @@ def graph_risk_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_cluster_band_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters, entities and money per cluster risk band."""
-    analysis = Analysis(spark, folder)
-    nodes, links = checkpointed_all(_nodes(analysis), network.as_links(_edges(analysis)))
+    nodes, links = _nodes_and_links(Analysis(spark, folder))
     members = connected_components(nodes, links).join(nodes, "node_id", "left")
     return network.cluster_band_summary(network.score_clusters(members, links))
 
@@ -151,6 +150,13 @@ def _weighted(analysis: Analysis) -> tuple[DataFrame, DataFrame]:
     return network.known_ids(analysis.inputs), checkpointed(network.weighted_links(analysis.inputs))
 
 
+def _nodes_and_links(analysis: Analysis) -> list[DataFrame]:
+    """Both come from one scoring, so that the master data is broadcast or shuffled once and not twice side by side."""
+    tallied = "transaction_id customer_id account_id merchant_id amount suspicious_label rule_based_risk_score"
+    scores, inputs = checkpointed(pick(analysis.bare_scores, tallied)), analysis.inputs
+    return checkpointed_all(network.build_nodes(scores, inputs), network.as_links(network.build_edges(scores, inputs)))
+
+
 def _measured(analysis: Analysis, with_components: bool = True) -> tuple[DataFrame, DataFrame]:
-    nodes, links = checkpointed_all(_nodes(analysis), network.as_links(_edges(analysis)))
+    nodes, links = _nodes_and_links(analysis)
     return network.measure_network(nodes, links, with_components), links
