@@ -38,3 +38,20 @@ def rows_scanned(frame: DataFrame, folder: str) -> int:
         elif kind == "FileSourceScanExec" and f"/{folder}/" in node.relation().location().rootPaths().toString():
             rows += node.metrics().apply("numOutputRows").value()
     return rows
+
+
+def rows_shuffled(frame: DataFrame) -> int:
+    """Run the frame, and count the rows that it writes to shuffles."""
+    frame.collect()
+    rows, pending = 0, [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        pending += [children.apply(index) for index in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+    return rows
