@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.functions.expressions import named
-from paywarden.operators.joins import lookup
+from paywarden.operators.joins import by_partition, lookup
 from paywarden.operators.lineage import staged
-from paywarden.operators.sizing import task_count
+from paywarden.operators.sizing import fits_broadcast, task_count
 
 # A worker holds all links of its task, and every core of an executor has a worker.
 LINKS_PER_TASK = 500_000
@@ -54,10 +54,10 @@ def connected_components(
 
     leaders = passes.pop()
     for earlier in reversed(passes):
-        later = leaders.selectExpr("node_id AS leader", "leader AS final_leader")
+        later = _sized(leaders.selectExpr("node_id AS leader", "leader AS final_leader"))
         leaders = lookup(earlier, later, "leader").selectExpr("node_id", "coalesce(final_leader, leader) AS leader")
     components = leaders.groupBy("leader").agg(*named(component_id="min(node_id)", component_size="count(*)"))
-    return lookup(leaders, components, "leader").drop("leader")
+    return lookup(leaders, _sized(components), "leader").drop("leader")
 
 
 def revised_components(earlier: DataFrame, edges: DataFrame, steps: DataFrame) -> DataFrame:
@@ -85,6 +85,11 @@ def revised_components(earlier: DataFrame, edges: DataFrame, steps: DataFrame) -
     return known.selectExpr("node_id", "coalesce(component_id, stand_in) AS component_id").union(newcomers)
 
 
+def _sized(labels: DataFrame) -> DataFrame:
+    """Staged ids compress so well that Spark would broadcast labels far beyond its limit."""
+    return labels if fits_broadcast(labels) else by_partition(labels)
+
+
 def _ranked(links: DataFrame, seed: int, targets_lowest: bool) -> DataFrame:
     """Add a random rank for each end, and the higher of the two as the link's `home`."""
     source, target = f"xxhash64({seed}, source)", f"xxhash64({seed}, target)"
