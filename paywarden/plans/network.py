@@ -277,7 +277,8 @@ def score_clusters(vertices: DataFrame, links: DataFrame) -> DataFrame:
         "scored_nodes": "greatest(count(node_risk_score), 1)",
         "total_edge_amount": total_or_zero("sent"),
     }
-    totals = vertices.join(outgoing, "node_id", "left").groupBy("component_id").agg(*named(**figures, **helpers))
+    members = vertices.join(by_partition(outgoing), "node_id", "left")
+    totals = members.groupBy("component_id").agg(*named(**figures, **helpers))
 
     unrounded_average = "CAST(CAST(risk_sum AS DECIMAL(19, 0)) / (100 * scored_nodes) AS DECIMAL(28, 18))"
     points = f"""

@@ -6,6 +6,7 @@ from paywarden.jobs import graph as graph_job
 from paywarden.jobs.network_refresh import refresh_network
 from paywarden.operators.components import connected_components
 from paywarden.operators.degrees import degrees
+from paywarden.operators.joins import by_partition
 from paywarden.operators.lineage import checkpointed, checkpointed_all
 from paywarden.operators.pagerank import converged_pagerank, pagerank
 from paywarden.plans import case_sources, cases, network
@@ -88,7 +89,7 @@ def graph_risk_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def graph_cluster_band_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters, entities and money per cluster risk band."""
     nodes, links = _nodes_and_links(Analysis(spark, folder))
-    members = connected_components(nodes, links).join(nodes, "node_id", "left")
+    members = connected_components(nodes, links).join(by_partition(nodes), "node_id", "left")
     return network.cluster_band_summary(network.score_clusters(members, links))
 
 
