@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from paywarden.functions.expressions import translate
 from paywarden.operators.sieve import Sieve
-from paywarden.operators.sizing import fits_broadcast, fits_hash_join, parquet_files, row_in_file
+from paywarden.operators.sizing import fits_broadcast, fits_hash_join, parquet_files, row_in_file, sampled
 
-# The search for hot keys reads at most this much, and reports only values that it has seen often enough.
-SAMPLED_FILES = 200
-SAMPLED_ROWS = 100_000
+# The search for hot keys reports only values that it has seen often enough.
 MIN_HOT_SAMPLE = 200
 MAX_HOT_KEYS = 200
 
@@ -92,15 +90,10 @@ def _join(rows: DataFrame, side: DataFrame, key: str, how: str, lanes: Mapping[i
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
     """Per key column, the hashes of the values that would fill over half a task, with the lanes that each needs."""
     spark = rows.sparkSession
-    if len(files := parquet_files(rows)) > SAMPLED_FILES:
-        rows = spark.read.schema(rows.schema).parquet(*sorted(files)[:: math.ceil(len(files) / SAMPLED_FILES)])
-    row_count = max(rows.count(), 1)
-    sample_size = min(row_count, SAMPLED_ROWS)
+    sample, sample_size = sampled(rows, keys)
     hashes = ", ".join(f"'{key}', xxhash64({key})" for key in keys)
     frequent = (
-        rows.select(*keys)
-        .sample(sample_size / row_count, seed=0)
-        .selectExpr(f"stack({len(keys)}, {hashes}) AS (key, value)")
+        sample.selectExpr(f"stack({len(keys)}, {hashes}) AS (key, value)")
         .groupBy("key", "value")
         .count()
         .where(f"count >= {MIN_HOT_SAMPLE}")

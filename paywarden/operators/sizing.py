@@ -1,6 +1,7 @@
 """Decisions that depend on how large the data is."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ SPREAD_RUN_ROWS = 64
 MAX_EXPANSION = 32
 FIELD_BYTES = 8
 
+# A sample that guides a plan reads at most this much.
+SAMPLED_FILES = 200
+SAMPLED_ROWS = 100_000
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size of the table, which for a scan follows from the sizes of its files."""
@@ -44,6 +49,16 @@ def row_in_file(table: DataFrame) -> Column:
     return table.metadataColumn("_metadata")["row_index"]
 
 
+def sampled(table: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """A random sample of the columns, and about how many rows it has."""
+    if len(files := parquet_files(table)) > SAMPLED_FILES:
+        chosen = sorted(files)[:: math.ceil(len(files) / SAMPLED_FILES)]
+        table = table.sparkSession.read.schema(table.schema).parquet(*chosen)
+    row_count = max(table.count(), 1)
+    sample_size = min(row_count, SAMPLED_ROWS)
+    return table.select(*columns).sample(sample_size / row_count, seed=0), sample_size
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's rows are within the session's limit for broadcast joins.
 

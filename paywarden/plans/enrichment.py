@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from paywarden.functions.exact import cents, from_cents, share_of
 from paywarden.functions.expressions import flag, named
+from paywarden.operators.codebook import Codebook
 from paywarden.operators.joins import salted_lookups
 from paywarden.operators.lineage import staged
 from paywarden.operators.ordering import top
@@ -124,24 +125,53 @@ ENRICHED_COLUMNS = (
     "suspicious_label",
 )
 
+# The categories and flags that a transaction carries into the joins, its own and those that it gains on the way.
+_CATEGORIES = (
+    *("merchant_category", "currency", "channel", "transaction_type", "status", *RISK_FLAGS, "suspicious_label"),
+    *(*_ACCOUNT_DETAILS, "master_merchant_country", "merchant_country_risk_level"),
+)
+
 
-def enrich(transactions: DataFrame, masters: Tables, details: Collection[str] = MASTER_TABLES) -> DataFrame:
+def enrich(
+    transactions: DataFrame, masters: Tables, details: Collection[str] = MASTER_TABLES, coded: bool = False
+) -> DataFrame:
     """Left-join a batch or stream of transactions to the master tables and the watchlist.
 
     No transaction is lost. One is multiplied where a master id or a listed entity repeats, which the load
     checks report. If both parties are listed, the customer's listing is shown.
 
     The columns of a master table that is not among `details` are null, though its repeated ids still multiply.
+
+    If `coded`, the categories and flags of a batch cross the joins as numbers. That suits a caller who keeps every row
+    and most columns, since filters on them no longer reach the scan. It affects the cost, never the result.
     """
-    customers, accounts, merchants = (
-        SIDES[name].of(masters) if name in details else _repeated_ids(SIDES[name].of(masters)) for name in MASTER_TABLES
-    )
+    books = []
+
+    def carried(rows: DataFrame, name: str) -> DataFrame:
+        books.append(Codebook.of(rows, _CATEGORIES, f"_{name}_code"))
+        return books[-1].encoded(rows)
+
+    def master(name: str) -> DataFrame:
+        rows = SIDES[name].of(masters)
+        if name not in details:
+            return _repeated_ids(rows)
+        return carried(rows, name) if coded else rows
+
+    customers, accounts, merchants = map(master, MASTER_TABLES)
     sides = [
         (accounts, "account_id"),
         *_party_sides(merchants, masters, SIDES["merchant_listings"]),
         *_party_sides(customers, masters, SIDES["customer_listings"]),
     ]
-    return salted_lookups(transactions, sides).selectExpr(*ENRICHED_COLUMNS)
+    joined = salted_lookups(carried(transactions, "booking") if coded else transactions, sides)
+    for book in books:
+        joined = book.decoded(joined)
+    return joined.selectExpr(*ENRICHED_COLUMNS)
+
+
+def is_shuffled(masters: Tables) -> bool:
+    """Whether the customers are too many to broadcast, so that `enrich` has to shuffle the transactions."""
+    return not fits_broadcast(SIDES["customers"].of(masters))
 
 
 def enriched_transactions(sources: Tables, details: Collection[str] = MASTER_TABLES) -> DataFrame:

@@ -14,7 +14,8 @@ from paywarden.sources.schemas import RISK_FLAGS
 
 def transaction_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction with its customer, account, merchant and watchlist details."""
-    return Analysis(spark, folder).enriched
+    inputs = Analysis(spark, folder).inputs
+    return enrichment.enrich(inputs["bank_transactions"], inputs, coded=enrichment.is_shuffled(inputs))
 
 
 def bucketed_enrichment(spark: SparkSession, folder: str) -> DataFrame:

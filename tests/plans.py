@@ -1,5 +1,6 @@
 """Looking at how Spark runs a frame."""
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -18,6 +19,11 @@ def final_plan_of(frame: DataFrame) -> str:
     return plan_of(frame).split("== Initial Plan ==")[0]
 
 
+def columns_shuffled(frame: DataFrame) -> set[str]:
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame, "formatted"))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def largest_task_share(frame: DataFrame) -> float:
     sizes = frame.groupBy(F.spark_partition_id()).count()
     return sizes.selectExpr("max(count) / sum(count)").first()[0]
