@@ -14,7 +14,7 @@ from paywarden.operators.frames import computed_once
 from paywarden.operators.ordering import Numbering, top, top_per_group
 from paywarden.operators.sizing import spread
 from paywarden.operators.tally import Tally
-from paywarden.plans.enrichment import CUSTOMER_IDENTITY, MASTER_TABLES, enrich, with_identity
+from paywarden.plans.enrichment import CUSTOMER_IDENTITY, MASTER_TABLES, enrich, is_shuffled, with_identity
 from paywarden.sources.schemas import RISK_FLAGS
 from paywarden.sources.tables import Tables
 
@@ -141,7 +141,8 @@ def score_transactions(transactions: DataFrame, rules: tuple[Rule, ...] = RULES)
 
 def scores_to_keep(sources: Tables, details: Collection[str] = MASTER_TABLES) -> DataFrame:
     """The enriched, scored source transactions, shared among the cores so that they can be stored in parallel."""
-    return score_transactions(enrich(spread(sources["bank_transactions"]), sources, details))
+    transactions, shuffled = sources["bank_transactions"], is_shuffled(sources)
+    return score_transactions(enrich(transactions if shuffled else spread(transactions), sources, details, shuffled))
 
 
 def raise_alerts(scored: DataFrame) -> DataFrame:

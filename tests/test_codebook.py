@@ -4,8 +4,11 @@ import pytest
 
 from paywarden.operators.codebook import CODE_BITS, Codebook
 from paywarden.operators.frames import small_frame
+from paywarden.plans import rules
+from paywarden.plans.enrichment import enriched_transactions
 from paywarden.queries.statements import statement
 from paywarden.queries.transactions import transaction_enrichment
+from paywarden.sources.inputs import InputFolder
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 from tests.odd_rows import with_odd_rows
 from tests.plans import columns_shuffled
@@ -35,3 +38,11 @@ def test_enrichment_shuffles_no_category_of_a_transaction(cluster_like, data_fol
     enriched = transaction_enrichment(cluster_like, folder)
     assert columns_shuffled(enriched) & {"amount", "channel", "status", "cross_border_flag"} == {"amount"}
     assert_matches_sql(enriched, duckdb_over(folder), statement("transaction_enrichment"))
+
+
+def test_stored_scores_shuffle_no_category_of_a_transaction(spark, cluster_like, data_folder, tmp_path):
+    folder = with_odd_rows(data_folder, tmp_path)
+    scores = rules.scores_to_keep(InputFolder(cluster_like, folder))
+    assert columns_shuffled(scores) & {"amount", "channel", "status", "cross_border_flag"} == {"amount"}
+    uncoded = rules.score_transactions(enriched_transactions(InputFolder(spark, folder)))
+    assert_same_rows(rows_of(scores), rows_of(uncoded))
