@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.functions.expressions import translate
+from paywarden.operators.frames import union_all
 from paywarden.operators.sieve import Sieve
 from paywarden.operators.sizing import fits_broadcast, fits_hash_join, parquet_files, row_in_file, sampled
 
@@ -53,8 +54,8 @@ def salted_lookups(
 
     It is drawn from `rows`, or from `keys_from` if that holds the same keys and is cheaper to read.
 
-    `few_match` says that most rows of a semi or anti join have no partner. Only those that pass a `Sieve` of a large
-    side are then shuffled, and an anti join reads the rows twice. It affects the cost, never the result.
+    `few_match` says that most rows have no partner. Only those that pass a `Sieve` of a large side are then shuffled,
+    and a left or anti join reads the rows twice. It affects the cost, never the result.
     """
     is_large = [not rows.isStreaming and not fits_broadcast(side) for side, _ in sides]
     shuffled = sorted({key for _, key in compress(sides, is_large)})
@@ -68,13 +69,13 @@ def salted_lookups(
         hashed = keyed.hint("shuffle_hash") if is_shuffled and fits_hash_join(side) else keyed
         sieve = _sieve_for(rows, keyed, key, how) if few_match and is_shuffled else None
         joined = _join(sieve.passed(rows) if sieve else rows, hashed, key, how, lanes.get(key, {}))
-        rows = joined.union(sieve.stopped(rows)) if sieve and how == "left_anti" else joined
+        rows = union_all([joined, sieve.stopped(rows)]) if sieve and how != "left_semi" else joined
     return rows.drop("_salt") if lanes else rows
 
 
 def _sieve_for(rows: DataFrame, side: DataFrame, key: str, how: str) -> Sieve | None:
     """Equal numbers of different types have different hashes, so only keys of one type are sifted."""
-    is_suited = how in ("left_semi", "left_anti") and rows.schema[key].dataType == side.schema[key].dataType
+    is_suited = how in ("left", "left_semi", "left_anti") and rows.schema[key].dataType == side.schema[key].dataType
     return Sieve.of(side, key) if is_suited else None
 
 

@@ -124,7 +124,7 @@ def carry_forward(cases: DataFrame, touched: DataFrame, candidates: DataFrame, a
         AND {one_of("case_source_type", (source.source_type for source in PAYMENT_SOURCES))}"""
     status = f"IF({is_outdated}, IF(array_contains(heirs, case_source_type), 'Closed', 'Resolved'), case_status)"
     columns = {name: name for name in cases.columns} | {"case_status": status}
-    carried = salted_lookups(cases, [(staged(successors), "transaction_id")]).select(*named(**columns))
+    carried = salted_lookups(cases, [(staged(successors), "transaction_id")], few_match=True).select(*named(**columns))
     return age_cases(carried, as_of).unionByName(opened)
 
 

@@ -105,12 +105,13 @@ def weigh_evidence(scored: DataFrame, break_cases: DataFrame | None, ids_from: D
     """The transactions worth a look, with a combined score, priority and trigger. `EXPLANATION_IDS` numbers them.
 
     `scored` holds rule scores, with or without the model's columns. If it is not stored, `ids_from` can name
-    the source transactions as a cheaper place to look for hot transaction ids.
+    the source transactions as a cheaper place to look for hot transaction ids. Stored scores are read twice, so that
+    only those that may have a break are shuffled.
     """
     if break_cases is not None:
         details = (f"{column} AS {name}" for name, column in BREAK_DETAILS.items() if column in break_cases.columns)
         side = break_cases.selectExpr("transaction_id", *details)
-        scored = salted_lookups(scored, [(side, "transaction_id")], keys_from=ids_from)
+        scored = salted_lookups(scored, [(side, "transaction_id")], keys_from=ids_from, few_match=ids_from is None)
 
     points = f"""
         0.45 * rule_based_risk_score + 0.40 * {decimal("anomaly_score_percentile")}

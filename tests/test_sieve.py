@@ -5,6 +5,7 @@ import pytest
 from paywarden.operators.joins import salted_lookups
 from paywarden.operators.key_sets import KeySet
 from paywarden.operators.sieve import Sieve
+from paywarden.plans.explanations import weigh_evidence
 from paywarden.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of
 from tests.plans import rows_shuffled
@@ -60,3 +61,20 @@ def test_a_sieve_stays_within_the_broadcast_limit(session, cluster_like):
     assert Sieve.of(numbered(session, 20_000), "key").blocks.count() * 512 <= 8192
     assert Sieve.of(numbered(session, 100_000), "key") is None
     assert Sieve.of(numbered(cluster_like, 10), "key") is None
+
+
+def test_a_sifted_left_join_keeps_copies_nulls_and_strangers(session):
+    rows = session.range(30_000).selectExpr("IF(id % 50 = 0, NULL, id DIV 2) AS key")
+    side = session.range(3_000).selectExpr("nullif(id DIV 2 * 3, 0) AS key", "id AS detail")
+    sifted = salted_lookups(rows, [(side, "key")], few_match=True)
+    assert rows_shuffled(sifted) < 10_000
+    assert_same_rows(rows_of(sifted), rows_of(rows.join(side, "key", "left")))
+
+
+def test_only_scores_that_may_have_a_break_are_shuffled_to_meet_it(session):
+    scores = numbered(session, 60_000).selectExpr("key AS transaction_id", "IF(value = 1, 50, 0) rule_based_risk_score")
+    breaks = numbered(session, 60_000, step=30).selectExpr("key AS transaction_id", "'MISSING_IN_A' AS break_type")
+    weighed = weigh_evidence(scores, breaks).select("transaction_id", "main_trigger")
+    assert rows_shuffled(weighed) < 10_000
+    broken = [(f"T{number}", "Reconciliation Only") for number in range(0, 60_000, 30)]
+    assert_same_rows(rows_of(weighed), [("T1", "Rule Only"), *broken])
