@@ -1,5 +1,6 @@
 """Matching the processor's file (a) against the ledger's (b), and the breaks that this leaves."""
 
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from paywarden.functions.exact import cents, from_cents, mean, total, total_or_z
 from paywarden.functions.expressions import all_labels, first_label, flag, literal, mentions, named, rank_in, translate
 from paywarden.functions.wording import CODE_SEPARATOR, Phrasebook
 from paywarden.operators.frames import computed_once, union_all
+from paywarden.operators.joins import salted_lookups
+from paywarden.operators.lineage import staged
 from paywarden.operators.long_lists import joined_slices, list_slices
 from paywarden.operators.ordering import Numbering, Worklist, worklists
 from paywarden.sources.tables import Tables, require
@@ -19,6 +22,9 @@ SEVERITIES = ("High", "Medium", "Low")
 # The audit trail of a record: each list and the column of the lines whose distinct values it holds.
 AUDIT_LISTS = {"recon_references": "recon_reference", "source_systems": "source_system"}
 
+# An id with more lines than this, such as a suspense id, has its lists built in slices by many tasks.
+MAX_UNSLICED_LINES = 10_000
+
 # The largest difference in amount that still matches, and the smallest that makes a break severe.
 TOLERATED_DIFFERENCE = 0.01
 SEVERE_DIFFERENCE = 50
@@ -68,7 +74,29 @@ def control_totals(lines: DataFrame) -> DataFrame:
 
 def roll_up(lines: DataFrame) -> DataFrame:
     """One record per file and transaction id, with every reference and system for the audit trail."""
-    return _with_audit_slices(lines).groupBy("file_name", "transaction_id").agg(*named(**_record("true", True)))
+    return _audited_records(lines, ["file_name", "transaction_id"], {"": "true"})
+
+
+def _audited_records(lines: DataFrame, keys: Sequence[str], scopes: Mapping[str, str]) -> DataFrame:
+    """`_records` with their whole audit lists. The lines of all but the crowded ids are shuffled once, as they are."""
+    crowded = staged(lines.groupBy("transaction_id").count().where(f"count > {MAX_UNSLICED_LINES}").drop("count"))
+    if crowded.isEmpty():
+        return _records(lines.repartition("transaction_id"), keys, scopes, _short_list)
+    few, many = (
+        salted_lookups(lines, [(crowded, "transaction_id")], how, null_is_key=True)
+        for how in ("left_anti", "left_semi")
+    )
+    sliced = _records(_with_audit_slices(many), keys, scopes, _sliced_list)
+    return _records(few.repartition("transaction_id"), keys, scopes, _short_list).unionByName(sliced)
+
+
+def _short_list(in_scope: str, name: str) -> str:
+    values = f"collect_set(IF({in_scope}, {AUDIT_LISTS[name]}, NULL))"
+    return f"IF(size({values}) > 0, array_join(sort_array({values}), {literal(CODE_SEPARATOR)}), NULL)"
+
+
+def _sliced_list(in_scope: str, name: str) -> str:
+    return joined_slices(f"{in_scope} AND audit_list = {literal(name)}", CODE_SEPARATOR)
 
 
 def _with_audit_slices(lines: DataFrame) -> DataFrame:
@@ -78,19 +106,29 @@ def _with_audit_slices(lines: DataFrame) -> DataFrame:
     return union_all([lines, list_slices(values, values.columns[:-1], "entry", CODE_SEPARATOR)])
 
 
-def _record(in_scope: str, audit_trail: bool) -> dict[str, str]:
+def _records(
+    lines: DataFrame, keys: Sequence[str], scopes: Mapping[str, str], whole_list: Callable[[str, str], str] | None
+) -> DataFrame:
+    """One row per key. Under each prefix in `scopes`, it holds the record of the lines that meet that condition."""
+    is_line = "audit_list IS NULL" if whole_list is _sliced_list else "true"
+    fields = {
+        f"{prefix}{field}": aggregate
+        for prefix, in_scope in scopes.items()
+        for field, aggregate in _record(in_scope, is_line, whole_list).items()
+    }
+    return lines.groupBy(*keys).agg(*named(**fields))
+
+
+def _record(in_scope: str, is_line: str, whole_list: Callable[[str, str], str] | None) -> dict[str, str]:
     """Aggregates that collapse lines to one record. Each field is its first non-null value by reference."""
 
     def first(value: str) -> str:
         candidate = f"named_struct('reference', recon_reference, 'value', {value})"
         return f"min(IF({in_scope} AND {value} IS NOT NULL, {candidate}, NULL)).value"
 
-    def whole_list(name: str) -> str:
-        return joined_slices(f"{in_scope} AND audit_list = {literal(name)}", CODE_SEPARATOR)
-
     return {
-        "record_count": f"count_if({in_scope} AND audit_list IS NULL)" if audit_trail else f"count_if({in_scope})",
-        **{name: whole_list(name) for name in AUDIT_LISTS if audit_trail},
+        "record_count": f"count_if({in_scope} AND {is_line})",
+        **{name: whole_list(in_scope, name) for name in AUDIT_LISTS if whole_list},
         "account_id": first("account_id"),
         "booking_date": first("booking_date"),
         "amount": from_cents(cents(first("amount"))),
@@ -110,13 +148,9 @@ def reconcile(lines: DataFrame, as_of: datetime, audit_trail: bool = False) -> D
 
 
 def pair_sides(lines: DataFrame, audit_trail: bool = False) -> DataFrame:
-    """The a_ and b_ record of every transaction id, from one aggregation over both files and no join."""
-    fields = {
-        f"{side}_{field}": aggregate
-        for side, file_name in SIDES.items()
-        for field, aggregate in _record(f"file_name = {literal(file_name)}", audit_trail).items()
-    }
-    return (_with_audit_slices(lines) if audit_trail else lines).groupBy("transaction_id").agg(*named(**fields))
+    """The a_ and b_ record of every transaction id, from one aggregation over both files instead of a join."""
+    keys, scopes = ["transaction_id"], {f"{side}_": f"file_name = {literal(name)}" for side, name in SIDES.items()}
+    return _audited_records(lines, keys, scopes) if audit_trail else _records(lines, keys, scopes, None)
 
 
 def classify(paired: DataFrame) -> DataFrame:

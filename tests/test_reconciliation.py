@@ -84,3 +84,16 @@ def test_a_long_list_is_built_in_slices_and_one_too_long_is_named(cluster_like):
 def test_the_job_names_the_files_that_are_not_loaded(warehouse):
     with pytest.raises(MissingTableError, match="reconciliation_file_a, reconciliation_file_b"):
         job.STAGE.execute(Run(warehouse, AS_OF))
+
+
+def test_only_crowded_ids_have_their_lists_built_in_slices(spark, monkeypatch):
+    ordinary = [ledger_line(recon_reference=name, source_system=None) for name in ("R2", "", "R2")]
+    tables = files(spark, ordinary, [])
+    suspense = spark.range(10_001).selectExpr("'S' AS source_system", "'R' || id % 2 AS recon_reference")
+    tables["reconciliation_file_b"] = union_all([tables["reconciliation_file_b"], suspense])
+    sliced = []
+    monkeypatch.setattr(reconciliation, "list_slices", lambda *given: sliced.append(given[0]) or list_slices(*given))
+    records = reconciliation.roll_up(ledger_lines(tables)).orderBy("file_name")
+    audit_trail = records.select("record_count", *reconciliation.AUDIT_LISTS).collect()
+    assert audit_trail == [(3, "; R2", None), (10_001, "R0; R1", "S")]
+    assert sliced[0].select("transaction_id").distinct().collect() == [(None,)]
