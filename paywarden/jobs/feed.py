@@ -36,7 +36,7 @@ def current_transactions(warehouse: Warehouse, columns: Iterable[str] = ("*",),
     """
     table = warehouse.keyed_table(names.CURRENT_TRANSACTIONS, "transaction_id")
     if afresh or not table.exists():
-        table.replace(feed.as_booked(warehouse["bank_transactions"].select(*columns)).selectExpr("*", "0 AS merge"))
+        table.seed(feed.as_booked(warehouse["bank_transactions"].select(*columns)).selectExpr("*", "0 AS merge"))
     return table
 
 

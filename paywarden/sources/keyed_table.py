@@ -17,7 +17,7 @@ MAX_PENDING_CHANGES = 16
 ROWS_PER_BUCKET = 4_000_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 
-# The label of a snapshot ends in its number of buckets. A fold replaces the buckets that it holds.
+# The label of a snapshot ends in its number of buckets, 0 for a plain copy. A fold replaces the buckets that it holds.
 _SNAPSHOT, _FOLD = "snapshot", "fold"
 _BUCKET, _IS_REMOVAL = "key_bucket", "_is_removal"
 
@@ -28,7 +28,7 @@ class KeyedTable:
     The snapshot is partitioned into hash buckets of the key and sorted by key within them. Reading applies the
     changes, and reading some keys opens only their buckets. When more than `max_pending` sets of changes have
     gathered, they are folded into the buckets that they touch. Until then, a `base` that is stored elsewhere can
-    stand in for the snapshot.
+    stand in for the snapshot, and so can a plain copy that the table is `seed`ed with.
     """
 
     def __init__(
@@ -60,6 +60,10 @@ class KeyedTable:
         else:
             self._folder.write(rows.write.format("parquet"), f"{_SNAPSHOT}{buckets}")
 
+    def seed(self, rows: DataFrame) -> None:
+        """Start again from these rows without shuffling or sorting them. The first fold puts them into buckets."""
+        self._folder.write(self._layout.writer(rows), f"{_SNAPSHOT}0")
+
     def upsert(self, changes: DataFrame, label: str = "changes", clearing: DataFrame | None = None) -> None:
         """Store the new rows of each changed key, all or nothing. Other keys in `clearing` are left without rows."""
         removals = [] if clearing is None else [clearing.selectExpr(self.key, f"true AS {_IS_REMOVAL}").distinct()]
@@ -75,17 +79,17 @@ class KeyedTable:
         """The current rows, or only those whose key occurs in `keys`."""
         if not self.exists():
             raise MissingTableError(f"Nothing is stored in {self._folder.path}")
-        if snapshot := self._snapshot():
-            touched = None if keys is None else self._touched(keys, _bucket_count(snapshot))
+        if (snapshot := self._snapshot()) and (buckets := _bucket_count(snapshot)):
+            touched = None if keys is None else self._touched(keys, buckets)
             settled = self._only(self._settled(snapshot, touched), keys)
         else:
-            settled = None if self._base is None else _present(self._only(self._base, keys))
+            base = self._spark.read.parquet(snapshot.path) if snapshot else self._base
+            settled = None if base is None else _present(self._only(base, keys))
         return self._with_changes(settled, keys).where(f"NOT {_IS_REMOVAL}").drop(_IS_REMOVAL)
 
     def _fold(self, changes: DataFrame) -> None:
         """Rewrite the buckets that the changes touch. If that is all of them, the table is sized anew."""
-        if snapshot := self._snapshot():
-            buckets = _bucket_count(snapshot)
+        if (snapshot := self._snapshot()) and (buckets := _bucket_count(snapshot)):
             if len(touched := self._touched(changes, buckets)) < buckets:
                 self._write_buckets(self._with_changes(self._settled(snapshot, touched), None), buckets, _FOLD)
                 return
