@@ -37,7 +37,10 @@ class TextIndex:
     gram_length: int = 16
 
     def postings(self, rows: DataFrame) -> DataFrame:
-        """Per `gram` and `block`, the `members` that hold the gram. A block's words are merged before they are cut."""
+        """Per `gram` and `block`, the `members` that hold the gram. A block's words are merged before they are cut.
+
+        Grams are merged in ranges of their order, so sorting the postings by both columns takes no further shuffle.
+        """
         text = f"concat_ws(' ', {', '.join(f'lower({field})' for field in self.fields)})"
         words = rows.selectExpr(
             f"shiftright({self.number}, 6) AS block",
@@ -47,7 +50,7 @@ class TextIndex:
         from_each_position = literal(f"(?s)(?=(.{{1,{self.gram_length:d}}})).")
         merged = _united(words.selectExpr("explode(words) AS word", "block", "members"), "word")
         grams = merged.selectExpr("*", f"explode(regexp_extract_all(word, {from_each_position})) AS gram")
-        return _united(grams, "gram")
+        return _united(grams.repartitionByRange("gram", "block"), "gram")
 
     def candidates(self, postings: DataFrame, texts: DataFrame) -> DataFrame:
         """Each of the distinct texts (`search_text`) with the `number` of at least every row in which it occurs."""
